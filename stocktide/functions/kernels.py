@@ -6,6 +6,7 @@ value, so executors need numpy, pandas and pyarrow but not this package.
 
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from pyspark import cloudpickle
 _DAY = 86400
 _MINUTES = 1440
 
+# The seconds between any two times with four-digit years fit into this many bits, sign included.
+_LAG_BITS = 40
+
 
 def per_row(routine: Callable[..., np.ndarray]) -> Callable[..., pd.Series]:
     """Lift a routine over one row's arrays to the columns that a pandas UDF is given."""
@@ -26,13 +30,33 @@ def per_row(routine: Callable[..., np.ndarray]) -> Callable[..., pd.Series]:
     return over_rows
 
 
-def _starts_of_groups(batch: pa.RecordBatch, keys: Sequence[str], previous: pa.RecordBatch | None) -> np.ndarray:
-    starts = np.zeros(len(batch), dtype=bool)
-    for key in keys:
-        column = batch[key]
-        starts[0] |= previous is None or previous[key][-1] != column[0]
-        starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    return starts
+def _with_group_starts(
+    keys: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch of rows sorted by ``keys``, with a flag on the first row of every group. Null equals null."""
+    previous = None
+    for batch in filter(len, batches):
+        starts = np.zeros(len(batch), dtype=bool)
+        for key in keys:
+            codes = pc.dictionary_encode(batch[key], null_encoding="encode").indices.to_numpy()
+            starts[0] |= previous is None or not previous[key][-1].equals(batch[key][0])
+            starts[1:] |= codes[1:] != codes[:-1]
+        previous = batch
+        yield batch, starts
+
+
+def _whole_groups(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """``_with_group_starts``, cut so that no group is split. Only one unfinished group is held back."""
+    rows, flags = [], []
+    for batch, starts in _with_group_starts(keys, batches):
+        if rows and starts.any():
+            cut = int(starts.argmax())
+            yield pa.Table.from_batches([*rows, batch[:cut]]), np.concatenate([*flags, starts[:cut]])
+            rows, flags, batch, starts = [], [], batch[cut:], starts[cut:]
+        rows.append(batch)
+        flags.append(starts)
+    if rows:
+        yield pa.Table.from_batches(rows), np.concatenate(flags)
 
 
 def serve_in_turn(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,11 +65,8 @@ def serve_in_turn(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Ite
     A group starts at its ``opening``. A row first applies its ``reset``, if any, and its ``change``.
     Its claim is then taken in full if the balance, counted as at least 0, covers it.
     """
-    balance, previous = 0, None
-    for batch in batches:
-        if not len(batch):
-            continue
-        starts = pa.array(_starts_of_groups(batch, keys, previous))
+    balance = 0
+    for batch, starts in _with_group_starts(keys, batches):
         resets = pc.coalesce(batch["reset"], pc.if_else(starts, batch["opening"], None))
         columns = (resets.is_valid(), resets.fill_null(0), batch["change"], batch["claim"])
         met = []
@@ -54,7 +75,6 @@ def serve_in_turn(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Ite
             met.append(balance)
             if claim <= balance or claim <= 0:
                 balance -= claim
-        previous = batch
         yield batch.append_column("balance", pa.array(met, pa.int64()))
 
 
@@ -82,6 +102,54 @@ def spill_over(regions: Mapping[str, str], requests: pa.Table, stock: pa.Table)
     return placed.append_column("placed_round", pa.array(attempts, pa.int32()))
 
 
+class AllocationIndex:
+    """Running counts of the allocations of several order ids, laid out one after the other on one axis."""
+
+    def __init__(self, moments: pa.Table):
+        """``moments`` has the number of ``allocations`` per ``order_id`` and ``second``."""
+        self._ids = pc.unique(moments["order_id"])
+        points = self.origins(moments["order_id"]) + moments["second"].to_numpy()
+        ascending = np.argsort(points)
+        self._points = points[ascending]
+        self._running = np.concatenate([[0], np.cumsum(moments["allocations"].to_numpy()[ascending])])
+
+    def origins(self, ids: pa.ChunkedArray) -> np.ndarray:
+        """Where second 0 of each id lies on the axis."""
+        return pc.index_in(ids, self._ids).to_numpy().astype(np.int64) << (_LAG_BITS + 1)
+
+    def count_up_to(self, points: np.ndarray) -> np.ndarray:
+        """The allocations at or before each point of the axis."""
+        return self._running[np.searchsorted(self._points, points, side="right")]
+
+
+def append_lag_quantiles(
+    keys: Sequence[str], shares: Mapping[str, Fraction], index: AllocationIndex, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Append its group's quantiles of lag to each row of ``lines`` per ``order_id`` and ``second``."""
+    for rows, starts in _whole_groups(keys, batches):
+        for name, share in shares.items():
+            rows = rows.append_column(name, _lag_quantile(rows, starts, share, index))
+        yield from rows.to_batches()
+
+
+def _lag_quantile(rows: pa.Table, starts: np.ndarray, share: Fraction, index: AllocationIndex) -> pa.Array:
+    """Bisect, for all groups at once, for the least lag that ``share`` of a group's pairs do not exceed."""
+    first_rows, group = np.flatnonzero(starts), np.cumsum(starts) - 1
+    lines = pc.if_else(rows["second"].is_valid(), rows["lines"], 0).to_numpy()
+    points = index.origins(rows["order_id"]) + rows["second"].fill_null(0).to_numpy()
+    lag = np.full(len(first_rows), -(2 ** (_LAG_BITS - 1)))
+    of_other_ids = index.count_up_to(points + lag[group])
+
+    def pairs_up_to(lags: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(lines * (index.count_up_to(points + lags[group]) - of_other_ids), first_rows)
+
+    whole, rest = np.divmod(pairs_up_to(-lag), share.denominator)
+    rank = whole * share.numerator - (-rest * share.numerator) // share.denominator
+    for bit in reversed(range(_LAG_BITS)):
+        lag += np.where(pairs_up_to(lag + 2**bit - 1) < rank, 2**bit, 0)
+    return pa.array(lag[group], mask=rank[group] == 0)
+
+
 def count_by_minute_of_lag(
     line_seconds: np.ndarray, line_counts: np.ndarray, allocation_seconds: np.ndarray, allocation_counts: np.ndarray
 ) -> np.ndarray:
@@ -100,6 +168,15 @@ def count_by_minute_of_lag(
     return pairs
 
 
+def count_later(
+    days_apart: int, line_seconds: np.ndarray, allocation_seconds: np.ndarray, allocation_counts: np.ndarray
+) -> np.ndarray:
+    """For each line, the number of one day's allocations that are not before it."""
+    counts = np.zeros(_DAY, dtype=np.int64)
+    counts[allocation_seconds] = allocation_counts
+    return np.cumsum(counts[::-1])[::-1][np.maximum(line_seconds - int(days_apart) * _DAY, 0)]
+
+
 def sum_log_lags(
     days_apart: int, line_seconds: np.ndarray, allocation_seconds: np.ndarray, allocation_counts: np.ndarray
 ) -> np.ndarray:

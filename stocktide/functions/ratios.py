@@ -13,6 +13,11 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division towards zero, with no detour through floating point."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def two_place_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An integer over a positive integer to two places, halves going away from zero.
 
@@ -22,7 +27,7 @@ def two_place_ratio(numerator: Column | str, denominator: Column | str) -> Colum
     top = as_column(numerator).cast(WIDE_INTEGER)
     bottom = F.nullifzero(as_column(denominator).cast(WIDE_INTEGER))
     half = F.when(top < 0, -bottom).otherwise(bottom)
-    return F.call_function("div", top * 200 + half, bottom * 2) / 100
+    return whole_quotient(top * 200 + half, bottom * 2) / 100
 
 
 def two_place_percentage(part: Column | str, whole: Column | str) -> Column:

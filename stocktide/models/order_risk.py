@@ -6,7 +6,7 @@ on by their own columns, and return each prediction beside what then happened.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.stock import had_stock
@@ -28,8 +28,11 @@ def _outcomes_around(events: DataFrame, cutoff: datetime) -> tuple[DataFrame, Da
     """Order lines before the cutoff as they stood then, and the lines from the cutoff on."""
     features = {"had_stock": had_stock(), "size": F.least(F.greatest("qty", F.lit(1)), F.lit(3))}
     is_past = F.col("event_time") < instant(cutoff.replace(microsecond=0))
-    past, future = (timed_outcomes(timed(events).where(side)).withColumns(features) for side in (is_past, ~is_past))
-    return past, future
+
+    def outcomes_among(side: Column) -> DataFrame:
+        return timed_outcomes(events, keep=lambda rows: timed(rows).where(side)).withColumns(features)
+
+    return outcomes_among(is_past), outcomes_among(~is_past)
 
 
 def predict_misses(events: DataFrame, cutoff: datetime) -> DataFrame:

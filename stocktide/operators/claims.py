@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from stocktide.functions import kernels
 from stocktide.functions.stock import promisable
-from stocktide.operators.timeline import SLICE, Timeline
+from stocktide.operators.timeline import HEAVY, SLICE, Timeline
 from stocktide.workspace import materialize
 
-_UNSLICED = -1
-
 # An opening balance beyond any real one, which still leaves room for sums within 64 bits.
 _ENDLESS = 2**61
 
@@ -40,13 +38,13 @@ def serve_claims(timeline: Timeline) -> DataFrame:
     Rows have three 64-bit columns, applied in this order: ``reset`` replaces the balance unless it is
     null, ``change`` is added to it, and ``claim`` is taken from it if it can be.
     """
-    if not timeline.sliced:
-        return _fold(timeline.frame.withColumn("opening", F.lit(0).cast("long")), timeline.keys, timeline.order).drop(
-            "opening"
-        )
-    slices = [*timeline.keys, SLICE]
-    opened = timeline.frame.join(F.broadcast(_slice_openings(timeline)), slices, "left")
-    return _fold(opened.fillna({"opening": 0, SLICE: _UNSLICED}), slices, timeline.order).drop("opening", SLICE)
+    if timeline.sliced:
+        groups = [*timeline.keys, SLICE]
+        opened = timeline.frame.join(F.broadcast(_slice_openings(timeline)), groups, "left").fillna({"opening": 0})
+    else:
+        groups = list(timeline.keys)
+        opened = timeline.frame.withColumn("opening", F.lit(0).cast("long"))
+    return _fold(opened, groups, timeline.order).drop("opening", HEAVY, SLICE)
 
 
 def _fold(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -99,7 +97,7 @@ def _slice_openings(timeline: Timeline) -> DataFrame:
     """
     spark = timeline.frame.sparkSession
     slices = [*timeline.keys, SLICE]
-    heavy = timeline.frame.where(F.col(SLICE).isNotNull()).select(*slices, *timeline.order, "reset", "change", "claim")
+    heavy = timeline.frame.where(HEAVY).select(*slices, *timeline.order, "reset", "change", "claim")
     heavy = materialize(heavy, "claims")
     attempts = heavy.withColumn("opening", F.explode(F.array(F.lit(-_ENDLESS), F.lit(_ENDLESS))))
     trials: dict[tuple, list[_Trial]] = defaultdict(list)

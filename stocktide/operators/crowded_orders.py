@@ -1,46 +1,58 @@
 """Exact lag figures for order ids with too many events to list their pairs.
 
-Both sides are first reduced to counts per second. Every figure is then worked out from blocks of time,
-so the cost follows the number of lines and the length of the log, not lines times allocations.
+Both sides are reduced to counts per second, and every figure is worked out from those. The cost then
+follows the number of lines and the length of the log, not lines times allocations.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions import kernels
 from stocktide.functions.aggregates import summed
-from stocktide.functions.columns import any_of, sum_if
-from stocktide.functions.ratios import WIDE_INTEGER
+from stocktide.functions.columns import sum_if
+from stocktide.functions.ratios import WIDE_INTEGER, whole_quotient
+from stocktide.functions.steps import Step
+from stocktide.functions.stock import is_type
 from stocktide.functions.times import DAY, MINUTE
 from stocktide.operators.joins import join_null_safe, lookup_table
-from stocktide.operators.quantiles import weighted_quantiles
+from stocktide.operators.quantiles import exact_share
 from stocktide.operators.timeline import Timeline, running_sum
-from stocktide.settings import shuffle_width
+from stocktide.schema import ALLOCATED, ORDER_CREATED
+from stocktide.settings import CROWDED_MOMENTS, shuffle_width
 from stocktide.workspace import materialize
 
-# Widths of the blocks of allocation time that the quantile search narrows through, as powers of two.
-_BLOCK_BITS = (16, 12, 8, 4)
+# How many lags one pass of the distributed quantile search tries for each group.
+_PROBES = 32
 
 
 @dataclass(frozen=True)
 class CrowdedOrders:
-    """``lines`` per ``order_id`` and ``second``, and ``allocations`` per id and ``allocated_second``."""
+    """Two tables of counts per ``order_id`` and ``second``.
+
+    ``lines`` counts order lines and has their own columns too. ``moments`` counts ``allocations``, and has
+    a row for every second in which an id has any event; no group of lines is larger than it.
+    """
 
     lines: DataFrame
-    allocations: DataFrame
+    moments: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame, allocations: DataFrame) -> Self:
-        """Start from one row per line and one per timed allocation."""
-        per_second = allocations.groupBy("order_id", "allocated_second").agg(F.count("*").alias("allocations"))
-        counted = lines.withColumns({"second": F.unix_seconds("event_time"), "lines": F.lit(1).cast("long")})
-        return cls(counted, materialize(per_second, "allocations"))
+    def of(cls, events: DataFrame) -> Self:
+        """Start from the order lines and allocations of the crowded ids."""
+        stored = materialize(events, "crowded").withColumn("second", F.unix_seconds("event_time"))
+        allocations = F.count_if(is_type(ALLOCATED)).alias("allocations")
+        return cls(
+            lines=stored.where(is_type(ORDER_CREATED)).withColumn("lines", F.lit(1).cast("long")),
+            moments=stored.where(F.col("second").isNotNull()).groupBy("order_id", "second").agg(allocations),
+        )
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+    def transform(self, step: Step) -> Self:
         """Apply ``step`` to the lines."""
         return replace(self, lines=step(self.lines))
 
@@ -48,31 +60,30 @@ class CrowdedOrders:
         """Merge the lines that agree in ``keys``, id and second."""
         return replace(self, lines=self.lines.groupBy(*keys, "order_id", "second").agg(*summed("lines")))
 
-    def stored(self) -> Self:
-        """Compute the lines once for several readers."""
-        return replace(self, lines=materialize(self.lines, "lines"))
+    def summary(self, listed: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+        """``Lags.summary`` of these pairs together with the ``listed`` ones.
 
-    def stand_ins(self, listed: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
-        """Few histogram rows that, added to ``listed``, give the counts, total and quantiles of all pairs.
-
-        A line and a block of its order's allocations make a span of lags. Ranking the spans' lower ends
-        places each quantile within two block widths. A span clear of all those places is replaced by
-        one value on the same side of them; the others, at most three per line and quantile, are split
-        into narrower blocks, down to single seconds.
+        The pairs of a line up to some lag are its id's allocations up to that long after it, so a quantile
+        is found by trying lags. Each task does that for its own groups if the moments are few enough to
+        broadcast; otherwise each set of tries is a distributed pass.
         """
-        allocation_rows = self.allocations.count()
-        settled = listed.limit(0)
-        unsettled = self.lines.where(F.col("second").isNotNull()).withColumn("parent", F.lit(0).cast("long"))
-        parent = F.lit(0).cast("long")
-        for bits in _BLOCK_BITS:
-            spans = self._spans(unsettled, keys, parent, bits, allocation_rows)
-            narrowed = _settle(spans, listed.unionByName(settled), keys, quantiles, bits)
-            settled = settled.unionByName(narrowed.where(F.col("lag").isNotNull()).select(*keys, "lag", "pairs"))
-            unsettled = narrowed.where(F.col("lag").isNull()).select(*keys, "order_id", "second", "lines", "parent")
-            parent = F.shiftright("allocated_second", bits)
-        exact = self._spans(unsettled, keys, parent, 0, allocation_rows).select(*keys, F.col("low").alias("lag"), "pairs")
-        ranked = settled.unionByName(exact).groupBy(*keys, "lag").agg(*summed("pairs"))
-        return ranked.withColumn("lag_total", F.lit(0)).unionByName(self._totals(keys, allocation_rows), True)
+        spark = listed.sparkSession
+        lines, moments = self._including(listed, keys)
+        shares = {name: exact_share(quantile) for name, quantile in quantiles.items()}
+        most = CROWDED_MOMENTS.get(spark)
+        head = moments.limit(most + 1).toArrow()
+        if len(head) > most:
+            return _search_in_passes(materialize(lines, "lines"), materialize(moments, "moments"), keys, shares)
+
+        index = spark.sparkContext.broadcast(kernels.AllocationIndex(head))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return kernels.append_lag_quantiles(keys, shares, index.value, batches)
+
+        schema = lines.withColumns({name: F.lit(None).cast("long") for name in shares}).schema
+        searched = lines.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, schema)
+        per_id = lookup_table(_per_id(moments), rows=len(head["order_id"].unique()))
+        return _totals(searched, per_id, keys, *(F.min(name).alias(name) for name in shares))
 
     def minutes(self, keys: Sequence[str]) -> DataFrame:
         """Rows of ``keys``, whole ``minute`` of lag and ``pairs``, still to be summed."""
@@ -80,7 +91,7 @@ class CrowdedOrders:
         counts = count_pairs("line_seconds", "line_counts", "allocation_seconds", "allocation_counts")
         minute = (F.col("days_apart") - 1) * (DAY // MINUTE) + F.col("place")
         return (
-            self._day_pairs(self.lines, keys)
+            self._day_pairs(keys)
             .select(*keys, "days_apart", F.posexplode(counts).alias("place", "pairs"))
             .where(F.col("pairs") > 0)
             .select(*keys, minute.alias("minute"), "pairs")
@@ -88,95 +99,117 @@ class CrowdedOrders:
 
     def logs(self, keys: Sequence[str]) -> DataFrame:
         """Rows of ``keys``, ``pairs`` with a lag of at least 0 and their ``log_total``, still to be summed."""
-        moments = self.grouped([]).lines
-        sum_logs = F.pandas_udf(kernels.per_row(kernels.sum_log_lags), "array<double>")
-        sums = sum_logs("days_apart", "line_seconds", "allocation_seconds", "allocation_counts")
-        second = F.col("line_day") * DAY + F.get("line_seconds", "place")
+        arrays = ("days_apart", "line_seconds", "allocation_seconds", "allocation_counts")
+        later = F.pandas_udf(kernels.per_row(kernels.count_later), "array<bigint>")(*arrays)
+        logs = F.pandas_udf(kernels.per_row(kernels.sum_log_lags), "array<double>")(*arrays)
+        day_pairs = self.grouped([])._day_pairs([]).where(F.col("days_apart") >= 0)
         per_moment = (
-            self._day_pairs(moments, [])
-            .where(F.col("days_apart") >= 0)
-            .select("order_id", "line_day", "line_seconds", F.posexplode(sums).alias("place", "logs"))
-            .groupBy("order_id", second.alias("second"))
-            .agg(*summed("logs"))
-        )
-        swept = materialize(per_moment, "logs").unionByName(
-            self.allocations.withColumnRenamed("allocated_second", "second"), allowMissingColumns=True
+            day_pairs.withColumns({"later": later, "logs": logs})
+            .select("order_id", "line_day", F.inline(F.arrays_zip("line_seconds", "later", "logs")))
+            .where(F.col("later") > 0)
+            .groupBy("order_id", (F.col("line_day") * DAY + F.col("line_seconds")).alias("second"))
+            .agg(*summed("later", "logs"))
         )
-        is_line = F.col("logs").isNotNull()
-        latest_first = swept.withColumn("sweep", -2 * F.col("second") + is_line.cast("int"))
-        ahead = Timeline.of(latest_first, ["order_id"], ["sweep"]).scan(ahead=running_sum("allocations")).rows
-        reached = materialize(ahead.where(is_line & (F.col("ahead") > 0)), "logs")
-        return self.lines.join(lookup_table(reached), ["order_id", "second"]).select(
-            *keys, (F.col("lines") * F.col("ahead")).alias("pairs"), (F.col("lines") * F.col("logs")).alias("log_total")
+        lines = F.col("lines")
+        return self.lines.join(lookup_table(materialize(per_moment, "logs")), ["order_id", "second"]).select(
+            *keys, (lines * F.col("later")).alias("pairs"), (lines * F.col("logs")).alias("log_total")
         )
 
-    def _spans(self, lines: DataFrame, keys: Sequence[str], parent: Column, bits: int, most_blocks: int) -> DataFrame:
-        """Each line with the occupied blocks inside its ``parent`` block, as lags from ``low`` to ``high``."""
-        blocks = self.allocations.groupBy(
-            "order_id", parent.alias("parent"), F.shiftright("allocated_second", bits).alias("block")
-        ).agg(F.min("allocated_second").alias("first"), F.max("allocated_second").alias("last"), *summed("allocations"))
-        spread = lines.repartition(shuffle_width(lines.sparkSession), *keys, "order_id", "second")
-        return spread.join(lookup_table(blocks, most_blocks), ["order_id", "parent"]).select(
-            *keys,
-            "order_id",
-            "second",
-            "lines",
-            F.col("block").alias("parent"),
-            (F.col("first") - F.col("second")).alias("low"),
-            (F.col("last") - F.col("second")).alias("high"),
-            (F.col("lines") * F.col("allocations")).alias("pairs"),
-        )
-
-    def _totals(self, keys: Sequence[str], most_ids: int) -> DataFrame:
-        """Per key, the ``pairs`` of untimed lines and the ``lag_total`` of all the others."""
-        per_id = self.allocations.groupBy("order_id").agg(
-            *summed("allocations"),
-            F.sum(F.col("allocated_second").cast(WIDE_INTEGER) * F.col("allocations")).alias("second_total"),
-        )
-        per_line = F.col("second_total") - F.col("second").cast(WIDE_INTEGER) * F.col("allocations")
-        return (
-            self.lines.join(lookup_table(per_id, most_ids), "order_id")
-            .groupBy(*keys)
-            .agg(
-                sum_if(F.col("second").isNull(), F.col("lines") * F.col("allocations")).alias("pairs"),
-                F.sum(per_line * F.col("lines")).alias("lag_total"),
-            )
-        )
+    def _including(self, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Lines and moments with each listed lag as a line that long before the one allocation of a null id."""
+        no_id = F.lit(None).cast("string").alias("order_id")
+        as_lines = listed.select(*keys, no_id, (-F.col("lag")).alias("second"), F.col("pairs").alias("lines"))
+        allocation = listed.sparkSession.range(1, numPartitions=1).select(no_id, F.lit(0), F.lit(1))
+        return self.lines.unionByName(as_lines), self.moments.union(allocation)
 
-    def _day_pairs(self, lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _day_pairs(self, keys: Sequence[str]) -> DataFrame:
         """One row per day of an id's lines and day of its allocations; a day has at most 86,400 entries."""
-        line_days = _by_day(lines.where(F.col("second").isNotNull()), [*keys, "order_id"], "second", "lines", "line")
-        allocation_days = _by_day(self.allocations, ["order_id"], "allocated_second", "allocations", "allocation")
+        line_days = _by_day(self.lines.where(F.col("second").isNotNull()), [*keys, "order_id"], "line")
+        allocation_days = _by_day(self.moments.where(F.col("allocations") > 0), ["order_id"], "allocation")
         return (
             line_days.join(allocation_days.hint("merge"), "order_id")
             .withColumn("days_apart", F.col("allocation_day") - F.col("line_day"))
-            .repartition(shuffle_width(lines.sparkSession), *keys, "order_id", "line_day", "days_apart")
+            .repartition(shuffle_width(self.lines.sparkSession), *keys, "order_id", "line_day", "days_apart")
         )
 
 
-def _by_day(counts: DataFrame, keys: Sequence[str], second: str, count: str, side: str) -> DataFrame:
-    entry = F.struct(F.pmod(second, F.lit(DAY)).alias("second"), F.col(count).alias("count"))
+def _by_day(counts: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+    entry = F.struct(F.pmod("second", F.lit(DAY)).alias("second"), F.col(f"{side}s").alias("count"))
     return (
-        counts.groupBy(*keys, F.floor(F.col(second) / DAY).alias(f"{side}_day"))
+        counts.groupBy(*keys, F.floor(F.col("second") / DAY).alias(f"{side}_day"))
         .agg(F.collect_list(entry).alias("entries"))
         .withColumns({f"{side}_seconds": F.col("entries.second"), f"{side}_counts": F.col("entries.count")})
         .drop("entries")
     )
 
 
-def _settle(spans: DataFrame, known: DataFrame, keys: Sequence[str], quantiles: Sequence[float], bits: int) -> DataFrame:
-    """Merge the spans that cannot hold a quantile into rows with a ``lag``; keep the others, without one."""
-    cell = F.shiftright("low", bits)
-    ends = spans.select(*keys, "low", "pairs").union(known.select(*keys, "lag", "pairs"))
-    coarse = ends.groupBy(*keys, cell.alias("cell")).agg(*summed("pairs"))
-    names = {f"cell_{index}": quantile for index, quantile in enumerate(quantiles)}
-    places = materialize(weighted_quantiles(coarse, keys, "cell", "pairs", names), "quantiles")
-
-    near = any_of((F.shiftright("high", bits) >= F.col(name)) & (cell <= F.col(name) + 1) for name in names)
-    kept = [F.when(near, F.col(name)).alias(name) for name in ("order_id", "second", "lines", "parent")]
-    narrowed = (
-        join_null_safe(spans, lookup_table(places), keys)
-        .groupBy(*keys, *kept, F.when(~near, F.shiftleft(cell, bits)).alias("lag"))
-        .agg(*summed("pairs"))
+def _per_id(moments: DataFrame) -> DataFrame:
+    return (
+        moments.where(F.col("allocations") > 0)
+        .groupBy("order_id")
+        .agg(
+            *summed("allocations"),
+            F.sum(F.col("second").cast(WIDE_INTEGER) * F.col("allocations")).alias("second_total"),
+            F.min("second").alias("first_second"),
+            F.max("second").alias("last_second"),
+        )
+    )
+
+
+def _totals(lines: DataFrame, per_id: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Per key: ``pair_count``, ``timed_count``, ``lag_total`` and any ``others`` aggregates."""
+    pairs = F.col("lines") * F.col("allocations")
+    lags_of_line = F.col("second_total") - F.col("second").cast(WIDE_INTEGER) * F.col("allocations")
+    return (
+        join_null_safe(lines, per_id, ["order_id"])
+        .groupBy(*keys)
+        .agg(
+            F.sum(pairs).alias("pair_count"),
+            sum_if(F.col("second").isNotNull(), pairs).alias("timed_count"),
+            F.sum(lags_of_line * F.col("lines")).alias("lag_total"),
+            *others,
+        )
+    )
+
+
+def _search_in_passes(
+    lines: DataFrame, moments: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction]
+) -> DataFrame:
+    """``_totals`` with quantiles. Each pass narrows every search's range of lags, ``low`` to ``high``."""
+    low = F.min(F.col("first_second") - F.col("second")).alias("low")
+    high = F.max(F.col("last_second") - F.col("second")).alias("high")
+    totals = materialize(_totals(lines, lookup_table(_per_id(moments)), keys, low, high), "totals")
+
+    def target(name: str, share: Fraction) -> Column:
+        scaled = F.col("timed_count").cast(WIDE_INTEGER) * share.numerator + (share.denominator - 1)
+        return F.struct(F.lit(name).alias("name"), whole_quotient(scaled, share.denominator).alias("rank"))
+
+    targets = F.inline(F.array(*(target(name, share) for name, share in shares.items())))
+    searches = totals.where(F.col("timed_count") > 0).select(*keys, targets, "low", "high")
+    while not searches.where(F.col("low") < F.col("high")).isEmpty():
+        searches = materialize(_narrowed(searches, lines, moments, keys), "searches")
+    found = searches.groupBy(*keys).pivot("name", list(shares)).min("low")
+    return join_null_safe(totals.drop("low", "high"), found, keys, "left")
+
+
+def _narrowed(searches: DataFrame, lines: DataFrame, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each range into equal steps, and keep the first whose end has enough pairs at or below it."""
+    step, probe, search = F.col("step"), F.col("probe"), [*keys, "name", "rank"]
+    probes = (
+        join_null_safe(lines.where(F.col("second").isNotNull()), lookup_table(searches), keys)
+        .withColumn("step", whole_quotient(F.col("high") - F.col("low"), _PROBES) + 1)
+        .withColumn("probe", F.explode(F.sequence("low", "high", step)))
+        .withColumn("second", F.col("second") + probe + step - 1)
+    )
+    # Allocations have no tie, which sorts them before the probes of their second.
+    swept = probes.withColumn("tie", F.xxhash64(*search)).unionByName(moments, allowMissingColumns=True)
+    return (
+        Timeline.of(swept, ["order_id"], ["second", "tie"])
+        .scan(reached=running_sum("allocations"))
+        .rows.where(probe.isNotNull())
+        .groupBy(*search, step, probe)
+        .agg(F.sum(F.col("lines") * F.col("reached")).alias("pairs"))
+        .where(F.col("pairs") >= F.col("rank"))
+        .groupBy(*search)
+        .agg(F.min(probe).alias("low"), F.min(probe + step - 1).alias("high"))
     )
-    return materialize(narrowed, "spans")

@@ -32,26 +32,30 @@ def lookup_table(frame: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(frame) if rows <= most else materialize(frame, "lookup")
 
 
-def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """A lookup table of the keys that fill several tiles on either side, or ``None`` if there are none.
+def frozen_lookup(frame: DataFrame) -> DataFrame | None:
+    """``lookup_table`` for a result that is costly or random but seldom large; ``None`` if it is empty.
 
-    ``left_tiles`` and ``right_tiles`` are estimated from a sample, which is then stored so that every
-    reader, and every retried task, sees the same table.
+    It is computed now, so that every reader and every retried task sees the same rows.
     """
-    tile_rows = TILE_ROWS.get(left.sparkSession)
-    step = min(_SAMPLES_PER_TILE, tile_rows)
-    sides = left.select(*keys, F.lit(True).alias("on_left")).union(right.select(*keys, F.lit(False)))
+    spark = frame.sparkSession
+    most = BROADCAST_ROWS.get(spark)
+    head = frame.limit(most + 1).toArrow()
+    if len(head) > most:
+        return materialize(frame, "lookup")
+    return F.broadcast(spark.createDataFrame(head, frame.schema)) if len(head) else None
+
 
-    def tiles(side: Column) -> Column:
-        return F.greatest(F.floor(F.count_if(side) / step), F.lit(1))
+def _tiles_per_key(rows: DataFrame, keys: Sequence[str], **kinds: Column) -> DataFrame:
+    """Estimate from a sample how many whole tiles the rows of each kind fill, per key."""
+    tile_rows = TILE_ROWS.get(rows.sparkSession)
+    samples = min(_SAMPLES_PER_TILE, tile_rows)
+    tiles = (F.floor(F.count_if(kind) / samples).alias(name) for name, kind in kinds.items())
+    return rows.sample(samples / tile_rows, _SEED).groupBy(*keys).agg(*tiles)
 
-    crowded = (
-        sides.sample(step / tile_rows, _SEED)
-        .groupBy(*keys)
-        .agg(tiles(F.col("on_left")).alias("left_tiles"), tiles(~F.col("on_left")).alias("right_tiles"))
-        .where(F.greatest("left_tiles", "right_tiles") > 1)
-    )
-    return None if crowded.isEmpty() else lookup_table(materialize(crowded, "crowded"))
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A lookup table of the keys that have about a tile of rows or more, or ``None`` if there are none."""
+    return frozen_lookup(_tiles_per_key(rows, keys, tiles=F.lit(True)).where(F.col("tiles") > 0).select(*keys))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -63,12 +67,15 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if how not in ("inner", "left"):
         raise ValueError(f"A tiled join is inner or left, not {how!r}")
     right = right.dropna(subset=list(keys))
-    grids = crowded_keys(left, right, keys)
+    sides = left.select(*keys, F.lit(True).alias("on_left")).union(right.select(*keys, F.lit(False)))
+    tiles = _tiles_per_key(sides, keys, left_tiles=F.col("on_left"), right_tiles=~F.col("on_left"))
+    grids = frozen_lookup(tiles.where(F.greatest("left_tiles", "right_tiles") > 1))
     if grids is None:
         return left.join(right, list(keys), how)
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = join_null_safe(side, grids, keys, "left").fillna(1, ["left_tiles", "right_tiles"])
+        at_least_one = {name: F.greatest(name, F.lit(1)) for name in ("left_tiles", "right_tiles")}
+        sized = join_null_safe(side, grids, keys, "left").withColumns(at_least_one)
         return sized.select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_tiles")).alias(f"{own}_tile"),

@@ -1,6 +1,6 @@
 """How long order lines that had enough stock waited for their allocations."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.aggregates import summed
 from stocktide.functions.columns import sum_if
 from stocktide.functions.ratios import WIDE_INTEGER
+from stocktide.functions.steps import Step, unchanged
 from stocktide.functions.stock import had_stock, is_type
 from stocktide.functions.times import MINUTE
 from stocktide.operators.crowded_orders import CrowdedOrders
@@ -19,8 +20,6 @@ from stocktide.operators.quantiles import weighted_quantiles
 from stocktide.schema import ALLOCATED, ORDER_CREATED, PLACE
 from stocktide.workspace import materialize
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Lags:
@@ -36,25 +35,26 @@ class Lags:
 
     @classmethod
     def of(
-        cls, events: DataFrame, fields: Sequence[str] = PLACE, keep_lines: Step | None = None, bounded: bool = False
+        cls, events: DataFrame, fields: Sequence[str] = PLACE, keep_lines: Step = unchanged, bounded: bool = False
     ) -> Self:
         """Match the lines and allocations in ``events``, keeping the lines' time and ``fields``.
 
         ``keep_lines`` narrows the lines before the join. ``bounded`` vouches that no id is crowded.
         """
-        events = events.where(F.col("order_id").isNotNull())
-        lines = events.where(is_type(ORDER_CREATED) & had_stock()).select("order_id", "event_time", *fields)
-        allocations = events.where(is_type(ALLOCATED))
-        ids = None if bounded else crowded_keys(lines, allocations, ["order_id"])
-
-        lines = keep_lines(lines) if keep_lines else lines
-        allocations = timed(allocations).select("order_id", F.unix_seconds("event_time").alias("allocated_second"))
+        is_line = is_type(ORDER_CREATED)
+        rows = events.where(F.col("order_id").isNotNull() & (is_type(ALLOCATED) | (is_line & had_stock()))).select(
+            "event_type", "order_id", "event_time", *fields
+        )
         crowded = None
-        if ids is not None:
-            crowded = CrowdedOrders.of(lines.join(ids, "order_id", "semi"), allocations.join(ids, "order_id", "semi"))
-            lines, allocations = lines.join(ids, "order_id", "anti"), allocations.join(ids, "order_id", "anti")
-        lag = F.col("allocated_second") - F.unix_seconds("event_time")
-        listed = lines.join(allocations, "order_id").withColumns({"lag": lag, "pairs": F.lit(1).cast("long")})
+        if not bounded and (ids := crowded_keys(rows, ["order_id"])) is not None:
+            crowded = CrowdedOrders.of(rows.join(ids, "order_id", "semi")).transform(keep_lines)
+            rows = rows.join(ids, "order_id", "anti")
+
+        second = F.unix_seconds("event_time")
+        allocations = timed(rows.where(is_type(ALLOCATED))).select("order_id", second.alias("allocated_second"))
+        # Both sides grow with the log, however small their compressed columns look to the planner.
+        pairs = keep_lines(rows.where(is_line)).join(allocations.hint("merge"), "order_id")
+        listed = pairs.withColumns({"lag": F.col("allocated_second") - second, "pairs": F.lit(1).cast("long")})
         return cls(listed, crowded)
 
     def transform(self, step: Step) -> Self:
@@ -68,27 +68,22 @@ class Lags:
 
     def stored(self) -> Self:
         """The same lags, computed once for several readers."""
-        return type(self)(materialize(self.listed, "lags"), self.crowded and self.crowded.stored())
+        return type(self)(materialize(self.listed, "lags"), self.crowded)
 
     def summary(self, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
         """Per key: ``pair_count``, ``timed_count``, ``lag_total`` and each exact quantile, in seconds."""
         lags = self.grouped(keys)
-        histogram = lags.listed
-        total = F.col("lag").cast(WIDE_INTEGER) * F.col("pairs")
         if lags.crowded:
-            lags = lags.stored()
-            stand_ins = lags.crowded.stand_ins(lags.listed, keys, list(quantiles.values()))
-            histogram = lags.listed.unionByName(stand_ins, allowMissingColumns=True)
-            total = F.coalesce("lag_total", total)
+            return lags.crowded.summary(lags.listed, keys, quantiles)
         return weighted_quantiles(
-            histogram,
+            lags.listed,
             keys,
             "lag",
             "pairs",
             quantiles,
             F.sum("pairs").alias("pair_count"),
             sum_if(F.col("lag").isNotNull(), "pairs").alias("timed_count"),
-            F.sum(total).alias("lag_total"),
+            F.sum(F.col("lag").cast(WIDE_INTEGER) * F.col("pairs")).alias("lag_total"),
         )
 
     def minute_bins(self, keys: Sequence[str], width: int = 1) -> DataFrame:
@@ -107,5 +102,5 @@ class Lags:
             *keys, "pairs", (F.log1p("lag") * F.col("pairs")).alias("log_total")
         )
         if self.crowded:
-            logs = logs.unionByName(self.crowded.grouped(keys).stored().logs(keys))
+            logs = logs.unionByName(self.crowded.grouped(keys).logs(keys))
         return logs.groupBy(*keys).agg(*summed("pairs", "log_total"))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.steps import Step, unchanged
 from stocktide.functions.stock import is_type
 from stocktide.functions.times import MINUTE, seconds_between
 from stocktide.operators.joins import tiled_join
@@ -69,7 +70,7 @@ def first_allocations(events: DataFrame, sla_seconds: int = SLA_SECONDS) -> Data
 
 
 def order_outcomes(
-    events: DataFrame, sla_seconds: int = SLA_SECONDS, fields: Sequence[str] = LINE_FIELDS
+    events: DataFrame, sla_seconds: int = SLA_SECONDS, fields: Sequence[str] = LINE_FIELDS, keep: Step = unchanged
 ) -> DataFrame:
     """One row per order line: ``event_seq``, ``order_id``, ``event_time``, ``fields`` and its outcome.
 
@@ -82,17 +83,19 @@ def order_outcomes(
     No pairs are formed. Each order's events are swept from the latest to the earliest: an allocation
     steps a counter up at its own second and down again once it is more than ``sla_seconds`` ahead, so
     the counter's value at a line is that line's number of successes.
+
+    ``keep`` narrows the events by their time. It is applied after the look for heavy ids, which then has
+    no times to parse.
     """
-    step, second = F.col("step"), F.col("second")
+    step, second = F.col("step"), F.unix_seconds("event_time")
     steps = F.when(is_type(ALLOCATED), F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(0)))
-    stepped = _order_rows(events, ALLOCATED, BACKORDERED, fields=fields).select(
-        "*", F.unix_seconds("event_time").alias("second"), F.explode(steps).alias("step")
-    )
+    stepped = _order_rows(events, ALLOCATED, BACKORDERED, fields=fields).withColumn("step", F.explode(steps))
     takes_effect = F.when(step < 0, second - sla_seconds - 1).otherwise(second)
     # Within one second the steps come first, which makes both ends of the allowed span inclusive.
     swept = stepped.withColumn("sweep", -2 * takes_effect + F.col("is_order").cast("int"))
     return (
         Timeline.of(swept, ["order_id"], ["sweep", "event_seq"])
+        .transform(keep)
         .scan(
             in_reach=running_sum(step),
             next_allocation=last_known(F.when(step > 0, second)),
@@ -114,7 +117,9 @@ def order_outcomes(
     )
 
 
-def timed_outcomes(events: DataFrame, sla_seconds: int = SLA_SECONDS, fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
+def timed_outcomes(
+    events: DataFrame, sla_seconds: int = SLA_SECONDS, fields: Sequence[str] = LINE_FIELDS, keep: Step = unchanged
+) -> DataFrame:
     """``order_outcomes`` of the lines that have a time, with ``missed`` for those without a success."""
-    outcomes = order_outcomes(events, sla_seconds, fields).where(F.col("event_time").isNotNull())
+    outcomes = order_outcomes(events, sla_seconds, fields, keep).where(F.col("event_time").isNotNull())
     return outcomes.withColumn("missed", F.col("success_count") == 0)

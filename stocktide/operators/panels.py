@@ -22,8 +22,11 @@ TOP_SKUS = 20
 
 def viewed_outcomes(events: DataFrame, views: Views) -> DataFrame:
     """Outcomes of the order lines within the time of any view. Allocations count whenever they came."""
-    matching = parsed_once(events.where(is_type(ORDER_CREATED, ALLOCATED)))
-    outcomes = order_outcomes(matching.where(is_type(ALLOCATED) | views.in_range()))
+
+    def in_any_view(rows: DataFrame) -> DataFrame:
+        return parsed_once(rows).where(is_type(ALLOCATED) | views.in_range())
+
+    outcomes = order_outcomes(events.where(is_type(ORDER_CREATED, ALLOCATED)), keep=in_any_view)
     return outcomes.select("event_time", *PLACE, "pair_count", "success_count")
 
 

@@ -7,6 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def exact_share(quantile: float) -> Fraction:
+    """A quantile as the fraction it was written as, so that its rank suffers no rounding."""
+    if not 0 < quantile <= 1:
+        raise ValueError(f"A quantile lies above 0 and up to 1, not at {quantile}")
+    return Fraction(str(quantile))
+
+
 def weighted_quantiles(
     counts: DataFrame, keys: Sequence[str], value: str, weight: str, quantiles: Mapping[str, float], *others: Column
 ) -> DataFrame:
@@ -25,9 +32,7 @@ def weighted_quantiles(
     )
 
     def first_reaching(quantile: float) -> Column:
-        if not 0 < quantile <= 1:
-            raise ValueError(f"A quantile lies above 0 and up to 1, not at {quantile}")
-        share = Fraction(str(quantile))
+        share = exact_share(quantile)
         reached = F.col("_rank") * share.denominator >= F.col("_size") * share.numerator
         return F.min(F.when(reached, F.col(value)))
 

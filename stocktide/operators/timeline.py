@@ -8,20 +8,22 @@ rows themselves are still shuffled once. The sample only balances the work: any
 result.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stocktide.functions.columns import as_column, evaluated_once, or_zero
+from stocktide.functions.columns import as_column, or_zero
+from stocktide.functions.steps import Step
 from stocktide.operators.joins import join_null_safe
 from stocktide.settings import SLICE_ROWS, shuffle_width
-from stocktide.workspace import materialize
 
+HEAVY = "_heavy"
 SLICE = "_slice"
 
 # Bounds the broadcast tables: one entry per cut, and at most two carry rows per cut.
@@ -113,8 +115,8 @@ def overall(aggregate: Callable[[Column], Column], value: Column | str) -> Measu
 class Timeline:
     """Rows that have an order within each key. Build one with ``Timeline.of``.
 
-    Where ``sliced`` is true, ``frame`` has a ``SLICE`` column that numbers the slices of a heavy key
-    in order and is null for all other keys.
+    Where ``sliced`` is true, ``frame`` has two more columns: ``HEAVY`` marks the keys that were cut, and
+    ``SLICE`` numbers each key's slices in order.
     """
 
     frame: DataFrame
@@ -135,9 +137,9 @@ class Timeline:
     @property
     def rows(self) -> DataFrame:
         """The rows with everything added so far."""
-        return self.frame.drop(SLICE)
+        return self.frame.drop(HEAVY, SLICE)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+    def transform(self, step: Step) -> Self:
         """Filter rows or add columns, keeping the slices and so any shuffle already made."""
         return replace(self, frame=step(self.frame))
 
@@ -147,7 +149,7 @@ class Timeline:
 
     def scan(self, **measures: Measure) -> Self:
         """Add one column per measure, under its keyword."""
-        groups = (*self.keys, SLICE) if self.sliced else self.keys
+        groups = (*self.keys, HEAVY, SLICE) if self.sliced else self.keys
         window = Window.partitionBy(*groups).orderBy(*self.order)
         scanned = self.frame.withColumns({name: m.within(m.value, window) for name, m in measures.items()})
         if self.sliced:
@@ -162,8 +164,8 @@ class Timeline:
         order = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         return (
-            self.frame.where(F.col(SLICE).isNotNull())
-            .groupBy(*self.keys, SLICE)
+            self.frame.where(HEAVY)
+            .groupBy(*self.keys, HEAVY, SLICE)
             .agg(*(m.summary(m.value, order).alias(_carry(name)) for name, m in measures.items()))
             .withColumns({_carry(name): m.across(F.col(_carry(name)), slices) for name, m in measures.items()})
         )
@@ -173,7 +175,7 @@ def _carry(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
     """One row per heavy key with its ascending cut points, or ``None`` if no key is heavy."""
     spark = frame.sparkSession
     slice_rows, partitions = SLICE_ROWS.get(spark), shuffle_width(spark)
@@ -190,17 +192,17 @@ def _cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     points = frame.sample(rate * min(1.0, step * slices / total), _SEED).select(key, F.struct(*order).alias("_cut"))
     place = F.row_number().over(Window.partitionBy("_key").orderBy("_cut"))
     cuts = points.withColumn("_place", place).where(F.col("_place") % step == 0).limit(MAX_CUTS)
-    return materialize(cuts.groupBy("_key").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")), "cuts")
+    return cuts.groupBy("_key").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")).toArrow() or None
 
 
-def _with_slice(frame: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame) -> DataFrame:
+def _with_slice(frame: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
     """Count the cuts at or before each row, by a binary search unrolled into generated code."""
-    longest = cuts.agg(or_zero(F.max(F.size("_cuts")))).first()[0]
+    longest = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
     points, passed = F.col("_cuts"), F.col(SLICE)
-    searched = frame.join(F.broadcast(cuts), F.xxhash64(*keys) == F.col("_key"), "left")
-    searched = searched.withColumn(SLICE, F.when(points.isNotNull(), 0))
-    for power in reversed(range(math.ceil(math.log2(longest + 1)))):
+    lookup = F.broadcast(frame.sparkSession.createDataFrame(cuts))
+    searched = frame.join(lookup, F.xxhash64(*keys) == F.col("_key"), "left").withColumn(SLICE, F.lit(0))
+    for power in reversed(range(longest.bit_length())):
         further = passed + 2**power
         reached = F.get(points, further - 1) <= F.struct(*order)
         searched = searched.withColumn(SLICE, F.when(reached, further).otherwise(passed))
-    return searched.select(*frame.columns, evaluated_once(passed).alias(SLICE))
+    return searched.select(*frame.columns, points.isNotNull().alias(HEAVY), SLICE)

@@ -32,6 +32,9 @@ GROUP_ROWS = Setting("spark.stocktide.groupRows", 200_000)
 # The most rows that a lookup table may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.stocktide.broadcastRows", 500_000)
 
+# The most (order id, second) entries of crowded order ids that are broadcast to search for lag quantiles.
+CROWDED_MOMENTS = Setting("spark.stocktide.crowdedMoments", 4_000_000)
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""

@@ -1,6 +1,6 @@
 """Upserts on plain Parquet, at a cost that follows the changes and not the size of the table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +9,15 @@ from pyspark.sql.types import StructType
 from stocktide.files import SharedPath
 from stocktide.functions.aggregates import summed
 from stocktide.functions.columns import any_of
+from stocktide.functions.steps import Step, unchanged
 
 VERSION = "_version"
 
-Merge = Callable[[DataFrame], DataFrame]
-
 _CHANGES = "changes"
 _FULL = "full"
 
 
-def newest_per(keys: Sequence[str]) -> Merge:
+def newest_per(keys: Sequence[str]) -> Step:
     """Merge by keeping each key's row from the highest version."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def newest_per(keys: Sequence[str]) -> Merge:
     return merge
 
 
-def sum_per(keys: Sequence[str]) -> Merge:
+def sum_per(keys: Sequence[str]) -> Step:
     """Merge by adding up all other columns; a key whose sums are all 0 is gone."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -39,11 +38,6 @@ def sum_per(keys: Sequence[str]) -> Merge:
     return merge
 
 
-def keep_all(rows: DataFrame) -> DataFrame:
-    """Merge nothing: the table is a log."""
-    return rows
-
-
 class MergeTable:
     """A table stored as one Parquet folder per batch of changes, which ``merge`` combines when it is read.
 
@@ -52,7 +46,7 @@ class MergeTable:
     the merged table is written in full, which bounds what a reader has to combine. There is one writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge, compact_every: int | None = 32):
+    def __init__(self, spark: SparkSession, path: str, merge: Step, compact_every: int | None = 32):
         self.spark = spark
         self.path = path
         self._merge = merge
@@ -81,7 +75,7 @@ class MergeTable:
         if not self.has(version):
             self._write(rows, version, _FULL)
 
-    def read(self, before: int | None = None, narrow: Merge = keep_all) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Step = unchanged) -> DataFrame:
         """The merged table, or what it was ``before`` a version. ``narrow`` picks keys ahead of the merge."""
         folders = [self._folder(*entry) for entry in self._current(before)]
         if not folders:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stocktide.sources.merge_table import Merge, MergeTable, keep_all, newest_per
+from stocktide.functions.steps import Step, unchanged
+from stocktide.sources.merge_table import MergeTable, newest_per
 from stocktide.workspace import scratch_scope
 
 
@@ -58,13 +59,13 @@ class StreamingJob(ABC):
         """Work through everything that has arrived, then stop."""
         self.start(events).awaitTermination()
 
-    def table(self, name: str, merge: Merge) -> MergeTable:
+    def table(self, name: str, merge: Step) -> MergeTable:
         """One of the job's stored tables."""
         return MergeTable(self.spark, f"{self.folder}/{name}", merge)
 
     def log(self, name: str) -> MergeTable:
         """A stored table whose rows are never merged, and so never worth rewriting."""
-        return MergeTable(self.spark, f"{self.folder}/{name}", keep_all, compact_every=None)
+        return MergeTable(self.spark, f"{self.folder}/{name}", unchanged, compact_every=None)
 
 
 class LiveAggregate(StreamingJob):
