@@ -1,11 +1,13 @@
 """The published metric tables: their public names, and ranked, limited reads of them."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.errors import InvalidArgumentError, NotPublishedError, UnknownMetricError
 from stocktide.files import SharedPath
 from stocktide.functions.json_text import json_object
 from stocktide.operators import metrics
@@ -15,14 +17,6 @@ DEFAULT_LIMIT = 50
 MAX_LIMIT = 500
 
 
-class UnknownMetricError(LookupError):
-    """No metric has the name that was asked for."""
-
-
-class MetricNotPublishedError(FileNotFoundError):
-    """The metric exists, but its table has not been published in this folder."""
-
-
 @dataclass(frozen=True)
 class Metric:
     """A metric's folder, how it is computed, and its ranking: ``rank_by`` descending, then ``ties``."""
@@ -70,17 +64,23 @@ def read_metric(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A published table, by its public name."""
     location = f"{root}/{find_metric(name).table}"
     if not SharedPath(spark, location).exists():
-        raise MetricNotPublishedError(f"The metric {name!r} has not been published at {location}.")
+        raise NotPublishedError(f"The metric {name!r} has not been published at {location}.")
     return spark.read.parquet(location)
 
 
 def read_top(spark: SparkSession, root: str, name: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The first rows of a published table in rank order. A limit out of range is refused, not adjusted."""
     if type(limit) is not int or not 1 <= limit <= MAX_LIMIT:
-        raise ValueError(f"The limit must be an integer from 1 to {MAX_LIMIT}, not {limit!r}.")
+        raise InvalidArgumentError(f"The limit must be an integer from 1 to {MAX_LIMIT}, not {limit!r}.")
     return read_metric(spark, root, name).orderBy(*find_metric(name).ranking()).limit(limit)
 
 
 def with_row_json(table: DataFrame) -> DataFrame:
     """Any table with one more column, ``row_json``, that holds the whole row as a JSON object."""
     return table.withColumn("row_json", json_object(table.columns))
+
+
+def top_as_json(spark: SparkSession, root: str, name: str, limit: int = DEFAULT_LIMIT) -> str:
+    """``read_top`` as one JSON document with the metric's name as ``table``, its ``rows`` and their ``count``."""
+    ranked = with_row_json(read_top(spark, root, name, limit)).select("row_json").collect()
+    return json.dumps({"table": name, "count": len(ranked), "rows": [json.loads(text) for (text,) in ranked]})

@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from stocktide.functions.columns import as_column, evaluated_once
+from stocktide.functions.columns import any_of, as_column, evaluated_once
+
+_ESCAPED_ASCII = r"\u00"
 
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -32,6 +34,12 @@ def is_blank(text: Column | str) -> Column:
     return ~text.startswith("{") & ~text.rlike(r"(?U)\S")
 
 
+def may_hold(text: Column | str, words: Iterable[str]) -> Column:
+    """False only for JSON in which no string is one of these ASCII ``words``; far cheaper than parsing it."""
+    text = as_column(text)
+    return any_of(text.contains(spelling) for spelling in (*words, _ESCAPED_ASCII))
+
+
 def parse_json(text: Column | str, schema: StructType) -> Column:
     """Parse text that should be one JSON object. Read the result with ``parsed_object``.
 

@@ -1,30 +1,50 @@
 """Merging the many small files that frequent loads leave in the raw archive."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.errors import InvalidArgumentError
 from stocktide.files import SharedPath
-from stocktide.operators.joins import join_null_safe, lookup_table
+from stocktide.operators.joins import frozen_lookup, join_null_safe
 from stocktide.sources.archive import PARTITIONS, archive_path, read_archive
-from stocktide.workspace import materialize, scratch_scope, stored_row_id
+from stocktide.workspace import scratch_scope, stored_row_id
 
 ROWS_PER_FILE = 5_000_000
 
 
 def compact_archive(spark: SparkSession, root: str, target_root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write the archive under ``root`` to ``target_root`` in the same layout, in files of about ``rows_per_file``.
+    """Keep a copy of the archive under ``target_root``, in the same layout and in files of about ``rows_per_file``.
 
-    The source is only read, so a compaction that stops early loses nothing and can simply run again.
-    Point readers at the target once it has finished. A large partition is dealt out to as many tasks as
-    it gets files, by each row's place in its source file, which spreads even copies of one event evenly.
+    Only the dates that have gained rows since the last compaction are written. The source is only read, so
+    a compaction that stops early loses nothing and can simply run again.
     """
-    target = archive_path(target_root)
-    if SharedPath(spark, target).overlaps(SharedPath(spark, archive_path(root))):
-        raise ValueError("An archive cannot be compacted into itself.")
+    target = SharedPath(spark, archive_path(target_root))
+    if target.overlaps(SharedPath(spark, archive_path(root))):
+        raise InvalidArgumentError("An archive cannot be compacted into itself.")
     archive = read_archive(spark, root)
+    if target.exists():
+        archive = archive.where(_on_grown_date(archive, read_archive(spark, target_root)))
+
     with scratch_scope():
-        sizes = archive.groupBy(*PARTITIONS).agg(F.ceil(F.count("*") / rows_per_file).alias("files"))
-        rows = archive.withColumn("row_id", stored_row_id())
-        dealt = join_null_safe(rows, lookup_table(materialize(sizes, "sizes")), PARTITIONS)
-        merged = dealt.repartition(*PARTITIONS, F.pmod("row_id", "files")).select(*archive.columns)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITIONS).parquet(target)
+        writer = _dealt_out(archive, rows_per_file).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*PARTITIONS).parquet(archive_path(target_root))
+
+
+def _dealt_out(archive: DataFrame, rows_per_file: int) -> DataFrame:
+    """Shuffle each partition into as many shares as it gets files.
+
+    A row's share follows from its place in its source file, which spreads even copies of one event evenly.
+    """
+    sizes = frozen_lookup(archive.groupBy(*PARTITIONS).agg(F.ceil(F.count("*") / rows_per_file).alias("files")))
+    if sizes is None:
+        return archive
+    sized = join_null_safe(archive.withColumn("row_id", stored_row_id()), sizes, PARTITIONS)
+    return sized.repartition(*PARTITIONS, F.pmod("row_id", "files")).select(*archive.columns)
+
+
+def _on_grown_date(archive: DataFrame, compacted: DataFrame) -> Column:
+    """The row's date has more rows in ``archive`` than in ``compacted``. Counting reads only file footers."""
+    signed = archive.select("event_date", F.lit(1).alias("rows")).union(compacted.select("event_date", F.lit(-1)))
+    grown = signed.groupBy("event_date").agg(F.sum("rows").alias("gained")).where(F.col("gained") > 0)
+    dates = [row.event_date for row in grown.collect()]
+    return F.col("event_date").isin(dates) | (F.col("event_date").isNull() & F.lit(None in dates))

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.errors import BadLineError
 from stocktide.operators.messages import DEFAULT_KEY_FIELD, encode_events, encode_lines, first_rows
 from stocktide.sources.text import read_numbered_lines
 from stocktide.sources.topic import Topic
@@ -14,10 +15,6 @@ from stocktide.workspace import scratch_scope
 logger = logging.getLogger(__name__)
 
 
-class BadLineError(ValueError):
-    """A line that was to be replayed is no JSON object."""
-
-
 class ReplayReport(NamedTuple):
     """How many messages a replay sent, and how many bad lines it met and left out."""
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktide.errors import InvalidArgumentError
 from stocktide.operators.joins import lookup_table
 from stocktide.operators.lags import Lags
 from stocktide.schema import POSITION
@@ -31,7 +32,7 @@ def attribute_lag(events: DataFrame, penalty: float = 10.0) -> DataFrame:
     totals = sums.groupBy("fc_id").agg(F.sum("pairs").alias("pairs"), F.sum("log_total").alias("log_total"))
     centers = totals.limit(most + 1).toArrow()
     if len(centers) > most:
-        raise ValueError(f"Lag can be attributed to at most {most} centers.")
+        raise InvalidArgumentError(f"Lag can be attributed to at most {most} centers.")
     center_pairs = centers["pairs"].to_numpy()
     mean = float(centers["log_total"].to_numpy().sum() / max(center_pairs.sum(), 1))
     centred = F.col("log_total") - mean * F.col("pairs")

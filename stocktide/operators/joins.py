@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.errors import InvalidArgumentError
 from stocktide.functions.columns import all_of
 from stocktide.settings import BROADCAST_ROWS, TILE_ROWS
 from stocktide.workspace import materialize
@@ -65,7 +66,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     values, so every match meets in exactly one tile. Other keys are a single tile and are not copied.
     """
     if how not in ("inner", "left"):
-        raise ValueError(f"A tiled join is inner or left, not {how!r}")
+        raise InvalidArgumentError(f"A tiled join is inner or left, not {how!r}")
     right = right.dropna(subset=list(keys))
     sides = left.select(*keys, F.lit(True).alias("on_left")).union(right.select(*keys, F.lit(False)))
     tiles = _tiles_per_key(sides, keys, left_tiles=F.col("on_left"), right_tiles=~F.col("on_left"))

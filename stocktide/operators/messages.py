@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stocktide.errors import InvalidArgumentError
 from stocktide.functions.json_text import is_blank, json_object, parse_json, parsed_object, stripped
 from stocktide.operators.events import decode_events
 from stocktide.schema import EVENT_FIELDS
@@ -44,7 +45,7 @@ def encode_lines(lines: DataFrame, key_field: str = DEFAULT_KEY_FIELD) -> DataFr
 def first_rows(rows: DataFrame, order: str, cap: int = 0) -> DataFrame:
     """The ``cap`` rows that come first by ``order``, or all rows for a cap of 0."""
     if cap < 0:
-        raise ValueError(f"The cap must not be negative, but is {cap}.")
+        raise InvalidArgumentError(f"The cap must not be negative, but is {cap}.")
     return rows.orderBy(order).limit(cap) if cap else rows
 
 

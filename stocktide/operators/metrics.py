@@ -47,12 +47,15 @@ def inventory_accuracy(
 
 
 def success_counts(
-    events: DataFrame, bucket_seconds: int = BUCKET_SECONDS, sla_seconds: int = SLA_SECONDS
+    events: DataFrame,
+    bucket_seconds: int = BUCKET_SECONDS,
+    sla_seconds: int = SLA_SECONDS,
+    keys: tuple[str, ...] = ("fc_id", "region"),
 ) -> DataFrame:
-    """``pair_count`` and ``success_count`` per bucket of order time, center and region."""
+    """``pair_count`` and ``success_count`` per bucket of order time and the order line's ``keys``."""
     return (
-        timed_outcomes(events, sla_seconds, fields=("fc_id", "region"))
-        .groupBy(period_start("event_time", bucket_seconds).alias("bucket_start"), "fc_id", "region")
+        timed_outcomes(events, sla_seconds, fields=keys)
+        .groupBy(period_start("event_time", bucket_seconds).alias("bucket_start"), *keys)
         .agg(*aggregates.summed("pair_count", "success_count"))
     )
 

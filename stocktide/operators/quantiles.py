@@ -6,11 +6,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktide.errors import InvalidArgumentError
+
 
 def exact_share(quantile: float) -> Fraction:
     """A quantile as the fraction it was written as, so that its rank suffers no rounding."""
     if not 0 < quantile <= 1:
-        raise ValueError(f"A quantile lies above 0 and up to 1, not at {quantile}")
+        raise InvalidArgumentError(f"A quantile lies above 0 and up to 1, not at {quantile}")
     return Fraction(str(quantile))
 
 

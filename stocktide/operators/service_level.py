@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.aggregates import summed
+from stocktide.functions.columns import sum_if
 from stocktide.functions.ratios import percentage
 from stocktide.functions.stock import had_stock
 from stocktide.functions.times import DAY, HOUR, MINUTE, period_start, utc_date
@@ -45,6 +46,28 @@ def miss_causes(events: DataFrame) -> DataFrame:
     )
 
 
+def rule_audit(events: DataFrame) -> DataFrame:
+    """Per center: the order lines whose outcome goes against the rule "allocate in full if stock covers it".
+
+    A line is ``oversold`` if it was short of stock and yet allocated in time without any backorder, and
+    ``refused`` if it had enough and its order was backordered and never allocated.
+    """
+    oversold = ~had_stock() & ~F.col("missed") & ~F.col("backordered")
+    refused = had_stock() & F.col("backordered") & (F.col("allocation_count") == 0)
+    return (
+        timed_outcomes(events)
+        .where(had_stock().isNotNull())
+        .groupBy("fc_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(oversold).alias("oversold_lines"),
+            sum_if(oversold, F.col("qty").cast("long") - F.col("atp_qty")).alias("oversold_qty"),
+            F.count_if(refused).alias("refused_lines"),
+            sum_if(refused, "qty").alias("refused_qty"),
+        )
+    )
+
+
 def success_rollup(events: DataFrame) -> DataFrame:
     """Success per center and day, per center, per region and overall, always as a ratio of counts."""
     counts = summed("pair_count", "success_count")

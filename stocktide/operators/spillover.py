@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.errors import InvalidArgumentError
 from stocktide.functions import kernels
 from stocktide.operators.backorders import LINE, line_events, never_allocated
 from stocktide.operators.claims import balance_after, is_granted, serve_claims
@@ -34,7 +35,7 @@ def place_backorders(events: DataFrame, centers: DataFrame) -> DataFrame:
     """
     regions = dict(centers.select("fc_id", "region").take(MAX_CENTERS + 1))
     if len(regions) > MAX_CENTERS:
-        raise ValueError(f"Backorders can be placed across at most {MAX_CENTERS} centers.")
+        raise InvalidArgumentError(f"Backorders can be placed across at most {MAX_CENTERS} centers.")
     listed = at_listed_centers(events, centers)
     requests = materialize(_open_requests(listed, events), "requests")
     stock = (

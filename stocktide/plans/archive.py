@@ -8,7 +8,7 @@ from stocktide.functions.columns import or_zero
 from stocktide.jobs.compaction import compact_archive
 from stocktide.plans.period import FIRST_START, RESTART
 from stocktide.sources.archive import PARTITIONS, append_to_archive, read_archive
-from stocktide.sources.playback import in_log_order, sent_around
+from stocktide.sources.playback import in_log_order, sent_around, stored_topic
 from stocktide.sources.tables import read_events, read_table
 from stocktide.sources.topic import FolderTopic
 from stocktide.streaming.archiving import DailyMetrics, archive_topic
@@ -30,9 +30,8 @@ def _per_partition(archive: DataFrame, *others: Column) -> DataFrame:
 
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic into the raw archive."""
-    topic, output, checkpoint = _setting(spark)
-    topic.append(read_table(spark, data_dir, "topic_messages"))
-    archive_topic(spark, topic, output, checkpoint, from_latest=False).awaitTermination()
+    output, checkpoint = scratch_dir(spark, "archive"), scratch_dir(spark, "checkpoint")
+    archive_topic(spark, stored_topic(data_dir), output, checkpoint, from_latest=False).awaitTermination()
     return read_archive(spark, output)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktide.operators import backorders, ledger, rebalancing, service_level
+from stocktide.operators import backorders, ledger, rebalancing, replenishment, service_level
 from stocktide.operators.spillover import place_backorders
 from stocktide.plans.period import PERIOD_END
 from stocktide.sources.tables import read_events, read_table
@@ -71,3 +71,13 @@ def success_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_percentile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 95th and 99th percentile of allocation lag per center and day, per center and overall."""
     return service_level.lag_percentile_rollup(read_events(spark, data_dir))
+
+
+def allocation_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each center's orders that were allocated without stock, or refused in spite of it."""
+    return service_level.rule_audit(read_events(spark, data_dir))
+
+
+def unit_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of ordered units that were allocated in the end, per center and day."""
+    return replenishment.fill_rate(read_events(spark, data_dir))

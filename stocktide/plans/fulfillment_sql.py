@@ -141,3 +141,29 @@ LAG_PERCENTILE_ROLLUP = f"""
            fc_id, event_date AS order_date, count(*) AS pair_count, {ranked("lag", 50)} / 60 AS p50_lag_minutes,
            {ranked("lag", 95)} / 60 AS p95_lag_minutes, {ranked("lag", 99)} / 60 AS p99_lag_minutes
     FROM {LAGS} GROUP BY ROLLUP (fc_id, event_date) HAVING pair_count > 0"""
+
+ALLOCATION_RULE_AUDIT = f"""
+    WITH lines AS (
+        SELECT event_seq, order_id, fc_id, qty, atp_qty, bool_or(success) AS in_time, bool_or(matched) AS allocated
+        FROM {TIMED_PAIRS} WHERE qty IS NOT NULL AND atp_qty IS NOT NULL GROUP BY ALL),
+    judged AS (
+        SELECT *, atp_qty < qty AND in_time AND held IS NULL AS oversold,
+               atp_qty >= qty AND held AND NOT allocated AS refused
+        FROM lines
+        LEFT JOIN (SELECT DISTINCT order_id, true AS held FROM inventory_events WHERE {IS_BACKORDER}) USING (order_id))
+    SELECT fc_id, count(*) AS line_count, count(*) FILTER (oversold) AS oversold_lines,
+           coalesce(sum(qty::BIGINT - atp_qty) FILTER (oversold), 0)::BIGINT AS oversold_qty,
+           count(*) FILTER (refused) AS refused_lines, coalesce(sum(qty) FILTER (refused), 0)::BIGINT AS refused_qty
+    FROM judged GROUP BY ALL"""
+
+UNIT_FILL_RATE = f"""
+    WITH ordered AS (
+        SELECT order_id, sku_id, first(fc_id ORDER BY event_time, event_seq) AS fc_id, min(event_date) AS order_date,
+               sum(qty) AS wanted
+        FROM {LOG} WHERE event_type = 'ORDER_CREATED' AND qty > 0 AND event_time IS NOT NULL
+         AND order_id IS NOT NULL AND sku_id IS NOT NULL GROUP BY order_id, sku_id),
+    allocated AS (SELECT order_id, sku_id, sum(qty) AS given FROM {_ALLOCATIONS} WHERE qty > 0 GROUP BY ALL)
+    SELECT fc_id, order_date, count(*) AS line_count, count(*) FILTER (given >= wanted) AS filled_lines,
+           sum(wanted)::BIGINT AS ordered_qty, sum(least(wanted, coalesce(given, 0)))::BIGINT AS filled_qty,
+           100 * filled_qty / ordered_qty AS fill_rate
+    FROM ordered LEFT JOIN allocated USING (order_id, sku_id) GROUP BY fc_id, order_date"""

@@ -22,7 +22,7 @@ from stocktide.workspace import scratch_dir
 
 def _from_topic(spark: SparkSession, data_dir: str, kind: type[StreamingJob]) -> DataFrame:
     job, topic = kind(spark, scratch_dir(spark, "live")), FolderTopic(scratch_dir(spark, "topic"))
-    events = stream_events(spark, topic)
+    events = stream_events(spark, topic, job.event_types)
     for delivery in sent_around(read_table(spark, data_dir, "topic_messages"), RESTART):
         topic.append(delivery)
         job.catch_up(events)

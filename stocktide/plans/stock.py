@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.jobs.current_stock import CurrentStock
-from stocktide.operators import ledger, positions, products
+from stocktide.operators import ledger, positions, products, replenishment
 from stocktide.operators.events import with_event_time
 from stocktide.plans.period import PERIOD_END, PERIOD_START
 from stocktide.schema import POSITION
@@ -83,3 +83,13 @@ def sku_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's stock-outs, backorders, accuracy and allocation success across all centers."""
     return products.health_scorecard(read_events(spark, data_dir))
+
+
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions whose stock at the period's end will probably not last through three days of lead time."""
+    return replenishment.reorder_points(read_events(spark, data_dir), PERIOD_END)
+
+
+def overdue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active positions whose stock nobody has confirmed in the period's last three days."""
+    return replenishment.overdue_counts(read_events(spark, data_dir), _counts(spark, data_dir), PERIOD_END)

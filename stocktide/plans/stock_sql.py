@@ -143,3 +143,32 @@ SKU_HEALTH_SCORECARD = f"""
     service AS (SELECT sku_id, count(*) AS n, count(*) FILTER (success) AS k FROM {PAIRS} GROUP BY ALL)
     SELECT stock.*, coalesce(n, 0) AS pair_count, 100 * k / n AS success_rate
     FROM stock LEFT JOIN service ON stock.sku_id IS NOT DISTINCT FROM service.sku_id"""
+
+REORDER_POINTS = f"""
+    WITH known AS MATERIALIZED (FROM {PLACED} WHERE event_time < TIMESTAMP '2025-03-10'),
+    stock AS (
+        SELECT sku_id, fc_id, last(atp_qty ORDER BY event_time, event_seq) AS atp_qty
+        FROM known WHERE atp_qty IS NOT NULL GROUP BY ALL),
+    daily AS (
+        SELECT sku_id, fc_id, event_date, sum(qty) AS units
+        FROM known WHERE event_type = 'ORDER_CREATED' AND qty > 0 AND event_date >= DATE '2025-02-24' GROUP BY ALL),
+    demand AS (
+        SELECT sku_id, fc_id, sum(units)::BIGINT AS ordered_qty,
+               sqrt(14 * sum(units * units) - sum(units) * sum(units)) / 14 AS daily_stddev
+        FROM daily GROUP BY ALL)
+    SELECT *, ceil(ordered_qty * 3 / 14 + daily_stddev * 1.6448536269514715 * sqrt(3))::BIGINT AS reorder_point,
+           reorder_point - greatest(atp_qty, 0) AS shortfall_qty
+    FROM stock JOIN demand USING (sku_id, fc_id) WHERE shortfall_qty > 0"""
+
+OVERDUE_COUNTS = f"""
+    WITH sightings AS (
+        SELECT sku_id, fc_id, event_time, event_type = 'STOCK_UPDATE' AND available_qty IS NOT NULL AS confirms
+        FROM {LOG}
+        UNION ALL SELECT sku_id, fc_id, event_time, true FROM {COUNTS} WHERE available_qty IS NOT NULL),
+    latest AS (
+        SELECT sku_id, fc_id, max(event_time) FILTER (confirms) AS last_confirmed_time,
+               max(event_time) AS last_event_time
+        FROM sightings WHERE {IS_PLACED} AND event_time <= TIMESTAMP '2025-03-10' GROUP BY ALL)
+    SELECT *, ({second("TIMESTAMP '2025-03-10'")} - {second("last_confirmed_time")}) // 3600 AS unconfirmed_hours
+    FROM latest WHERE last_confirmed_time IS NULL
+      OR last_confirmed_time < TIMESTAMP '2025-03-07' AND last_event_time > last_confirmed_time"""

@@ -16,9 +16,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "stocktide") -> SparkSession:
-    """Start or join a session. Whatever the cluster or ``spark-submit`` has set is left alone."""
-    context = SparkContext.getOrCreate(SparkConf().setAppName(app_name))
+def build_session(app_name: str = "stocktide", web_ui: bool = False) -> SparkSession:
+    """Start or join a session. A recommended setting yields to what the cluster or ``spark-submit`` has set."""
+    context = SparkContext.getOrCreate(SparkConf().setAppName(app_name).set("spark.ui.enabled", str(web_ui).lower()))
     given = context.getConf()
     unset = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not given.contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()

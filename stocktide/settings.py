@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from stocktide.errors import InvalidArgumentError
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -16,7 +18,7 @@ class Setting:
         """The value in force in this session."""
         value = int(spark.conf.get(self.key, str(self.default)))
         if value < 1:
-            raise ValueError(f"{self.key} must be at least 1, not {value}")
+            raise InvalidArgumentError(f"{self.key} must be at least 1, not {value}")
         return value
 
 

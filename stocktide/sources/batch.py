@@ -1,33 +1,35 @@
 """One way in for every kind of batch input."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stocktide.operators.events import with_event_time
+from stocktide.errors import InvalidArgumentError
 from stocktide.schema import PLACE, QUANTITY_FIELDS
 from stocktide.sources.archive import read_archive
 from stocktide.sources.jsonl import read_jsonl
-from stocktide.sources.tables import TABLE_SCHEMAS
+from stocktide.sources.tables import read_log
 from stocktide.workspace import materialize, stored_row_id
 
-SOURCES = ("jsonl", "archive", "table")
+SOURCES = {"jsonl": read_jsonl, "archive": read_archive, "table": read_log}
 
 _ANALYSED = ("event_type", "event_time", "event_date", *PLACE, "order_id", *QUANTITY_FIELDS)
 
 
+def read_source(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """All fields of the events in JSON-lines files, a raw archive or an event table."""
+    if source not in SOURCES:
+        raise InvalidArgumentError(f"There is no source {source!r}; choose from {', '.join(SOURCES)}.")
+    return SOURCES[source](spark, path)
+
+
 def load_events(spark: SparkSession, source: str, path: str) -> DataFrame:
-    """The columns that metrics and panels use, from JSON-lines files, a raw archive or an event table.
+    """The columns of ``read_source`` that metrics and panels use.
 
     The result is cheap to scan many times: JSON is decoded once, into a scratch table. Files and archives
     have no log order, so there ``event_seq`` only tells rows apart.
     """
+    events = read_source(spark, source, path)
     if source == "table":
-        log = spark.read.schema(TABLE_SCHEMAS["inventory_events"]).parquet(path)
-        return with_event_time(log).select("event_seq", *_ANALYSED)
-    if source == "archive":
-        stored = read_archive(spark, path)
-    elif source == "jsonl":
-        stored = materialize(read_jsonl(spark, path).select(*_ANALYSED), "events")
-    else:
-        raise ValueError(f"There is no source {source!r}; choose from {', '.join(SOURCES)}.")
-    return stored.select(stored_row_id().alias("event_seq"), *_ANALYSED)
+        return events.select("event_seq", *_ANALYSED)
+    if source == "jsonl":
+        events = materialize(events.select(*_ANALYSED), "events")
+    return events.select(stored_row_id().alias("event_seq"), *_ANALYSED)

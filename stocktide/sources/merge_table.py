@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stocktide.errors import NotPublishedError
 from stocktide.files import SharedPath
 from stocktide.functions.aggregates import summed
 from stocktide.functions.columns import any_of
@@ -79,7 +80,7 @@ class MergeTable:
         """The merged table, or what it was ``before`` a version. ``narrow`` picks keys ahead of the merge."""
         folders = [self._folder(*entry) for entry in self._current(before)]
         if not folders:
-            raise FileNotFoundError(f"Nothing has been stored at {self.path} yet.")
+            raise NotPublishedError(f"Nothing has been stored at {self.path} yet.")
         return self._merge(narrow(self._scan(folders))).drop(VERSION)
 
     def changes(self, version: int) -> DataFrame:

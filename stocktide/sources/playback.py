@@ -7,18 +7,29 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.files import SharedPath
 from stocktide.functions.times import instant
 from stocktide.sources.text import write_lines
+from stocktide.sources.topic import FolderTopic
 from stocktide.workspace import scratch_dir
 
 
 def as_files(lines: DataFrame) -> str:
-    """Write stored lines out as the files they came from, and return the folder."""
-    folder = scratch_dir(lines.sparkSession, "files")
+    """Write stored lines out as the files they came from, and return the folder. No lines make one empty file."""
+    spark = lines.sparkSession
+    folder = scratch_dir(spark, "files")
     write_lines(lines, folder)
+    if not any(name.startswith("file_name=") for name in SharedPath(spark, folder).names()):
+        SharedPath(spark, f"{folder}/empty.txt").touch()
     return folder
 
 
+def stored_topic(data_dir: str) -> FolderTopic:
+    """The stored messages as a topic, read where they lie."""
+    # Written as a glob, because a stream refuses the path of a single file.
+    return FolderTopic(f"{data_dir}/{{topic_messages.parquet}}")
+
+
 def sent_around(messages: DataFrame, *moments: datetime) -> Iterator[DataFrame]:
     """All messages, cut by ``msg_time`` into those before the first moment, between two, and from the last on."""
     sent = F.col("msg_time")

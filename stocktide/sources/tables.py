@@ -22,14 +22,24 @@ TABLE_SCHEMAS = {
 }
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One Parquet file, or a folder of them, with the schema of the table ``name``."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``."""
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """An event log with ``event_time`` and ``event_date``."""
+    return with_event_time(read_as(spark, path, "inventory_events"))
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log with ``event_time`` and ``event_date``."""
-    return with_event_time(read_table(spark, data_dir, "inventory_events"))
+    """The event log of a data folder."""
+    return read_log(spark, f"{data_dir}/inventory_events.parquet")
 
 
 def stream_log(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The event topic: on Kafka, or as a folder of Parquet files that stands in for it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.files import SharedPath
+from stocktide.functions.json_text import may_hold
 from stocktide.operators.messages import MESSAGE_PLACE, decode_messages
 from stocktide.sources.tables import MESSAGE_SCHEMA
 
@@ -35,7 +37,8 @@ class KafkaTopic:
 
     def write_options(self) -> dict[str, str]:
         """The sink's options: a send waits for all in-sync replicas, and up to 5 ms to fill a batch."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all", "kafka.linger.ms": "5"}
+        delivery = {"kafka.acks": "all", "kafka.linger.ms": "5"}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **delivery}
 
     def stream(self, spark: SparkSession, from_latest: bool = False) -> DataFrame:
         """The messages as a stream."""
@@ -100,6 +103,12 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def stream_events(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The topic's events from its beginning, with each message's place and time."""
-    return decode_messages(topic.stream(spark), keep=(*MESSAGE_PLACE, "msg_time"))
+def stream_events(spark: SparkSession, topic: Topic, needed_types: Sequence[str] = ()) -> DataFrame:
+    """The topic's events from its beginning, with each message's place and time.
+
+    With ``needed_types``, most messages of other types are dropped without being decoded.
+    """
+    messages = topic.stream(spark)
+    if needed_types:
+        messages = messages.where(may_hold(F.col("msg_value").cast("string"), needed_types))
+    return decode_messages(messages, keep=(*MESSAGE_PLACE, "msg_time"))

@@ -10,7 +10,7 @@ from stocktide.functions.stock import has_position, is_finding, is_type
 from stocktide.operators import metrics
 from stocktide.operators.events import timed
 from stocktide.operators.messages import MESSAGE_PLACE
-from stocktide.schema import ALLOCATED, BACKORDERED, ORDER_CREATED, PLACE, POSITION, STOCK_FIELDS
+from stocktide.schema import ALLOCATED, BACKORDERED, ORDER_CREATED, PLACE, POSITION, STOCK_FIELDS, STOCK_UPDATE
 from stocktide.sources.merge_table import VERSION
 from stocktide.streaming.job import LiveAggregate, batch_stamp
 
@@ -18,6 +18,7 @@ from stocktide.streaming.job import LiveAggregate, batch_stamp
 class LiveStockOuts(LiveAggregate):
     """The stock-out metric."""
 
+    event_types = (STOCK_UPDATE,)
     keys = PLACE
 
     def aggregate(self, events: DataFrame) -> DataFrame:
@@ -41,6 +42,7 @@ class LiveBackorders(LiveAggregate):
     tells the batch in which that order was first seen. The table adds up each batch's new orders.
     """
 
+    event_types = (BACKORDERED,)
     keys = PLACE
     columns = ("backordered_qty", "orders_affected", "last_backorder_time")
 
@@ -78,6 +80,7 @@ class LiveBackorders(LiveAggregate):
 class LiveStockFigures(LiveBackorders):
     """The stock-out, backorder and accuracy metrics in one table."""
 
+    event_types = ()
     columns = (
         "stock_out_count",
         "last_stock_out_time",
@@ -102,6 +105,7 @@ class LiveStockFigures(LiveBackorders):
 class LivePositions(LiveAggregate):
     """Each position's latest reading from a topic. Equal times go to the message that was sent last."""
 
+    feed_columns = ("msg_time", *MESSAGE_PLACE)
     keys = POSITION
 
     def aggregate(self, events: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ class DistinctArchive(StreamingJob):
     picked by offset, so a flood of one event is shared by many tasks and few of its copies meet in one.
     """
 
+    feed_columns = ("msg_offset",)
     lanes = 256
 
     def writer(self, events: DataFrame) -> DataStreamWriter:

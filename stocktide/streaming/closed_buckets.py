@@ -28,6 +28,7 @@ class ClosedSuccessBuckets(StreamingJob):
     clock would close every open bucket.
     """
 
+    feed_columns = ("msg_time",)
     lateness_seconds = LATENESS_SECONDS
 
     def writer(self, events: DataFrame) -> DataStreamWriter:

@@ -20,6 +20,8 @@ class LiveDecisions(BatchwiseJob):
     lets a position that brings much of a batch be worked on by many tasks.
     """
 
+    feed_columns = ("event_seq",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.balances = self.table("balances", newest_per(POSITION))

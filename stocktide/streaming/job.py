@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stocktide.errors import InvalidArgumentError
 from stocktide.functions.steps import Step, unchanged
 from stocktide.sources.merge_table import MergeTable, newest_per
 from stocktide.workspace import scratch_scope
@@ -37,8 +38,13 @@ class StreamingJob(ABC):
     """Keeps a result under ``folder`` up to date from a stream of events, and resumes where it stopped.
 
     The checkpoint lies in the same folder as the tables, because neither means anything without the other.
+    A job that looks at few ``event_types`` names them, so that its source can skip the others early.
+    ``feed_columns`` are those it needs beyond the event's own, and so decide which feeds it can follow.
     """
 
+    event_types: tuple[str, ...] = ()
+    feed_columns: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -53,6 +59,8 @@ class StreamingJob(ABC):
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job; see ``start_query``."""
+        if missing := [name for name in self.feed_columns if name not in events.columns]:
+            raise InvalidArgumentError(f"{type(self).__name__} needs a feed with {', '.join(missing)}.")
         return start_query(self.writer(events), f"{self.folder}/checkpoint", every)
 
     def catch_up(self, events: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.errors import InvalidArgumentError
 from stocktide.functions.stock import had_stock, is_type
 from stocktide.functions.times import HOUR, MINUTE, period_start
 from stocktide.operators import metrics
@@ -19,7 +20,11 @@ from stocktide.workspace import materialize
 
 def _sequence(events: DataFrame) -> Column:
     """A number that tells copies of an event apart, whether the stream is a log or a topic."""
-    return F.col("event_seq") if "event_seq" in events.columns else F.xxhash64(*MESSAGE_PLACE)
+    if "event_seq" in events.columns:
+        return F.col("event_seq")
+    if set(MESSAGE_PLACE) <= set(events.columns):
+        return F.xxhash64(*MESSAGE_PLACE)
+    raise InvalidArgumentError("Orders can only be matched live on a topic or a log.")
 
 
 def _remembered(events: DataFrame, *line_fields: str) -> DataFrame:
@@ -37,10 +42,16 @@ def _as_events(history: DataFrame) -> DataFrame:
     return history.withColumn("event_time", F.timestamp_seconds("second")).drop("second")
 
 
-def _difference(after: DataFrame, before: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The counts that, added to ``before``, give ``after``."""
-    retracted = before.withColumns({name: -F.col(name) for name in before.columns if name not in keys})
-    return sum_per(keys)(after.unionByName(retracted))
+def _both_versions(events: DataFrame, counts_now: Column, counted_before: Column) -> DataFrame:
+    """Each order under two ids: as it is now with a ``sign`` of 1, and as it was before the batch with -1."""
+    signs = F.array_compact(F.array(F.when(counts_now, 1), F.when(counted_before, -1)))
+    return events.withColumn("sign", F.explode(signs)).withColumn("order_id", F.concat("sign", "order_id"))
+
+
+def _net_change(signed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """From counts per ``keys`` and ``sign``: what the batch adds to each count."""
+    counts = {name: F.col(name) * F.col("sign") for name in signed.columns if name not in keys}
+    return sum_per(keys)(signed.withColumns(counts).drop("sign"))
 
 
 class LiveSuccess(OrderHistoryJob):
@@ -56,9 +67,9 @@ class LiveSuccess(OrderHistoryJob):
         return _remembered(events, "fc_id", "region")
 
     def update(self, history: DataFrame, batch_id: int) -> None:
-        events = _as_events(history)
-        after, before = metrics.success_counts(events), metrics.success_counts(events.where(~F.col("is_new")))
-        self.counts.commit(batch_id, _difference(after, before, self._BUCKET))
+        orders = _both_versions(_as_events(history), F.lit(True), ~F.col("is_new"))
+        signed = metrics.success_counts(orders, keys=("fc_id", "region", "sign"))
+        self.counts.commit(batch_id, _net_change(signed, self._BUCKET))
 
     def read(self) -> DataFrame:
         return metrics.success_table(self.counts.read())
@@ -84,9 +95,10 @@ class LiveLag(OrderHistoryJob):
 
     def update(self, history: DataFrame, batch_id: int) -> None:
         events = _as_events(history)
-        after = self._listed(events.where(~F.col("is_crowded")))
-        before = self._listed(events.where(~F.col("is_new") & ~F.col("was_crowded")))
-        self.histogram.commit(batch_id, _difference(after, before, (*self._HOUR, "lag")))
+        ordinary = _both_versions(events, ~F.col("is_crowded"), ~F.col("is_new") & ~F.col("was_crowded"))
+        signed = Lags.of(ordinary, ("fc_id", "sign"), bounded=True).transform(self._with_hour)
+        changes = _net_change(signed.listed.select(*self._HOUR, "lag", "sign", "pairs"), (*self._HOUR, "lag"))
+        self.histogram.commit(batch_id, changes)
 
         hours = self._with_hour(events.where(is_type(ORDER_CREATED))).select(*self._HOUR).distinct()
         touched = lookup_table(materialize(hours, "hours"))
@@ -111,9 +123,6 @@ class LiveLag(OrderHistoryJob):
     def read(self) -> DataFrame:
         return self.result.read()
 
-    def _listed(self, events: DataFrame) -> DataFrame:
-        return Lags.of(events, fields=("fc_id",), bounded=True).transform(self._with_hour).grouped(self._HOUR).listed
-
     @staticmethod
     def _with_hour(lines: DataFrame) -> DataFrame:
         return lines.withColumn("hour_start", period_start("event_time", HOUR))

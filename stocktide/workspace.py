@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.errors import InvalidArgumentError
 from stocktide.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
+        raise InvalidArgumentError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stocktide-"))
     return context.getCheckpointDir()
 

@@ -52,10 +52,15 @@ def event(event_type: str | None, seconds: float | None, **fields: object) -> di
     return {"event_type": event_type, "event_ts": time, "sku_id": "A", "fc_id": "F1", "region": "WEST", **fields}
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -> DataFrame:
-    """A DataFrame from dicts, with missing fields as null."""
+def arrow_table(rows: Iterable[dict], schema: StructType | str) -> pa.Table:
+    """A table from dicts, with missing fields as null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def event_log(spark: SparkSession, events: Iterable[dict], first_seq: int = 1) -> DataFrame:
@@ -105,7 +110,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
