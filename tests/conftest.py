@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.messy_tables import write_tables
 from tests.support import TINY_TASKS, configured
 
 
@@ -33,6 +34,12 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def messy_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with every kind of flaw, and with heavy keys."""
+    return write_tables(tmp_path_factory.mktemp("messy"), events=900)
+
+
 @pytest.fixture(params=["whole", "split"])
 def any_task_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test as it is, and again with limits so low that a few rows count as a heavy key."""

@@ -1,19 +1,24 @@
 """Building small inputs and comparing results."""
 
+import io
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stocktide import settings
 from stocktide.operators.events import with_event_time
-from stocktide.sources.tables import TABLE_SCHEMAS
+from stocktide.sources.tables import MESSAGE_SCHEMA, TABLE_SCHEMAS
+from stocktide.sources.topic import FolderTopic
 
 START = datetime(2025, 3, 1, 10, tzinfo=UTC)
 
@@ -34,7 +39,7 @@ def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[No
     try:
         yield
     finally:
-        for key, value in earlier.items():
+        for key, value in reversed(earlier.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
@@ -75,6 +80,37 @@ def center_list(spark: SparkSession, regions: Mapping[str, str]) -> DataFrame:
     return frame(spark, rows, TABLE_SCHEMAS["fulfillment_centers"])
 
 
+class Sender:
+    """Adds events to a folder ``topic``, at rising offsets of one partition."""
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        folder.mkdir()
+        self.topic = FolderTopic(str(folder))
+        self._spark = spark
+        self._offsets = count()
+
+    def send(self, *events: dict, sent: float = 10**6) -> None:
+        """Add one message per event, all ``sent`` that many seconds after ``START``."""
+        common = {"msg_partition": 0, "msg_time": at(sent)}
+        messages = [{**common, "msg_offset": next(self._offsets), "msg_value": json.dumps(e).encode()} for e in events]
+        self.topic.append(frame(self._spark, messages, MESSAGE_SCHEMA).coalesce(1))
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as a crash would, after its last batch was written but before that was recorded."""
+    commits = checkpoint / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
@@ -96,13 +132,23 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(in_order(result, *columns), key=_sort_key)
 
 
+def records(result: DataFrame | pa.Table) -> list[Row]:
+    """``rows`` with their fields named."""
+    names = result.columns if isinstance(result, DataFrame) else result.column_names
+    return [Row(*names)(*values) for values in rows(result)]
+
+
+def _same(got: object, wanted: object) -> bool:
+    both_floats = isinstance(got, float) and isinstance(wanted, float)
+    return math.isclose(got, wanted, rel_tol=1e-12) if both_floats else got == wanted
+
+
 def assert_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The two hold the same rows equally often; floats may differ in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
-        close = (a == b or type(a) is type(b) is float and math.isclose(a, b, rel_tol=1e-12) for a, b in zip(got, wanted))
-        assert len(got) == len(wanted) and all(close), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -120,5 +166,5 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
-    assert columns(actual) == columns(expected)
+    assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
     assert_rows(in_order(actual), in_order(expected))

@@ -1,14 +1,44 @@
-"""Every named query that SQL can state gives that statement's result."""
+"""Every named query runs on clean, messy and empty tables, and gives the result of its SQL where it has any."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stocktide.plans.registry import named_queries, sql_of
-from tests.support import assert_matches_sql
+from tests.messy_tables import write_tables
+from tests.support import TINY_TASKS, assert_matches_sql, configured, plan_of
+
+QUERIES = named_queries()
+
+
+def check(name, spark, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
+    if statement := sql_of(QUERIES[name]):
+        assert_matches_sql(result, data_dir, statement)
+    else:
+        result.write.format("noop").mode("append").save()
+
 
-STATED = {name: query for name, query in named_queries().items() if sql_of(query)}
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, messy_dir, tmp_path_factory):
+    """The selected checks, a few at a time, because no query on tables this small keeps the cores busy."""
+    splitting = spark.newSession()
+    inputs = {
+        "sample": (spark, f"{data_root}/sf0.01"),
+        "messy": (spark, messy_dir),
+        "messy-split": (splitting, messy_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), events=0)),
+    }
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["name"], params["tables"]) for params in selected]
+    with configured(splitting, TINY_TASKS), ThreadPoolExecutor(6) as pool:
+        yield {(name, tables): pool.submit(check, name, *inputs[tables]) for name, tables in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, sql_of(STATED[name]))
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["sample", "messy", "messy-split", "empty"])
+def test_query(checks, name, tables):
+    checks[name, tables].result()
