@@ -14,7 +14,8 @@ _PRECEDENCE = ("reading_time", "is_event", "event_seq", *STOCK_FIELDS)
 
 
 def _newest(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*POSITION).agg(F.max(F.struct(*_PRECEDENCE)).alias("best")).select(*POSITION, "best.*")
+    best = F.max(F.struct(*_PRECEDENCE)).alias("best")
+    return readings.groupBy(*POSITION).agg(best).select(*POSITION, "best.*")
 
 
 class CurrentStock:

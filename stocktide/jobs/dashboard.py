@@ -1,17 +1,23 @@
 """Publishing all ten dashboard panels for every saved view."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stocktide.functions.stock import is_finding, is_type
 from stocktide.operators import panels
+from stocktide.operators.matches import Matches
 from stocktide.operators.views import Views
 from stocktide.parallel import side_by_side
 from stocktide.schema import ALLOCATED, PLACE, QUANTITY_FIELDS
 from stocktide.workspace import materialize, scratch_scope
 
+_ORDER_PANELS = {
+    "kpi_success_rate": panels.success_rate,
+    "success_trend": panels.success_trend,
+    "kpi_p95_lag": panels.p95_lag,
+    "lag_histogram": panels.lag_histogram,
+}
 _STOCK_PANELS = {
     "kpi_negative_inventory": panels.negative_inventory,
     "top_stock_out_skus": panels.top_stock_out_skus,
@@ -20,48 +26,32 @@ _STOCK_PANELS = {
     "detail_backorders": panels.backorder_details,
     "detail_accuracy": panels.accuracy_details,
 }
-
-PANELS = ("kpi_success_rate", "success_trend", "kpi_p95_lag", "lag_histogram", *_STOCK_PANELS)
-
-_Family = dict[str, Callable[[], DataFrame]]
-
-
-def _stock_panels(events: DataFrame, views: Views) -> _Family:
-    findings = views.narrow(events.where(is_finding()))
-    stored = materialize(findings.select("event_type", "event_time", *PLACE, "order_id", *QUANTITY_FIELDS), "findings")
-    return {name: partial(panel, stored, views) for name, panel in _STOCK_PANELS.items()}
-
-
-def _success_panels(events: DataFrame, views: Views, day_views: Views) -> _Family:
-    outcomes = materialize(panels.viewed_outcomes(events, day_views), "outcomes")
-    return {
-        "kpi_success_rate": partial(panels.success_rate, outcomes, day_views),
-        "success_trend": partial(panels.success_trend, outcomes, views),
-    }
-
-
-def _lag_panels(events: DataFrame, views: Views) -> _Family:
-    lags = panels.viewed_lags(events, views).grouped(["view_id"]).stored()
-    return {"kpi_p95_lag": partial(panels.p95_lag, lags, views), "lag_histogram": partial(panels.lag_histogram, lags)}
+PANELS = _ORDER_PANELS | _STOCK_PANELS
 
 
 def refresh_dashboard(events: DataFrame, saved_views: DataFrame, output: str, prune_dates: bool = False) -> None:
     """Replace one Parquet table per panel under ``output``.
 
-    The panels fall into three families. Each family reduces the log once, and its panels read that
-    result. Set ``prune_dates`` if ``events`` is partitioned by date, to skip the dates no view shows.
+    The log is reduced to matched orders and to stock findings once, and every panel reads one of the two.
+    Set ``prune_dates`` if ``events`` is partitioned by date, to skip the dates no view shows.
     """
     spark = events.sparkSession
 
-    def write(name: str, panel: Callable[[], DataFrame]) -> None:
-        panel().write.mode("overwrite").parquet(f"{output}/{name}")
+    def publish(name: str, source: DataFrame | Matches) -> None:
+        panel = PANELS[name](source, day_views if name == "kpi_success_rate" else views)
+        panel.write.mode("overwrite").parquet(f"{output}/{name}")
+
+    def publish_order_panels() -> None:
+        matches = panels.viewed_matches(events, day_views).stored()
+        side_by_side(spark, (partial(publish, name, matches) for name in _ORDER_PANELS))
 
-    def publish(family: Callable[..., _Family], *arguments: Views) -> None:
-        side_by_side(spark, (partial(write, *panel) for panel in family(events, *arguments).items()))
+    def publish_stock_panels() -> None:
+        columns = ("event_type", "event_time", *PLACE, "order_id", *QUANTITY_FIELDS)
+        findings = materialize(views.narrow(events.where(is_finding())).select(*columns), "findings")
+        side_by_side(spark, (partial(publish, name, findings) for name in _STOCK_PANELS))
 
     with scratch_scope():
         views, day_views = Views.of(saved_views), Views.of(saved_views, panels.DAY_MINUTES)
         if prune_dates:
             events = events.where(is_type(ALLOCATED) | day_views.on_dates())
-        families = ((_stock_panels, views), (_success_panels, views, day_views), (_lag_panels, views))
-        side_by_side(spark, (partial(publish, *family) for family in families))
+        side_by_side(spark, (publish_order_panels, publish_stock_panels))

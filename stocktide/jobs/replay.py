@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import BadLineError
-from stocktide.operators.messages import DEFAULT_KEY_FIELD, encode_events, encode_lines, first_rows
+from stocktide.operators.messages import DEFAULT_KEY_FIELD, among_first, encode_events, encode_lines
 from stocktide.sources.text import read_numbered_lines
 from stocktide.sources.topic import Topic
 from stocktide.workspace import scratch_scope
@@ -30,18 +30,17 @@ def replay_lines(
     In ``strict`` mode a bad line among those to be replayed fails the job before anything is sent.
     """
     encoded, is_bad = encode_lines(lines, key_field), F.col("msg_value").isNull()
-    if strict:
-        encoded = first_rows(encoded, "line_id", max_events)
-        if bad := encoded.where(is_bad).select("line_id", "file_name").first():
-            raise BadLineError(f"Line {bad.line_id} of the input, in {bad.file_name}, is no JSON object.")
+    encoded = encoded.where(among_first(encoded.where(~is_bad), "line_id", max_events))
+    if strict and (bad := encoded.where(is_bad).select("line_id", "file_name").first()):
+        raise BadLineError(f"Line {bad.line_id} of the input, in {bad.file_name}, is no JSON object.")
 
     seen = Observation()
-    counted = encoded.observe(seen, F.count_if(~is_bad).alias("good"), F.count_if(is_bad).alias("bad"))
-    topic.publish(first_rows(counted.where(~is_bad), "line_id", max_events), order="line_id")
-    good, bad_lines = seen.get["good"], seen.get["bad"]
-    if bad_lines:
-        logger.warning("Left out %d lines that are no JSON object.", bad_lines)
-    return ReplayReport(min(good, max_events or good), bad_lines)
+    counted = encoded.observe(seen, F.count_if(~is_bad).alias("sent"), F.count_if(is_bad).alias("bad_lines"))
+    topic.publish(counted.where(~is_bad), order="line_id")
+    report = ReplayReport(**seen.get)
+    if report.bad_lines:
+        logger.warning("Left out %d lines that are no JSON object.", report.bad_lines)
+    return report
 
 
 def replay_files(
@@ -59,5 +58,5 @@ def replay_files(
 
 def replay_log(events: DataFrame, topic: Topic, key_field: str = DEFAULT_KEY_FIELD, max_events: int = 0) -> None:
     """Publish typed events, or only the first ``max_events`` in log order."""
-    first = first_rows(events, "event_seq", max_events)
+    first = events.where(among_first(events, "event_seq", max_events))
     topic.publish(encode_events(first, key_field, keep=("event_seq",)), order="event_seq")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.errors import InvalidArgumentError
+from stocktide.functions.stock import has_position
 from stocktide.operators.joins import lookup_table
-from stocktide.operators.lags import Lags
+from stocktide.operators.matches import Matches
 from stocktide.schema import POSITION
 from stocktide.settings import BROADCAST_ROWS
 from stocktide.workspace import materialize
@@ -26,8 +27,8 @@ def attribute_lag(events: DataFrame, penalty: float = 10.0) -> DataFrame:
     centers is solved, by conjugate gradients, with one pass over the per-position sums for each step.
     """
     spark = events.sparkSession
-    sums = Lags.of(events, POSITION, keep_lines=lambda lines: lines.dropna(subset=list(POSITION))).log_sums(POSITION)
-    sums = materialize(sums, "lag-sums")
+    matches = Matches.of(events, POSITION, keep_lines=lambda lines: lines.where(has_position()))
+    sums = materialize(matches.lags().log_sums(POSITION), "lag-sums")
     most = BROADCAST_ROWS.default
     totals = sums.groupBy("fc_id").agg(F.sum("pairs").alias("pairs"), F.sum("log_total").alias("log_total"))
     centers = totals.limit(most + 1).toArrow()

@@ -11,7 +11,6 @@ from stocktide.functions.columns import or_zero, sum_if
 from stocktide.functions.stock import has_position, is_demand, is_stock_out, is_type
 from stocktide.functions.times import instant
 from stocktide.operators.events import timed
-from stocktide.operators.positions import latest
 from stocktide.schema import BACKORDERED, POSITION, STOCK_UPDATE
 from stocktide.workspace import materialize
 
@@ -23,11 +22,15 @@ def _situation(moment: datetime, horizon: timedelta) -> Column:
     time = F.col("event_time")
     known = time < instant(moment)
     recent = known & (time >= instant(moment - _LOOKBACK))
+
+    def last_logged(quantity: str) -> Column:
+        return F.max_by(quantity, F.when(known & F.col(quantity).isNotNull(), F.col("event_seq")))
+
     return F.struct(
         F.bool_or(known).alias("is_known"),
         (F.count_if(is_stock_out() & ~known & (time < instant(moment + horizon))) > 0).alias("stocked_out"),
-        latest("available_qty", among=known & F.col("available_qty").isNotNull()).alias("on_hand"),
-        latest("atp_qty", among=known & F.col("atp_qty").isNotNull()).alias("promisable"),
+        last_logged("available_qty").alias("on_hand"),
+        last_logged("atp_qty").alias("promisable"),
         F.min(F.when(recent, F.col("available_qty"))).alias("lowest"),
         sum_if(recent & is_demand(), "qty").alias("ordered"),
         F.count_if(recent & is_stock_out()).alias("stock_outs"),

@@ -40,11 +40,12 @@ def serve_claims(timeline: Timeline) -> DataFrame:
     """
     if timeline.sliced:
         groups = [*timeline.keys, SLICE]
-        opened = timeline.frame.join(F.broadcast(_slice_openings(timeline)), groups, "left").fillna({"opening": 0})
+        openings = F.broadcast(_slice_openings(timeline))
+        opened = timeline.frame.drop(HEAVY).join(openings, groups, "left").fillna({"opening": 0})
     else:
         groups = list(timeline.keys)
-        opened = timeline.frame.withColumn("opening", F.lit(0).cast("long"))
-    return _fold(opened, groups, timeline.order).drop("opening", HEAVY, SLICE)
+        opened = timeline.rows.withColumn("opening", F.lit(0).cast("long"))
+    return _fold(opened, groups, timeline.order).drop("opening", SLICE)
 
 
 def _fold(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -44,12 +44,12 @@ class CrowdedOrders:
 
     @classmethod
     def of(cls, events: DataFrame) -> Self:
-        """Start from the order lines and allocations of the crowded ids."""
-        stored = materialize(events, "crowded").withColumn("second", F.unix_seconds("event_time"))
+        """Start from the order lines and allocations of the crowded ids, which are read several times."""
+        rows = events.withColumn("second", F.unix_seconds("event_time"))
         allocations = F.count_if(is_type(ALLOCATED)).alias("allocations")
         return cls(
-            lines=stored.where(is_type(ORDER_CREATED)).withColumn("lines", F.lit(1).cast("long")),
-            moments=stored.where(F.col("second").isNotNull()).groupBy("order_id", "second").agg(allocations),
+            lines=rows.where(is_type(ORDER_CREATED)).withColumn("lines", F.lit(1).cast("long")),
+            moments=rows.where(F.col("second").isNotNull()).groupBy("order_id", "second").agg(allocations),
         )
 
     def transform(self, step: Step) -> Self:

@@ -11,6 +11,7 @@ from stocktide.settings import BROADCAST_ROWS, TILE_ROWS
 from stocktide.workspace import materialize
 
 _SAMPLES_PER_TILE = 10
+_MOST_TILES = 2**31
 _SEED = 1
 
 
@@ -21,6 +22,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def left_join_scattering_nulls(left: DataFrame, right: DataFrame, key: str, unique: str) -> DataFrame:
+    """A left join in which the rows with a null ``key``, which match nothing, do not all meet in one task.
+
+    They are scattered by the ``unique`` column, which both sides have and the result has not.
+    """
+    lane = F.when(F.col(key).isNull(), F.hash(unique)).otherwise(0)
+    return left.withColumn(unique, lane).join(right.withColumn(unique, lane), [key, unique], "left").drop(unique)
+
+
 def lookup_table(frame: DataFrame, rows: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join. Pass ``rows`` if an upper bound on its size is known.
 
@@ -46,46 +56,43 @@ def frozen_lookup(frame: DataFrame) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(head, frame.schema)) if len(head) else None
 
 
-def _tiles_per_key(rows: DataFrame, keys: Sequence[str], **kinds: Column) -> DataFrame:
-    """Estimate from a sample how many whole tiles the rows of each kind fill, per key."""
+def _tiles_per_key(rows: DataFrame, key: str, **kinds: Column) -> DataFrame:
+    """Estimate from a sample how many whole tiles the rows of each kind fill, per non-null key."""
     tile_rows = TILE_ROWS.get(rows.sparkSession)
     samples = min(_SAMPLES_PER_TILE, tile_rows)
     tiles = (F.floor(F.count_if(kind) / samples).alias(name) for name, kind in kinds.items())
-    return rows.sample(samples / tile_rows, _SEED).groupBy(*keys).agg(*tiles)
+    return rows.where(F.col(key).isNotNull()).sample(samples / tile_rows, _SEED).groupBy(key).agg(*tiles)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """A lookup table of the keys that have about a tile of rows or more, or ``None`` if there are none."""
-    return frozen_lookup(_tiles_per_key(rows, keys, tiles=F.lit(True)).where(F.col("tiles") > 0).select(*keys))
+    return frozen_lookup(_tiles_per_key(rows, key, tiles=F.lit(True)).where(F.col("tiles") > 0).select(key))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` equi-join that lays each crowded key out as a grid of tiles.
+def tiled_left_join(left: DataFrame, right: DataFrame, key: str, unique: str) -> DataFrame:
+    """``left_join_scattering_nulls`` that also lays each crowded key out as a grid of tiles.
 
-    A left row takes one row of its key's grid and a right row one column, both by a hash of their
-    values, so every match meets in exactly one tile. Other keys are a single tile and are not copied.
+    A left row takes one row of its key's grid and a right row one column, both by a hash of ``unique``,
+    so every match meets in exactly one tile. Other keys are a single tile and are not copied.
     """
-    if how not in ("inner", "left"):
-        raise InvalidArgumentError(f"A tiled join is inner or left, not {how!r}")
-    right = right.dropna(subset=list(keys))
-    sides = left.select(*keys, F.lit(True).alias("on_left")).union(right.select(*keys, F.lit(False)))
-    tiles = _tiles_per_key(sides, keys, left_tiles=F.col("on_left"), right_tiles=~F.col("on_left"))
+    sides = left.select(key, F.lit(True).alias("on_left")).union(right.select(key, F.lit(False)))
+    tiles = _tiles_per_key(sides, key, left_tiles=F.col("on_left"), right_tiles=~F.col("on_left"))
     grids = frozen_lookup(tiles.where(F.greatest("left_tiles", "right_tiles") > 1))
     if grids is None:
-        return left.join(right, list(keys), how)
+        return left_join_scattering_nulls(left, right, key, unique)
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        at_least_one = {name: F.greatest(name, F.lit(1)) for name in ("left_tiles", "right_tiles")}
-        sized = join_null_safe(side, grids, keys, "left").withColumns(at_least_one)
-        return sized.select(
-            *side.columns,
-            F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_tiles")).alias(f"{own}_tile"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile"),
-            f"{other}_tiles",
+        own_tiles = F.when(F.col(key).isNull(), _MOST_TILES).otherwise(F.greatest(f"{own}_tiles", F.lit(1)))
+        other_tiles = F.greatest(f"{other}_tiles", F.lit(1))
+        return side.join(grids, key, "left").select(
+            *side.drop(unique).columns,
+            F.pmod(F.hash(unique), own_tiles).alias(f"{own}_tile"),
+            F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(f"{other}_tile"),
+            other_tiles.alias(f"{other}_tiles"),
         )
 
-    tile = [*keys, "left_tile", "right_tile"]
-    joined = spread(left, "left", "right").join(spread(right, "right", "left"), tile, how)
+    tile = [key, "left_tile", "right_tile"]
+    joined = spread(left, "left", "right").join(spread(right, "right", "left"), tile, "left")
     # A key with several columns has right rows somewhere, so an empty tile does not make a row unmatched.
     real = F.col("left_tiles").isNotNull() | (F.col("right_tiles") == 1)
     return joined.where(real).drop("left_tile", "right_tile", "left_tiles", "right_tiles")

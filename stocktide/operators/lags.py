@@ -10,53 +10,23 @@ from pyspark.sql import functions as F
 from stocktide.functions.aggregates import summed
 from stocktide.functions.columns import sum_if
 from stocktide.functions.ratios import WIDE_INTEGER
-from stocktide.functions.steps import Step, unchanged
-from stocktide.functions.stock import had_stock, is_type
+from stocktide.functions.steps import Step
 from stocktide.functions.times import MINUTE
 from stocktide.operators.crowded_orders import CrowdedOrders
-from stocktide.operators.events import timed
-from stocktide.operators.joins import crowded_keys
 from stocktide.operators.quantiles import weighted_quantiles
-from stocktide.schema import ALLOCATED, ORDER_CREATED, PLACE
-from stocktide.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Lags:
-    """The lags between every order line that had enough stock and every timed allocation of its order.
+    """Lags between order lines and allocations; get them from ``operators.matches.Matches.lags``.
 
     ``listed`` has the line's columns, ``lag`` in whole seconds (null for an untimed line) and the number
-    of ``pairs`` the row stands for. An id with thousands of events, such as a placeholder that many
-    orders share, would list the square of that; those are held in ``crowded`` and never listed.
+    of ``pairs`` the row stands for. ``crowded`` holds the ids whose pairs are too many to list.
     """
 
     listed: DataFrame
     crowded: CrowdedOrders | None
 
-    @classmethod
-    def of(
-        cls, events: DataFrame, fields: Sequence[str] = PLACE, keep_lines: Step = unchanged, bounded: bool = False
-    ) -> Self:
-        """Match the lines and allocations in ``events``, keeping the lines' time and ``fields``.
-
-        ``keep_lines`` narrows the lines before the join. ``bounded`` vouches that no id is crowded.
-        """
-        is_line = is_type(ORDER_CREATED)
-        rows = events.where(F.col("order_id").isNotNull() & (is_type(ALLOCATED) | (is_line & had_stock()))).select(
-            "event_type", "order_id", "event_time", *fields
-        )
-        crowded = None
-        if not bounded and (ids := crowded_keys(rows, ["order_id"])) is not None:
-            crowded = CrowdedOrders.of(rows.join(ids, "order_id", "semi")).transform(keep_lines)
-            rows = rows.join(ids, "order_id", "anti")
-
-        second = F.unix_seconds("event_time")
-        allocations = timed(rows.where(is_type(ALLOCATED))).select("order_id", second.alias("allocated_second"))
-        # Both sides grow with the log, however small their compressed columns look to the planner.
-        pairs = keep_lines(rows.where(is_line)).join(allocations.hint("merge"), "order_id")
-        listed = pairs.withColumns({"lag": F.col("allocated_second") - second, "pairs": F.lit(1).cast("long")})
-        return cls(listed, crowded)
-
     def transform(self, step: Step) -> Self:
         """Add columns to, filter or repeat the lines by what their own columns say."""
         return type(self)(step(self.listed), self.crowded and self.crowded.transform(step))
@@ -66,10 +36,6 @@ class Lags:
         listed = self.listed.groupBy(*keys, "lag").agg(*summed("pairs"))
         return type(self)(listed, self.crowded and self.crowded.grouped(keys))
 
-    def stored(self) -> Self:
-        """The same lags, computed once for several readers."""
-        return type(self)(materialize(self.listed, "lags"), self.crowded)
-
     def summary(self, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
         """Per key: ``pair_count``, ``timed_count``, ``lag_total`` and each exact quantile, in seconds."""
         lags = self.grouped(keys)

@@ -42,11 +42,18 @@ def encode_lines(lines: DataFrame, key_field: str = DEFAULT_KEY_FIELD) -> DataFr
     return parsed.select(*lines.columns, *_message(members[key_field], F.when(members.isNotNull(), F.col("text"))))
 
 
-def first_rows(rows: DataFrame, order: str, cap: int = 0) -> DataFrame:
-    """The ``cap`` rows that come first by ``order``, or all rows for a cap of 0."""
+def among_first(rows: DataFrame, order: str, cap: int) -> Column:
+    """The row does not come after the first ``cap`` of ``rows`` by the unique ``order``; a cap of 0 admits all.
+
+    Only ``order`` is ranked. The condition then reaches the scan, and the rows themselves stay where they are.
+    """
     if cap < 0:
         raise InvalidArgumentError(f"The cap must not be negative, but is {cap}.")
-    return rows.orderBy(order).limit(cap) if cap else rows
+    if cap:
+        found, last = rows.select(order).orderBy(order).limit(cap).agg(F.count("*"), F.max(order)).first()
+        if found == cap:
+            return F.col(order) <= last
+    return F.lit(True)
 
 
 def as_text(messages: DataFrame) -> DataFrame:

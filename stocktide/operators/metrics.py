@@ -7,10 +7,12 @@ from stocktide.functions import aggregates
 from stocktide.functions.ratios import two_place_percentage, two_place_ratio
 from stocktide.functions.stock import is_mismatch, is_negative, is_stock_out, is_type
 from stocktide.functions.times import MINUTE, period_start, plus_seconds
-from stocktide.operators.lags import Lags
-from stocktide.operators.orders import timed_outcomes
+from stocktide.operators.events import timed
+from stocktide.operators.matches import Matches
 from stocktide.schema import BACKORDERED, BUCKET_SECONDS, MISMATCH_TOLERANCE, PLACE, SLA_SECONDS
 
+_CENTER = ("fc_id", "region")
+
 
 def stock_outs(events: DataFrame, keys: tuple[str, ...] = PLACE) -> DataFrame:
     """How often, and when last, stock read zero. Works on streams too."""
@@ -46,18 +48,10 @@ def inventory_accuracy(
     )
 
 
-def success_counts(
-    events: DataFrame,
-    bucket_seconds: int = BUCKET_SECONDS,
-    sla_seconds: int = SLA_SECONDS,
-    keys: tuple[str, ...] = ("fc_id", "region"),
-) -> DataFrame:
-    """``pair_count`` and ``success_count`` per bucket of order time and the order line's ``keys``."""
-    return (
-        timed_outcomes(events, sla_seconds, fields=keys)
-        .groupBy(period_start("event_time", bucket_seconds).alias("bucket_start"), *keys)
-        .agg(*aggregates.summed("pair_count", "success_count"))
-    )
+def success_counts(lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS, keys: tuple[str, ...] = _CENTER) -> DataFrame:
+    """The ``pair_count`` and ``success_count`` of timed order lines, summed per bucket of time and ``keys``."""
+    bucket = period_start("event_time", bucket_seconds).alias("bucket_start")
+    return lines.groupBy(bucket, *keys).agg(*aggregates.summed("pair_count", "success_count"))
 
 
 def success_table(counts: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
@@ -77,13 +71,15 @@ def allocation_success(
     events: DataFrame, bucket_seconds: int = BUCKET_SECONDS, sla_seconds: int = SLA_SECONDS
 ) -> DataFrame:
     """The share of orders allocated in time. An order counts once per allocation, and once if it has none."""
-    return success_table(success_counts(events, bucket_seconds, sla_seconds), bucket_seconds)
+    lines = Matches.of(events, _CENTER, keep_lines=timed).counts(sla_seconds)
+    return success_table(success_counts(lines, bucket_seconds), bucket_seconds)
 
 
 def allocation_lag(events: DataFrame, quantile: float = 0.95) -> DataFrame:
     """Mean and exact 95th-percentile wait of the orders that had enough stock and were allocated."""
     return (
-        Lags.of(events)
+        Matches.of(events)
+        .lags()
         .summary(PLACE, {"slow_lag": quantile})
         .select(
             *(F.col(name).alias(f"order_{name}") for name in PLACE),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.steps import Step, unchanged
 from stocktide.functions.stock import is_type
 from stocktide.functions.times import MINUTE, seconds_between
-from stocktide.operators.joins import tiled_join
+from stocktide.operators.joins import tiled_left_join
 from stocktide.operators.timeline import Timeline, last_known, overall, running_sum
 from stocktide.schema import ALLOCATED, BACKORDERED, ORDER_CREATED, PLACE, SLA_SECONDS
 
@@ -49,14 +49,13 @@ def _order_rows(events: DataFrame, *outcomes: str, fields: Sequence[str] = LINE_
 def pair_orders(events: DataFrame, sla_seconds: int = SLA_SECONDS) -> DataFrame:
     """One row per order line and allocation of its order, and one for each line that has none.
 
-    This is the listing itself. Figures about pairs come from ``order_outcomes`` and ``operators.lags``,
-    which do not have to produce them.
+    This is the listing itself. Figures about pairs come from ``operators.matches``, which does not
+    have to produce them all.
     """
     lines = events.where(is_type(ORDER_CREATED)).select("order_id", "event_seq", "event_time", *LINE_FIELDS)
-    allocations = events.where(is_type(ALLOCATED)).select(
-        "order_id", F.col("event_seq").alias("allocation_seq"), F.col("event_time").alias("allocated_time")
-    )
-    return tiled_join(lines, allocations, ["order_id"], "left").select(*_pair_columns(sla_seconds))
+    allocated_time = F.col("event_time").alias("allocated_time")
+    allocations = events.where(is_type(ALLOCATED)).select("order_id", "event_seq", allocated_time)
+    return tiled_left_join(lines, allocations, "order_id", unique="event_seq").select(*_pair_columns(sla_seconds))
 
 
 def first_allocations(events: DataFrame, sla_seconds: int = SLA_SECONDS) -> DataFrame:

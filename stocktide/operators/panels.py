@@ -9,37 +9,25 @@ from stocktide.functions.ratios import percentage, two_place_percentage
 from stocktide.functions.stock import is_negative, is_stock_out, is_type
 from stocktide.functions.times import DAY, MINUTE, clock_text, period_start
 from stocktide.operators import metrics
-from stocktide.operators.events import parsed_once
-from stocktide.operators.lags import Lags
-from stocktide.operators.orders import order_outcomes
+from stocktide.operators.matches import Matches
 from stocktide.operators.views import Views, within_last
-from stocktide.schema import ALLOCATED, BACKORDERED, BUCKET_SECONDS, ORDER_CREATED, PLACE, POSITION, SLA_SECONDS
+from stocktide.schema import BACKORDERED, BUCKET_SECONDS, PLACE, POSITION, SLA_SECONDS
 
 DAY_MINUTES = DAY // MINUTE
 SUCCESS_TARGET_PERCENT = 95
 TOP_SKUS = 20
 
 
-def viewed_outcomes(events: DataFrame, views: Views) -> DataFrame:
-    """Outcomes of the order lines within the time of any view. Allocations count whenever they came."""
+def viewed_matches(events: DataFrame, views: Views) -> Matches:
+    """Matches of the order lines within the time of any view. Allocations count whenever they came."""
+    return Matches.of(events, keep_lines=views.narrow)
 
-    def in_any_view(rows: DataFrame) -> DataFrame:
-        return parsed_once(rows).where(is_type(ALLOCATED) | views.in_range())
 
-    outcomes = order_outcomes(events.where(is_type(ORDER_CREATED, ALLOCATED)), keep=in_any_view)
-    return outcomes.select("event_time", *PLACE, "pair_count", "success_count")
-
-
-def viewed_lags(events: DataFrame, views: Views) -> Lags:
-    """Lags of the order lines that each view covers."""
-    return Lags.of(events, keep_lines=views.narrow).transform(views.cover)
-
-
-def success_rate(outcomes: DataFrame, day_views: Views, target: float = SUCCESS_TARGET_PERCENT) -> DataFrame:
+def success_rate(matches: Matches, day_views: Views, target: float = SUCCESS_TARGET_PERCENT) -> DataFrame:
     """Each view's success rate beside that of its last 24 hours, which ``day_views`` must reach back to."""
     in_view, in_day = within_last(F.col("lookback_minutes")), within_last(DAY_MINUTES)
     counts = (
-        day_views.cover(outcomes)
+        day_views.cover(matches.counts())
         .groupBy("view_id")
         .agg(
             sum_if(in_view, "pair_count").alias("pair_count"),
@@ -69,9 +57,10 @@ def negative_inventory(events: DataFrame, views: Views) -> DataFrame:
     )
 
 
-def p95_lag(lags: Lags, views: Views, target_seconds: int = SLA_SECONDS) -> DataFrame:
+def p95_lag(matches: Matches, views: Views, target_seconds: int = SLA_SECONDS) -> DataFrame:
     """Each view's exact 95th-percentile lag, and whether it is strictly under the target."""
-    return views.complete(lags.summary(["view_id"], {"p95": 0.95}), "pair_count").select(
+    summary = matches.lags().transform(views.cover).summary(["view_id"], {"p95": 0.95})
+    return views.complete(summary, "pair_count").select(
         "view_id",
         "pair_count",
         (F.col("p95") / MINUTE).alias("p95_lag_minutes"),
@@ -79,19 +68,19 @@ def p95_lag(lags: Lags, views: Views, target_seconds: int = SLA_SECONDS) -> Data
     )
 
 
-def success_trend(outcomes: DataFrame, views: Views, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def success_trend(matches: Matches, views: Views, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Each view's success rate per bucket of order time, across the centers it shows."""
     return (
-        views.cover(outcomes)
+        views.cover(matches.counts())
         .groupBy("view_id", period_start("event_time", bucket_seconds).alias("bucket_start"))
         .agg(*aggregates.summed("pair_count", "success_count"))
         .withColumn("success_rate", two_place_percentage("success_count", "pair_count"))
     )
 
 
-def lag_histogram(lags: Lags, bin_minutes: int = 1) -> DataFrame:
+def lag_histogram(matches: Matches, views: Views, bin_minutes: int = 1) -> DataFrame:
     """Each view's pairs per bin of lag. Empty bins are left out."""
-    return lags.minute_bins(["view_id"], bin_minutes)
+    return matches.lags().transform(views.cover).minute_bins(["view_id"], bin_minutes)
 
 
 def _top_skus(covered: DataFrame, measure: Column, count: int) -> DataFrame:

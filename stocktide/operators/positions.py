@@ -1,11 +1,12 @@
 """What each position's reported stock was over time. Events are ordered by time, then ``event_seq``."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.columns import sum_if
+from stocktide.functions.columns import as_column, sum_if
 from stocktide.functions.ratios import percentage
 from stocktide.functions.stock import has_position, is_type, promisable
 from stocktide.functions.times import instant, seconds_between, utc_date
@@ -20,10 +21,14 @@ def position_timeline(events: DataFrame, ties: tuple[str, ...] = ("event_seq",))
     return Timeline.of(events.where(has_position()), POSITION, ["event_time", *ties]).transform(timed)
 
 
-def latest(value: Column | str, among: Column | None = None) -> Column:
-    """An aggregate: ``value`` on the group's last event, or on the last one that meets ``among``."""
-    order = F.struct("event_time", "event_seq")
-    return F.max_by(value, order if among is None else F.when(among, order))
+def recency() -> Column:
+    """Time and then ``event_seq`` as one number. Unlike a struct, that can be aggregated without sorting."""
+    return F.unix_micros("event_time").cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("event_seq")
+
+
+def latest(value: Column | str) -> Column:
+    """An aggregate: the group's last non-null number."""
+    return F.max_by(value, F.when(as_column(value).isNotNull(), recency()))
 
 
 def stock_as_of(moments: DataFrame, events: DataFrame, quantity: str, name: str) -> DataFrame:
@@ -113,10 +118,8 @@ def daily_closing_stock(events: DataFrame, first_date: date, last_date: date) ->
         timed(events.where(has_position()))
         .where(day <= last_date)
         .groupBy(*POSITION, day.alias("day"))
-        .agg(
-            latest(F.struct(*STOCK_FIELDS, F.col("event_time").alias("reading_time"))).alias("closing"),
-            F.count("*").alias("events"),
-        )
+        .agg(F.max(F.struct("event_time", "event_seq", *STOCK_FIELDS)).alias("closing"), F.count("*").alias("events"))
+        .select(*POSITION, "day", "events", "closing.*")
     )
     next_day = F.lead("day").over(Window.partitionBy(*POSITION).orderBy("day"))
     spans = closings.withColumns(
@@ -128,7 +131,8 @@ def daily_closing_stock(events: DataFrame, first_date: date, last_date: date) ->
         .select(
             *POSITION,
             "stock_date",
-            "closing.*",
+            *STOCK_FIELDS,
+            F.col("event_time").alias("reading_time"),
             F.when(F.col("stock_date") == F.col("day"), F.col("events")).otherwise(0).alias("event_count"),
         )
     )
@@ -159,10 +163,7 @@ def days_of_cover(events: DataFrame, as_of: datetime) -> DataFrame:
         timed(events.where(has_position()))
         .where(F.col("event_time") <= instant(as_of))
         .groupBy(*POSITION)
-        .agg(
-            latest("atp_qty", among=F.col("atp_qty").isNotNull()).alias("atp_qty"),
-            sum_if(recent_demand, "qty").alias("ordered_qty_7d"),
-        )
+        .agg(latest("atp_qty").alias("atp_qty"), sum_if(recent_demand, "qty").alias("ordered_qty_7d"))
         .where(F.col("atp_qty").isNotNull())
         .withColumn("days_of_cover", F.try_divide(promisable("atp_qty").cast("long") * week.days, "ordered_qty_7d"))
     )

@@ -7,7 +7,7 @@ from stocktide.functions import aggregates
 from stocktide.functions.columns import or_zero, sum_if
 from stocktide.functions.ratios import percentage
 from stocktide.functions.stock import is_demand
-from stocktide.operators.orders import order_outcomes
+from stocktide.operators.matches import Matches
 from stocktide.operators.timeline import Timeline, running_sum
 from stocktide.schema import POSITION
 from stocktide.workspace import materialize
@@ -66,7 +66,7 @@ def health_scorecard(events: DataFrame) -> DataFrame:
     stock = per_position.withColumn(
         "stock_out_fcs", ((F.col("stock_out_count") > 0) & F.col("fc_id").isNotNull()).cast("long")
     )
-    orders = order_outcomes(events).select("sku_id", "pair_count", "success_count")
+    orders = Matches.of(events).counts().select("sku_id", "pair_count", "success_count")
     counts = (
         "stock_out_count",
         "stock_out_fcs",

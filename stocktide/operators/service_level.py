@@ -12,8 +12,8 @@ from stocktide.functions.ratios import percentage
 from stocktide.functions.stock import had_stock
 from stocktide.functions.times import DAY, HOUR, MINUTE, period_start, utc_date
 from stocktide.operators.events import timed
-from stocktide.operators.lags import Lags
 from stocktide.operators.levels import at_levels
+from stocktide.operators.matches import Matches
 from stocktide.operators.orders import timed_outcomes
 from stocktide.schema import BUCKET_SECONDS
 
@@ -71,7 +71,8 @@ def rule_audit(events: DataFrame) -> DataFrame:
 def success_rollup(events: DataFrame) -> DataFrame:
     """Success per center and day, per center, per region and overall, always as a ratio of counts."""
     counts = summed("pair_count", "success_count")
-    daily = timed_outcomes(events).groupBy("region", "fc_id", utc_date("event_time").alias("order_date")).agg(*counts)
+    matched = Matches.of(events, keep_lines=timed).counts()
+    daily = matched.groupBy("region", "fc_id", utc_date("event_time").alias("order_date")).agg(*counts)
     return (
         at_levels(daily, _SUCCESS_LEVELS)
         .groupBy("level", *_SUCCESS_LEVELS["day"])
@@ -84,7 +85,8 @@ def rolling_success(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) ->
     """Each center's success per bucket, beside that of the buckets that started in the last 24 hours."""
     last_day = Window.partitionBy("fc_id").orderBy(F.unix_seconds("bucket_start")).rangeBetween(1 - DAY, 0)
     return (
-        timed_outcomes(events)
+        Matches.of(events, keep_lines=timed)
+        .counts()
         .groupBy("fc_id", period_start("event_time", bucket_seconds).alias("bucket_start"))
         .agg(*summed("pair_count", "success_count"))
         .select(
@@ -132,7 +134,8 @@ def lag_percentile_rollup(events: DataFrame) -> DataFrame:
     """Exact median, 95th and 99th percentile of lag per center and day, per center and overall."""
     keys = ("level", *_LAG_LEVELS["day"])
     return (
-        Lags.of(events, keep_lines=timed)
+        Matches.of(events, keep_lines=timed)
+        .lags()
         .transform(lambda lines: lines.withColumn("order_date", utc_date("event_time")))
         .grouped(_LAG_LEVELS["day"])
         .transform(lambda daily: at_levels(daily, _LAG_LEVELS))

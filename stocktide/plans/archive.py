@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from stocktide.functions.aggregates import event_count
 from stocktide.functions.columns import or_zero
 from stocktide.jobs.compaction import compact_archive
+from stocktide.operators.events import with_event_time
 from stocktide.plans.period import FIRST_START, RESTART
 from stocktide.sources.archive import PARTITIONS, append_to_archive, read_archive
 from stocktide.sources.playback import in_log_order, sent_around, stored_topic
-from stocktide.sources.tables import read_events, read_table
 from stocktide.sources.topic import FolderTopic
 from stocktide.streaming.archiving import DailyMetrics, archive_topic
 from stocktide.workspace import scratch_dir
@@ -38,7 +38,7 @@ def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic in three runs on one checkpoint, the last with nothing new; totals per partition."""
     topic, output, checkpoint = _setting(spark)
-    for delivery in sent_around(read_table(spark, data_dir, "topic_messages"), RESTART):
+    for delivery in sent_around(spark, data_dir, RESTART):
         topic.append(delivery)
         archive_topic(spark, topic, output, checkpoint, from_latest=False).awaitTermination()
     archive_topic(spark, topic, output, checkpoint, from_latest=False).awaitTermination()
@@ -48,8 +48,7 @@ def stream_archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start archiving behind a backlog, stop, and resume after more has arrived; events per partition."""
     topic, output, checkpoint = _setting(spark)
-    messages = read_table(spark, data_dir, "topic_messages")
-    backlog, while_running, while_stopped = sent_around(messages, FIRST_START, RESTART)
+    backlog, while_running, while_stopped = sent_around(spark, data_dir, FIRST_START, RESTART)
     topic.append(backlog)
     running = archive_topic(spark, topic, output, checkpoint, every="100 milliseconds")
     try:
@@ -66,7 +65,7 @@ def archive_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic in two loads, refreshing each center's daily figures after each."""
     topic, output, checkpoint = _setting(spark)
     daily = DailyMetrics(spark, scratch_dir(spark, "daily"), output)
-    for delivery in sent_around(read_table(spark, data_dir, "topic_messages"), RESTART):
+    for delivery in sent_around(spark, data_dir, RESTART):
         topic.append(delivery)
         archive_topic(spark, topic, output, checkpoint, from_latest=False).awaitTermination()
         daily.refresh()
@@ -76,8 +75,8 @@ def archive_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log in five loads and compact it; totals and remaining files per partition."""
     loaded, compacted = scratch_dir(spark, "archive"), scratch_dir(spark, "archive")
-    for load in in_log_order(read_events(spark, data_dir), _LOADS_BEFORE_COMPACTION):
-        append_to_archive(load, loaded)
+    for load in in_log_order(spark, data_dir, _LOADS_BEFORE_COMPACTION):
+        append_to_archive(with_event_time(load), loaded)
     compact_archive(spark, loaded, compacted)
     archive = read_archive(spark, compacted).withColumn("file", F.col("_metadata.file_path"))
     return _per_partition(archive, F.count_distinct("file").alias("file_count"))

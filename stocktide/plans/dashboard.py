@@ -26,7 +26,7 @@ def scoped_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's allocation success rate, that of its last 24 hours, and whether it is on track."""
     events, views = _inputs(spark, data_dir, panels.DAY_MINUTES)
-    return panels.success_rate(panels.viewed_outcomes(events, views), views)
+    return panels.success_rate(panels.viewed_matches(events, views), views)
 
 
 def kpi_negative_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,18 +37,19 @@ def kpi_negative_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_p95_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's 95th-percentile allocation lag against the target of under ten minutes."""
     events, views = _inputs(spark, data_dir)
-    return panels.p95_lag(panels.viewed_lags(events, views), views)
+    return panels.p95_lag(panels.viewed_matches(events, views), views)
 
 
 def success_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's allocation success rate per five minutes."""
     events, views = _inputs(spark, data_dir)
-    return panels.success_trend(panels.viewed_outcomes(events, views), views)
+    return panels.success_trend(panels.viewed_matches(events, views), views)
 
 
 def lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's allocation lags in one-minute bins."""
-    return panels.lag_histogram(panels.viewed_lags(*_inputs(spark, data_dir)))
+    events, views = _inputs(spark, data_dir)
+    return panels.lag_histogram(panels.viewed_matches(events, views), views)
 
 
 def top_stock_out_skus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from stocktide.workspace import scratch_dir
 def _from_topic(spark: SparkSession, data_dir: str, kind: type[StreamingJob]) -> DataFrame:
     job, topic = kind(spark, scratch_dir(spark, "live")), FolderTopic(scratch_dir(spark, "topic"))
     events = stream_events(spark, topic, job.event_types)
-    for delivery in sent_around(read_table(spark, data_dir, "topic_messages"), RESTART):
+    for delivery in sent_around(spark, data_dir, RESTART):
         topic.append(delivery)
         job.catch_up(events)
     return job.read()
@@ -32,7 +32,7 @@ def _from_topic(spark: SparkSession, data_dir: str, kind: type[StreamingJob]) ->
 def _from_log(spark: SparkSession, data_dir: str, kind: type[StreamingJob]) -> DataFrame:
     job, arrivals = kind(spark, scratch_dir(spark, "live")), scratch_dir(spark, "log")
     events = stream_log(spark, arrivals)
-    for delivery in in_log_order(read_table(spark, data_dir, "inventory_events"), parts=2):
+    for delivery in in_log_order(spark, data_dir, parts=2):
         delivery.write.mode("append").parquet(arrivals)
         job.catch_up(events)
     return job.read()

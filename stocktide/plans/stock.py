@@ -70,8 +70,8 @@ def current_positions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a current-stock table from the counts and merge the log into it in two batches."""
     table = CurrentStock(spark, scratch_dir(spark, "positions"))
     table.merge_snapshots(_counts(spark, data_dir))
-    for batch in in_log_order(read_events(spark, data_dir), parts=2):
-        table.merge_events(batch)
+    for batch in in_log_order(spark, data_dir, parts=2):
+        table.merge_events(with_event_time(batch))
     return table.read()
 
 

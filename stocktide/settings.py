@@ -1,5 +1,7 @@
 """Session settings that decide how work is spread over tasks. None of them changes a result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -42,3 +44,16 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless it has one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -26,5 +26,10 @@ def stream_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_to_archive(events: DataFrame, root: str) -> None:
-    """Add a batch of events. An archive that a stream writes to only shows that stream's own files."""
-    events.select(*ARCHIVE_SCHEMA.names).write.mode("append").partitionBy(*PARTITIONS).parquet(archive_path(root))
+    """Add a batch of events. An archive that a stream writes to only shows that stream's own files.
+
+    Late events give every task rows of nearly every partition. Rebalancing gathers those into few files,
+    while a large partition is still shared by many tasks.
+    """
+    gathered = events.select(*ARCHIVE_SCHEMA.names).hint("rebalance", *PARTITIONS)
+    gathered.write.mode("append").partitionBy(*PARTITIONS).parquet(archive_path(root))

@@ -1,14 +1,16 @@
 """Playing stored tables back the way they first arrived: as files, or as a stream in several deliveries."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.files import SharedPath
 from stocktide.functions.times import instant
+from stocktide.settings import default_setting
+from stocktide.sources.tables import read_table
 from stocktide.sources.text import write_lines
 from stocktide.sources.topic import FolderTopic
 from stocktide.workspace import scratch_dir
@@ -30,18 +32,23 @@ def stored_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(f"{data_dir}/{{topic_messages.parquet}}")
 
 
-def sent_around(messages: DataFrame, *moments: datetime) -> Iterator[DataFrame]:
+def sent_around(spark: SparkSession, data_dir: str, *moments: datetime) -> Iterator[DataFrame]:
     """All messages, cut by ``msg_time`` into those before the first moment, between two, and from the last on."""
-    sent = F.col("msg_time")
-    yield messages.where(sent < instant(moments[0]))
-    for start, end in pairwise(moments):
-        yield messages.where((sent >= instant(start)) & (sent < instant(end)))
-    yield messages.where(sent >= instant(moments[-1]))
+    sent, cuts = F.col("msg_time"), [instant(moment) for moment in moments]
+    between = [(sent >= start) & (sent < end) for start, end in pairwise(cuts)]
+    return _in_parts(read_table(spark, data_dir, "topic_messages"), [sent < cuts[0], *between, sent >= cuts[-1]])
 
 
-def in_log_order(events: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """All events, cut into ``parts`` consecutive ranges of ``event_seq`` of equal width."""
+def in_log_order(spark: SparkSession, data_dir: str, parts: int) -> Iterator[DataFrame]:
+    """The whole event log, cut into ``parts`` consecutive ranges of ``event_seq`` of equal width."""
+    events = read_table(spark, data_dir, "inventory_events")
     first, last = (bound or 0 for bound in events.agg(F.min("event_seq"), F.max("event_seq")).first())
     starts = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
-    for start, next_start in pairwise(starts):
-        yield events.where(F.col("event_seq").between(start, next_start - 1))
+    return _in_parts(events, [F.col("event_seq").between(start, end - 1) for start, end in pairwise(starts)])
+
+
+def _in_parts(table: DataFrame, parts: Sequence[Column]) -> Iterator[DataFrame]:
+    """Each part lies in one stretch of the files, so meanwhile these are split finely enough to fill all cores."""
+    spark = table.sparkSession
+    with default_setting(spark, "spark.sql.files.minPartitionNum", len(parts) * spark.sparkContext.defaultParallelism):
+        yield from map(table.where, parts)

@@ -92,7 +92,10 @@ class DailyMetrics(BatchwiseJob):
 
     def refresh(self) -> None:
         """Bring the table up to date with the archive."""
-        self.catch_up(stream_archive(self.spark, self.archive_root).select(utc_date("event_time").alias("event_date")))
+        self.catch_up(stream_archive(self.spark, self.archive_root))
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return events.select(utc_date("event_time").alias("event_date"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dates = batch.agg(F.collect_set("event_date")).first()[0]

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.operators.claims import balance_after, serve_claims
-from stocktide.operators.joins import lookup_table
 from stocktide.operators.ledger import decisions, stock_claims
 from stocktide.operators.timeline import Timeline
 from stocktide.schema import POSITION
@@ -27,10 +26,13 @@ class LiveDecisions(BatchwiseJob):
         self.balances = self.table("balances", newest_per(POSITION))
         self.decisions = self.log("decisions")
 
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return stock_claims(events)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        claims = materialize(stock_claims(batch), "claims", self.spark)
+        claims = materialize(batch, "claims", self.spark)
         if self.balances.latest_version(before=batch_id) is not None:
-            touched = lookup_table(claims.select(*POSITION).distinct())
+            touched = claims.select(*POSITION).distinct()
             carried = self.balances.read(batch_id, narrow=lambda rows: rows.join(touched, list(POSITION), "semi"))
             # A carried balance is a reset without an event_seq, which sorts before the position's events.
             claims = claims.unionByName(carried.withColumnRenamed("balance", "reset"), allowMissingColumns=True)

@@ -20,6 +20,7 @@ class LiveHeavyHitters(BatchwiseJob):
     a SKU holds their exact total.
     """
 
+    event_types = (ORDER_CREATED,)
     counters = 2000
     share = 0.005
 
@@ -27,10 +28,13 @@ class LiveHeavyHitters(BatchwiseJob):
         super().__init__(spark, folder)
         self.summary = self.log("summary")
 
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return events.where(is_type(ORDER_CREATED) & F.col("sku_id").isNotNull()).select("sku_id")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_total = F.col("sku_id").isNull()
-        counts = batch.where(is_type(ORDER_CREATED) & ~is_total).rollup("sku_id").agg(F.count("*").alias("orders"))
-        counts = materialize(counts, "counts", self.spark)
+        per_sku = batch.groupBy("sku_id").agg(F.count("*").alias("orders"))
+        counts = materialize(per_sku, "counts", self.spark).rollup("sku_id").agg(*summed("orders"))
         if self.summary.latest_version(before=batch_id) is not None:
             counts = counts.union(self.summary.read(before=batch_id)).groupBy("sku_id").agg(*summed("orders"))
 

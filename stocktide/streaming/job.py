@@ -113,12 +113,16 @@ class LiveAggregate(StreamingJob):
 class BatchwiseJob(StreamingJob):
     """A job that applies batch operators to each micro-batch."""
 
+    @abstractmethod
+    def prepare(self, events: DataFrame) -> DataFrame:
+        """The rows that ``process`` gets. Only what is done here reaches the source's filters and columns."""
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch. It reads state from before ``batch_id``, so that a replay comes out the same."""
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        return events.writeStream.outputMode("update").foreachBatch(self._process_and_tidy)
+        return self.prepare(events).writeStream.outputMode("update").foreachBatch(self._process_and_tidy)
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

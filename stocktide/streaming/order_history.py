@@ -9,7 +9,7 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructField, StructType
 
 from stocktide.operators.joins import lookup_table
 from stocktide.streaming.job import BatchwiseJob, batch_stamp, commit_stateful
@@ -37,7 +37,7 @@ class OrderHistoryJob(BatchwiseJob):
 
     @abstractmethod
     def select(self, events: DataFrame) -> DataFrame:
-        """The rows to remember: ``order_id``, and other columns that are text, integers or booleans."""
+        """The rows to remember: ``order_id``, ``event_seq``, and columns of text, integers or booleans."""
 
     @abstractmethod
     def update(self, history: DataFrame, batch_id: int) -> None:
@@ -47,30 +47,12 @@ class OrderHistoryJob(BatchwiseJob):
         ``crowded_events`` after the batch, and whether it was before.
         """
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
+    def prepare(self, events: DataFrame) -> DataFrame:
         rows = self.select(events)
-        stamped = rows.where(F.col("order_id").isNotNull()).withColumn("stamp", batch_stamp())
-        payload = stamped.drop("order_id").schema
-        # A frequent-items sketch serves as a list with a size limit: it is exact as long as it is not full.
-        limit = F.lit(self.most_in_state)
-        remembered = F.call_function("approx_top_k", F.to_json(F.struct(*payload.names)), limit, limit)
-        orders = stamped.groupBy("order_id").agg(F.count("*").alias("size"), remembered.alias("remembered"))
-
-        fits = F.col("size") <= self.most_in_state
-        copies = F.transform("remembered", lambda entry: F.array_repeat(entry["item"], entry["count"].cast("int")))
-        recalled = (
-            orders.withColumn("text", F.explode_outer(F.when(fits, F.flatten(copies))))
-            .select(
-                "order_id",
-                "size",
-                F.when(fits, _RECALLED).otherwise(_CROWDED).alias("role"),
-                F.inline(F.array(F.from_json("text", payload))),
-            )
-            .withColumn("is_new", F.col("stamp") == batch_stamp())
-            .drop("stamp")
-        )
         arrived = rows.withColumns({"role": F.lit(_ARRIVED), "is_new": F.lit(True)})
-        return super().writer(arrived.unionByName(recalled, allowMissingColumns=True))
+        # Only the copies of a crowded id need to be told apart, so the state does without ``event_seq``.
+        recalled = self._recalled(rows.where(F.col("order_id").isNotNull()).drop("event_seq"))
+        return arrived.unionByName(recalled, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         commit_stateful(self.journal, batch_id, batch)
@@ -80,6 +62,30 @@ class OrderHistoryJob(BatchwiseJob):
             history = history.unionByName(self._crowded_history(entries, batch_id))
         self.update(history, batch_id)
 
+    def _recalled(self, rows: DataFrame) -> DataFrame:
+        """For each id that a batch touches: all its rows so far, or only its ``size`` if it is crowded."""
+        stamped = rows.withColumn("stamp", batch_stamp())
+        payload = stamped.drop("order_id").schema
+        # Numbers for names keep the stored text short.
+        compact = StructType([StructField(str(place), field.dataType) for place, field in enumerate(payload)])
+        text = F.to_json(F.struct(*payload.names).cast(compact))
+        # A frequent-items sketch serves as a list with a size limit: it is exact as long as it is not full.
+        limit = F.lit(self.most_in_state)
+        orders = stamped.groupBy("order_id").agg(
+            F.count("*").alias("size"), F.call_function("approx_top_k", text, limit, limit).alias("remembered")
+        )
+
+        fits = F.col("size") <= self.most_in_state
+        copies = F.transform("remembered", lambda entry: F.array_repeat(entry["item"], entry["count"].cast("int")))
+        fields = {name: F.col("fields")[short] for name, short in zip(payload.names, compact.names)}
+        return (
+            orders.select("order_id", "size", F.explode_outer(F.when(fits, F.flatten(copies))).alias("text"))
+            .withColumn("fields", F.from_json("text", compact))
+            .withColumns({"role": F.when(fits, _RECALLED).otherwise(_CROWDED), **fields})
+            .withColumn("is_new", F.col("stamp") == batch_stamp())
+            .drop("text", "fields", "stamp")
+        )
+
     def _crowded_history(self, entries: DataFrame, batch_id: int) -> DataFrame:
         """Move the batch's rows of crowded ids to their table, and return all rows of those ids."""
         role = F.col("role")

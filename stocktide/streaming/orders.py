@@ -10,7 +10,9 @@ from stocktide.operators import metrics
 from stocktide.operators.events import timed
 from stocktide.operators.joins import join_null_safe, lookup_table
 from stocktide.operators.lags import Lags
+from stocktide.operators.matches import Matches
 from stocktide.operators.messages import MESSAGE_PLACE
+from stocktide.operators.orders import timed_outcomes
 from stocktide.operators.timeline import Timeline, overall
 from stocktide.schema import ALLOCATED, ORDER_CREATED, SLA_SECONDS
 from stocktide.sources.merge_table import newest_per, sum_per
@@ -28,18 +30,20 @@ def _sequence(events: DataFrame) -> Column:
 
 
 def _remembered(events: DataFrame, *line_fields: str) -> DataFrame:
-    """Order lines and allocations with whole seconds for times, and ``line_fields`` on the lines only."""
-    return events.where(is_type(ORDER_CREATED, ALLOCATED)).select(
+    """Events with whole seconds for times, and ``line_fields`` on the order lines only."""
+    is_order = is_type(ORDER_CREATED)
+    return events.select(
         "order_id",
-        "event_type",
+        is_order.alias("is_order"),
         _sequence(events).alias("event_seq"),
         F.unix_seconds("event_time").alias("second"),
-        *(F.when(is_type(ORDER_CREATED), F.col(name)).alias(name) for name in line_fields),
+        *(F.when(is_order, F.col(name)).alias(name) for name in line_fields),
     )
 
 
 def _as_events(history: DataFrame) -> DataFrame:
-    return history.withColumn("event_time", F.timestamp_seconds("second")).drop("second")
+    event_type = F.when(F.col("is_order"), ORDER_CREATED).otherwise(ALLOCATED)
+    return history.withColumns({"event_type": event_type, "event_time": F.timestamp_seconds("second")})
 
 
 def _both_versions(events: DataFrame, counts_now: Column, counted_before: Column) -> DataFrame:
@@ -64,11 +68,12 @@ class LiveSuccess(OrderHistoryJob):
         self.counts = self.table("counts", sum_per(self._BUCKET))
 
     def select(self, events: DataFrame) -> DataFrame:
-        return _remembered(events, "fc_id", "region")
+        return _remembered(events.where(is_type(ORDER_CREATED, ALLOCATED)), "fc_id", "region")
 
     def update(self, history: DataFrame, batch_id: int) -> None:
         orders = _both_versions(_as_events(history), F.lit(True), ~F.col("is_new"))
-        signed = metrics.success_counts(orders, keys=("fc_id", "region", "sign"))
+        fields = ("fc_id", "region", "sign")
+        signed = metrics.success_counts(timed_outcomes(orders, fields=fields), keys=fields)
         self.counts.commit(batch_id, _net_change(signed, self._BUCKET))
 
     def read(self) -> DataFrame:
@@ -90,13 +95,13 @@ class LiveLag(OrderHistoryJob):
         self.result = self.table("result", newest_per(("order_fc_id", "hour_start")))
 
     def select(self, events: DataFrame) -> DataFrame:
-        counted = F.col("order_id").isNotNull() & (is_type(ALLOCATED) | had_stock())
+        counted = F.col("order_id").isNotNull() & (is_type(ALLOCATED) | (is_type(ORDER_CREATED) & had_stock()))
         return _remembered(timed(events.where(counted)), "fc_id", "qty", "atp_qty")
 
     def update(self, history: DataFrame, batch_id: int) -> None:
         events = _as_events(history)
         ordinary = _both_versions(events, ~F.col("is_crowded"), ~F.col("is_new") & ~F.col("was_crowded"))
-        signed = Lags.of(ordinary, ("fc_id", "sign"), bounded=True).transform(self._with_hour)
+        signed = Matches.of(ordinary, ("fc_id", "sign"), bounded=True).lags().transform(self._with_hour)
         changes = _net_change(signed.listed.select(*self._HOUR, "lag", "sign", "pairs"), (*self._HOUR, "lag"))
         self.histogram.commit(batch_id, changes)
 
@@ -108,7 +113,7 @@ class LiveLag(OrderHistoryJob):
 
         lags = Lags(self.histogram.read(narrow=in_touched_hours), crowded=None)
         if self.crowded_events.latest_version() is not None:
-            crowd = Lags.of(_as_events(self.crowded_events.read()), fields=("fc_id",))
+            crowd = Matches.of(_as_events(self.crowded_events.read()), fields=("fc_id",)).lags()
             crowd = crowd.transform(self._with_hour).transform(in_touched_hours).grouped(self._HOUR)
             lags = Lags(lags.listed.unionByName(crowd.listed), crowd.crowded)
         figures = lags.summary(self._HOUR, {"p95": 0.95}).select(
@@ -146,12 +151,8 @@ class LiveBreaches(OrderHistoryJob):
 
     def select(self, events: DataFrame) -> DataFrame:
         # Other events only move the clock; without an id they are not remembered.
-        return timed(events).select(
-            F.when(is_type(ORDER_CREATED, ALLOCATED), F.col("order_id")).alias("order_id"),
-            is_type(ORDER_CREATED).alias("is_order"),
-            _sequence(events).alias("event_seq"),
-            F.unix_seconds("event_time").alias("second"),
-        )
+        order_id = F.when(is_type(ORDER_CREATED, ALLOCATED), F.col("order_id"))
+        return _remembered(timed(events).withColumn("order_id", order_id))
 
     def update(self, history: DataFrame, batch_id: int) -> None:
         orders = materialize(self._judged(history), "orders")

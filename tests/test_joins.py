@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.operators.joins import crowded_keys, frozen_lookup, join_null_safe, lookup_table, tiled_join
+from stocktide.operators.joins import crowded_keys, frozen_lookup, join_null_safe, lookup_table, tiled_left_join
 from stocktide.settings import BROADCAST_ROWS, TILE_ROWS
 from tests.support import configured, frame, plan_of, rows
 
@@ -11,29 +11,29 @@ NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def side(spark, name, keys):
-    return frame(spark, [{"key": key, name: n % 7} for n, key in enumerate(keys)], f"key string, {name} int")
+    numbered = [{"key": key, "id": number, name: number % 7} for number, key in enumerate(keys)]
+    return frame(spark, numbered, f"key string, id long, {name} int")
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_tiled_join_equals_a_plain_one(spark, any_task_size, how):
+def test_a_tiled_join_equals_a_plain_one(spark, any_task_size):
     left = side(spark, "a", ["both"] * 12 + ["left only"] * 9 + ["wide", "pair", "lonely"] + [None] * 5)
     right = side(spark, "b", ["both"] * 10 + ["right only"] * 9 + ["wide"] * 8 + ["pair"] + [None] * 5)
-    assert rows(tiled_join(left, right, ["key"], how)) == rows(left.join(right, "key", how))
+    assert rows(tiled_left_join(left, right, "key", "id")) == rows(left.join(right, "key", "left").drop("id"))
 
 
-def test_the_matches_of_a_crowded_key_are_made_by_many_tasks(spark):
-    left, right = (spark.range(600).select(F.lit("one").alias("key"), F.col("id").alias(name)) for name in "ab")
+@pytest.mark.parametrize(("key", "matches"), [("one", 600 * 600), (None, 600)])
+def test_the_rows_of_a_crowded_or_null_key_are_joined_by_many_tasks(spark, key, matches):
     unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with configured(spark, {TILE_ROWS.key: 50, **NO_AUTOMATIC_BROADCAST, **unmerged}):
-        tasks = tiled_join(left, right, ["key"]).withColumn("task", F.spark_partition_id())
-        shares = [share for (share,) in rows(tasks.groupBy("task").count(), "count")]
-    assert sum(shares) == 600 * 600 and max(shares) < sum(shares) / 4
+        joined = tiled_left_join(side(spark, "a", [key] * 600), side(spark, "b", ["one"] * 600), "key", "id")
+        shares = [share for (share,) in rows(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(shares) == matches and max(shares) < matches / 4
 
 
 def test_only_frequent_keys_count_as_crowded(spark):
     keys = spark.range(50_000).select(F.least("id", F.lit(40_000)).alias("key"))
-    assert rows(crowded_keys(keys, ["key"])) == [(40_000,)]
-    assert crowded_keys(keys.where(F.col("key") < 40_000), ["key"]) is None
+    assert rows(crowded_keys(keys, "key")) == [(40_000,)]
+    assert crowded_keys(keys.where(F.col("key") < 40_000), "key") is None
 
 
 @pytest.mark.parametrize("prepare", [lookup_table, frozen_lookup])
@@ -47,4 +47,4 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, prepare, size, is_br
 
 def test_null_matches_null_in_a_null_safe_join(spark):
     joined = join_null_safe(side(spark, "a", [None, ""]), side(spark, "b", ["x", None]), ["key"])
-    assert rows(joined) == [(None, 0, 1)]
+    assert rows(joined.drop("id")) == [(None, 0, 1)]

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from stocktide.operators.lags import Lags
+from stocktide.operators.matches import Matches
 from stocktide.settings import CROWDED_MOMENTS, TILE_ROWS
 from tests.support import assert_rows, configured, event, event_log, rows
 
@@ -44,7 +44,7 @@ def lags(request, spark):
         for order_id, seconds, fc_id in side
     ]
     with configured(spark, METHODS[request.param]):
-        matched = Lags.of(event_log(spark, events))
+        matched = Matches.of(event_log(spark, events)).lags()
         assert (matched.crowded is None) == (request.param == "listed")
         yield matched
 

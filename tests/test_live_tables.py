@@ -27,13 +27,13 @@ CUTS = [datetime(2025, 2, 24, tzinfo=UTC), datetime(2025, 3, 7, tzinfo=UTC), dat
 
 def topic_feed(spark, data_dir, folder):
     topic = FolderTopic(folder)
-    for delivery in sent_around(read_table(spark, data_dir, "topic_messages"), *CUTS):
+    for delivery in sent_around(spark, data_dir, *CUTS):
         topic.append(delivery)
         yield stream_events(spark, topic)
 
 
 def log_feed(spark, data_dir, folder):
-    for delivery in in_log_order(read_table(spark, data_dir, "inventory_events"), parts=3):
+    for delivery in in_log_order(spark, data_dir, parts=3):
         delivery.write.mode("append").parquet(folder)
         yield stream_log(spark, folder)
 

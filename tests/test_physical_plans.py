@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stocktide.operators.matches import Matches
 from stocktide.operators.views import Views, single_view
 from stocktide.plans import dashboard, metrics, stock
 from stocktide.sources.archive import append_to_archive, read_archive
-from tests.support import at, event, event_log, plan_of
+from tests.support import at, event, event_log, plan_of, rows
 
 
 def shuffles(plan):
@@ -26,7 +28,7 @@ def test_stock_out_filters_reach_the_scan(spark, messy_dir):
         (metrics.stock_outs, 1),
         (metrics.inventory_accuracy, 1),
         (metrics.backorders, 2),
-        (metrics.allocation_success_5m, 2),
+        (metrics.allocation_success_5m, 3),
         (metrics.allocation_lag, 4),
         (stock.stock_ledger, 1),
         (stock.ledger_drift, 1),
@@ -40,8 +42,16 @@ def test_core_queries_stay_in_the_jvm_and_shuffle_little(spark, messy_dir, query
     assert not re.search("Python|Arrow|SinglePartition|reason", plan)
 
 
-def test_success_is_counted_without_forming_pairs(spark, messy_dir):
-    assert "Join" not in plan_of(metrics.allocation_success_5m(spark, messy_dir))
+def test_the_pairs_of_a_crowded_order_id_are_counted_without_being_listed(spark):
+    sides = spark.range(400_000).withColumn("event_type", F.explode(F.lit(["ORDER_CREATED", "ALLOCATED"])))
+    one_order = {"order_id": F.lit("one"), "qty": F.lit(1), "atp_qty": F.lit(1), "fc_id": F.lit("F1")}
+    log = sides.withColumns({"event_seq": F.col("id"), "event_time": F.timestamp_seconds("id"), **one_order})
+    matches = Matches.of(log, ["fc_id"])
+    assert matches.listed.isEmpty()
+    assert rows(matches.counts().agg(F.sum("pair_count"), F.sum("success_count"))) == [
+        (400_000**2, 400_000 * 601 - 600 * 601 // 2)
+    ]
+    assert rows(matches.lags().summary(["fc_id"], {"median": 0.5, "most": 1}), "median", "most") == [(0, 399_999)]
 
 
 def test_all_skus_are_ranked_without_gathering_them_in_one_task(spark, messy_dir):
