@@ -120,7 +120,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def _topic(args: Namespace) -> Topic:
     if args.topic_folder:
         return FolderTopic(args.topic_folder, files_per_batch=args.batch_size)
-    return KafkaTopic(args.servers, args.topic, messages_per_batch=args.batch_size)
+    return KafkaTopic(args.servers, args.topic, args.batch_size, args.keep_key_order)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -146,7 +146,7 @@ def _add_topic(parser: ArgumentParser, **other_feeds: str) -> None:
     for name, meaning in other_feeds.items():
         feed.add_argument(f"--{name}", help=meaning)
     parser.add_argument("--servers", default="localhost:9092", help="Kafka brokers (default: %(default)s)")
-    parser.set_defaults(batch_size=None)
+    parser.set_defaults(batch_size=None, keep_key_order=False)
 
 
 def _add_trigger(parser: ArgumentParser) -> None:
@@ -188,6 +188,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--key-field", default=DEFAULT_KEY_FIELD, help="member to key by (default: %(default)s)")
     parser.add_argument("--max-events", type=int, default=0, help="send only this many; 0 sends all")
     parser.add_argument("--strict", action="store_true", help="send nothing if a line is no JSON object")
+    parser.add_argument("--keep-key-order", action="store_true", help="send each key's messages to Kafka in order")
 
     parser = command(archive, output="root of the archive", checkpoint="folder of the stream's checkpoint")
     _add_topic(parser)

@@ -13,7 +13,7 @@ DAY = 86400
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _DATE_AND_CLOCK = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
-_WITH_ZONE = _DATE_AND_CLOCK + r"(?:Z|[+-]\d\d:\d\d)\z"
+_WITH_ZONE = _DATE_AND_CLOCK + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _WITHOUT_ZONE = _DATE_AND_CLOCK + r"\z"
 
 

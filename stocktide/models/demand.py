@@ -43,9 +43,10 @@ def forecast_demand(events: DataFrame, cutoff: date, days: int = 3, bulk_qty: in
     network = dict(daily.where(recent).groupBy("offset").sum("usual_units").collect())
     weighted_total = sum(units * _DECAY**-past for past, units in network.items()) or 1.0
 
+    weighted = F.when(recent, F.col("usual_units") * F.pow(_DECAY, -offset)).otherwise(0.0)
     skus = daily.groupBy("sku_id").agg(
         F.min(offset).alias("first_offset"),
-        (F.sum(F.when(recent, F.col("usual_units") * F.pow(_DECAY, -offset)).otherwise(0.0)) / weighted_total).alias("share"),
+        (F.sum(weighted) / weighted_total).alias("share"),
         F.array(*(sum_if(offset == ahead, "units") for ahead in range(days))).alias("actuals"),
     )
     levels = F.lit([_network_level(network, ahead) for ahead in range(days)])

@@ -34,13 +34,14 @@ class AdditiveEffects:
         columns = dict.fromkeys(column for term, _ in terms for column in term)
         cells = examples.groupBy(*columns).agg(F.count("*").alias("examples"), F.sum(target).alias("total"))
         cells = materialize(cells, "cells")
-        cell_count, mean = cells.agg(F.count("*"), F.sum("total") / F.sum("examples")).first()
+        (mean,) = cells.agg(F.sum("total") / F.sum("examples")).first()
 
         model = cls(mean or 0.0, ())
         unexplained = F.sum(F.col("total") - F.col("examples") * F.col("prediction"))
         for term, prior in terms:
-            effect = model.predict(cells).groupBy(*term).agg((unexplained / (F.sum("examples") + prior)).alias("effect"))
-            model = cls(model.mean, (*model.effects, (term, lookup_table(materialize(effect, "effects"), cell_count))))
+            effect = (unexplained / (F.sum("examples") + prior)).alias("effect")
+            effects = materialize(model.predict(cells).groupBy(*term).agg(effect), "effects")
+            model = cls(model.mean, (*model.effects, (term, lookup_table(effects))))
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from stocktide.operators.orders import timed_outcomes
 from stocktide.schema import SLA_SECONDS
 
 # Terms in the order they are fitted, each with the weight of its prior.
-_MISS_TERMS = ((("had_stock",), 1.0), (("had_stock", "fc_id"), 50.0), (("had_stock", "sku_id"), 200.0))
+_PROSPECTS = ("has_id", "had_stock")
+_MISS_TERMS = ((_PROSPECTS, 1.0), ((*_PROSPECTS, "fc_id"), 50.0), ((*_PROSPECTS, "sku_id"), 200.0))
 _LAG_TERMS = ((("fc_id", "size"), 2.0), (("sku_id",), 5.0))
 
 # Longer waits are incidents and broken clocks, and would pull the typical wait up.
@@ -26,7 +27,11 @@ _LONGEST_LEARNED_LAG = HOUR // 2
 
 def _outcomes_around(events: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """Order lines before the cutoff as they stood then, and the lines from the cutoff on."""
-    features = {"had_stock": had_stock(), "size": F.least(F.greatest("qty", F.lit(1)), F.lit(3))}
+    features = {
+        "has_id": F.col("order_id").isNotNull(),
+        "had_stock": had_stock(),
+        "size": F.least(F.greatest("qty", F.lit(1)), F.lit(3)),
+    }
     is_past = F.col("event_time") < instant(cutoff.replace(microsecond=0))
 
     def outcomes_among(side: Column) -> DataFrame:

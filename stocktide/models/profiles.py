@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ from stocktide.operators.events import timed
 from stocktide.operators.joins import lookup_table
 from stocktide.parallel import side_by_side
 from stocktide.schema import ORDER_CREATED
-from stocktide.settings import GROUP_ROWS
 from stocktide.workspace import materialize
 
 _BLOCKS = 6
 _SHARES = [f"share_{block}" for block in range(_BLOCKS)]
 _SEEDS = (1, 2, 3)
+_SKUS_PER_TASK = 50_000
 
 
 def demand_profiles(events: DataFrame) -> DataFrame:
@@ -35,28 +35,29 @@ def demand_profiles(events: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(events: DataFrame, clusters: int = 4) -> DataFrame:
-    """Each SKU's k-means ``cluster``, and its profile's ``distance`` from that cluster's mean.
-
-    The best of a few seeded runs is kept. Seeds only repeat a result on the same layout of rows, so the
-    profiles are partitioned and sorted by SKU in a way that depends on nothing but their number.
-    """
-    spark = events.sparkSession
-    profiles = materialize(demand_profiles(events), "profiles")
-    skus = profiles.count()
-    if skus:
-        laid_out = profiles.repartition(skus // GROUP_ROWS.default + 1, "sku_id").sortWithinPartitions("sku_id")
-        features = array_to_vector(F.array(*_SHARES))
-        runs = (KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster") for seed in _SEEDS)
-        models = side_by_side(spark, (partial(run.fit, laid_out.withColumn("features", features)) for run in runs))
-        # Runs that found the same groups differ in cost only by rounding, and the first of them is taken.
-        least = min(model.summary.trainingCost for model in models)
-        best = next(model for model in models if model.summary.trainingCost <= least * (1 + 1e-9))
-        assigned = best.transform(profiles.withColumn("features", features))
-    else:
-        assigned = profiles.withColumn("cluster", F.lit(0))
+    """Each SKU's k-means ``cluster``, and its profile's ``distance`` from that cluster's mean."""
+    stored = materialize(demand_profiles(events), "profiles")
+    profiles, skus = stored.withColumn("features", array_to_vector(F.array(*_SHARES))), stored.count()
+    if not skus:
+        return stored.select("sku_id", "order_count", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
+    assigned = _best_fit(profiles, skus, clusters).transform(profiles)
     means = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in _SHARES))
     squared = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in _SHARES)
     return assigned.join(lookup_table(means, rows=clusters), "cluster").select(
         "sku_id", "order_count", "cluster", F.sqrt(squared).alias("distance")
     )
+
+
+def _best_fit(profiles: DataFrame, skus: int, clusters: int) -> KMeansModel:
+    """The best of a few seeded runs.
+
+    Seeds only repeat a result on the same layout of rows, so the profiles are partitioned and sorted by
+    SKU in a way that depends on nothing but their number.
+    """
+    laid_out = profiles.repartition(skus // _SKUS_PER_TASK + 1, "sku_id").sortWithinPartitions("sku_id")
+    runs = (KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster") for seed in _SEEDS)
+    models = side_by_side(profiles.sparkSession, (partial(run.fit, laid_out) for run in runs))
+    # Runs that found the same groups differ in cost only by rounding, and the first of them is taken.
+    least = min(model.summary.trainingCost for model in models)
+    return next(model for model in models if model.summary.trainingCost <= least * (1 + 1e-9))

@@ -72,6 +72,7 @@ def score_stock_out_risk(events: DataFrame, cutoff: datetime, horizon: timedelta
     else:
         vectors = examples.select("label", array_to_vector(F.col("features")).alias("features"))
         model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(vectors)
-        terms = (F.col("features")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
         scored = positions.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
     return scored.select(*POSITION, "stocked_out", "risk")

@@ -101,6 +101,5 @@ def reach_rollup(summaries: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch", True)).alias(f"{name}_affected")
         for name in ("orders", "skus")
     )
-    return (
-        at_levels(summaries, _REACH_LEVELS).groupBy("level", *_REACH_LEVELS["day"]).agg(*summed("event_count"), *estimates)
-    )
+    levels = at_levels(summaries, _REACH_LEVELS).groupBy("level", *_REACH_LEVELS["day"])
+    return levels.agg(*summed("event_count"), *estimates)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.errors import InvalidArgumentError
 from stocktide.functions.columns import all_of
 from stocktide.settings import BROADCAST_ROWS, TILE_ROWS
 from stocktide.workspace import materialize
@@ -34,13 +33,11 @@ def left_join_scattering_nulls(left: DataFrame, right: DataFrame, key: str, uniq
 def lookup_table(frame: DataFrame, rows: int | None = None) -> DataFrame:
     """Prepare the smaller side of a join. Pass ``rows`` if an upper bound on its size is known.
 
-    It is broadcast only once its rows are counted. A larger one is written out first: the join then
-    reads two plain shuffles, the only shape in which adaptive execution splits a skewed key.
+    It is broadcast only if it has been counted and is small. A larger one is joined by shuffle, where
+    adaptive execution splits a skewed key of the other side.
     """
-    most = BROADCAST_ROWS.get(frame.sparkSession)
-    if rows is None:
-        rows = frame.count()
-    return F.broadcast(frame) if rows <= most else materialize(frame, "lookup")
+    size = frame.count() if rows is None else rows
+    return F.broadcast(frame) if size <= BROADCAST_ROWS.get(frame.sparkSession) else frame
 
 
 def frozen_lookup(frame: DataFrame) -> DataFrame | None:

@@ -68,9 +68,8 @@ class Matches:
         A success is an allocation from 0 to ``sla_seconds`` after its line.
         """
         in_time = seconds_between("event_time", "allocated_time").between(0, sla_seconds)
-        counted = self.listed.select(
-            "event_time", *self.fields, F.lit(1).cast("long").alias("pair_count"), or_zero(in_time).alias("success_count")
-        )
+        counts = {"pair_count": F.lit(1).cast("long"), "success_count": or_zero(in_time)}
+        counted = self.listed.withColumns(counts).select("event_time", *self.fields, *counts)
         if self.crowded is None:
             return counted
         return counted.union(order_outcomes(self.crowded, sla_seconds, self.fields).select(*counted.columns))

@@ -48,7 +48,9 @@ def inventory_accuracy(
     )
 
 
-def success_counts(lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS, keys: tuple[str, ...] = _CENTER) -> DataFrame:
+def success_counts(
+    lines: DataFrame, bucket_seconds: int = BUCKET_SECONDS, keys: tuple[str, ...] = _CENTER
+) -> DataFrame:
     """The ``pair_count`` and ``success_count`` of timed order lines, summed per bucket of time and ``keys``."""
     bucket = period_start("event_time", bucket_seconds).alias("bucket_start")
     return lines.groupBy(bucket, *keys).agg(*aggregates.summed("pair_count", "success_count"))

@@ -37,9 +37,8 @@ def stock_as_of(moments: DataFrame, events: DataFrame, quantity: str, name: str)
     This as-of join sorts both inputs into one timeline, so no moment meets more than one event.
     ``moments`` has a position and an ``event_time``.
     """
-    readings = events.where(F.col(quantity).isNotNull()).select(
-        *POSITION, "event_time", F.lit(False).alias("asks"), F.col("event_seq").alias("tie"), F.col(quantity).alias(name)
-    )
+    answers = {"asks": F.lit(False), "tie": F.col("event_seq"), name: F.col(quantity)}
+    readings = events.where(F.col(quantity).isNotNull()).withColumns(answers).select(*POSITION, "event_time", *answers)
     questions = moments.withColumns({"asks": F.lit(True), "tie": F.xxhash64(*moments.columns)})
     merged = position_timeline(questions.unionByName(readings, allowMissingColumns=True), ties=("asks", "tie"))
     return merged.scan(**{name: last_known(name)}).rows.where("asks").select(*moments.columns, name)

@@ -86,7 +86,9 @@ def _place_in_passes(waiting: DataFrame, stock: DataFrame, regions: Mapping[str,
     placed = []
     for attempt in range(len(regions)):
         asked = F.create_map(*(F.lit(text) for home, route in routes.items() for text in (home, route[attempt])))
-        claims = waiting.select(*_REQUEST, asked[F.col("home")].alias("fc_id"), F.col("qty").cast("long").alias("claim"))
+        claims = waiting.select(*_REQUEST).withColumns(
+            {"fc_id": asked[F.col("home")], "claim": F.col("qty").cast("long")}
+        )
         # The stock rows have no event_seq, which sorts them before their position's requests.
         rows = claims.unionByName(stock.withColumnRenamed("stock", "reset"), allowMissingColumns=True)
         rows = rows.fillna({"claim": 0}).withColumn("change", F.lit(0).cast("long"))

@@ -30,6 +30,7 @@ SLICE = "_slice"
 MAX_CUTS = 200_000
 
 _SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 200
 _SAMPLES_PER_SLICE = 20
 _SEED = 1
 
@@ -176,7 +177,11 @@ def _carry(name: str) -> str:
 
 
 def _cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """One row per heavy key with its ascending cut points, or ``None`` if no key is heavy."""
+    """One row per heavy key with its ascending cut points, or ``None`` if slicing would not pay.
+
+    It does not where the largest key fits a shuffle partition, or is small enough for one task and for
+    the other cores not to wait for it. All sizes here are numbers of samples.
+    """
     spark = frame.sparkSession
     slice_rows, partitions = SLICE_ROWS.get(spark), shuffle_width(spark)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -185,7 +190,8 @@ def _cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     sizes = frame.select(key).sample(rate, _SEED).groupBy("_key").count()
     total, largest = sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
-    if largest <= max(2 * step, total / partitions):
+    keeps_cores_busy = min(total / (2 * spark.sparkContext.defaultParallelism), _SLICES_PER_TASK * step)
+    if largest <= max(2 * step, total / partitions, keeps_cores_busy):
         return None
 
     slices = min(partitions * _SLICES_PER_PARTITION, MAX_CUTS // 2)

@@ -21,7 +21,8 @@ def arrival_lateness(messages: DataFrame, limit_seconds: int = LATENESS_SECONDS)
     An event is ``behind`` if its partition had already delivered one more than ``limit_seconds`` newer.
     """
     events = timed(decode_messages(messages, keep=(*MESSAGE_PLACE, "msg_time"), fields=("event_ts", "fc_id")))
-    delays = events.select(*MESSAGE_PLACE, "fc_id", "event_time", seconds_between("event_time", "msg_time").alias("delay"))
+    delay = seconds_between("event_time", "msg_time").alias("delay")
+    delays = events.select(*MESSAGE_PLACE, "fc_id", "event_time", delay)
     return (
         Timeline.of(materialize(delays, "delays"), ["msg_partition"], ["msg_offset"])
         .scan(newest=greatest_before("event_time"))

@@ -9,17 +9,15 @@ from stocktide.jobs.compaction import compact_archive
 from stocktide.operators.events import with_event_time
 from stocktide.plans.period import FIRST_START, RESTART
 from stocktide.sources.archive import PARTITIONS, append_to_archive, read_archive
-from stocktide.sources.playback import in_log_order, sent_around, stored_topic
-from stocktide.sources.topic import FolderTopic
+from stocktide.sources.playback import in_log_order, scratch_topic, sent_around, stored_topic
 from stocktide.streaming.archiving import DailyMetrics, archive_topic
-from stocktide.workspace import scratch_dir
+from stocktide.workspace import scratch_dir, scratch_scope
 
 _LOADS_BEFORE_COMPACTION = 5
 
 
-def _setting(spark: SparkSession) -> tuple[FolderTopic, str, str]:
-    """An empty topic, and folders for the archive and its checkpoint."""
-    return FolderTopic(scratch_dir(spark, "topic")), scratch_dir(spark, "archive"), scratch_dir(spark, "checkpoint")
+def _archive_and_checkpoint(spark: SparkSession) -> tuple[str, str]:
+    return scratch_dir(spark, "archive"), scratch_dir(spark, "checkpoint")
 
 
 def _per_partition(archive: DataFrame, *others: Column) -> DataFrame:
@@ -30,53 +28,58 @@ def _per_partition(archive: DataFrame, *others: Column) -> DataFrame:
 
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic into the raw archive."""
-    output, checkpoint = scratch_dir(spark, "archive"), scratch_dir(spark, "checkpoint")
+    output, checkpoint = _archive_and_checkpoint(spark)
     archive_topic(spark, stored_topic(data_dir), output, checkpoint, from_latest=False).awaitTermination()
     return read_archive(spark, output)
 
 
 def stream_archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic in three runs on one checkpoint, the last with nothing new; totals per partition."""
-    topic, output, checkpoint = _setting(spark)
-    for delivery in sent_around(spark, data_dir, RESTART):
-        topic.append(delivery)
+    output, checkpoint = _archive_and_checkpoint(spark)
+    with scratch_topic(spark) as topic:
+        for delivery in sent_around(spark, data_dir, RESTART):
+            topic.append(delivery)
+            archive_topic(spark, topic, output, checkpoint, from_latest=False).awaitTermination()
         archive_topic(spark, topic, output, checkpoint, from_latest=False).awaitTermination()
-    archive_topic(spark, topic, output, checkpoint, from_latest=False).awaitTermination()
     return _per_partition(read_archive(spark, output))
 
 
 def stream_archive_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start archiving behind a backlog, stop, and resume after more has arrived; events per partition."""
-    topic, output, checkpoint = _setting(spark)
+    output, checkpoint = _archive_and_checkpoint(spark)
     backlog, while_running, while_stopped = sent_around(spark, data_dir, FIRST_START, RESTART)
-    topic.append(backlog)
-    running = archive_topic(spark, topic, output, checkpoint, every="100 milliseconds")
-    try:
-        topic.append(while_running)
-        running.processAllAvailable()
-    finally:
-        running.stop()
-    topic.append(while_stopped)
-    archive_topic(spark, topic, output, checkpoint).awaitTermination()
+    with scratch_topic(spark) as topic:
+        topic.append(backlog)
+        running = archive_topic(spark, topic, output, checkpoint, every="100 milliseconds")
+        try:
+            topic.append(while_running)
+            running.processAllAvailable()
+        finally:
+            running.stop()
+        topic.append(while_stopped)
+        archive_topic(spark, topic, output, checkpoint).awaitTermination()
     return read_archive(spark, output).groupBy(*PARTITIONS).agg(event_count())
 
 
 def archive_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic in two loads, refreshing each center's daily figures after each."""
-    topic, output, checkpoint = _setting(spark)
+    output, checkpoint = _archive_and_checkpoint(spark)
     daily = DailyMetrics(spark, scratch_dir(spark, "daily"), output)
-    for delivery in sent_around(spark, data_dir, RESTART):
-        topic.append(delivery)
-        archive_topic(spark, topic, output, checkpoint, from_latest=False).awaitTermination()
-        daily.refresh()
+    with scratch_topic(spark) as topic:
+        for delivery in sent_around(spark, data_dir, RESTART):
+            topic.append(delivery)
+            archive_topic(spark, topic, output, checkpoint, from_latest=False).awaitTermination()
+            daily.refresh()
     return daily.read()
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log in five loads and compact it; totals and remaining files per partition."""
-    loaded, compacted = scratch_dir(spark, "archive"), scratch_dir(spark, "archive")
-    for load in in_log_order(spark, data_dir, _LOADS_BEFORE_COMPACTION):
-        append_to_archive(with_event_time(load), loaded)
-    compact_archive(spark, loaded, compacted)
+    compacted = scratch_dir(spark, "archive")
+    with scratch_scope():
+        loaded = scratch_dir(spark, "archive")
+        for load in in_log_order(spark, data_dir, _LOADS_BEFORE_COMPACTION):
+            append_to_archive(with_event_time(load), loaded)
+        compact_archive(spark, loaded, compacted)
     archive = read_archive(spark, compacted).withColumn("file", F.col("_metadata.file_path"))
     return _per_partition(archive, F.count_distinct("file").alias("file_count"))

@@ -86,4 +86,5 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark.read.schema("view_id bigint").parquet(f"{output}/{panel}").select("view_id", F.lit(panel), F.lit(1))
         for panel in PANELS
     )
-    return reduce(DataFrame.union, published, none_yet).groupBy("view_id", "panel").agg(F.sum("rows").alias("row_count"))
+    counted = reduce(DataFrame.union, published, none_yet)
+    return counted.groupBy("view_id", "panel").agg(F.sum("rows").alias("row_count"))

@@ -7,42 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.plans.period import RESTART
 from stocktide.sources.jsonl import stream_jsonl
-from stocktide.sources.playback import as_files, in_log_order, sent_around
+from stocktide.sources.playback import as_files, in_log_order, scratch_topic, sent_around
 from stocktide.sources.tables import read_table, stream_log
 from stocktide.sources.text import read_lines
-from stocktide.sources.topic import FolderTopic, stream_events
+from stocktide.sources.topic import stream_events
 from stocktide.streaming import aggregates, orders
 from stocktide.streaming.archiving import DistinctArchive
 from stocktide.streaming.closed_buckets import ClosedSuccessBuckets
 from stocktide.streaming.decisions import LiveDecisions
 from stocktide.streaming.heavy_hitters import LiveHeavyHitters
 from stocktide.streaming.job import StreamingJob
-from stocktide.workspace import scratch_dir
+from stocktide.workspace import scratch_dir, scratch_scope
 
 
 def _from_topic(spark: SparkSession, data_dir: str, kind: type[StreamingJob]) -> DataFrame:
-    job, topic = kind(spark, scratch_dir(spark, "live")), FolderTopic(scratch_dir(spark, "topic"))
-    events = stream_events(spark, topic, job.event_types)
-    for delivery in sent_around(spark, data_dir, RESTART):
-        topic.append(delivery)
-        job.catch_up(events)
+    job = kind(spark, scratch_dir(spark, "live"))
+    with scratch_topic(spark) as topic:
+        events = stream_events(spark, topic, job.event_types)
+        for delivery in sent_around(spark, data_dir, RESTART):
+            topic.append(delivery)
+            job.catch_up(events)
     return job.read()
 
 
 def _from_log(spark: SparkSession, data_dir: str, kind: type[StreamingJob]) -> DataFrame:
-    job, arrivals = kind(spark, scratch_dir(spark, "live")), scratch_dir(spark, "log")
-    events = stream_log(spark, arrivals)
-    for delivery in in_log_order(spark, data_dir, parts=2):
-        delivery.write.mode("append").parquet(arrivals)
-        job.catch_up(events)
+    job = kind(spark, scratch_dir(spark, "live"))
+    with scratch_scope():
+        arrivals = scratch_dir(spark, "log")
+        events = stream_log(spark, arrivals)
+        for delivery in in_log_order(spark, data_dir, parts=2):
+            delivery.write.mode("append").parquet(arrivals)
+            job.catch_up(events)
     return job.read()
 
 
 def _from_files(spark: SparkSession, data_dir: str, kind: type[StreamingJob]) -> DataFrame:
     """Feed the event files in batches of just under half of them, which makes three or more batches."""
-    job, folder = kind(spark, scratch_dir(spark, "live")), as_files(read_table(spark, data_dir, "event_lines"))
-    files = len(read_lines(spark, folder).inputFiles())
-    job.catch_up(stream_jsonl(spark, folder, files_per_batch=max((files - 1) // 2, 1)))
+    job = kind(spark, scratch_dir(spark, "live"))
+    with scratch_scope():
+        folder = as_files(read_table(spark, data_dir, "event_lines"))
+        files = len(read_lines(spark, folder).inputFiles())
+        job.catch_up(stream_jsonl(spark, folder, files_per_batch=max((files - 1) // 2, 1)))
     return job.read()
 
 

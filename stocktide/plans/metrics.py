@@ -11,7 +11,7 @@ from stocktide.jobs.publish import publish_metric, run_batch
 from stocktide.operators import metrics, orders
 from stocktide.sources.playback import as_files
 from stocktide.sources.tables import read_events, read_table
-from stocktide.workspace import scratch_dir
+from stocktide.workspace import scratch_dir, scratch_scope
 
 # The columns whose sum serves as each table's control total.
 _CONTROL_TOTALS = {
@@ -61,7 +61,8 @@ def order_first_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_metrics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job on the event files; returns each published table's rows and control total."""
     output = scratch_dir(spark, "metrics")
-    run_batch(spark, "jsonl", as_files(read_table(spark, data_dir, "event_lines")), output)
+    with scratch_scope():
+        run_batch(spark, "jsonl", as_files(read_table(spark, data_dir, "event_lines")), output)
     summaries = (
         catalog.read_metric(spark, output, name).agg(
             F.lit(catalog.find_metric(name).table).alias("table_name"),

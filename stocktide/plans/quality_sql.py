@@ -4,7 +4,9 @@ from stocktide.plans.sql_fragments import FIELDS, LINES, LOG, MESSAGES, second
 from stocktide.schema import EVENT_TYPES, QUANTITY_FIELDS, REQUIRED_FIELDS
 
 _LACKS_FIELD = " OR ".join(f"coalesce({name}, '') = ''" for name in REQUIRED_FIELDS)
-_HAS_BAD_QUANTITY = " OR ".join(f"{name} IS NULL AND json_type(object, '$.{name}') <> 'NULL'" for name in QUANTITY_FIELDS)
+_HAS_BAD_QUANTITY = " OR ".join(
+    f"{name} IS NULL AND json_type(object, '$.{name}') <> 'NULL'" for name in QUANTITY_FIELDS
+)
 
 REGION_LOOKUP = """
     SELECT event_seq, e.fc_id, c.region,
@@ -27,7 +29,8 @@ EVENT_DEDUP = f"SELECT min(event_seq) AS event_seq, {FIELDS}, count(*) AS copies
 ORDER_EVENT_ANOMALIES = f"""
     WITH known AS MATERIALIZED (FROM {LOG} WHERE order_id IS NOT NULL),
     orders AS (
-        SELECT order_id, count(*) AS lines, min(event_time) AS created, list(fc_id) FILTER (fc_id IS NOT NULL) AS centers
+        SELECT order_id, count(*) AS lines, min(event_time) AS created,
+               list(fc_id) FILTER (fc_id IS NOT NULL) AS centers
         FROM known WHERE event_type = 'ORDER_CREATED' GROUP BY ALL),
     outcomes AS (FROM known WHERE event_type IN ('ALLOCATED', 'BACKORDERED')),
     allocations AS (FROM known JOIN orders USING (order_id) WHERE event_type = 'ALLOCATED')

@@ -44,7 +44,7 @@ def with_time(rows: str) -> str:
     return rf"""(
         SELECT *, event_time::DATE AS event_date FROM (
             SELECT *, make_timestamp(epoch_us(try_cast(CASE
-                WHEN regexp_full_match(event_ts, '{_CLOCK}(Z|[+-]\d\d:\d\d)') THEN event_ts
+                WHEN regexp_full_match(event_ts, '{_CLOCK}(Z|[+-]\d\d(:?\d\d)?)') THEN event_ts
                 WHEN regexp_full_match(event_ts, '{_CLOCK}') THEN event_ts || 'Z' END AS TIMESTAMPTZ))) AS event_time
             FROM {rows}))"""
 

@@ -17,7 +17,8 @@ from stocktide.plans.sql_fragments import (
 
 _LEDGER = f"""(
     SELECT *,
-        (sum(coalesce(CASE event_type WHEN 'STOCK_UPDATE' THEN available_qty WHEN 'INVENTORY_ADJUSTMENT' THEN qty END, 0))
+        (sum(coalesce(CASE event_type WHEN 'STOCK_UPDATE' THEN available_qty
+                                      WHEN 'INVENTORY_ADJUSTMENT' THEN qty END, 0))
             OVER since_update)::BIGINT AS ledger_available,
         (sum(coalesce(CASE event_type WHEN 'STOCK_UPDATE' THEN allocated_qty WHEN 'ALLOCATED' THEN qty END, 0))
             OVER since_update)::BIGINT AS ledger_allocated

@@ -17,6 +17,9 @@ VERSION = "_version"
 _CHANGES = "changes"
 _FULL = "full"
 
+# Versions are filed on shelves, so that finding the newest ones stays cheap after years of batches.
+_VERSIONS_PER_SHELF = 500
+
 
 def newest_per(keys: Sequence[str]) -> Step:
     """Merge by keeping each key's row from the highest version."""
@@ -93,15 +96,18 @@ class MergeTable:
         return [self._folder(*entry) for entry in self._listed() if needed and entry < min(needed)]
 
     def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:012d}-{kind}"
+        return f"{self.path}/{version // _VERSIONS_PER_SHELF}/{version}-{kind}"
 
-    def _listed(self) -> list[tuple[int, str]]:
-        parts = (name.partition("-") for name in SharedPath(self.spark, self.path).names())
-        return sorted((int(version), kind) for version, _, kind in parts if kind in (_CHANGES, _FULL))
+    def _listed(self) -> Iterator[tuple[int, str]]:
+        """The version and kind of every folder, complete or not, from the newest to the oldest."""
+        for shelf in sorted(filter(str.isdigit, SharedPath(self.spark, self.path).names()), key=int, reverse=True):
+            parts = (name.partition("-") for name in SharedPath(self.spark, f"{self.path}/{shelf}").names())
+            folders = [(int(version), kind) for version, _, kind in parts if kind in (_CHANGES, _FULL)]
+            yield from sorted(folders, reverse=True)
 
     def _current(self, before: int | None = None) -> Iterator[tuple[int, str]]:
         """The complete folders from the newest back to the last full one."""
-        for version, kind in reversed(self._listed()):
+        for version, kind in self._listed():
             wanted = before is None or version < before
             if wanted and SharedPath(self.spark, f"{self._folder(version, kind)}/_SUCCESS").exists():
                 yield version, kind

@@ -1,6 +1,7 @@
 """Playing stored tables back the way they first arrived: as files, or as a stream in several deliveries."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from stocktide.settings import default_setting
 from stocktide.sources.tables import read_table
 from stocktide.sources.text import write_lines
 from stocktide.sources.topic import FolderTopic
-from stocktide.workspace import scratch_dir
+from stocktide.workspace import scratch_dir, scratch_scope
 
 
 def as_files(lines: DataFrame) -> str:
@@ -32,6 +33,13 @@ def stored_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(f"{data_dir}/{{topic_messages.parquet}}")
 
 
+@contextmanager
+def scratch_topic(spark: SparkSession) -> Iterator[FolderTopic]:
+    """An empty topic that lasts for the length of a block, like any scratch folder made within it."""
+    with scratch_scope():
+        yield FolderTopic(scratch_dir(spark, "topic"))
+
+
 def sent_around(spark: SparkSession, data_dir: str, *moments: datetime) -> Iterator[DataFrame]:
     """All messages, cut by ``msg_time`` into those before the first moment, between two, and from the last on."""
     sent, cuts = F.col("msg_time"), [instant(moment) for moment in moments]

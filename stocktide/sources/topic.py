@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.files import SharedPath
@@ -23,11 +23,16 @@ _KAFKA_COLUMNS = {
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. It needs the ``spark-sql-kafka-0-10`` package on the class path."""
+    """A topic on a Kafka cluster. It needs the ``spark-sql-kafka-0-10`` package on the class path.
+
+    Every task sends its own share of the messages. With ``keep_key_order`` all messages of a key are sent
+    by one task instead, which keeps their order at the price of a shuffle.
+    """
 
     servers: str
     name: str
     messages_per_batch: int | None = None
+    keep_key_order: bool = False
 
     def read_options(self, from_latest: bool) -> dict[str, str]:
         """The source's options. The starting point only applies until there is a checkpoint."""
@@ -45,8 +50,9 @@ class KafkaTopic:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options(from_latest)).load())
 
     def publish(self, messages: DataFrame, order: str) -> None:
-        """Send ``msg_key`` and ``msg_value``. Every task sends its own share, by ascending ``order``."""
-        to_kafka_records(messages, order).write.format("kafka").options(**self.write_options()).save()
+        """Send ``msg_key`` and ``msg_value``, in each task by ascending ``order``."""
+        records = to_kafka_records(messages, order, self.keep_key_order)
+        records.write.format("kafka").options(**self.write_options()).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -55,9 +61,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return named.withColumn("msg_partition", F.col("msg_partition").cast("long"))
 
 
-def to_kafka_records(messages: DataFrame, order: str) -> DataFrame:
+def to_kafka_records(messages: DataFrame, order: str, gather_keys: bool = False) -> DataFrame:
     """Messages as rows for Spark's Kafka sink."""
-    return messages.sortWithinPartitions(order).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    shares = messages.repartition(_routing_hash(order)) if gather_keys else messages
+    return shares.sortWithinPartitions(order).select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
+def _routing_hash(order: str) -> Column:
+    """Equal for messages with equal keys, and scattered for those without one."""
+    return F.when(F.col("msg_key").isNull(), F.xxhash64(order)).otherwise(F.xxhash64("msg_key"))
 
 
 @dataclass(frozen=True)
@@ -91,9 +103,8 @@ class FolderTopic:
             end = self.read(spark).agg(F.max("msg_offset")).first()[0]
             if end is not None:
                 shift = end + 1 - (messages.agg(F.min(order)).first()[0] or 0)
-        routing = F.when(F.col("msg_key").isNull(), F.xxhash64(order)).otherwise(F.xxhash64("msg_key"))
         places = {
-            "msg_partition": F.pmod(routing, F.lit(self.partitions)),
+            "msg_partition": F.pmod(_routing_hash(order), F.lit(self.partitions)),
             "msg_offset": F.col(order).cast("long") + shift,
             "msg_time": F.current_timestamp(),
         }

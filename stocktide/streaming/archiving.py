@@ -57,7 +57,8 @@ class DistinctArchive(StreamingJob):
             F.pmod("msg_offset", F.lit(self.lanes)).alias("lane"),
         )
         distinct = marked.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"]).drop("digest", "lane")
-        return distinct.writeStream.format("parquet").partitionBy("event_date").option("path", archive_path(self.folder))
+        by_date = distinct.writeStream.format("parquet").partitionBy("event_date")
+        return by_date.option("path", archive_path(self.folder))
 
     def read(self) -> DataFrame:
         return read_archive(self.spark, self.folder)

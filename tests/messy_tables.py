@@ -11,6 +11,7 @@ from random import Random
 import pyarrow.parquet as pq
 
 from stocktide.schema import EVENT_FIELDS, QUANTITY_FIELDS, SNAPSHOT_FIELDS
+from stocktide.sources.snapshot_csv import HEADER
 from stocktide.sources.tables import TABLE_SCHEMAS
 from tests.support import arrow_table
 
@@ -99,7 +100,7 @@ def _csv_text(random: Random, event: dict) -> str:
     text = ",".join(field(event[name]) for name in SNAPSHOT_FIELDS)
     head = text.rpartition(",")[0]
     if random.random() < 0.2:
-        text = random.choice(("", ",".join(SNAPSHOT_FIELDS), head, f"{text},9", f"{head},n/a", f"{head},+4", f'"{head}'))
+        text = random.choice(("", HEADER, head, f"{text},9", f"{head},n/a", f"{head},+4", f'"{head}'))
     return text + random.choice(("\r", "\r", ""))
 
 

@@ -1,10 +1,9 @@
 """Building small inputs and comparing results."""
 
-import io
 import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -105,10 +104,8 @@ def forget_last_commit(checkpoint: Path) -> None:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. Capturing what ``explain`` prints would mix up the plans of several threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def _plain(value: object) -> object:

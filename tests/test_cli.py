@@ -44,8 +44,8 @@ def test_exported_counts_load_again(run, tmp_path):
     (tmp_path / "events.jsonl").write_text(json.dumps(event))
     run("export-counts --input {out}/events.jsonl --output {out}/csv")
     assert run("load-counts --input {out}/csv --output {out}/counts") == "loaded: 1, quarantined: 0\n"
-    checked = run("load-lines --input {out}/events.jsonl --centers {data}/fulfillment_centers.parquet --output {out}/in")
-    assert checked == "loaded: 0, quarantined: 1\n"
+    report = run("load-lines --input {out}/events.jsonl --centers {data}/fulfillment_centers.parquet --output {out}/in")
+    assert report == "loaded: 0, quarantined: 1\n"
 
 
 def test_a_named_query_is_shown(run):

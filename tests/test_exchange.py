@@ -16,7 +16,8 @@ from tests.support import at, center_list, configured, event, event_log, frame,
 
 
 def lines(spark, texts):
-    return frame(spark, [{"line_id": n, "file_name": "f", "line_text": text} for n, text in enumerate(texts)], LINE_SCHEMA)
+    numbered = [{"line_id": n, "file_name": "f", "line_text": text} for n, text in enumerate(texts)]
+    return frame(spark, numbered, LINE_SCHEMA)
 
 
 def test_a_mistyped_field_is_null_and_a_broken_line_is_all_nulls(spark):
@@ -52,7 +53,8 @@ def test_decoding_undoes_encoding(spark, messy_dir):
 
 
 @pytest.mark.parametrize(
-    ("key_field", "key"), [("order_id", " Ö1".encode()), ("qty", b"0"), ("reason", None), ("atp_qty", None), ("x", None)]
+    ("key_field", "key"),
+    [("order_id", " Ö1".encode()), ("qty", b"0"), ("reason", None), ("atp_qty", None), ("x", None)],
 )
 def test_a_key_is_the_text_of_its_field_unless_that_is_missing_or_empty(spark, key_field, key):
     log = event_log(spark, [event("ORDER_CREATED", 0, order_id=" Ö1", qty=0, reason="")])

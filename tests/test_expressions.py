@@ -17,6 +17,8 @@ def test_times_are_utc_unless_they_have_an_offset(spark):
         "2025-03-01 10:00:00": at(0),
         "2025-03-01T15:30:00+05:30": at(0),
         "2025-03-01 02:00:00-08:00": at(0),
+        "2025-03-01T15:30:00+0530": at(0),
+        "2025-03-01T11:00:00+01": at(0),
         "2025-03-01T10:00:00.25": at(0.25),
         "2025-03-01T10:00:00.123456789Z": at(0.123456),
         # This clock time does not exist in the session's own time zone.

@@ -19,8 +19,9 @@ def changes(spark, **amounts):
 def test_the_newest_version_of_a_key_wins_and_a_replay_is_ignored(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), newest_per(["key"]))
     table.commit(0, changes(spark, a=1, b=1))
-    table.commit(1, changes(spark, a=None))
-    table.commit(1, changes(spark, b=99))
+    table.commit(4_999, changes(spark, a=2))
+    table.commit(10_000, changes(spark, a=None))
+    table.commit(10_000, changes(spark, b=99))
     assert rows(table.read()) == [("a", None), ("b", 1)]
     assert rows(table.read(before=1)) == [("a", 1), ("b", 1)]
 

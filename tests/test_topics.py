@@ -82,3 +82,5 @@ def test_kafka_records_map_to_messages_and_back(spark):
     messages = from_kafka_records(frame(spark, records, schema))
     assert rows(messages) == [(2, 8, at(8), b"k", b"8"), (2, 9, at(9), b"k", b"9")]
     assert in_order(to_kafka_records(messages.coalesce(1), "msg_offset")) == [(b"k", b"8"), (b"k", b"9")]
+    gathered = to_kafka_records(messages.repartitionByRange(2, -messages.msg_offset), "msg_offset", gather_keys=True)
+    assert in_order(gathered) == [(b"k", b"8"), (b"k", b"9")]
