@@ -35,14 +35,15 @@ def refresh_dashboard(events: DataFrame, saved_views: DataFrame, output: str, pr
     The log is reduced to matched orders and to stock findings once, and every panel reads one of the two.
     Set ``prune_dates`` if ``events`` is partitioned by date, to skip the dates no view shows.
     """
-    spark = events.sparkSession
+    spark, views = events.sparkSession, Views.of(saved_views)
+    if prune_dates:
+        events = events.where(is_type(ALLOCATED) | views.with_last_day().on_dates())
 
     def publish(name: str, source: DataFrame | Matches) -> None:
-        panel = PANELS[name](source, day_views if name == "kpi_success_rate" else views)
-        panel.write.mode("overwrite").parquet(f"{output}/{name}")
+        PANELS[name](source, views).write.mode("overwrite").parquet(f"{output}/{name}")
 
     def publish_order_panels() -> None:
-        matches = panels.viewed_matches(events, day_views).stored()
+        matches = panels.viewed_matches(events, views).stored()
         side_by_side(spark, (partial(publish, name, matches) for name in _ORDER_PANELS))
 
     def publish_stock_panels() -> None:
@@ -51,7 +52,4 @@ def refresh_dashboard(events: DataFrame, saved_views: DataFrame, output: str, pr
         side_by_side(spark, (partial(publish, name, findings) for name in _STOCK_PANELS))
 
     with scratch_scope():
-        views, day_views = Views.of(saved_views), Views.of(saved_views, panels.DAY_MINUTES)
-        if prune_dates:
-            events = events.where(is_type(ALLOCATED) | day_views.on_dates())
         side_by_side(spark, (publish_order_panels, publish_stock_panels))

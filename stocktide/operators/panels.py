@@ -13,21 +13,21 @@ from stocktide.operators.matches import Matches
 from stocktide.operators.views import Views, within_last
 from stocktide.schema import BACKORDERED, BUCKET_SECONDS, PLACE, POSITION, SLA_SECONDS
 
-DAY_MINUTES = DAY // MINUTE
 SUCCESS_TARGET_PERCENT = 95
 TOP_SKUS = 20
 
 
 def viewed_matches(events: DataFrame, views: Views) -> Matches:
-    """Matches of the order lines within the time of any view. Allocations count whenever they came."""
-    return Matches.of(events, keep_lines=views.narrow)
+    """Matches of the order lines that any view's panels can show. Allocations count whenever they came."""
+    return Matches.of(events, keep_lines=views.with_last_day().narrow)
 
 
-def success_rate(matches: Matches, day_views: Views, target: float = SUCCESS_TARGET_PERCENT) -> DataFrame:
-    """Each view's success rate beside that of its last 24 hours, which ``day_views`` must reach back to."""
-    in_view, in_day = within_last(F.col("lookback_minutes")), within_last(DAY_MINUTES)
+def success_rate(matches: Matches, views: Views, target: float = SUCCESS_TARGET_PERCENT) -> DataFrame:
+    """Each view's success rate beside that of its last 24 hours, and whether it reaches the ``target``."""
+    in_view, in_day = within_last(F.col("lookback_minutes")), within_last(DAY // MINUTE)
     counts = (
-        day_views.cover(matches.counts())
+        views.with_last_day()
+        .cover(matches.counts())
         .groupBy("view_id")
         .agg(
             sum_if(in_view, "pair_count").alias("pair_count"),
@@ -35,7 +35,7 @@ def success_rate(matches: Matches, day_views: Views, target: float = SUCCESS_TAR
             percentage(sum_if(in_day, "success_count"), sum_if(in_day, "pair_count")).alias("success_rate_24h"),
         )
     )
-    return day_views.complete(counts, "pair_count", "success_count").select(
+    return views.complete(counts, "pair_count", "success_count").select(
         "view_id",
         "pair_count",
         "success_count",

@@ -8,7 +8,7 @@ from stocktide.functions.stock import is_type
 from stocktide.operators.events import timed
 from stocktide.operators.joins import lookup_table
 from stocktide.operators.positions import latest, stock_as_of
-from stocktide.schema import BACKORDERED, POSITION
+from stocktide.schema import BACKORDERED, PLACE, POSITION
 from stocktide.workspace import materialize
 
 
@@ -23,7 +23,8 @@ def reroute_options(events: DataFrame, centers: DataFrame) -> DataFrame:
     The best is in the same region if possible, then has the most stock. Backorders consume nothing.
     """
     listed = at_listed_centers(events, centers)
-    backorders = timed(listed.where(is_type(BACKORDERED) & (F.col("qty") > 0)))
+    short = timed(listed.where(is_type(BACKORDERED) & (F.col("qty") > 0)))
+    backorders = materialize(short.select("event_seq", "event_time", *PLACE, "qty"), "backorders")
     # A backorder only asks the centers that held enough of its SKU at some time.
     peaks = listed.groupBy("sku_id", F.col("fc_id").alias("other_fc_id"), F.col("region").alias("other_region")).agg(
         F.max("atp_qty").alias("peak")

@@ -46,38 +46,44 @@ def _folded(text: str) -> Column:
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
+def _days_of_view() -> Column:
+    return F.sequence(*(period_number(F.timestamp_micros(bound), DAY) for bound in ("view_start", "view_end")))
+
+
 @dataclass(frozen=True)
 class Views:
     """All views, ready to be applied in one pass over the events.
 
-    ``days`` lists each view under every UTC day it touches. That turns the match into an equi-join on
-    the day, in which a row is only compared with the views that can cover it.
+    No view reaches beyond ``start_micros`` and ``end_micros``, and the numbers of UTC days that the views
+    touch add up to at most ``day_count``.
     """
 
-    ids: DataFrame
-    days: DataFrame
+    spans: DataFrame
+    day_count: int
     start_micros: int
     end_micros: int
 
     @classmethod
-    def of(cls, views: DataFrame, min_lookback_minutes: int = 0) -> Self:
-        """Index a table of views, each looking back at least ``min_lookback_minutes``."""
+    def of(cls, views: DataFrame) -> Self:
+        """Measure a table of views."""
         end = F.unix_micros("as_of")
-        start = end - F.greatest(or_zero("lookback_minutes"), F.lit(min_lookback_minutes)) * _MICROS_PER_MINUTE
         spans = views.select(
             "view_id",
             "lookback_minutes",
-            start.alias("view_start"),
+            (end - F.greatest(or_zero("lookback_minutes"), F.lit(0)) * _MICROS_PER_MINUTE).alias("view_start"),
             end.alias("view_end"),
             F.col("fc_id").alias("view_fc_id"),
             F.col("region").alias("view_region"),
             _folded("sku_search").alias("view_search"),
-            F.sequence(period_number(F.timestamp_micros(start), DAY), period_number("as_of", DAY)).alias("view_day"),
         )
-        extent = (F.sum(F.size("view_day")), F.min("view_start"), F.max("view_end"))
-        rows, start_micros, end_micros = spans.agg(*map(or_zero, extent)).first()
-        days = lookup_table(spans.withColumn("view_day", F.explode("view_day")), rows)
-        return cls(views.select("view_id"), days, start_micros, end_micros)
+        extent = (F.sum(F.size(_days_of_view())), F.min("view_start"), F.max("view_end"))
+        return cls(spans, *spans.agg(*map(or_zero, extent)).first())
+
+    def with_last_day(self) -> Self:
+        """The same views, each looking back at least 24 hours."""
+        start = F.least("view_start", F.col("view_end") - _MICROS_PER_DAY)
+        spans = self.spans.withColumn("view_start", start)
+        return type(self)(spans, 2 * self.day_count, self.start_micros - _MICROS_PER_DAY, self.end_micros)
 
     def in_range(self) -> Column:
         """The row's time lies between the earliest start and the latest end of any view."""
@@ -98,6 +104,9 @@ class Views:
 
         A view's start is excluded and its end included. A filter that is set refuses a null, and the
         search is for literal text in any case.
+
+        Each view is listed under every day it touches. That turns the match into an equi-join on the day,
+        in which a row is only compared with the views that can cover it.
         """
         micros = F.unix_micros("event_time")
 
@@ -112,8 +121,9 @@ class Views:
             & passes("view_region", F.col("region") == F.col("view_region"))
             & passes("view_search", _folded("sku_id").contains(F.col("view_search")))
         )
-        return timed(rows).join(self.days, covered)
+        days = self.spans.withColumn("view_day", F.explode(_days_of_view()))
+        return timed(rows).join(lookup_table(days, self.day_count), covered)
 
     def complete(self, per_view: DataFrame, *counts: str) -> DataFrame:
         """Give every view a row, with ``counts`` at 0 for those that have none."""
-        return self.ids.join(per_view, "view_id", "left").fillna(0, list(counts))
+        return self.spans.select("view_id").join(per_view, "view_id", "left").fillna(0, list(counts))

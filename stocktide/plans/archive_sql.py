@@ -3,6 +3,7 @@
 from stocktide.plans.sql_fragments import (
     BACKORDERED_QTY,
     FIELDS,
+    LOG,
     MESSAGES,
     MISMATCH_COUNT,
     NEGATIVE_COUNT,
@@ -26,3 +27,8 @@ ARCHIVE_DAILY_METRICS = f"""
     SELECT event_date, fc_id, count(*) AS event_count, {STOCK_OUT_COUNT}, {BACKORDERED_QTY}, {NEGATIVE_COUNT},
            {MISMATCH_COUNT}
     FROM {MESSAGES} WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+LOG_TOTALS_PER_PARTITION = f"""
+    SELECT event_date, nullif(event_type, '') AS event_type, count(*) AS event_count,
+           coalesce(sum(qty), 0)::BIGINT AS qty_total, max(event_time) AS last_event_time
+    FROM {LOG} GROUP BY ALL"""

@@ -13,8 +13,8 @@ from stocktide.sources.tables import read_events, read_table
 from stocktide.workspace import scratch_dir
 
 
-def _inputs(spark: SparkSession, data_dir: str, min_lookback_minutes: int = 0) -> tuple[DataFrame, Views]:
-    return read_events(spark, data_dir), Views.of(read_table(spark, data_dir, "dashboard_views"), min_lookback_minutes)
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Views]:
+    return read_events(spark, data_dir), Views.of(read_table(spark, data_dir, "dashboard_views"))
 
 
 def scoped_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def scoped_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each view's allocation success rate, that of its last 24 hours, and whether it is on track."""
-    events, views = _inputs(spark, data_dir, panels.DAY_MINUTES)
+    events, views = _inputs(spark, data_dir)
     return panels.success_rate(panels.viewed_matches(events, views), views)
 
 

@@ -3,22 +3,19 @@
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+from stocktide.settings import local_settings
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Live tables accept events however late, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "stocktide", web_ui: bool = False) -> SparkSession:
     """Start or join a session. A recommended setting yields to what the cluster or ``spark-submit`` has set."""
     context = SparkContext.getOrCreate(SparkConf().setAppName(app_name).set("spark.ui.enabled", str(web_ui).lower()))
-    given = context.getConf()
-    unset = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not given.contains(key)}
+    given, recommended = context.getConf(), RECOMMENDED_SETTINGS | local_settings(context)
+    unset = {key: value for key, value in recommended.items() if not given.contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()

@@ -1,9 +1,10 @@
 """Session settings that decide how work is spread over tasks. None of them changes a result."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from stocktide.errors import InvalidArgumentError
@@ -46,14 +47,24 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(context: SparkContext) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return context.master.partition("[")[0] == "local"
+
+
+def local_settings(context: SparkContext) -> dict[str, str]:
+    """On one machine, one shuffle partition per core. A cluster's cores come and go, so its size is not guessed."""
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local(context) else {}
+
+
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless it has one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give settings a value for the length of a block, unless they have one."""
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)

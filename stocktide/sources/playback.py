@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stocktide.files import SharedPath
 from stocktide.functions.times import instant
-from stocktide.settings import default_setting
+from stocktide.settings import default_settings
 from stocktide.sources.tables import read_table
 from stocktide.sources.text import write_lines
 from stocktide.sources.topic import FolderTopic
@@ -57,6 +57,6 @@ def in_log_order(spark: SparkSession, data_dir: str, parts: int) -> Iterator[Dat
 
 def _in_parts(table: DataFrame, parts: Sequence[Column]) -> Iterator[DataFrame]:
     """Each part lies in one stretch of the files, so meanwhile these are split finely enough to fill all cores."""
-    spark = table.sparkSession
-    with default_setting(spark, "spark.sql.files.minPartitionNum", len(parts) * spark.sparkContext.defaultParallelism):
+    splits = len(parts) * table.sparkSession.sparkContext.defaultParallelism
+    with default_settings(table.sparkSession, {"spark.sql.files.minPartitionNum": str(splits)}):
         yield from map(table.where, parts)

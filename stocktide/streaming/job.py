@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stocktide.errors import InvalidArgumentError
 from stocktide.functions.steps import Step, unchanged
+from stocktide.settings import default_settings, local_settings
 from stocktide.sources.merge_table import MergeTable, newest_per
 from stocktide.workspace import scratch_scope
 
+# Live tables accept events however late, so their state belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A stream copies the session's settings as it starts, so jobs start one at a time.
+_starting = Lock()
+
 
 def batch_stamp() -> Column:
     """Tells micro-batches apart: the time a batch was planned, which the checkpoint keeps for its replay."""
@@ -61,7 +74,9 @@ class StreamingJob(ABC):
         """Start or resume the job; see ``start_query``."""
         if missing := [name for name in self.feed_columns if name not in events.columns]:
             raise InvalidArgumentError(f"{type(self).__name__} needs a feed with {', '.join(missing)}.")
-        return start_query(self.writer(events), f"{self.folder}/checkpoint", every)
+        writer = self.writer(events)
+        with _starting, default_settings(events.sparkSession, _STATE_ON_DISK | local_settings(self.spark.sparkContext)):
+            return start_query(writer, f"{self.folder}/checkpoint", every)
 
     def catch_up(self, events: DataFrame) -> None:
         """Work through everything that has arrived, then stop."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stocktide.errors import InvalidArgumentError
 from stocktide.files import TemporaryFolder
+from stocktide.settings import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context):
         raise InvalidArgumentError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stocktide-"))
     return context.getCheckpointDir()

@@ -8,7 +8,7 @@ import pytest
 from stocktide.errors import InvalidArgumentError
 from stocktide.jobs.compaction import compact_archive
 from stocktide.plans.archive import archive_compaction
-from stocktide.plans.sql_fragments import LOG
+from stocktide.plans.archive_sql import LOG_TOTALS_PER_PARTITION
 from stocktide.sources.archive import append_to_archive, read_archive
 from stocktide.streaming.archiving import DailyMetrics, archive_topic
 from tests.support import Sender, assert_matches_sql, configured, event, event_log, forget_last_commit, rows
@@ -125,9 +125,5 @@ def test_an_archive_is_not_compacted_into_itself(spark, tmp_path):
 
 def test_the_compacted_log_has_the_totals_of_the_log_in_few_files(spark, messy_dir):
     result = archive_compaction(spark, messy_dir)
-    totals = f"""
-        SELECT event_date, nullif(event_type, '') AS event_type, count(*) AS event_count,
-               coalesce(sum(qty), 0)::BIGINT AS qty_total, max(event_time) AS last_event_time
-        FROM {LOG} GROUP BY ALL"""
-    assert_matches_sql(result.drop("file_count"), messy_dir, totals)
+    assert_matches_sql(result.drop("file_count"), messy_dir, LOG_TOTALS_PER_PARTITION)
     assert all(1 <= files <= math.ceil(events / 100_000) for files, events in rows(result, "file_count", "event_count"))

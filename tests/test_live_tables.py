@@ -1,5 +1,7 @@
 """The live tables: late events, restarts, and batches that a crash makes Spark replay."""
 
+import json
+import os
 from collections import Counter
 from datetime import UTC, datetime
 from functools import partial
@@ -78,6 +80,17 @@ def test_a_crash_after_every_batch_changes_no_result(spark, messy_dir, tmp_path,
         assert_matches_sql(LIVE_TABLES[name](spark, str(tmp_path / name)).read(), messy_dir, statement)
 
 
+def test_a_backfilled_file_is_loaded_and_a_file_offered_again_is_not(spark, tmp_path):
+    files, job = tmp_path / "files", LIVE_TABLES["order-status"](spark, str(tmp_path / "job"))
+    files.mkdir()
+    for name in ("recent", "backfilled", "recent"):
+        (files / name).write_text(json.dumps(event("ALLOCATED", 0, order_id=name)))
+        if name == "backfilled":
+            os.utime(files / name, (10**9, 10**9))
+        job.catch_up(stream_jsonl(spark, str(files)))
+    assert rows(job.read(), "order_id", "event_count") == [("backfilled", 1), ("recent", 1)]
+
+
 @pytest.fixture
 def follow(spark, tmp_path):
     """Sets a job up on a topic; returns a function that sends it one batch and reads its table."""
@@ -110,6 +123,12 @@ def test_a_late_allocation_corrects_a_written_bucket(follow):
     assert after(allocation("a", 60)) == [(at(0), 2, 50.0), (at(90_000), 1, 0.0)]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, follow, tmp_path):
+    follow(LIVE_TABLES["order-status"])(order("a", 0))
+    assert list((tmp_path / "job/checkpoint/state").rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_an_allocation_waits_for_its_order(follow):
     after = follow(LiveLag)
     assert after(allocation("a", 90)) == []

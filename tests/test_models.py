@@ -12,33 +12,17 @@ from stocktide.models.demand import forecast_demand
 from stocktide.models.order_risk import predict_lags, predict_misses
 from stocktide.models.profiles import cluster_profiles
 from stocktide.models.stock_risk import score_stock_out_risk
-from stocktide.plans import predictions
+from stocktide.plans import predictions, predictions_sql
 from stocktide.plans.period import TRAINING_CUTOFF
-from stocktide.plans.sql_fragments import IS_STOCK_OUT, LAGS, LOG, PLACED, TIMED_PAIRS
 from stocktide.sources.tables import read_events
 from tests.support import assert_matches_sql, event, event_log, rows, run_sql
 
-IS_PAST = "event_time < TIMESTAMP '2025-03-07'"
-ORDERS = f"(FROM {LOG} WHERE event_type = 'ORDER_CREATED' AND sku_id IS NOT NULL AND event_time IS NOT NULL)"
-MISSES = f"(SELECT event_seq, event_time, NOT bool_or(success) AS missed FROM {TIMED_PAIRS} GROUP BY ALL)"
-WAITS = f"(SELECT event_seq, event_time, min(lag) AS lag_seconds FROM {LAGS} WHERE lag >= 0 GROUP BY ALL)"
-
 # For each backtest: the column of predictions, and a statement of all the others.
 BACKTESTS = {
-    "sla_miss_model": ("miss_probability", f"SELECT event_seq, missed FROM {MISSES} WHERE NOT {IS_PAST}"),
-    "allocation_lag_model": ("predicted_lag_seconds", f"SELECT * EXCLUDE event_time FROM {WAITS} WHERE NOT {IS_PAST}"),
-    "demand_forecast": (
-        "forecast_qty",
-        f"""SELECT sku_id, forecast_date, sum(if(event_date = forecast_date, qty, 0))::BIGINT AS actual_qty
-            FROM (SELECT *, DATE '2025-03-07' + unnest([0, 1, 2]) AS forecast_date FROM {ORDERS} WHERE qty > 0)
-            GROUP BY ALL HAVING bool_or({IS_PAST})""",
-    ),
-    "stock_out_risk": (
-        "risk",
-        f"""SELECT sku_id, fc_id, count(*) FILTER (
-                {IS_STOCK_OUT} AND NOT {IS_PAST} AND event_time < TIMESTAMP '2025-03-10') > 0 AS stocked_out
-            FROM {PLACED} GROUP BY ALL HAVING bool_or({IS_PAST})""",
-    ),
+    "sla_miss_model": ("miss_probability", predictions_sql.LATER_MISSES),
+    "allocation_lag_model": ("predicted_lag_seconds", predictions_sql.LATER_WAITS),
+    "demand_forecast": ("forecast_qty", predictions_sql.LATER_DEMAND),
+    "stock_out_risk": ("risk", predictions_sql.LATER_STOCK_OUTS),
 }
 
 
@@ -78,20 +62,19 @@ def test_predictions_do_not_depend_on_later_events(spark, messy_dir, model, cuto
 
 def test_miss_probabilities_beat_the_earlier_miss_rate(spark, sample_dir):
     result = predictions.sla_miss_model(spark, sample_dir).toArrow().to_pandas()
-    rate = value_of(sample_dir, f"SELECT avg(missed::INTEGER) FROM {MISSES} WHERE {IS_PAST}")
+    rate = value_of(sample_dir, predictions_sql.EARLIER_MISS_RATE)
     assert ((result.miss_probability - result.missed) ** 2).mean() < 0.7 * ((rate - result.missed) ** 2).mean()
 
 
 def test_predicted_lags_beat_the_earlier_median(spark, sample_dir):
     logs = np.log1p(predictions.allocation_lag_model(spark, sample_dir).toArrow().to_pandas())
-    median = math.log1p(value_of(sample_dir, f"SELECT median(lag_seconds) FROM {WAITS} WHERE {IS_PAST}"))
+    median = math.log1p(value_of(sample_dir, predictions_sql.EARLIER_MEDIAN_WAIT))
     assert (logs.predicted_lag_seconds - logs.lag_seconds).abs().mean() < 0.9 * (median - logs.lag_seconds).abs().mean()
 
 
 def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir):
     result = predictions.demand_forecast(spark, sample_dir).toArrow().to_pandas()
-    last_day = f"SELECT sku_id, sum(qty)::BIGINT FROM {ORDERS} WHERE qty > 0 AND event_date = '2025-03-06' GROUP BY ALL"
-    repeated = result.sku_id.map(dict(rows(run_sql(sample_dir, last_day)))).fillna(0)
+    repeated = result.sku_id.map(dict(rows(run_sql(sample_dir, predictions_sql.DEMAND_ON_THE_EVE)))).fillna(0)
     assert (result.forecast_qty - result.actual_qty).abs().sum() < 0.92 * (repeated - result.actual_qty).abs().sum()
     assert result.forecast_qty.sum() == pytest.approx(result.actual_qty.sum(), rel=0.25)
 
@@ -111,8 +94,7 @@ def test_positions_that_run_out_mostly_have_the_higher_risk(spark, sample_dir):
 
 
 def test_lag_factors_are_those_of_the_ridge_solution(spark, any_task_size, messy_dir):
-    kept = "lag >= 0 AND sku_id IS NOT NULL AND fc_id IS NOT NULL"
-    pairs = rows(run_sql(messy_dir, f"SELECT sku_id, fc_id, lag FROM {LAGS} WHERE {kept}"))
+    pairs = rows(run_sql(messy_dir, predictions_sql.ATTRIBUTED_LAGS))
     members = sorted({("sku", sku_id) for sku_id, _, _ in pairs} | {("fc", fc_id) for _, fc_id, _ in pairs})
     design = np.array([[member in (("sku", sku), ("fc", fc)) for member in members] for sku, fc, _ in pairs], float)
     logs = np.log1p([lag for _, _, lag in pairs])
@@ -124,8 +106,7 @@ def test_lag_factors_are_those_of_the_ridge_solution(spark, any_task_size, messy
 
 
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, sample_dir):
-    shares = ", ".join(f"avg((hour(event_time) // 4 = {block})::INTEGER) AS block_{block}" for block in range(6))
-    expected = rows(run_sql(sample_dir, f"SELECT sku_id, count(*), {shares} FROM {ORDERS} GROUP BY ALL"))
+    expected = rows(run_sql(sample_dir, predictions_sql.DEMAND_PROFILES))
     result = rows(predictions.demand_profile_clusters(spark, sample_dir))
     assert [row[:2] for row in result] == [row[:2] for row in expected]
 
