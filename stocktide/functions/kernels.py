@@ -45,7 +45,7 @@ def _with_group_starts(
         yield batch, starts
 
 
-def _whole_groups(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+def whole_groups(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """``_with_group_starts``, cut so that no group is split. Only one unfinished group is held back."""
     rows, flags = [], []
     for batch, starts in _with_group_starts(keys, batches):
@@ -126,7 +126,7 @@ def append_lag_quantiles(
     keys: Sequence[str], shares: Mapping[str, Fraction], index: AllocationIndex, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Append its group's quantiles of lag to each row of ``lines`` per ``order_id`` and ``second``."""
-    for rows, starts in _whole_groups(keys, batches):
+    for rows, starts in whole_groups(keys, batches):
         for name, share in shares.items():
             rows = rows.append_column(name, _lag_quantile(rows, starts, share, index))
         yield from rows.to_batches()
