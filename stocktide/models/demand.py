@@ -4,7 +4,8 @@ from collections.abc import Mapping
 from datetime import date
 from statistics import median
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.columns import sum_if
@@ -14,60 +15,69 @@ from stocktide.operators.events import timed
 from stocktide.workspace import materialize
 
 _WEEK = 7
-_HISTORY_DAYS = 4 * _WEEK
 
-# A day's weight in a SKU's share, relative to the day after it.
-_DECAY = 0.93
+# Trading began on the day by which this share of the weighted lines was ordered. Earlier dates are broken clocks.
+_STRAY_SHARE = 0.01
 
-# How far one past day may move its weekday's level; beyond that it was a sale or an outage.
-_WEEKDAY_SWING = 0.15
+# A weekday's own level and the usual one weigh the same when the square of the weeks seen is this.
+_WEEKDAY_PRIOR = 3
 
 
-def forecast_demand(events: DataFrame, cutoff: date, days: int = 3, bulk_qty: int = 20) -> DataFrame:
+def forecast_demand(events: DataFrame, cutoff: date, days: int = 3, decay: float = 0.93) -> DataFrame:
     """Forecast ``days`` days from ``cutoff`` for every SKU ordered before it, beside the actual units.
 
-    A forecast is the SKU's recent share of the network's units, times the network's level for that
-    weekday. Shares are not disturbed by a day on which everything sold more. Lines above ``bulk_qty``
-    are learned as that much, since such orders seldom repeat.
+    A forecast is the SKU's share of the network's order lines, times the network's lines on that weekday,
+    times the SKU's units per line. All history counts, each day ``decay`` times as much as the next. Shares
+    are not disturbed by a day on which everything sold more, nor by a bulk order, and multiplying all
+    quantities multiplies the forecasts alike.
     """
-    offset = F.col("offset")
-    day = F.greatest(F.datediff(utc_date("event_time"), F.lit(cutoff)), F.lit(-_HISTORY_DAYS - 1))
-    daily = (
-        timed(events.where(is_demand()))
-        .where(day < days)
-        .groupBy("sku_id", day.alias("offset"))
-        .agg(F.sum("qty").alias("units"), F.sum(F.least("qty", F.lit(bulk_qty))).alias("usual_units"))
-    )
-    daily = materialize(daily, "demand")
-    recent = offset.between(-_HISTORY_DAYS, -1)
-    network = dict(daily.where(recent).groupBy("offset").sum("usual_units").collect())
-    weighted_total = sum(units * _DECAY**-past for past, units in network.items()) or 1.0
+    offset, log_qty = F.col("offset"), F.log("qty")
+    day = F.datediff(utc_date("event_time"), F.lit(cutoff))
+    sums = {"units": F.col("qty"), "lines": F.lit(1), "logs": log_qty, "squares": log_qty * log_qty}
+    daily = timed(events.where(is_demand())).where(day < days).groupBy("sku_id", day.alias("offset"))
+    daily = materialize(daily.agg(*(F.sum(value).alias(name) for name, value in sums.items())), "demand")
+    network = dict(daily.where(offset < 0).groupBy("offset").sum("lines").collect())
+    latest = max(network, default=0)
+    weighted_total = sum(lines * decay ** (latest - past) for past, lines in network.items()) or 1.0
 
-    weighted = F.when(recent, F.col("usual_units") * F.pow(_DECAY, -offset)).otherwise(0.0)
+    past = {name: F.col(name) for name in ("lines", "logs", "squares")}
+    past["share"] = F.col("lines") * F.pow(decay, latest - offset) / weighted_total
     skus = daily.groupBy("sku_id").agg(
-        F.min(offset).alias("first_offset"),
-        (F.sum(weighted) / weighted_total).alias("share"),
+        *(F.sum(F.when(offset < 0, value)).alias(name) for name, value in past.items()),
         F.array(*(sum_if(offset == ahead, "units") for ahead in range(days))).alias("actuals"),
     )
-    levels = F.lit([_network_level(network, ahead) for ahead in range(days)])
-    return (
-        skus.where(F.col("first_offset") < 0)
-        .select("sku_id", "share", F.posexplode("actuals").alias("ahead", "actual_qty"))
-        .select(
-            "sku_id",
-            F.date_add(F.lit(cutoff), "ahead").alias("forecast_date"),
-            "actual_qty",
-            (F.col("share") * F.get(levels, "ahead")).alias("forecast_qty"),
-        )
+    skus = skus.where(F.col("lines") > 0)
+    levels = F.lit([_network_level(network, ahead, decay) for ahead in range(days)])
+    per_network_line = (F.col("share") * _units_per_line(skus)).alias("rate")
+    return skus.select("sku_id", per_network_line, F.posexplode("actuals").alias("ahead", "actual_qty")).select(
+        "sku_id",
+        F.date_add(F.lit(cutoff), "ahead").alias("forecast_date"),
+        "actual_qty",
+        (F.col("rate") * F.get(levels, "ahead")).alias("forecast_qty"),
     )
 
 
-def _network_level(units: Mapping[int, int], ahead: int) -> float:
-    """Expected units on the day ``ahead`` of the cutoff, from the units of the days before it by offset."""
-    if not units:
+def _units_per_line(skus: DataFrame) -> Column:
+    """A SKU's mean quantity, taken as log-normal. It leans on the network's as far as SKUs differ by chance alone."""
+    lines, logs = F.col("lines"), F.col("logs")
+    totals = skus.agg(F.count("*"), F.sum(lines), F.sum(logs), F.sum("squares"), F.sum(logs * logs / lines)).first()
+    count, all_lines, all_logs, squares, explained = totals
+    if not count:
+        return F.lit(0.0)
+    mean, within = all_logs / all_lines, max(squares - explained, 0) / max(all_lines - count, 1)
+    between = max((explained - all_logs * mean - (count - 1) * within) / all_lines, 1e-6)
+    return F.exp(mean + (logs - lines * mean) / (lines + within / between) + within / 2)
+
+
+def _network_level(lines: Mapping[int, int], ahead: int, decay: float) -> float:
+    """Expected order lines on the day ``ahead`` of the cutoff, from those of the days before it by offset."""
+    if not lines:
         return 0.0
-    history = range(min(units), 0)
-    typical = median(units.values()) * len(units) / len(history)
-    lowest, highest = typical * (1 - _WEEKDAY_SWING), typical * (1 + _WEEKDAY_SWING)
-    same_weekday = [min(max(units.get(past, 0), lowest), highest) for past in history if (past - ahead) % _WEEK == 0]
-    return float(median(same_weekday or [typical]))
+    offsets, counts = np.array(sorted(lines.items())).T
+    weights = decay ** (offsets[-1] - offsets)
+    history = range(np.quantile(offsets, _STRAY_SHARE, weights=weights * counts, method="inverted_cdf"), 0)
+    open_share = sum(past in lines for past in history) / len(history)
+    usual = np.quantile(counts, 0.5, weights=weights, method="inverted_cdf") * open_share
+    same_weekday = [lines.get(past, 0) for past in history if (past - ahead) % _WEEK == 0]
+    trust = len(same_weekday) ** 2 / (len(same_weekday) ** 2 + _WEEKDAY_PRIOR)
+    return float(usual + trust * (median(same_weekday or [usual]) - usual))

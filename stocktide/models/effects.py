@@ -1,4 +1,4 @@
-"""An additive model over categories, fitted with grouped sums alone."""
+"""An additive model over categories, fitted with grouped aggregates alone."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -39,11 +39,27 @@ class AdditiveEffects:
         model = cls(mean or 0.0, ())
         unexplained = F.sum(F.col("total") - F.col("examples") * F.col("prediction"))
         for term, prior in terms:
-            effect = (unexplained / (F.sum("examples") + prior)).alias("effect")
-            effects = materialize(model.predict(cells).groupBy(*term).agg(effect), "effects")
-            model = cls(model.mean, (*model.effects, (term, lookup_table(effects))))
+            model = model._with_term(cells, term, unexplained / (F.sum("examples") + prior))
         return model
 
+    @classmethod
+    def fit_medians(cls, examples: DataFrame, target: Column, terms: Sequence[tuple[Term, float]]) -> Self:
+        """``fit`` for the least absolute error, which no outlier can pull: medians take the place of means.
+
+        They come from counts per thousandth of the target, so a task holds a histogram and never the examples.
+        """
+        columns = dict.fromkeys(column for term, _ in terms for column in term)
+        cells = materialize(examples.groupBy(*columns, F.round(target, 3).alias("target")).count(), "cells")
+        model = cls(cells.agg(F.percentile("target", 0.5, F.col("count"))).first()[0] or 0.0, ())
+        unexplained = F.percentile(F.round(F.col("target") - F.col("prediction"), 3), 0.5, F.col("count"))
+        for term, prior in terms:
+            model = model._with_term(cells, term, unexplained * F.sum("count") / (F.sum("count") + prior))
+        return model
+
+    def _with_term(self, cells: DataFrame, term: Term, effect: Column) -> Self:
+        effects = materialize(self.predict(cells).groupBy(*term).agg(effect.alias("effect")), "effects")
+        return type(self)(self.mean, (*self.effects, (term, lookup_table(effects))))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with their ``prediction``."""
         scored = rows.withColumn("prediction", F.lit(self.mean))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.stock import had_stock
-from stocktide.functions.times import HOUR, instant
+from stocktide.functions.times import instant
 from stocktide.models.effects import AdditiveEffects
 from stocktide.operators.events import timed
 from stocktide.operators.orders import timed_outcomes
@@ -19,10 +19,7 @@ from stocktide.schema import SLA_SECONDS
 # Terms in the order they are fitted, each with the weight of its prior.
 _PROSPECTS = ("has_id", "had_stock")
 _MISS_TERMS = ((_PROSPECTS, 1.0), ((*_PROSPECTS, "fc_id"), 50.0), ((*_PROSPECTS, "sku_id"), 200.0))
-_LAG_TERMS = ((("fc_id", "size"), 2.0), (("sku_id",), 5.0))
-
-# Longer waits are incidents and broken clocks, and would pull the typical wait up.
-_LONGEST_LEARNED_LAG = HOUR // 2
+_LAG_TERMS = ((("fc_id",), 2.0), (("size",), 5.0), (("sku_id",), 5.0))
 
 
 def _outcomes_around(events: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -30,7 +27,7 @@ def _outcomes_around(events: DataFrame, cutoff: datetime) -> tuple[DataFrame, Da
     features = {
         "has_id": F.col("order_id").isNotNull(),
         "had_stock": had_stock(),
-        "size": F.least(F.greatest("qty", F.lit(1)), F.lit(3)),
+        "size": F.ceil(F.log2(F.greatest("qty", F.lit(1)))),
     }
     is_past = F.col("event_time") < instant(cutoff.replace(microsecond=0))
 
@@ -54,6 +51,6 @@ def predict_lags(events: DataFrame, cutoff: datetime) -> DataFrame:
     """Each later, allocated line with enough stock: its wait, and the one its center, size and SKU suggest."""
     served = F.col("had_stock") & F.col("lag_seconds").isNotNull()
     past, future = (lines.where(served) for lines in _outcomes_around(events, cutoff))
-    model = AdditiveEffects.fit(past, F.log1p(F.least("lag_seconds", F.lit(_LONGEST_LEARNED_LAG))), _LAG_TERMS)
+    model = AdditiveEffects.fit_medians(past, F.log1p("lag_seconds"), _LAG_TERMS)
     seconds = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return model.predict(future).select("event_seq", "lag_seconds", seconds.alias("predicted_lag_seconds"))

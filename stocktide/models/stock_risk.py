@@ -7,21 +7,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.functions.columns import or_zero, sum_if
 from stocktide.functions.stock import has_position, is_demand, is_stock_out, is_type
-from stocktide.functions.times import instant
+from stocktide.functions.times import instant, seconds_between
 from stocktide.operators.events import timed
 from stocktide.schema import BACKORDERED, POSITION, STOCK_UPDATE
 from stocktide.workspace import materialize
 
-_LOOKBACK = timedelta(days=7)
+# All history counts, but an event of this age only half.
+_HALF_LIFE = timedelta(days=7)
 
 
 def _situation(moment: datetime, horizon: timedelta) -> Column:
     """An aggregate: what was known about a position at ``moment``, and whether it then ``stocked_out``."""
     time = F.col("event_time")
     known = time < instant(moment)
-    recent = known & (time >= instant(moment - _LOOKBACK))
+    weight = F.pow(0.5, seconds_between(time, instant(moment)) / _HALF_LIFE.total_seconds())
+
+    def faded(condition: Column, amount: Column | int = 1) -> Column:
+        return F.sum(F.when(known & condition, weight * amount).otherwise(0.0))
 
     def last_logged(quantity: str) -> Column:
         return F.max_by(quantity, F.when(known & F.col(quantity).isNotNull(), F.col("event_seq")))
@@ -31,11 +34,11 @@ def _situation(moment: datetime, horizon: timedelta) -> Column:
         (F.count_if(is_stock_out() & ~known & (time < instant(moment + horizon))) > 0).alias("stocked_out"),
         last_logged("available_qty").alias("on_hand"),
         last_logged("atp_qty").alias("promisable"),
-        F.min(F.when(recent, F.col("available_qty"))).alias("lowest"),
-        sum_if(recent & is_demand(), "qty").alias("ordered"),
-        F.count_if(recent & is_stock_out()).alias("stock_outs"),
-        F.count_if(recent & is_type(STOCK_UPDATE)).alias("updates"),
-        F.count_if(recent & is_type(BACKORDERED)).alias("backorders"),
+        F.min(F.when(known, F.col("available_qty"))).alias("lowest"),
+        faded(is_demand(), F.col("qty")).alias("ordered"),
+        faded(is_stock_out()).alias("stock_outs"),
+        faded(is_type(STOCK_UPDATE)).alias("updates"),
+        faded(is_type(BACKORDERED)).alias("backorders"),
     )
 
 
@@ -45,7 +48,7 @@ def _empty_share() -> Column:
 
 def _with_features(situations: DataFrame) -> DataFrame:
     counts = ("on_hand", "promisable", "lowest", "ordered", "stock_outs", "updates", "backorders")
-    sizes = [F.log1p(F.greatest(or_zero(name), F.lit(0))) for name in counts]
+    sizes = [F.log1p(F.greatest(name, F.lit(0))) for name in counts]
     is_empty = F.col("on_hand").eqNullSafe(0).cast("double")
     return situations.where("is_known").withColumn("features", F.array(*sizes, is_empty, _empty_share()))
 

@@ -72,20 +72,37 @@ def test_predicted_lags_beat_the_earlier_median(spark, sample_dir):
     assert (logs.predicted_lag_seconds - logs.lag_seconds).abs().mean() < 0.9 * (median - logs.lag_seconds).abs().mean()
 
 
-def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir):
-    result = predictions.demand_forecast(spark, sample_dir).toArrow().to_pandas()
-    repeated = result.sku_id.map(dict(rows(run_sql(sample_dir, predictions_sql.DEMAND_ON_THE_EVE)))).fillna(0)
+def test_lags_of_over_an_hour_are_learned_too(spark, sample_dir):
+    delay = F.when(F.col("event_type") == "ALLOCATED", 3600).otherwise(0)
+    slow = read_events(spark, sample_dir).withColumn("event_time", F.timestamp_add("SECOND", delay, "event_time"))
+    logs = np.log1p(predict_lags(slow, TRAINING_CUTOFF).toArrow().to_pandas())
+    best_constant = (logs.lag_seconds.median() - logs.lag_seconds).abs().mean()
+    assert (logs.predicted_lag_seconds - logs.lag_seconds).abs().mean() < 0.9 * best_constant
+
+
+@pytest.mark.parametrize("pack", [1, 24])
+def test_the_forecast_beats_repeating_the_last_day(spark, sample_dir, pack):
+    events = read_events(spark, sample_dir).withColumn("qty", F.col("qty").cast("long") * pack)
+    result = forecast_demand(events, TRAINING_CUTOFF.date()).toArrow().to_pandas()
+    repeated = pack * result.sku_id.map(dict(rows(run_sql(sample_dir, predictions_sql.DEMAND_ON_THE_EVE)))).fillna(0)
     assert (result.forecast_qty - result.actual_qty).abs().sum() < 0.92 * (repeated - result.actual_qty).abs().sum()
     assert result.forecast_qty.sum() == pytest.approx(result.actual_qty.sum(), rel=0.25)
 
 
 def test_steady_demand_is_forecast_to_continue(spark):
-    units = {"A": 6, "B": 2}
+    units = {"A": 6, "B": 2, "C": 100}
     log = [event("ORDER_CREATED", -day * 86_400, sku_id=sku, qty=units[sku]) for day in range(1, 15) for sku in units]
     forecast = forecast_demand(event_log(spark, log), date(2025, 3, 1), days=1)
     assert dict(rows(forecast, "sku_id", "forecast_qty")) == pytest.approx(units)
 
 
+def test_a_closed_weekday_and_an_old_order_are_remembered(spark):
+    log = [event("ORDER_CREATED", -day * 86_400, qty=10) for day in range(1, 57) if day % 7]
+    forecast = forecast_demand(event_log(spark, [*log, {**log[31], "sku_id": "old"}]), date(2025, 3, 1), days=2)
+    closed, usual, _, old = (units for *_, units in rows(forecast))
+    assert closed < 0.5 and usual == pytest.approx(10, rel=0.05) and old > 0
+
+
 def test_positions_that_run_out_mostly_have_the_higher_risk(spark, sample_dir):
     result = predictions.stock_out_risk(spark, sample_dir).toArrow().to_pandas()
     ran_out, lasted = result.stocked_out.sum(), (~result.stocked_out).sum()
