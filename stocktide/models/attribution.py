@@ -1,18 +1,17 @@
 """How much of the allocation lag is due to the product, and how much to the center."""
 
+import json
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.errors import InvalidArgumentError
+from stocktide.functions.aggregates import summed
 from stocktide.functions.stock import has_position
 from stocktide.operators.joins import lookup_table
 from stocktide.operators.matches import Matches
 from stocktide.schema import POSITION
-from stocktide.settings import BROADCAST_ROWS
 from stocktide.workspace import materialize
 
 # The greatest error left in a center's effect, on the logarithmic scale.
@@ -24,49 +23,53 @@ def attribute_lag(events: DataFrame, penalty: float = 10.0) -> DataFrame:
 
     The model is the overall mean plus a SKU effect plus a center effect. Given the center effects, every
     SKU's best effect has a closed form, so the SKUs never leave the cluster: only the small system for the
-    centers is solved, by conjugate gradients, with one pass over the per-position sums for each step.
+    centers is solved, by conjugate gradients, on a few numbers per center. The sums are grouped by SKU once,
+    so that each step is a scan.
     """
-    spark = events.sparkSession
     matches = Matches.of(events, POSITION, keep_lines=lambda lines: lines.where(has_position()))
     sums = materialize(matches.lags().log_sums(POSITION), "lag-sums")
-    most = BROADCAST_ROWS.default
-    totals = sums.groupBy("fc_id").agg(F.sum("pairs").alias("pairs"), F.sum("log_total").alias("log_total"))
-    centers = totals.limit(most + 1).toArrow()
-    if len(centers) > most:
-        raise InvalidArgumentError(f"Lag can be attributed to at most {most} centers.")
-    center_pairs = centers["pairs"].to_numpy()
-    mean = float(centers["log_total"].to_numpy().sum() / max(center_pairs.sum(), 1))
-    centred = F.col("log_total") - mean * F.col("pairs")
-
-    def with_effects(effects: np.ndarray) -> DataFrame:
-        table = spark.createDataFrame(pa.table({"fc_id": centers["fc_id"], "effect": effects}))
-        return sums.join(lookup_table(table, len(centers)), "fc_id")
-
-    def unexplained(effects: np.ndarray, target: Column) -> np.ndarray:
-        """Per center, what is left of ``target`` after its effect and the SKU effects that best go with it."""
-        per_sku = Window.partitionBy("sku_id")
-        rest = target - F.col("pairs") * F.col("effect")
-        sku_effect = F.sum(rest).over(per_sku) / (F.sum("pairs").over(per_sku) + penalty)
-        left = with_effects(effects).select("fc_id", (rest - F.col("pairs") * sku_effect).alias("left"))
-        by_center = dict(left.groupBy("fc_id").sum("left").collect())
-        return np.array([by_center[center] for center in centers["fc_id"].to_pylist()])
-
-    effects = _conjugate_gradients(
-        multiply=lambda vector: penalty * vector - unexplained(vector, F.lit(0.0)),
-        target=unexplained(np.zeros(len(centers)), centred),
+    totals = sums.groupBy("fc_id").agg(*summed("pairs", "log_total")).toArrow()
+    center_pairs = totals["pairs"].to_numpy()
+    mean = float(totals["log_total"].to_numpy().sum() / max(center_pairs.sum(), 1))
+    centers = events.sparkSession.createDataFrame(totals.append_column("center", [np.arange(len(totals), dtype="i4")]))
+
+    cell = F.struct("center", "pairs", (F.col("log_total") - mean * F.col("pairs")).alias("centred"))
+    numbered = sums.join(lookup_table(centers.select("fc_id", "center"), len(totals)), "fc_id")
+    skus = numbered.groupBy("sku_id").agg(F.sum("pairs").alias("pair_count"), F.collect_list(cell).alias("cells"))
+    skus = materialize(skus, "lag-cells")
+
+    def sku_effect(effects: Column, observed: float) -> Column:
+        total = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + _rest(cell, effects, observed))
+        return total / (F.col("pair_count") + penalty)
+
+    def unexplained(center_effects: np.ndarray, observed: float) -> np.ndarray:
+        """Per center, what is left of ``observed`` times its lags after its effect and the best SKU effects."""
+        effects, by_center = _as_array(center_effects), np.zeros(len(totals))
+        cells = skus.select("cells", sku_effect(effects, observed).alias("own")).withColumn("cell", F.explode("cells"))
+        left = _rest(F.col("cell"), effects, observed) - F.col("cell.pairs") * F.col("own")
+        found = cells.groupBy("cell.center").agg(F.sum(left).alias("left")).toArrow()
+        by_center[found["center"].to_numpy()] = found["left"].to_numpy()
+        return by_center
+
+    solution = _conjugate_gradients(
+        multiply=lambda vector: penalty * vector - unexplained(vector, 0.0),
+        target=unexplained(np.zeros(len(totals)), 1.0),
         diagonal=center_pairs + penalty,
         residual_limit=penalty * _TOLERANCE,
     )
+    effects = _as_array(solution)
+    of_skus = skus.select(F.lit("sku"), "sku_id", "pair_count", F.exp(sku_effect(effects, 1.0)))
+    of_centers = centers.select(F.lit("fc"), "fc_id", "pairs", F.exp(F.get(effects, "center")))
+    return of_skus.union(of_centers).toDF("factor", "member", "pair_count", "lag_factor")
+
+
+def _as_array(values: np.ndarray) -> Column:
+    """One literal, however many values there are."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
 
-    def factors(factor: str, member: str, effect: Column) -> DataFrame:
-        return (
-            with_effects(effects)
-            .groupBy(F.lit(factor).alias("factor"), F.col(member).alias("member"))
-            .agg(F.sum("pairs").alias("pair_count"), F.exp(effect).alias("lag_factor"))
-        )
 
-    sku_effect = F.sum(centred - F.col("pairs") * F.col("effect")) / (F.sum("pairs") + penalty)
-    return factors("sku", "sku_id", sku_effect).union(factors("fc", "fc_id", F.max("effect")))
+def _rest(cell: Column, effects: Column, observed: float) -> Column:
+    return observed * cell["centred"] - cell["pairs"] * F.get(effects, cell["center"])
 
 
 def _conjugate_gradients(
@@ -76,10 +79,13 @@ def _conjugate_gradients(
     solution, residual = np.zeros(len(target)), target
     direction = residual / diagonal
     size = residual @ direction
-    while np.linalg.norm(residual) > residual_limit:
+    # Without rounding, one step per unknown would be exact.
+    for _ in range(4 * len(target) + 10):
+        if np.linalg.norm(residual) <= residual_limit:
+            return solution
         image = multiply(direction)
         step = size / (direction @ image)
         solution, residual = solution + step * direction, residual - step * image
         previous, size = size, residual @ (residual / diagonal)
         direction = residual / diagonal + size / previous * direction
-    return solution
+    raise ArithmeticError("The center effects did not converge.")
