@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from stocktide.functions.aggregates import summed
 from stocktide.functions.columns import sum_if
 from stocktide.functions.ratios import percentage
-from stocktide.functions.stock import had_stock
+from stocktide.functions.stock import had_stock, is_type
 from stocktide.functions.times import DAY, HOUR, MINUTE, period_start, utc_date
+from stocktide.operators.backorders import LINE, line_events
 from stocktide.operators.events import timed
 from stocktide.operators.levels import at_levels
 from stocktide.operators.matches import Matches
 from stocktide.operators.orders import timed_outcomes
-from stocktide.schema import BUCKET_SECONDS
+from stocktide.schema import ALLOCATED, BACKORDERED, BUCKET_SECONDS, ORDER_CREATED
 
 _SUCCESS_LEVELS = {
     "day": ("region", "fc_id", "order_date"),
@@ -49,20 +50,26 @@ def miss_causes(events: DataFrame) -> DataFrame:
 def rule_audit(events: DataFrame) -> DataFrame:
     """Per center: the order lines whose outcome goes against the rule "allocate in full if stock covers it".
 
-    A line is ``oversold`` if it was short of stock and yet allocated in time without any backorder, and
-    ``refused`` if it had enough and its order was backordered and never allocated.
+    A line is ``oversold`` if it was short of stock and yet allocated without any backorder, and ``refused``
+    if it had enough and was backordered and never allocated. Only outcomes of the same order and SKU count,
+    whenever they came.
     """
-    oversold = ~had_stock() & ~F.col("missed") & ~F.col("backordered")
-    refused = had_stock() & F.col("backordered") & (F.col("allocation_count") == 0)
+    outcomes = line_events(events, ALLOCATED, BACKORDERED).groupBy(*LINE)
+    outcomes = outcomes.agg(F.every(is_type(ALLOCATED)).alias("granted"), F.every(is_type(BACKORDERED)).alias("denied"))
+    lines = (
+        events.where(is_type(ORDER_CREATED) & had_stock().isNotNull())
+        .groupBy(*LINE, "fc_id", had_stock().alias("covered"))
+        .agg(F.count("*").alias("lines"), *summed("qty", "atp_qty"))
+    )
+    oversold, refused = ~F.col("covered") & F.col("granted"), F.col("covered") & F.col("denied")
     return (
-        timed_outcomes(events)
-        .where(had_stock().isNotNull())
+        lines.join(outcomes, list(LINE), "left")
         .groupBy("fc_id")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(oversold).alias("oversold_lines"),
-            sum_if(oversold, F.col("qty").cast("long") - F.col("atp_qty")).alias("oversold_qty"),
-            F.count_if(refused).alias("refused_lines"),
+            F.sum("lines").alias("line_count"),
+            sum_if(oversold, "lines").alias("oversold_lines"),
+            sum_if(oversold, F.col("qty") - F.col("atp_qty")).alias("oversold_qty"),
+            sum_if(refused, "lines").alias("refused_lines"),
             sum_if(refused, "qty").alias("refused_qty"),
         )
     )

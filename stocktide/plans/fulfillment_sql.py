@@ -142,15 +142,17 @@ LAG_PERCENTILE_ROLLUP = f"""
            {ranked("lag", 95)} / 60 AS p95_lag_minutes, {ranked("lag", 99)} / 60 AS p99_lag_minutes
     FROM {LAGS} GROUP BY ROLLUP (fc_id, event_date) HAVING pair_count > 0"""
 
-ALLOCATION_RULE_AUDIT = f"""
+ALLOCATION_RULE_AUDIT = """
     WITH lines AS (
-        SELECT event_seq, order_id, fc_id, qty, atp_qty, bool_or(success) AS in_time, bool_or(matched) AS allocated
-        FROM {TIMED_PAIRS} WHERE qty IS NOT NULL AND atp_qty IS NOT NULL GROUP BY ALL),
+        SELECT fc_id, qty, atp_qty,
+               (SELECT list(DISTINCT outcome.event_type) FROM inventory_events outcome
+                WHERE outcome.order_id = line.order_id AND outcome.sku_id = line.sku_id
+                  AND outcome.event_type IN ('ALLOCATED', 'BACKORDERED')) AS outcomes
+        FROM inventory_events line WHERE event_type = 'ORDER_CREATED' AND qty IS NOT NULL AND atp_qty IS NOT NULL),
     judged AS (
-        SELECT *, atp_qty < qty AND in_time AND held IS NULL AS oversold,
-               atp_qty >= qty AND held AND NOT allocated AS refused
-        FROM lines
-        LEFT JOIN (SELECT DISTINCT order_id, true AS held FROM inventory_events WHERE {IS_BACKORDER}) USING (order_id))
+        SELECT *, atp_qty < qty AND outcomes = ['ALLOCATED'] AS oversold,
+               atp_qty >= qty AND outcomes = ['BACKORDERED'] AS refused
+        FROM lines)
     SELECT fc_id, count(*) AS line_count, count(*) FILTER (oversold) AS oversold_lines,
            coalesce(sum(qty::BIGINT - atp_qty) FILTER (oversold), 0)::BIGINT AS oversold_qty,
            count(*) FILTER (refused) AS refused_lines, coalesce(sum(qty) FILTER (refused), 0)::BIGINT AS refused_qty
