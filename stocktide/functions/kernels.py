@@ -5,6 +5,7 @@ value, so executors need numpy, pandas and pyarrow but not this package.
 """
 
 import sys
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from fractions import Fraction
 
@@ -78,22 +79,52 @@ def serve_in_turn(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Ite
         yield batch.append_column("balance", pa.array(met, pa.int64()))
 
 
-def asking_order(regions: Mapping[str, str], home: str) -> list[str]:
-    """All centers, nearest to ``home`` first: itself, its region, then the rest, each by id."""
-    return sorted(regions, key=lambda center: (center != home, regions[center] != regions[home], center))
+def closing_balances(lowest: int, count: int, changes: np.ndarray, claims: np.ndarray) -> np.ndarray:
+    """What rows without a reset leave of each of ``count`` consecutive opening balances from ``lowest`` on."""
+    balances, gained = np.arange(lowest, lowest + count), np.cumsum(changes - np.minimum(claims, 0))
+    for needed, claim in zip((claims - gained)[claims > 0].tolist(), claims[claims > 0].tolist()):
+        np.subtract(balances, claim, out=balances, where=balances >= needed)
+    return balances + gained[-1]
 
 
-def spill_over(regions: Mapping[str, str], requests: pa.Table, stock: pa.Table) -> pa.Table:
+def first_of_each(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each batch, only the first row of every ``key``."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+
+class Routes:
+    """The order in which a request asks the centers: its own, its region's, then the rest, each by id."""
+
+    def __init__(self, regions: Mapping[str, str]):
+        self.centers = sorted(regions)
+        self._regions = regions
+        self._ranks: dict[str, list[int]] = {}
+        for rank, center in enumerate(self.centers):
+            self._ranks.setdefault(regions[center], []).append(rank)
+
+    def asked(self, home: str, attempt: int) -> str:
+        """The center of an attempt, counted from 0. It follows from the ranks, so no route is ever listed."""
+        near = self._ranks[self._regions[home]]
+        if attempt == 0:
+            return home
+        if attempt < len(near):
+            return self.centers[near[attempt - (self.centers[near[attempt - 1]] < home)]]
+        beyond = attempt - len(near)
+        return self.centers[beyond + bisect_right(range(len(near)), beyond, key=lambda at: near[at] - at)]
+
+
+def spill_over(routes: Routes, requests: pa.Table, stock: pa.Table) -> pa.Table:
     """Append ``placed_fc_id`` and ``placed_round`` to all requests for some SKUs, given their stock."""
     requests = requests.sort_by("event_seq")
     left = dict(zip(zip(stock["sku_id"].to_pylist(), stock["fc_id"].to_pylist()), stock["stock"].to_pylist()))
     skus, homes, quantities = (requests[name].to_pylist() for name in ("sku_id", "home", "qty"))
-    routes = {home: asking_order(regions, home) for home in set(homes)}
     centers, attempts = [None] * len(requests), [None] * len(requests)
     waiting = range(len(requests))
-    for attempt in range(len(regions)):
+    for attempt in range(len(routes.centers)):
+        asked = {home: routes.asked(home, attempt) for home in {homes[index] for index in waiting}}
         for index in waiting:
-            position = skus[index], routes[homes[index]][attempt]
+            position = skus[index], asked[homes[index]]
             if left.get(position, 0) >= quantities[index]:
                 left[position] -= quantities[index]
                 centers[index], attempts[index] = position[1], attempt + 1

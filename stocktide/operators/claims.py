@@ -1,7 +1,8 @@
 """Serving claims on a balance in turn: each in full if the balance covers it, otherwise not at all.
 
 A refused claim consumes nothing, so a later, smaller one can still succeed, and no running sum can
-express that. Sorted partitions are folded in Arrow batches instead, with the balance as the only state.
+express that. So a running sum settles each stretch between two resets up to its first refusal, and only
+the rows from there on are folded one by one, in Arrow batches with the balance as the only state.
 """
 
 from collections import defaultdict
@@ -9,8 +10,9 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions import kernels
@@ -21,6 +23,10 @@ from stocktide.workspace import materialize
 # An opening balance beyond any real one, which still leaves room for sums within 64 bits.
 _ENDLESS = 2**61
 
+# How often unsettled slices are folded from a range of openings, and the most openings per slice and per pass.
+_RANGE_PASSES = 2
+_OPENINGS_PER_SLICE, _OPENINGS_PER_PASS = 2**13, 2**24
+
 
 def is_granted() -> Column:
     """On served rows: the balance covered the claim."""
@@ -45,13 +51,28 @@ def serve_claims(timeline: Timeline) -> DataFrame:
     else:
         groups = list(timeline.keys)
         opened = timeline.rows.withColumn("opening", F.lit(0).cast("long"))
-    return _fold(opened, groups, timeline.order).drop("opening", SLICE)
+    return _settle(opened, groups, timeline.order).drop("opening", SLICE)
+
+
+def _settle(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``balance`` to groups that each start from their ``opening``. Both branches read the same shuffle."""
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    net, moved, stretch = F.col("change") - F.col("claim"), F.col("_moved"), F.col("_stretch")
+    base = F.coalesce(F.last(F.col("reset") - moved + net, ignorenulls=True).over(so_far), "opening")
+    summed = (
+        rows.withColumns({"_moved": F.sum(net).over(so_far), "_stretch": F.count("reset").over(so_far)})
+        .withColumn("balance", base + moved + F.col("claim"))
+        .withColumn("_short", F.max(F.when(~is_granted(), stretch)).over(so_far).eqNullSafe(stretch))
+    )
+    short = summed.where("_short").withColumn("opening", F.col("balance") - F.col("change"))
+    folded = _fold(short.select(*rows.columns, "_stretch"), [*groups, "_stretch"], order).drop("_stretch")
+    return summed.where(~F.col("_short")).select(*folded.columns).union(folded)
 
 
 def _fold(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``balance`` one row at a time, to groups that each lie in one partition."""
     schema = rows.withColumn("balance", F.lit(None).cast("long")).schema
-    in_turn = rows.repartition(*groups).sortWithinPartitions(*groups, *order)
-    return in_turn.mapInArrow(partial(kernels.serve_in_turn, list(groups)), schema)
+    return rows.sortWithinPartitions(*groups, *order).mapInArrow(partial(kernels.serve_in_turn, list(groups)), schema)
 
 
 class _Trial(NamedTuple):
@@ -75,7 +96,7 @@ def _try_openings(rows: DataFrame, slices: Sequence[str], order: Sequence[str])
     """Fold each slice from each ``opening`` it is given; one row of ``_Trial`` fields for each."""
     enough = F.col("opening") + F.col("claim") - F.col("balance")
     return (
-        _fold(rows, [*slices, "opening"], order)
+        _fold(rows.repartition(*slices, "opening"), [*slices, "opening"], order)
         .groupBy(*slices, "opening")
         .agg(
             F.max_by(balance_after(), F.struct(*order)).alias("closing"),
@@ -87,41 +108,76 @@ def _try_openings(rows: DataFrame, slices: Sequence[str], order: Sequence[str])
     )
 
 
+def _try_ranges(rows: DataFrame, slices: Sequence[str], order: Sequence[str], reach: int) -> pa.Table:
+    """Fold each slice from all openings within ``reach`` of its own at once: the ``lowest``, and all ``closings``."""
+
+    def fold(slice_rows: pa.Table) -> pa.Table:
+        ordered = slice_rows.sort_by([(name, "ascending") for name in order])
+        lowest = ordered["opening"][0].as_py() - reach
+        moves = ordered["change"].to_numpy(), ordered["claim"].to_numpy()
+        closings = pa.array([kernels.closing_balances(lowest, 2 * reach + 1, *moves)])
+        return ordered.select(slices)[:1].append_column("lowest", [[lowest]]).append_column("closings", closings)
+
+    results = rows.select(*slices, F.col("opening").alias("lowest"), F.lit(None).cast("array<long>").alias("closings"))
+    return rows.groupBy(*slices).applyInArrow(fold, results.schema).toArrow()
+
+
 def _slice_openings(timeline: Timeline) -> DataFrame:
-    """The exact ``opening`` balance of each slice of a heavy key. There are at most two slices per cut.
+    """The exact ``opening`` balance of each slice of a heavy key, in four passes at most.
 
-    All slices are first tried side by side with endless stock and with none. That settles every slice
-    that holds a reset, never runs short or never has stock. The rest are tried again from the opening
-    that the chain of earlier slices now suggests, until each real opening is one a trial speaks for.
-    Every pass settles at least one more slice of each key, and as a rule nearly all of them, because
-    different openings lead to the same balance once stock has run out.
+    All slices are first tried side by side with endless stock and with none. That settles every slice that
+    holds a reset, never runs short or never has stock. Where stock ran short, less than one claim was left, so
+    the other slices are folded from every opening that near to the one which the chain suggests. Only if the
+    real openings still escape, as with claims of many thousands, is a key's chain of amounts walked in turn.
     """
-    spark = timeline.frame.sparkSession
-    slices = [*timeline.keys, SLICE]
+    spark, slices = timeline.frame.sparkSession, [*timeline.keys, SLICE]
     heavy = timeline.frame.where(HEAVY).select(*slices, *timeline.order, "reset", "change", "claim")
     heavy = materialize(heavy, "claims")
-    attempts = heavy.withColumn("opening", F.explode(F.array(F.lit(-_ENDLESS), F.lit(_ENDLESS))))
+    extremes = heavy.withColumn("opening", F.explode(F.array(F.lit(-_ENDLESS), F.lit(_ENDLESS))))
+    results = _try_openings(extremes, slices, timeline.order)
     trials: dict[tuple, list[_Trial]] = defaultdict(list)
-    while True:
-        results = _try_openings(attempts, slices, timeline.order)
-        for row in results.to_pylist():
-            trials[tuple(row.pop(name) for name in slices)].append(_Trial(**row))
-        openings, unsettled = _chain(trials)
-        rows = [dict(zip([*slices, "opening"], (*name, openings[name]))) for name in unsettled or openings]
-        table = spark.createDataFrame(pa.Table.from_pylist(rows, results.select([*slices, "opening"]).schema))
-        if not unsettled:
-            return table
-        attempts = heavy.join(F.broadcast(table), slices)
+    for row in results.to_pylist():
+        trials[tuple(row.pop(name) for name in slices)].append(_Trial(**row))
+    openings, unsettled = _chain(trials, {})
 
+    def table_of(names: Sequence[tuple]) -> DataFrame:
+        rows = [dict(zip([*slices, "opening"], (*name, openings[name]))) for name in names]
+        return spark.createDataFrame(pa.Table.from_pylist(rows, results.select([*slices, "opening"]).schema))
 
-def _chain(trials: dict[tuple, list[_Trial]]) -> tuple[dict[tuple, int], list[tuple]]:
+    ranges: dict[tuple, tuple[int, np.ndarray]] = {}
+    for _ in range(_RANGE_PASSES):
+        if not unsettled:
+            break
+        widest = min(_OPENINGS_PER_SLICE, _OPENINGS_PER_PASS // len(unsettled))
+        reach = min(2 * heavy.agg(F.max("claim")).first()[0], widest // 2)
+        tried = _try_ranges(heavy.join(F.broadcast(table_of(unsettled)), slices), slices, timeline.order, reach)
+        for row, closings in zip(tried.drop_columns("closings").to_pylist(), tried["closings"]):
+            ranges[tuple(row[name] for name in slices)] = row["lowest"], closings.values.to_numpy()
+        openings, unsettled = _chain(trials, ranges)
+    if not unsettled:
+        return table_of(list(openings))
+
+    keys, stubborn = list(timeline.keys), F.broadcast(table_of(unsettled).select(*timeline.keys))
+    amounts = heavy.join(stubborn, keys, "semi").withColumn("opening", F.lit(0).cast("long"))
+    opening = F.min_by(F.col("balance") - F.col("change"), F.struct(*timeline.order)).alias("opening")
+    walked = _fold(amounts.repartition(*keys), keys, timeline.order).groupBy(*slices).agg(opening)
+    return materialize(walked, "openings").unionByName(table_of(list(openings)).join(stubborn, keys, "anti"))
+
+
+def _chain(
+    trials: dict[tuple, list[_Trial]], ranges: dict[tuple, tuple[int, np.ndarray]]
+) -> tuple[dict[tuple, int], list[tuple]]:
     """Pass each key's balance along its slices. Returns the openings, and the slices that had to be guessed."""
     balances: dict[tuple, int] = defaultdict(int)
     openings, unsettled = {}, []
     for name in sorted(trials):
         key = name[:-1]
-        openings[name] = balances[key]
-        distance, balances[key] = min(trial.predict(openings[name]) for trial in trials[name])
+        opening = openings[name] = balances[key]
+        lowest, closings = ranges.get(name, (0, ()))
+        if 0 <= opening - lowest < len(closings):
+            balances[key] = int(closings[opening - lowest])
+            continue
+        distance, balances[key] = min(trial.predict(opening) for trial in trials[name])
         if distance:
             unsettled.append(name)
     return openings, unsettled

@@ -1,13 +1,11 @@
 """Placing open backorders against current stock, spilling from their own center outwards."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.errors import InvalidArgumentError
 from stocktide.functions import kernels
 from stocktide.operators.backorders import LINE, line_events, never_allocated
 from stocktide.operators.claims import balance_after, is_granted, serve_claims
@@ -18,9 +16,6 @@ from stocktide.schema import BACKORDERED, POSITION
 from stocktide.settings import GROUP_ROWS, shuffle_width
 from stocktide.workspace import materialize
 
-# The center list travels with every task, and a request may ask each center on it.
-MAX_CENTERS = 10_000
-
 _REQUEST = ("event_seq", "order_id", "sku_id", "qty", "home")
 
 
@@ -33,9 +28,7 @@ def place_backorders(events: DataFrame, centers: DataFrame) -> DataFrame:
     SKUs do not compete with each other, so one task plays all attempts for a bundle of them. A SKU with
     too many requests for that takes one distributed pass per attempt instead.
     """
-    regions = dict(centers.select("fc_id", "region").take(MAX_CENTERS + 1))
-    if len(regions) > MAX_CENTERS:
-        raise InvalidArgumentError(f"Backorders can be placed across at most {MAX_CENTERS} centers.")
+    routes = kernels.Routes(dict(centers.select("fc_id", "region").collect()))
     listed = at_listed_centers(events, centers)
     requests = materialize(_open_requests(listed, events), "requests")
     stock = (
@@ -52,11 +45,11 @@ def place_backorders(events: DataFrame, centers: DataFrame) -> DataFrame:
     bundles = max(shuffle_width(events.sparkSession), (total or 0) // most)
     small_stock = stock.join(sizes.where(~is_large), "sku_id", "semi")
     if not large_skus:
-        return _place_in_bundles(requests, small_stock, regions, bundles).drop("home")
+        return _place_in_bundles(requests, small_stock, routes, bundles).drop("home")
 
     large = lookup_table(sizes.where(is_large), large_skus)
-    in_bundles = _place_in_bundles(requests.join(large, "sku_id", "anti"), small_stock, regions, bundles)
-    in_passes = _place_in_passes(requests.join(large, "sku_id", "semi"), stock.join(large, "sku_id", "semi"), regions)
+    in_bundles = _place_in_bundles(requests.join(large, "sku_id", "anti"), small_stock, routes, bundles)
+    in_passes = _place_in_passes(requests.join(large, "sku_id", "semi"), stock.join(large, "sku_id", "semi"), routes)
     return in_bundles.unionByName(in_passes).drop("home")
 
 
@@ -72,23 +65,21 @@ def _unplaced(requests: DataFrame) -> DataFrame:
     )
 
 
-def _place_in_bundles(requests: DataFrame, stock: DataFrame, regions: Mapping[str, str], bundles: int) -> DataFrame:
+def _place_in_bundles(requests: DataFrame, stock: DataFrame, routes: kernels.Routes, bundles: int) -> DataFrame:
     def place(bundle_requests: pa.Table, bundle_stock: pa.Table) -> pa.Table:
-        return kernels.spill_over(regions, bundle_requests.drop_columns("bundle"), bundle_stock)
+        return kernels.spill_over(routes, bundle_requests.drop_columns("bundle"), bundle_stock)
 
     bundle = F.pmod(F.xxhash64("sku_id"), F.lit(bundles)).alias("bundle")
     grouped = requests.select(*_REQUEST, bundle).groupBy("bundle")
     return grouped.cogroup(stock.select("*", bundle).groupBy("bundle")).applyInArrow(place, _unplaced(requests).schema)
 
 
-def _place_in_passes(waiting: DataFrame, stock: DataFrame, regions: Mapping[str, str]) -> DataFrame:
-    routes = {home: kernels.asking_order(regions, home) for home in regions}
+def _place_in_passes(waiting: DataFrame, stock: DataFrame, routes: kernels.Routes) -> DataFrame:
     placed = []
-    for attempt in range(len(regions)):
-        asked = F.create_map(*(F.lit(text) for home, route in routes.items() for text in (home, route[attempt])))
-        claims = waiting.select(*_REQUEST).withColumns(
-            {"fc_id": asked[F.col("home")], "claim": F.col("qty").cast("long")}
-        )
+    for attempt in range(len(routes.centers)):
+        asked = pa.table({"home": routes.centers, "fc_id": [routes.asked(home, attempt) for home in routes.centers]})
+        asked = lookup_table(waiting.sparkSession.createDataFrame(asked), len(asked))
+        claims = waiting.select(*_REQUEST).join(asked, "home").withColumn("claim", F.col("qty").cast("long"))
         # The stock rows have no event_seq, which sorts them before their position's requests.
         rows = claims.unionByName(stock.withColumnRenamed("stock", "reset"), allowMissingColumns=True)
         rows = rows.fillna({"claim": 0}).withColumn("change", F.lit(0).cast("long"))

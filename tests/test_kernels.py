@@ -67,3 +67,19 @@ def test_lag_quantiles_are_exact_however_rows_are_batched(lines, allocations, sh
         own = [(order_id, second) for group, order_id, second in lines if group == row["group"] and second is not None]
         lags = sorted(time - second for order_id, second in own for other, time in allocations if other == order_id)
         assert row["lag"] == (lags[math.ceil(share * len(lags)) - 1] if lags else None)
+
+
+@examples
+@given(st.dictionaries(st.text("abé", max_size=3), st.sampled_from("NSW"), min_size=1))
+def test_a_route_is_home_then_the_region_then_the_rest(regions):
+    routes = kernels.Routes(regions)
+    for home, region in regions.items():
+        expected = sorted(regions, key=lambda center: (center != home, regions[center] != region, center))
+        assert [routes.asked(home, attempt) for attempt in range(len(regions))] == expected
+
+
+def test_a_request_reaches_the_last_of_very_many_centers():
+    routes = kernels.Routes({f"F{number:05}": str(number % 7) for number in range(20_000)})
+    request = pa.table({"event_seq": [1], "sku_id": ["A"], "home": ["F00001"], "qty": [1]})
+    placed = kernels.spill_over(routes, request, pa.table({"sku_id": ["A"], "fc_id": ["F19999"], "stock": [1]}))
+    assert placed["placed_round"].to_pylist() == [20_000]

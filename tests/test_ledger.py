@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
-from stocktide.operators import ledger
+from stocktide.operators import claims, ledger
+from stocktide.settings import SLICE_ROWS
 from tests.support import at, configured, event, event_log, rows
 
 
@@ -69,3 +71,19 @@ def test_decisions_equal_those_made_one_by_one(spark, any_task_size, share_of_up
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         decided = rows(ledger.allocate_orders(event_log(spark, events)), "event_seq", "atp_before", "decision")
     assert decided == list(decide_one_by_one(events))
+
+
+@pytest.mark.parametrize(("partitions", "unit", "range_passes"), [(4, 1, 1), (16, 1, 1), (4, 100_003, 2)])
+def test_a_remainder_that_carries_on_takes_no_pass_per_slice(spark, partitions, unit, range_passes):
+    random, events = Random(1), []
+    for seconds in range(2_000):
+        events.append(event("ORDER_CREATED", seconds, qty=144 * unit))
+        events.append(event("INVENTORY_ADJUSTMENT", seconds, qty=random.randint(1, 12) * unit))
+    with (
+        configured(spark, {SLICE_ROWS.key: 20, "spark.sql.shuffle.partitions": partitions}),
+        patch.object(claims, "_try_openings", wraps=claims._try_openings) as extremes,
+        patch.object(claims, "_try_ranges", wraps=claims._try_ranges) as ranges,
+    ):
+        decided = rows(ledger.allocate_orders(event_log(spark, events)), "event_seq", "atp_before", "decision")
+    assert decided == list(decide_one_by_one(events))
+    assert (extremes.call_count, ranges.call_count) == (1, range_passes)
