@@ -1,29 +1,51 @@
 """The batch job: events in, the five metric tables out."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.catalog import METRICS, find_metric
+from stocktide.functions.stock import is_finding
+from stocktide.operators import metrics
+from stocktide.operators.matches import Matches
 from stocktide.parallel import side_by_side
+from stocktide.schema import PLACE, QUANTITY_FIELDS
 from stocktide.sources.batch import load_events
-from stocktide.workspace import scratch_scope
+from stocktide.workspace import materialize, scratch_scope
+
+_FROM_MATCHES = {"allocation-success": metrics.matched_success, "allocation-lag": metrics.matched_lag}
+_FROM_FINDINGS = {name: metric.compute for name, metric in METRICS.items() if name not in _FROM_MATCHES}
 
 
 def publish_metric(events: DataFrame, output: str, name: str) -> None:
     """Compute one metric and replace its unpartitioned Parquet folder under ``output``."""
-    metric = find_metric(name)
     with scratch_scope():
-        metric.compute(events).write.mode("overwrite").parquet(f"{output}/{metric.table}")
+        _replace(output, name, find_metric(name).compute, events)
+
+
+def publish_metrics(events: DataFrame, output: str) -> None:
+    """Publish all five metrics. The log is reduced once to matched orders and once to stock findings for them."""
+
+    def publish_from(source: DataFrame | Matches, computations: Mapping[str, Callable[..., DataFrame]]) -> None:
+        side_by_side(events.sparkSession, (partial(_replace, output, *entry, source) for entry in computations.items()))
 
+    def publish_order_metrics() -> None:
+        publish_from(Matches.of(events).stored(), _FROM_MATCHES)
 
-def publish_metrics(events: DataFrame, output: str, names: Iterable[str] = METRICS) -> None:
-    """Publish several metrics, by default all five."""
-    side_by_side(events.sparkSession, (partial(publish_metric, events, output, name) for name in names))
+    def publish_stock_metrics() -> None:
+        findings = events.where(is_finding()).select("event_type", "event_time", *PLACE, "order_id", *QUANTITY_FIELDS)
+        publish_from(materialize(findings, "findings"), _FROM_FINDINGS)
+
+    with scratch_scope():
+        side_by_side(events.sparkSession, (publish_order_metrics, publish_stock_metrics))
 
 
 def run_batch(spark: SparkSession, source: str, input_path: str, output: str) -> None:
     """Read the events of one kind of ``source`` and publish all five metrics from them."""
     with scratch_scope():
         publish_metrics(load_events(spark, source, input_path), output)
+
+
+def _replace(output: str, name: str, compute: Callable[..., DataFrame], source: DataFrame | Matches) -> None:
+    compute(source).write.mode("overwrite").parquet(f"{output}/{METRICS[name].table}")

@@ -73,15 +73,26 @@ def allocation_success(
     events: DataFrame, bucket_seconds: int = BUCKET_SECONDS, sla_seconds: int = SLA_SECONDS
 ) -> DataFrame:
     """The share of orders allocated in time. An order counts once per allocation, and once if it has none."""
-    lines = Matches.of(events, _CENTER, keep_lines=timed).counts(sla_seconds)
+    return matched_success(Matches.of(events, _CENTER, keep_lines=timed), bucket_seconds, sla_seconds)
+
+
+def matched_success(
+    matches: Matches, bucket_seconds: int = BUCKET_SECONDS, sla_seconds: int = SLA_SECONDS
+) -> DataFrame:
+    """``allocation_success`` from orders that are matched already."""
+    lines = matches.counts(sla_seconds).where(F.col("event_time").isNotNull())
     return success_table(success_counts(lines, bucket_seconds), bucket_seconds)
 
 
 def allocation_lag(events: DataFrame, quantile: float = 0.95) -> DataFrame:
     """Mean and exact 95th-percentile wait of the orders that had enough stock and were allocated."""
+    return matched_lag(Matches.of(events), quantile)
+
+
+def matched_lag(matches: Matches, quantile: float = 0.95) -> DataFrame:
+    """``allocation_lag`` from orders that are matched already."""
     return (
-        Matches.of(events)
-        .lags()
+        matches.lags()
         .summary(PLACE, {"slow_lag": quantile})
         .select(
             *(F.col(name).alias(f"order_{name}") for name in PLACE),
