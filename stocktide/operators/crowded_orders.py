@@ -30,6 +30,9 @@ from stocktide.workspace import materialize
 # How many lags one pass of the distributed quantile search tries for each group.
 _PROBES = 32
 
+# Two days whose busy seconds make more pairs than this are cheaper to correlate as arrays than to pair up.
+_DENSE_PAIRS = 50_000
+
 
 @dataclass(frozen=True)
 class CrowdedOrders:
@@ -70,19 +73,19 @@ class CrowdedOrders:
         spark = listed.sparkSession
         lines, moments = self._including(listed, keys)
         shares = {name: exact_share(quantile) for name, quantile in quantiles.items()}
-        most = CROWDED_MOMENTS.get(spark)
-        head = moments.limit(most + 1).toArrow()
-        if len(head) > most:
-            return _search_in_passes(materialize(lines, "lines"), materialize(moments, "moments"), keys, shares)
+        moments = materialize(moments, "moments")
+        if moments.count() > CROWDED_MOMENTS.get(spark):
+            return _search_in_passes(materialize(lines, "lines"), moments, keys, shares)
 
-        index = spark.sparkContext.broadcast(kernels.AllocationIndex(head))
+        entries = moments.toArrow()
+        index = spark.sparkContext.broadcast(kernels.AllocationIndex(entries))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return kernels.append_lag_quantiles(keys, shares, index.value, batches)
 
         schema = lines.withColumns({name: F.lit(None).cast("long") for name in shares}).schema
         searched = lines.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(search, schema)
-        per_id = lookup_table(_per_id(moments), rows=len(head["order_id"].unique()))
+        per_id = lookup_table(_per_id(moments), rows=len(entries["order_id"].unique()))
         return _totals(searched, per_id, keys, *(F.min(name).alias(name) for name in shares))
 
     def minutes(self, keys: Sequence[str]) -> DataFrame:
@@ -90,11 +93,12 @@ class CrowdedOrders:
         count_pairs = F.pandas_udf(kernels.per_row(kernels.count_by_minute_of_lag), "array<bigint>")
         counts = count_pairs("line_seconds", "line_counts", "allocation_seconds", "allocation_counts")
         minute = (F.col("days_apart") - 1) * (DAY // MINUTE) + F.col("place")
+        dense, sparse = _by_density(self._day_pairs(keys), keys)
         return (
-            self._day_pairs(keys)
-            .select(*keys, "days_apart", F.posexplode(counts).alias("place", "pairs"))
+            dense.select(*keys, "days_apart", F.posexplode(counts).alias("place", "pairs"))
             .where(F.col("pairs") > 0)
             .select(*keys, minute.alias("minute"), "pairs")
+            .union(sparse.select(*keys, F.floor(F.col("lag") / MINUTE), F.col("lines") * F.col("allocations")))
         )
 
     def logs(self, keys: Sequence[str]) -> DataFrame:
@@ -103,11 +107,15 @@ class CrowdedOrders:
         later = F.pandas_udf(kernels.per_row(kernels.count_later), "array<bigint>")(*arrays)
         logs = F.pandas_udf(kernels.per_row(kernels.sum_log_lags), "array<double>")(*arrays)
         day_pairs = self.grouped([])._day_pairs([]).where(F.col("days_apart") >= 0)
+        dense, sparse = _by_density(day_pairs, ["order_id"])
+        sparse_logs = F.log1p("lag") * F.col("allocations")
         per_moment = (
-            day_pairs.withColumns({"later": later, "logs": logs})
+            dense.withColumns({"later": later, "logs": logs})
             .select("order_id", "line_day", F.inline(F.arrays_zip("line_seconds", "later", "logs")))
             .where(F.col("later") > 0)
-            .groupBy("order_id", (F.col("line_day") * DAY + F.col("line_seconds")).alias("second"))
+            .select("order_id", (F.col("line_day") * DAY + F.col("line_seconds")).alias("second"), "later", "logs")
+            .union(sparse.where(F.col("lag") >= 0).select("order_id", "second", "allocations", sparse_logs))
+            .groupBy("order_id", "second")
             .agg(*summed("later", "logs"))
         )
         lines = F.col("lines")
@@ -133,6 +141,20 @@ class CrowdedOrders:
         )
 
 
+def _by_density(day_pairs: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The dense pairs of days as they are, and of the others each pair of busy seconds with its ``lag``."""
+    is_dense = F.size("line_seconds").cast("long") * F.size("allocation_seconds") > _DENSE_PAIRS
+    lines, allocations = (F.arrays_zip(f"{side}_seconds", f"{side}_counts") for side in ("line", "allocation"))
+    second = (F.col("line_day") * DAY + F.col("ordered")).alias("second")
+    lag = (F.col("days_apart") * DAY + F.col("allocated") - F.col("ordered")).alias("lag")
+    sparse = (
+        day_pairs.where(~is_dense)
+        .select("*", F.inline(lines).alias("ordered", "lines"))
+        .select("*", F.inline(allocations).alias("allocated", "allocations"))
+    )
+    return day_pairs.where(is_dense), sparse.select(*keys, second, lag, "lines", "allocations")
+
+
 def _by_day(counts: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
     entry = F.struct(F.pmod("second", F.lit(DAY)).alias("second"), F.col(f"{side}s").alias("count"))
     return (

@@ -13,6 +13,9 @@ _SAMPLES_PER_TILE = 10
 _MOST_TILES = 2**31
 _SEED = 1
 
+# A lookup of more rows is stored and counted there, not fetched to learn its size.
+_INLINE_ROWS = 10_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns where null equals null, keeping the left side's key columns."""
@@ -46,10 +49,10 @@ def frozen_lookup(frame: DataFrame) -> DataFrame | None:
     It is computed now, so that every reader and every retried task sees the same rows.
     """
     spark = frame.sparkSession
-    most = BROADCAST_ROWS.get(spark)
+    most = min(BROADCAST_ROWS.get(spark), _INLINE_ROWS)
     head = frame.limit(most + 1).toArrow()
     if len(head) > most:
-        return materialize(frame, "lookup")
+        return lookup_table(materialize(frame, "lookup"))
     return F.broadcast(spark.createDataFrame(head, frame.schema)) if len(head) else None
 
 

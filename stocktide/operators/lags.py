@@ -13,7 +13,9 @@ from stocktide.functions.ratios import WIDE_INTEGER
 from stocktide.functions.steps import Step
 from stocktide.functions.times import MINUTE
 from stocktide.operators.crowded_orders import CrowdedOrders
+from stocktide.operators.joins import join_null_safe, lookup_table
 from stocktide.operators.quantiles import weighted_quantiles
+from stocktide.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -39,18 +41,13 @@ class Lags:
     def summary(self, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
         """Per key: ``pair_count``, ``timed_count``, ``lag_total`` and each exact quantile, in seconds."""
         lags = self.grouped(keys)
-        if lags.crowded:
-            return lags.crowded.summary(lags.listed, keys, quantiles)
-        return weighted_quantiles(
-            lags.listed,
-            keys,
-            "lag",
-            "pairs",
-            quantiles,
-            F.sum("pairs").alias("pair_count"),
-            sum_if(F.col("lag").isNotNull(), "pairs").alias("timed_count"),
-            F.sum(F.col("lag").cast(WIDE_INTEGER) * F.col("pairs")).alias("lag_total"),
-        )
+        if not lags.crowded:
+            return _listed_summary(lags.listed, keys, quantiles)
+        # Only the groups that hold a crowded line need the search.
+        crowded = lags.crowded.transform(lambda lines: materialize(lines, "crowded-lines"))
+        groups, listed = lookup_table(crowded.lines.select(*keys).distinct()), materialize(lags.listed, "lags")
+        searched = crowded.summary(join_null_safe(listed, groups, keys, "semi"), keys, quantiles)
+        return searched.unionByName(_listed_summary(join_null_safe(listed, groups, keys, "anti"), keys, quantiles))
 
     def minute_bins(self, keys: Sequence[str], width: int = 1) -> DataFrame:
         """Per key and left-closed bin of ``width`` minutes: ``lag_bin_minutes`` and ``pair_count``."""
@@ -70,3 +67,16 @@ class Lags:
         if self.crowded:
             logs = logs.unionByName(self.crowded.grouped(keys).logs(keys))
         return logs.groupBy(*keys).agg(*summed("pairs", "log_total"))
+
+
+def _listed_summary(listed: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    return weighted_quantiles(
+        listed,
+        keys,
+        "lag",
+        "pairs",
+        quantiles,
+        F.sum("pairs").alias("pair_count"),
+        sum_if(F.col("lag").isNotNull(), "pairs").alias("timed_count"),
+        F.sum(F.col("lag").cast(WIDE_INTEGER) * F.col("pairs")).alias("lag_total"),
+    )

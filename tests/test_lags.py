@@ -37,7 +37,9 @@ def lags_per_center():
 
 
 @pytest.fixture
-def lags(request, spark):
+def lags(request, spark, monkeypatch):
+    # Low enough for some pairs of days to be dense, and for others not.
+    monkeypatch.setattr("stocktide.operators.crowded_orders._DENSE_PAIRS", 20)
     events = [
         event(event_type, seconds, order_id=order_id, fc_id=fc_id, qty=1, atp_qty=1)
         for event_type, side in (("ORDER_CREATED", LINES), ("ALLOCATED", ALLOCATIONS))
@@ -71,3 +73,13 @@ def test_sums_of_logarithms(lags):
     waits = {fc_id: [lag for lag in own if lag is not None and lag >= 0] for fc_id, own in lags_per_center().items()}
     expected = {fc_id: (len(own), pytest.approx(sum(map(math.log1p, own)))) for fc_id, own in waits.items() if own}
     assert {fc_id: (pairs, total) for fc_id, pairs, total in rows(lags.log_sums(["fc_id"]))} == expected
+
+
+def test_an_id_with_three_events_a_day_for_a_year(spark):
+    daily = (("ORDER_CREATED", 0), ("ALLOCATED", 30), ("ALLOCATED", 90))
+    events = [event(kind, n * 86_400 + at, order_id="x", qty=1, atp_qty=1) for n in range(365) for kind, at in daily]
+    with configured(spark, METHODS["in tasks"]):
+        lags = Matches.of(event_log(spark, events)).lags()
+        bins = dict(rows(lags.minute_bins(["fc_id"]), "lag_bin_minutes", "pair_count"))
+        assert bins == {days * 1440 + minute: 365 - abs(days) for days in range(-364, 365) for minute in (0, 1)}
+        assert rows(lags.log_sums(["fc_id"]), "pairs") == [(365 * 366,)]
