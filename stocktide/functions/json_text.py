@@ -1,15 +1,19 @@
 """Strict JSON decoding and lossless JSON encoding."""
 
+import re
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from stocktide.functions.columns import any_of, as_column, evaluated_once
 
 _ESCAPED_ASCII = r"\u00"
 
+_SEAL = f"_{secrets.token_hex(8)}"
+
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,19 +47,30 @@ def may_hold(text: Column | str, words: Iterable[str]) -> Column:
 def parse_json(text: Column | str, schema: StructType) -> Column:
     """Parse text that should be one JSON object. Read the result with ``parsed_object``.
 
-    On its own, ``from_json`` stops at the first closing brace and accepts anything after it, such
-    as a second event glued on by a writer that crashed. Parsing the text as the only element of an
-    array that is followed by another member makes it read, and check, all of it in one pass.
+    On its own, ``from_json`` stops at the first closing brace and accepts anything after it, such as a
+    second event glued on by a writer that crashed. So the text is parsed as the first of two elements of an
+    array, which checks all of it in one pass. It cannot close that array and forge the second element or
+    another such array, as it would have to know their random name.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", "boolean").add("flawed", "string")
-    wrapped = F.concat(F.lit('{"values":['), F.try_validate_utf8(text), F.lit('],"closed":true}'))
+    element = StructType([*schema, StructField(_SEAL, BooleanType())])
+    envelope = StructType().add(_SEAL, ArrayType(element)).add("flawed", "string")
+    checked = _with_numbers_quoted(F.try_validate_utf8(text), schema)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), checked, F.lit(f',{{"{_SEAL}":true}}]}}'))
     return evaluated_once(F.from_json(wrapped, envelope, _READ_OPTIONS))
 
 
+def _with_numbers_quoted(text: Column, schema: StructType) -> Column:
+    """Quote fractions and exponents in text fields, which Spark would spell anew: ``1.50`` as ``1.5``."""
+    names = "|".join(re.escape(field.name) for field in schema if isinstance(field.dataType, StringType))
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    member = rf':(?=\s*+(?:-?\d++[.eE]|-0)[-+.\deE]*+\s*+[,}}])(?<="(?:{names})"\s{{0,16}}:)(\s*)({number})'
+    return F.regexp_replace(text, member, ':$1"$2"')
+
+
 def parsed_object(parsed: Column | str) -> Column:
     """The object's fields as a struct, mistyped ones as null; null if the text was no JSON object."""
-    parsed = as_column(parsed)
-    return F.when(parsed["closed"] & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+    elements = as_column(parsed)[_SEAL]
+    return F.when((F.size(elements) == 2) & F.get(elements, 1)[_SEAL], F.get(elements, 0).dropFields(_SEAL))
 
 
 def has_mistyped_field(parsed: Column | str) -> Column:

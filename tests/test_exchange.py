@@ -34,6 +34,14 @@ def test_a_mistyped_field_is_null_and_a_broken_line_is_all_nulls(spark):
         '{"sku_id": "A"}{"sku_id": "B"}': (None, None),
         '{"sku_id": "A"},{"sku_id": "B"}': (None, None),
         '[{"sku_id": "A"}]': (None, None),
+        '{"sku_id":"A"}],"x":[': (None, None),
+        '{"sku_id":"A"}],"closed":true} junk': (None, None),
+        '{"sku_id":"A"},{}],"x":[0': (None, None),
+        '{"sku_id": 12345678.5}': ("12345678.5", None),
+        '{"sku_id" : 1.50, "qty": 2}': ("1.50", 2),
+        '{"sku_id":1e3}': ("1e3", None),
+        '{"sku_id": 01.5}': (None, None),
+        '{"sku_id": "\\"sku_id\\": 1.50,"}': ('"sku_id": 1.50,', None),
         "{'sku_id': 'A'}": (None, None),
     }
     decoded = decode_lines(lines(spark, [*decodings, "", " \t", " "]), keep=("line_text",))
