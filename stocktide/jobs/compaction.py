@@ -1,13 +1,16 @@
 """Merging the many small files that frequent loads leave in the raw archive."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import InvalidArgumentError
 from stocktide.files import SharedPath
 from stocktide.operators.joins import frozen_lookup, join_null_safe
+from stocktide.schema import ARCHIVE_SCHEMA
 from stocktide.sources.archive import PARTITIONS, archive_path, read_archive
-from stocktide.workspace import scratch_scope, stored_row_id
+from stocktide.workspace import scratch_scope
 
 ROWS_PER_FILE = 5_000_000
 
@@ -15,19 +18,31 @@ ROWS_PER_FILE = 5_000_000
 def compact_archive(spark: SparkSession, root: str, target_root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Keep a copy of the archive under ``target_root``, in the same layout and in files of about ``rows_per_file``.
 
-    Only the dates that have gained rows since the last compaction are written. The source is only read, so
-    a compaction that stops early loses nothing and can simply run again.
+    Each copied row records where it came from, and only the dates with rows not yet copied are written. Such a
+    date is replaced from the source, or added to if some of its source files were pruned since. So only rows that
+    the source still has are ever replaced, and a compaction that stops early loses nothing and can run again.
     """
-    target = SharedPath(spark, archive_path(target_root))
-    if target.overlaps(SharedPath(spark, archive_path(root))):
+    target = archive_path(target_root)
+    if SharedPath(spark, target).overlaps(SharedPath(spark, archive_path(root))):
         raise InvalidArgumentError("An archive cannot be compacted into itself.")
-    archive = read_archive(spark, root)
-    if target.exists():
-        archive = archive.where(_on_grown_date(archive, read_archive(spark, target_root)))
+    origin = {"source_file": F.col("_metadata.file_name"), "source_row": F.col("_metadata.row_index")}
+    archive = read_archive(spark, root).withColumns(origin)
+
+    def write(rows: DataFrame, mode: str) -> None:
+        with scratch_scope():
+            writer = _dealt_out(rows, rows_per_file).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*PARTITIONS).parquet(target)
 
-    with scratch_scope():
-        writer = _dealt_out(archive, rows_per_file).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*PARTITIONS).parquet(archive_path(target_root))
+    if not SharedPath(spark, target).exists():
+        write(archive, "overwrite")
+        return
+    copy = spark.read.schema(f"{ARCHIVE_SCHEMA.toDDL()}, source_file string, source_row long").parquet(target)
+    intact, pruned = _dates_behind(archive, copy)
+    if pruned:
+        rows, copied = (side.where(_on(pruned)) for side in (archive, copy))
+        write(join_null_safe(rows, copied.select(*PARTITIONS, *origin), [*PARTITIONS, *origin], "anti"), "append")
+    if intact:
+        write(archive.where(_on(intact)), "overwrite")
 
 
 def _dealt_out(archive: DataFrame, rows_per_file: int) -> DataFrame:
@@ -38,13 +53,18 @@ def _dealt_out(archive: DataFrame, rows_per_file: int) -> DataFrame:
     sizes = frozen_lookup(archive.groupBy(*PARTITIONS).agg(F.ceil(F.count("*") / rows_per_file).alias("files")))
     if sizes is None:
         return archive
-    sized = join_null_safe(archive.withColumn("row_id", stored_row_id()), sizes, PARTITIONS)
-    return sized.repartition(*PARTITIONS, F.pmod("row_id", "files")).select(*archive.columns)
+    share = F.pmod(F.xxhash64("source_file", "source_row"), "files")
+    return join_null_safe(archive, sizes, PARTITIONS).repartition(*PARTITIONS, share).select(*archive.columns)
+
+
+def _dates_behind(archive: DataFrame, copy: DataFrame) -> tuple[list[date | None], list[date | None]]:
+    """The dates of which the copy lacks rows: those whose source files all remain, and those with some pruned."""
+    file = [*PARTITIONS, "source_file"]
+    signed = archive.select(*file, F.lit(1).alias("rows")).union(copy.select(*file, F.lit(-1)))
+    dates = signed.groupBy(*file).agg(F.sum("rows").alias("lacking")).groupBy("event_date")
+    behind = dates.agg(F.max("lacking").alias("most"), F.min("lacking")).where(F.col("most") > 0).collect()
+    return [day for day, _, least in behind if least >= 0], [day for day, _, least in behind if least < 0]
 
 
-def _on_grown_date(archive: DataFrame, compacted: DataFrame) -> Column:
-    """The row's date has more rows in ``archive`` than in ``compacted``. Counting reads only file footers."""
-    signed = archive.select("event_date", F.lit(1).alias("rows")).union(compacted.select("event_date", F.lit(-1)))
-    grown = signed.groupBy("event_date").agg(F.sum("rows").alias("gained")).where(F.col("gained") > 0)
-    dates = [row.event_date for row in grown.collect()]
+def _on(dates: list[date | None]) -> Column:
     return F.col("event_date").isin(dates) | (F.col("event_date").isNull() & F.lit(None in dates))

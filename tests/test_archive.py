@@ -111,6 +111,27 @@ def test_compaction_keeps_every_row_and_rewrites_only_what_is_missing(spark, tmp
     assert compacted_files().keys() == second.keys()
 
 
+@pytest.mark.parametrize("late_events", [1, 3])
+def test_compaction_keeps_every_row_after_its_source_was_pruned(spark, tmp_path, late_events):
+    root, target = str(tmp_path / "archive"), str(tmp_path / "compacted")
+    append_to_archive(event_log(spark, [backorder(0, 1)] * 2), root)
+    compact_archive(spark, root, target)
+    for file in data_files(tmp_path / "archive"):
+        file.unlink()
+    append_to_archive(event_log(spark, [backorder(0, 2)] * late_events), root)
+    for _ in range(2):
+        compact_archive(spark, root, target)
+        assert rows(read_archive(spark, target), "qty") == [(1,)] * 2 + [(2,)] * late_events
+
+
+def test_the_watermark_trails_by_fifteen_minutes(spark, sender, tmp_path):
+    for _ in range(2):
+        sender.send(backorder(0, 1))
+        query = archive_topic(spark, sender.topic, str(tmp_path / "archive"), str(tmp_path / "checkpoint"), False)
+        query.awaitTermination()
+    assert query.lastProgress["eventTime"]["watermark"] == "2025-03-01T09:45:00.000Z"
+
+
 def test_copies_of_one_event_are_compacted_into_several_files(spark, tmp_path):
     append_to_archive(event_log(spark, [backorder(0, 1)] * 600), str(tmp_path / "archive"))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
