@@ -80,7 +80,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
     if args.files:
         events = stream_jsonl(spark, args.files, args.batch_size)
     elif args.log:
-        events = stream_log(spark, args.log)
+        events = stream_log(spark, args.log, args.batch_size)
     else:
         events = stream_events(spark, _topic(args), job.event_types)
     job.start(events, args.every).awaitTermination()
@@ -88,7 +88,15 @@ def live(spark: SparkSession, args: Namespace) -> None:
 
 def read_live(spark: SparkSession, args: Namespace) -> None:
     """Show or save a live table as of its last finished batch."""
-    _deliver(LIVE_TABLES[args.name](spark, args.folder).read(), args.output)
+    job = LIVE_TABLES[args.name](spark, args.folder)
+    _deliver(job.read(), args.output)
+    if (quarantined := job.quarantined()) is not None:
+        print(f"quarantined: {quarantined.count()}")
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a live table that nothing reads any more, for a retention job to remove."""
+    print(*LIVE_TABLES[args.name](spark, args.folder).superseded(), sep="\n")
 
 
 def load_lines(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +128,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def _topic(args: Namespace) -> Topic:
     if args.topic_folder:
         return FolderTopic(args.topic_folder, files_per_batch=args.batch_size)
-    return KafkaTopic(args.servers, args.topic, args.batch_size, args.keep_key_order)
+    return KafkaTopic(args.servers, args.topic, args.batch_size, args.keep_key_order, dict(args.kafka))
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -146,6 +154,9 @@ def _add_topic(parser: ArgumentParser, **other_feeds: str) -> None:
     for name, meaning in other_feeds.items():
         feed.add_argument(f"--{name}", help=meaning)
     parser.add_argument("--servers", default="localhost:9092", help="Kafka brokers (default: %(default)s)")
+    parser.add_argument(
+        "--kafka", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Kafka client property"
+    )
     parser.set_defaults(batch_size=None, keep_key_order=False)
 
 
@@ -206,6 +217,9 @@ def build_parser() -> ArgumentParser:
     _add_trigger(parser)
 
     _add_result(command(read_live, folder="folder of the live table"), list(LIVE_TABLES))
+    parser = command(superseded, folder="folder of the live table")
+    parser.add_argument("name", choices=LIVE_TABLES, metavar="name", help="one of: %(choices)s")
+
     command(load_lines, input="JSON-lines files", centers="Parquet table of centers", output="folder of both tables")
     command(load_counts, input="CSV files", output="folder of both tables")
     _add_source(command(export_events, output="folder of the export"))

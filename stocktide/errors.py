@@ -19,3 +19,7 @@ class NotPublishedError(StocktideError, FileNotFoundError):
 
 class BadLineError(StocktideError, ValueError):
     """A line that was to be replayed is no JSON object."""
+
+
+class OutOfOrderError(StocktideError, ValueError):
+    """A job whose results are final got events that belong before those it has already decided."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.schema import ARCHIVE_SCHEMA
+from stocktide.sources.file_stream import file_stream
 
 PARTITIONS = ("event_date", "event_type")
 
@@ -22,7 +23,7 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_archive(spark: SparkSession, root: str) -> DataFrame:
     """The archive as a stream of the files that are added to it."""
-    return spark.readStream.schema(ARCHIVE_SCHEMA).parquet(archive_path(root))
+    return file_stream(spark).schema(ARCHIVE_SCHEMA).parquet(archive_path(root))
 
 
 def append_to_archive(events: DataFrame, root: str) -> None:

@@ -48,13 +48,17 @@ class MergeTable:
     A version counts once Spark has marked its folder complete, and is then never touched again. Readers
     thus see whole batches only, and a replayed batch changes nothing. After ``compact_every`` versions
     the merged table is written in full, which bounds what a reader has to combine. There is one writer.
+    A full copy is laid out by ``cluster_by``, so that a reader who filters on that column skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Step, compact_every: int | None = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Step, compact_every: int | None = 32, cluster_by: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self._merge = merge
         self._compact_every = compact_every
+        self._cluster_by = cluster_by
         self._schema: StructType | None = None
 
     def latest_version(self, before: int | None = None) -> int | None:
@@ -72,7 +76,9 @@ class MergeTable:
             return
         self._write(changes, version, _CHANGES)
         if self._compact_every and len(list(self._current())) > self._compact_every:
-            self._write(self.read(), version, _FULL)
+            merged, column = self.read(), self._cluster_by
+            laid_out = merged.repartitionByRange(column).sortWithinPartitions(column) if column else merged
+            self._write(laid_out, version, _FULL)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as of ``version``, unless the table has reached it already."""
@@ -106,10 +112,17 @@ class MergeTable:
             yield from sorted(folders, reverse=True)
 
     def _current(self, before: int | None = None) -> Iterator[tuple[int, str]]:
-        """The complete folders from the newest back to the last full one."""
+        """The complete folders from the newest back to the last full one.
+
+        Changes are complete if a later version is, so only the newest folders and the full ones are checked.
+        """
+        confirmed = False
         for version, kind in self._listed():
-            wanted = before is None or version < before
-            if wanted and SharedPath(self.spark, f"{self._folder(version, kind)}/_SUCCESS").exists():
+            if before is not None and version >= before:
+                continue
+            marker = f"{self._folder(version, kind)}/_SUCCESS"
+            if (confirmed and kind == _CHANGES) or SharedPath(self.spark, marker).exists():
+                confirmed = True
                 yield version, kind
                 if kind == _FULL:
                     return

@@ -5,6 +5,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stocktide.operators.events import with_event_time
 from stocktide.schema import EVENT_SCHEMA, SNAPSHOT_SCHEMA
+from stocktide.sources.file_stream import file_stream
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
 MESSAGE_SCHEMA = "msg_partition bigint, msg_offset bigint, msg_time timestamp, msg_key binary, msg_value binary"
@@ -42,6 +43,6 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, f"{data_dir}/inventory_events.parquet")
 
 
-def stream_log(spark: SparkSession, path: str) -> DataFrame:
+def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A growing folder of event-log files as a stream, with ``event_time`` and ``event_date``."""
-    return with_event_time(spark.readStream.schema(TABLE_SCHEMAS["inventory_events"]).parquet(path))
+    return with_event_time(file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS["inventory_events"]).parquet(path))

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from stocktide.operators.joins import lookup_table
 from stocktide.operators.timeline import Timeline, running_sum
+from stocktide.sources.file_stream import file_stream
 from stocktide.workspace import materialize
 
 # Only a line feed ends a line; what a carriage return means is left to the format.
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-# By default a stream skips files dated a week before the newest it has seen, as backfilled ones can be.
-_ANY_AGE = {"maxFileAge": "36500d"}
-
 
 def _named(files: DataFrame) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
@@ -25,8 +23,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_lines`` as a stream that reads each file of a folder once."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _named(spark.readStream.options(**_OPTIONS, **_ANY_AGE, **limit).text(path))
+    return _named(file_stream(spark, files_per_batch).options(**_OPTIONS).text(path))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

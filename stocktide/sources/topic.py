@@ -1,7 +1,7 @@
 """The event topic: on Kafka, or as a folder of Parquet files that stands in for it."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stocktide.files import SharedPath
 from stocktide.functions.json_text import may_hold
 from stocktide.operators.messages import MESSAGE_PLACE, decode_messages
+from stocktide.sources.file_stream import file_stream
 from stocktide.sources.tables import MESSAGE_SCHEMA
 
 # Kafka's columns under the names used here.
@@ -26,24 +27,29 @@ class KafkaTopic:
     """A topic on a Kafka cluster. It needs the ``spark-sql-kafka-0-10`` package on the class path.
 
     Every task sends its own share of the messages. With ``keep_key_order`` all messages of a key are sent
-    by one task instead, which keeps their order at the price of a shuffle.
+    by one task instead, which keeps their order at the price of a shuffle. ``client`` holds further Kafka
+    properties, such as the ``client.id`` by which a broker's quota limits the rate of a replay.
     """
 
     servers: str
     name: str
     messages_per_batch: int | None = None
     keep_key_order: bool = False
+    client: Mapping[str, str] = field(default_factory=dict)
 
     def read_options(self, from_latest: bool) -> dict[str, str]:
         """The source's options. The starting point only applies until there is a checkpoint."""
         limit = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.messages_per_batch else {}
         start = "latest" if from_latest else "earliest"
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start, **limit}
+        return {"subscribe": self.name, "startingOffsets": start, **limit, **self._client_options()}
 
     def write_options(self) -> dict[str, str]:
         """The sink's options: a send waits for all in-sync replicas, and up to 5 ms to fill a batch."""
         delivery = {"kafka.acks": "all", "kafka.linger.ms": "5"}
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **delivery}
+        return {"topic": self.name, **delivery, **self._client_options()}
+
+    def _client_options(self) -> dict[str, str]:
+        return {f"kafka.{name}": value for name, value in {"bootstrap.servers": self.servers, **self.client}.items()}
 
     def stream(self, spark: SparkSession, from_latest: bool = False) -> DataFrame:
         """The messages as a stream."""
@@ -82,8 +88,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the first file on."""
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(MESSAGE_SCHEMA).options(**limit).parquet(self.path)
+        return file_stream(spark, self.files_per_batch).schema(MESSAGE_SCHEMA).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""

@@ -1,11 +1,13 @@
 """Streams that append events to Parquet archives, and daily figures kept from the raw archive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stocktide.files import SharedPath
-from stocktide.functions import aggregates
+from stocktide.functions import aggregates, kernels
 from stocktide.functions.json_text import json_object
 from stocktide.functions.times import utc_date
 from stocktide.operators.messages import decode_messages
@@ -43,20 +45,22 @@ def archive_topic(
 class DistinctArchive(StreamingJob):
     """Archives each distinct event of a topic once, by date, however long after it a copy arrives.
 
-    The state holds SHA-256 digests and not the events. Copies are first thinned out within ``lanes``
-    picked by offset, so a flood of one event is shared by many tasks and few of its copies meet in one.
+    The state holds one SHA-256 digest per event. Copies are thinned out in each task before the shuffle, so
+    few of a flood meet in one. New events are then gathered by date and by runs of ``offsets_per_file``: a small
+    batch writes one file per date, and a large one is still shared by many tasks.
     """
 
     feed_columns = ("msg_offset",)
-    lanes = 256
+    offsets_per_file = 200_000
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         marked = events.dropna(how="all", subset=list(EVENT_FIELDS)).select(
             *ARCHIVE_SCHEMA.names,
             F.unhex(F.sha2(json_object(EVENT_FIELDS), 256)).alias("digest"),
-            F.pmod("msg_offset", F.lit(self.lanes)).alias("lane"),
+            F.floor(F.col("msg_offset") / self.offsets_per_file).alias("run"),
         )
-        distinct = marked.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"]).drop("digest", "lane")
+        thinned = marked.mapInArrow(partial(kernels.first_of_each, "digest"), marked.schema)
+        distinct = thinned.dropDuplicates(["digest"]).drop("digest").repartition("event_date", "run").drop("run")
         by_date = distinct.writeStream.format("parquet").partitionBy("event_date")
         return by_date.option("path", archive_path(self.folder))
 

@@ -8,7 +8,15 @@ from stocktide.functions.stock import is_type
 from stocktide.functions.times import plus_seconds
 from stocktide.operators.events import timed
 from stocktide.operators.metrics import success_table
-from stocktide.schema import ALLOCATED, BUCKET_SECONDS, LATENESS_SECONDS, ORDER_CREATED, SLA_SECONDS
+from stocktide.schema import (
+    ALLOCATED,
+    BUCKET_SECONDS,
+    EVENT_FIELDS,
+    EVENT_SCHEMA,
+    LATENESS_SECONDS,
+    ORDER_CREATED,
+    SLA_SECONDS,
+)
 from stocktide.streaming.job import StreamingJob
 
 _SCHEMA = (
@@ -24,28 +32,38 @@ class ClosedSuccessBuckets(StreamingJob):
     top of that. Its state is then dropped, and so is every event that still comes for it. A line counts
     once per allocation in time, and once if it has none; allocations outside that span are not seen.
 
-    An event dated further ahead of its own message than the allowed lateness is ignored, since one such
-    clock would close every open bucket.
+    An order or allocation dated further ahead of its own message than the allowed lateness is quarantined,
+    since one such clock would close every open bucket. Each batch's progress reports how many were.
     """
 
     feed_columns = ("msg_time",)
     lateness_seconds = LATENESS_SECONDS
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
-        table = success_table(_bucket_counts(self._per_second(events)))
-        return table.writeStream.format("parquet").option("path", f"{self.folder}/result")
+        matching = timed(events.where(is_type(ORDER_CREATED) | (is_type(ALLOCATED) & F.col("order_id").isNotNull())))
+        is_ahead = F.col("event_time") > plus_seconds("msg_time", self.lateness_seconds)
+        buckets = success_table(_bucket_counts(self._per_second(matching.where(~is_ahead))))
+        ahead = matching.where(is_ahead).select(*EVENT_FIELDS).observe("quarantine", F.count("*").alias("events"))
+        parts = buckets.withColumn("part", F.lit("buckets")), ahead.withColumn("part", F.lit("quarantine"))
+        both = DataFrame.unionByName(*parts, allowMissingColumns=True)
+        return both.writeStream.format("parquet").partitionBy("part").option("path", f"{self.folder}/result")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/result")
+        return self._part("buckets", _SCHEMA)
+
+    def quarantined(self) -> DataFrame:
+        return self._part("quarantine", EVENT_SCHEMA.toDDL())
+
+    def _part(self, name: str, fields: str) -> DataFrame:
+        stored = self.spark.read.schema(f"{fields}, part string").parquet(f"{self.folder}/result")
+        return stored.where(F.col("part") == name).drop("part")
 
-    def _per_second(self, events: DataFrame) -> DataFrame:
+    def _per_second(self, matching: DataFrame) -> DataFrame:
         """Events per order and second within each bucket's ``window``, the bucket and ten minutes more."""
         is_order = is_type(ORDER_CREATED)
-        matching = timed(events.where(is_order | (is_type(ALLOCATED) & F.col("order_id").isNotNull())))
         reach = F.window("event_time", f"{BUCKET_SECONDS + SLA_SECONDS} seconds", f"{BUCKET_SECONDS} seconds")
         return (
-            matching.where(F.col("event_time") <= plus_seconds("msg_time", self.lateness_seconds))
-            .withWatermark("event_time", f"{self.lateness_seconds} seconds")
+            matching.withWatermark("event_time", f"{self.lateness_seconds} seconds")
             .select(
                 reach,
                 "order_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.errors import OutOfOrderError
 from stocktide.operators.claims import balance_after, serve_claims
 from stocktide.operators.ledger import decisions, stock_claims
 from stocktide.operators.timeline import Timeline
@@ -13,7 +14,7 @@ from stocktide.workspace import materialize
 
 
 class LiveDecisions(BatchwiseJob):
-    """Decides orders in ``event_seq`` order, for good. Batches must follow each other in that order too.
+    """Decides orders in ``event_seq`` order, for good. A batch that steps back in that order stops the job.
 
     Each position's balance is stored between batches. Keeping it in a table, and not in per-key state,
     lets a position that brings much of a batch be worked on by many tasks.
@@ -25,12 +26,14 @@ class LiveDecisions(BatchwiseJob):
         super().__init__(spark, folder)
         self.balances = self.table("balances", newest_per(POSITION))
         self.decisions = self.log("decisions")
+        self.progress = self.log("progress")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return stock_claims(events)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         claims = materialize(batch, "claims", self.spark)
+        self._advance(claims, batch_id)
         if self.balances.latest_version(before=batch_id) is not None:
             touched = claims.select(*POSITION).distinct()
             carried = self.balances.read(batch_id, narrow=lambda rows: rows.join(touched, list(POSITION), "semi"))
@@ -44,3 +47,14 @@ class LiveDecisions(BatchwiseJob):
 
     def read(self) -> DataFrame:
         return self.decisions.read()
+
+    def _advance(self, claims: DataFrame, batch_id: int) -> None:
+        """Store the highest ``event_seq`` so far, after making sure that the batch lies beyond the earlier ones."""
+        seen = claims.select("event_seq")
+        if self.progress.latest_version(before=batch_id) is not None:
+            earlier = self.progress.read(before=batch_id)
+            (reached,) = earlier.first()
+            if not seen.where(F.col("event_seq") <= F.lit(reached)).isEmpty():
+                raise OutOfOrderError(f"Batch {batch_id} steps back behind event_seq {reached}, which is decided.")
+            seen = seen.union(earlier)
+        self.progress.replace(batch_id, seen.agg(F.max("event_seq").alias("event_seq")))

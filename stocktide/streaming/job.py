@@ -82,9 +82,18 @@ class StreamingJob(ABC):
         """Work through everything that has arrived, then stop."""
         self.start(events).awaitTermination()
 
-    def table(self, name: str, merge: Step) -> MergeTable:
+    def quarantined(self) -> DataFrame | None:
+        """The events that the job set aside, or ``None`` if it counts every event."""
+        return None
+
+    def superseded(self) -> list[str]:
+        """The folders of the job's stored tables that nothing reads any more."""
+        tables = (member for member in vars(self).values() if isinstance(member, MergeTable))
+        return [folder for table in tables for folder in table.superseded()]
+
+    def table(self, name: str, merge: Step, cluster_by: str | None = None) -> MergeTable:
         """One of the job's stored tables."""
-        return MergeTable(self.spark, f"{self.folder}/{name}", merge)
+        return MergeTable(self.spark, f"{self.folder}/{name}", merge, cluster_by=cluster_by)
 
     def log(self, name: str) -> MergeTable:
         """A stored table whose rows are never merged, and so never worth rewriting."""

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stocktide.operators.joins import lookup_table
-from stocktide.streaming.job import BatchwiseJob, batch_stamp, commit_stateful
+from stocktide.streaming.job import BatchwiseJob, batch_stamp
 from stocktide.workspace import materialize
 
-# What a row of the journal is: a new event, an event recalled from the state, or the size of a crowded id.
+# What a row of a batch is: a new event, an event recalled from the state, or the size of a crowded id.
 _ARRIVED, _RECALLED, _CROWDED = range(3)
 
 
@@ -55,8 +55,8 @@ class OrderHistoryJob(BatchwiseJob):
         return arrived.unionByName(recalled, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        commit_stateful(self.journal, batch_id, batch)
-        entries, role = self.journal.changes(batch_id), F.col("role")
+        entries, role = materialize(batch, "history", self.spark), F.col("role")
+        self.journal.commit(batch_id, entries.where((role == _ARRIVED) & F.col("order_id").isNotNull()))
         history = _flagged(entries.where((role == _RECALLED) | F.col("order_id").isNull()), False, False)
         if not entries.where(role == _CROWDED).isEmpty():
             history = history.unionByName(self._crowded_history(entries, batch_id))
@@ -77,9 +77,12 @@ class OrderHistoryJob(BatchwiseJob):
 
         fits = F.col("size") <= self.most_in_state
         copies = F.transform("remembered", lambda entry: F.array_repeat(entry["item"], entry["count"].cast("int")))
+        is_whole = ~fits | (F.size("texts") == F.col("size"))
+        whole_texts = F.when(is_whole, F.col("texts")).otherwise(F.raise_error("The state lost events of an order."))
         fields = {name: F.col("fields")[short] for name, short in zip(payload.names, compact.names)}
         return (
-            orders.select("order_id", "size", F.explode_outer(F.when(fits, F.flatten(copies))).alias("text"))
+            orders.withColumn("texts", F.when(fits, F.flatten(copies)))
+            .select("order_id", "size", F.explode_outer(whole_texts).alias("text"))
             .withColumn("fields", F.from_json("text", compact))
             .withColumns({"role": F.when(fits, _RECALLED).otherwise(_CROWDED), **fields})
             .withColumn("is_new", F.col("stamp") == batch_stamp())
@@ -96,7 +99,7 @@ class OrderHistoryJob(BatchwiseJob):
 
         moving = _flagged(arrived, True, False)
         if not outgrown.isEmpty():
-            past = self.journal.read(before=batch_id).where(role == _ARRIVED).withColumn("is_new", F.lit(False))
+            past = self.journal.read(before=batch_id).withColumn("is_new", F.lit(False))
             moving = moving.unionByName(_flagged(past.join(lookup_table(outgrown), "order_id", "semi"), True, False))
         self.crowded_events.commit(batch_id, moving)
 

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import InvalidArgumentError
+from stocktide.functions.steps import Step
 from stocktide.functions.stock import had_stock, is_type
-from stocktide.functions.times import HOUR, MINUTE, period_start
+from stocktide.functions.times import HOUR, MINUTE, period_start, utc_date
 from stocktide.operators import metrics
+from stocktide.operators.crowded_orders import CrowdedOrders
 from stocktide.operators.events import timed
 from stocktide.operators.joins import join_null_safe, lookup_table
 from stocktide.operators.lags import Lags
@@ -91,7 +93,7 @@ class LiveLag(OrderHistoryJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.histogram = self.table("histogram", sum_per((*self._HOUR, "lag")))
+        self.histogram = self.table("histogram", sum_per((*self._HOUR, "lag", "date")), cluster_by="date")
         self.result = self.table("result", newest_per(("order_fc_id", "hour_start")))
 
     def select(self, events: DataFrame) -> DataFrame:
@@ -103,19 +105,19 @@ class LiveLag(OrderHistoryJob):
         ordinary = _both_versions(events, ~F.col("is_crowded"), ~F.col("is_new") & ~F.col("was_crowded"))
         signed = Matches.of(ordinary, ("fc_id", "sign"), bounded=True).lags().transform(self._with_hour)
         changes = _net_change(signed.listed.select(*self._HOUR, "lag", "sign", "pairs"), (*self._HOUR, "lag"))
-        self.histogram.commit(batch_id, changes)
+        self.histogram.commit(batch_id, changes.withColumn("date", utc_date("hour_start")))
 
         hours = self._with_hour(events.where(is_type(ORDER_CREATED))).select(*self._HOUR).distinct()
-        touched = lookup_table(materialize(hours, "hours"))
+        hours = materialize(hours, "hours")
+        count, dates = hours.agg(F.count("*"), F.collect_set(F.unix_date(utc_date("hour_start")))).first()
+        touched = lookup_table(hours, count)
+        on_touched_dates = F.col("date").isin([F.date_from_unix_date(F.lit(day)) for day in dates])
 
         def in_touched_hours(rows: DataFrame) -> DataFrame:
             return join_null_safe(rows, touched, self._HOUR, "semi")
 
-        lags = Lags(self.histogram.read(narrow=in_touched_hours), crowded=None)
-        if self.crowded_events.latest_version() is not None:
-            crowd = Matches.of(_as_events(self.crowded_events.read()), fields=("fc_id",)).lags()
-            crowd = crowd.transform(self._with_hour).transform(in_touched_hours).grouped(self._HOUR)
-            lags = Lags(lags.listed.unionByName(crowd.listed), crowd.crowded)
+        listed = self.histogram.read(narrow=lambda rows: in_touched_hours(rows.where(on_touched_dates)))
+        lags = Lags(listed, self._crowded_among(in_touched_hours))
         figures = lags.summary(self._HOUR, {"p95": 0.95}).select(
             F.col("fc_id").alias("order_fc_id"),
             "hour_start",
@@ -128,6 +130,17 @@ class LiveLag(OrderHistoryJob):
     def read(self) -> DataFrame:
         return self.result.read()
 
+    def _crowded_among(self, keep_lines: Step) -> CrowdedOrders | None:
+        """The crowded ids' lines in some hours, with the allocations of those ids only; ``None`` without any."""
+        if self.crowded_events.latest_version() is None:
+            return None
+        stored = _as_events(self.crowded_events.read())
+        lines = materialize(keep_lines(self._with_hour(stored.where("is_order"))), "crowded-lines")
+        if lines.isEmpty():
+            return None
+        allocations = stored.where(~F.col("is_order")).join(lines.select("order_id").distinct(), "order_id", "semi")
+        return CrowdedOrders.of(lines.unionByName(allocations, allowMissingColumns=True))
+
     @staticmethod
     def _with_hour(lines: DataFrame) -> DataFrame:
         return lines.withColumn("hour_start", period_start("event_time", HOUR))

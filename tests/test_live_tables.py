@@ -7,11 +7,13 @@ from datetime import UTC, datetime
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stocktide.errors import InvalidArgumentError
 from stocktide.parallel import side_by_side
 from stocktide.plans import live_sql
 from stocktide.plans.live import stream_heavy_hitter_skus
+from stocktide.sources.archive import append_to_archive, stream_archive
 from stocktide.sources.jsonl import stream_jsonl
 from stocktide.sources.playback import in_log_order, sent_around
 from stocktide.sources.tables import read_table, stream_log
@@ -21,7 +23,7 @@ from stocktide.streaming.closed_buckets import ClosedSuccessBuckets
 from stocktide.streaming.heavy_hitters import LiveHeavyHitters
 from stocktide.streaming.live_tables import LIVE_TABLES
 from stocktide.streaming.orders import LiveBreaches, LiveLag, LiveSuccess
-from tests.support import Sender, assert_matches_sql, at, event, forget_last_commit, rows
+from tests.support import Sender, assert_matches_sql, at, event, event_log, forget_last_commit, rows
 
 # These moments lie in the middle of bursts of events, so that orders are torn between batches.
 CUTS = [datetime(2025, 2, 24, tzinfo=UTC), datetime(2025, 3, 7, tzinfo=UTC), datetime(2025, 3, 10, tzinfo=UTC)]
@@ -91,6 +93,41 @@ def test_a_backfilled_file_is_loaded_and_a_file_offered_again_is_not(spark, tmp_
     assert rows(job.read(), "order_id", "event_count") == [("backfilled", 1), ("recent", 1)]
 
 
+def backdate(folder, keep=()):
+    for file in set(folder.rglob("*.parquet")) - set(keep):
+        os.utime(file, (10**9, 10**9))
+
+
+@pytest.mark.parametrize("feed", ["topic", "log", "archive"])
+def test_no_feed_skips_a_backfilled_file(spark, tmp_path, feed):
+    folder = tmp_path / "feed"
+    sender, job = Sender(spark, folder), LIVE_TABLES["stock-outs"](spark, str(tmp_path / "job"))
+    stock_out = event("STOCK_UPDATE", 0, available_qty=0)
+    log = event_log(spark, [stock_out])
+    deliver, stream = {
+        "topic": (partial(sender.send, stock_out), partial(stream_events, spark, sender.topic)),
+        "log": (partial(log.write.mode("append").parquet, str(folder)), partial(stream_log, spark, str(folder))),
+        "archive": (partial(append_to_archive, log, str(folder)), partial(stream_archive, spark, str(folder))),
+    }[feed]
+    deliver()
+    job.catch_up(stream())
+    recent = list(folder.rglob("*.parquet"))
+    deliver()
+    backdate(folder, keep=recent)
+    job.catch_up(stream())
+    assert rows(job.read(), "stock_out_count") == [(2,)]
+
+
+def test_decisions_stop_at_a_log_file_that_steps_back(spark, tmp_path):
+    folder, job = tmp_path / "log", LIVE_TABLES["decisions"](spark, str(tmp_path / "job"))
+    event_log(spark, [order("first", 0)], first_seq=10).coalesce(1).write.parquet(str(folder))
+    backdate(folder)
+    event_log(spark, [order("behind", 0)], first_seq=9).coalesce(1).write.mode("append").parquet(str(folder))
+    with pytest.raises(StreamingQueryException, match="steps back behind event_seq 10"):
+        job.catch_up(stream_log(spark, str(folder), files_per_batch=1))
+    assert rows(job.read(), "order_id") == [("first",)]
+
+
 @pytest.fixture
 def follow(spark, tmp_path):
     """Sets a job up on a topic; returns a function that sends it one batch and reads its table."""
@@ -135,19 +172,29 @@ def test_an_allocation_waits_for_its_order(follow):
     assert after(order("a", 0)) == [("F1", at(0), 1, 1.5, 1.5)]
 
 
-def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_event(follow):
+def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_event(spark, follow, tmp_path):
     after = follow(LiveBreaches, "order_id", "late_allocated_time")
     assert after(order("a", 0), order("b", 0), event("STOCK_UPDATE", 600)) == []
     assert after(event("STOCK_UPDATE", 601)) == [("a", None), ("b", None)]
     assert after(allocation("a", 600), allocation("b", 700)) == [("b", at(700))]
+    job = LiveBreaches(spark, str(tmp_path / "job"))
+    assert job.journal.read().count() == 4
+    assert sorted(job.superseded()) == [f"{tmp_path}/job/{table}/0/0-full" for table in ("clock", "waiting")]
 
 
-def test_a_closed_bucket_is_written_once_and_ignores_what_comes_later(follow):
+def test_a_closed_bucket_is_written_once_and_ignores_what_comes_later(spark, follow, tmp_path):
     after = follow(ClosedSuccessBuckets, "bucket_start", "orders_created", "orders_allocated_within_10_min")
     from_a_wrong_clock = order("x", 10**8)
     assert after(order("a", 0), order("b", 299), order("open", 1799), from_a_wrong_clock) == []
     assert after(allocation("b", 899), order("c", 5), order("closing", 1800)) == [(at(0), 3, 1)]
     assert after(allocation("a", 60), order("d", 7)) == [(at(0), 3, 1)]
+    assert rows(ClosedSuccessBuckets(spark, str(tmp_path / "job")).quarantined(), "order_id") == [("x",)]
+
+
+def test_a_small_batch_of_distinct_events_is_one_file_per_date(follow, tmp_path):
+    events = [order(str(number % 50), number % 2 * 86_400) for number in range(150)]
+    assert len(follow(LIVE_TABLES["distinct-events"])(*events)) == 50
+    assert len(list((tmp_path / "job/raw_events").rglob("*.parquet"))) == 2
 
 
 def test_a_heavy_sku_survives_batches_full_of_rare_ones(follow):
