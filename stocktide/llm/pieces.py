@@ -44,6 +44,17 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     return in_chunks(_Decoder(model), "string", F.coalesce(as_column(ids), F.array()).cast("array<int>"))
 
 
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """A struct of a text's ``ids``, with an end id, and what they are ``decoded`` to, from one Python worker."""
+    encoder, decoder = _Encoder(model, [], [model.end_id]), _Decoder(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
+
+    return over_texts(there_and_back, "struct<ids: array<int>, decoded: string>", text, _CHUNK_BYTES)
+
+
 class PrefixTable:
     """Encodes one stretch of text at a time, remembering a bounded number of pair tests."""
 

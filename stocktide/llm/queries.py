@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import InvalidArgumentError
-from stocktide.functions.columns import evaluated_once
 from stocktide.llm.exact_duplicates import find_exact_duplicates
 from stocktide.llm.language import LanguageModel
 from stocktide.llm.line_index import drop_repeated_lines
@@ -18,7 +17,7 @@ from stocktide.llm.mixing import Mix, cyclic_weights
 from stocktide.llm.near_duplicates import NearDuplicates
 from stocktide.llm.personal_data import find_personal_data
 from stocktide.llm.piece_model import PieceModel, load_piece_model
-from stocktide.llm.pieces import decode, encode
+from stocktide.llm.pieces import round_trip
 from stocktide.llm.quality import QualityModel, text_traits
 from stocktide.llm.rows import or_empty
 from stocktide.llm.sharding import assign_shards
@@ -51,11 +50,12 @@ def production_tokenizer(folder: str | None = None) -> PieceModel:
 
 def tokenized(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each document's token ``ids`` with an end id, their number, and digests of them and of their decoded text."""
-    return docs.select("doc_id", evaluated_once(encode("text", model)).alias("ids")).select(
+    both_ways = docs.select("doc_id", round_trip("text", model).alias("both_ways")).select("doc_id", "both_ways.*")
+    return both_ways.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
