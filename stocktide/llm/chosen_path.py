@@ -122,7 +122,7 @@ class ChosenPaths:
                 return
             next_nodes = F.collect_list(_node("node", "members")).alias("nodes")
             going_on = placed.where("branches").groupBy("id").agg(next_nodes)
-            walking = materialize(walking.drop("nodes").join(going_on, "id"), "walking")
+            walking = materialize(walking.drop("nodes").join(going_on.hint("shuffle_hash"), "id"), "walking")
 
     def _branched(self, walking: DataFrame) -> DataFrame:
         choices = F.floor(uniform("node") + 1 / self.threshold).cast("int")

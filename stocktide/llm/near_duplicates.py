@@ -35,6 +35,9 @@ _SHINGLES_PER_SEAT = 1_000
 # The pivots of a large circle fill about one part in so many of a block.
 _PIVOT_RATIO = 16
 
+# Bounds the broadcast bitmap, in 64-bit words.
+_BITMAP_WORDS = 2**21
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -88,7 +91,8 @@ class NearDuplicates:
         seats = F.greatest(F.col("size") / _SHINGLES_PER_SEAT, F.lit(1)).alias("seats")
         members = materialize(circles.join(texts.select("id", "key", seats), "id"), "circles")
         wanted = materialize(members.select("key", "id").distinct(), "wanted")
-        suspects = materialize(keyed.join(wanted, "key").select("id", "text").dropDuplicates(["id"]), "suspects")
+        suspects = _sifted(keyed, wanted).join(wanted.hint("shuffle_hash"), "key").select("id", "text")
+        suspects = materialize(suspects.dropDuplicates(["id"]), "suspects")
         roots = self._confirmed(members.drop("key"), suspects)
 
         rooted = texts.join(roots, "id", "left").select("key", "size", "doc_id", F.coalesce("root", "id").alias("root"))
@@ -128,6 +132,14 @@ class NearDuplicates:
         return filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "id").mapInArrow(link, "id long, root long")
 
 
+def _sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` may be wanted, so that most texts are never shuffled. A fuller bitmap lets more pass."""
+    word = F.pmod(F.hash("key"), F.lit(min(wanted.count() + 1, _BITMAP_WORDS)))
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(key), 64)))")
+    bitmap = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return rows.withColumn("word", word).join(bitmap, "word").where(bit.bitwiseAND(F.col("bits")) != 0)
+
+
 def _row_key(key: Column, doc_id: Column) -> Column:
     return F.concat(key, or_empty(doc_id.cast("string")).cast("binary")).alias("row_key")
 
