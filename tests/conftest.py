@@ -31,7 +31,7 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample data at its several sizes."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder of the sample data.")
 
 
 @pytest.fixture(scope="session")
