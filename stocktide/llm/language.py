@@ -9,6 +9,7 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -32,14 +33,17 @@ _PASSAGES_PER_TEXT = 4
 # Long texts are compressed block by block, or they would soon be a better dictionary than any language's.
 _BLOCK_BYTES = 4096
 
-# In a short text every byte counts, so it gets zstandard's most thorough search.
-_SHORT_BYTES = 512
+# A short text's sizes differ by few bytes. So it gets the most thorough search, in each part of a dictionary in turn.
+_SHORT_BYTES, _PARTS = 512, 4
 _LEVEL, _THOROUGH_LEVEL = 5, 19
 
+# A block that barely shrinks is stored as it is, which would tie all languages. With this ending it always shrinks.
+_PADDING = bytes(64)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One dictionary per language. Build it with ``LanguageModel.fit``."""
+    """One dictionary per language, the most common first. Build it with ``LanguageModel.fit``."""
 
     dictionaries: dict[str, bytes]
 
@@ -59,24 +63,24 @@ class LanguageModel:
         # A long text's passages queue further back, so that it does not crowd out the other texts.
         delay = F.greatest(F.length("text") / (_PASSAGE_CHARS * _PASSAGES_PER_TEXT), F.lit(1))
         drawn = (
-            chosen.select("lang", delay.alias("delay"), "text")
-            .select("lang", "delay", passage.alias("passage"))
-            .groupBy("lang", "passage")
+            chosen.select("lang", "count", delay.alias("delay"), "text")
+            .select("lang", "count", "delay", passage.alias("passage"))
+            .groupBy("lang", "count", "passage")
             .agg((F.min("delay") * uniform("passage")).alias("turn"))
             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("turn", "passage")))
             .where(F.col("place") <= passages)
-            .groupBy("lang")
+            .groupBy(-F.col("count"), "lang")
             .agg(F.make_valid_utf8(F.concat_ws(" ", F.sort_array(F.collect_list("passage")))))
         )
-        return cls({lang: _words_only(pa.array([text]))[0] for lang, text in sorted(drawn.collect())})
+        return cls({lang: _words_only(pa.array([text]))[0] for _, lang, text in sorted(drawn.collect())})
 
     def identify(self, text: Column | str, least_margin: float = 0.01) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected`` for a whole text.
 
         ``score``, from 0 to 1, is the margin: the share of bytes that the best dictionary saves against the
         next best. Below ``least_margin`` the text is ``rejected``, though its best guess is still named; of
-        tied languages that is the first by name. A text that is null or has no letter is ``und`` with
-        score 0 and rejected, and so is every text if no language was learned.
+        tied languages that is the most common one. A text that is null or has no letter is ``und``
+        with score 0 and rejected, and so is every text if no language was learned.
         """
         returns = "struct<lang_pred: string, score: double, rejected: boolean>"
         return over_texts(_Classifier(self.dictionaries, least_margin), returns, text)
@@ -87,10 +91,18 @@ class _Classifier:
         self._dictionaries, self._least_margin = dictionaries, least_margin
 
     @cached_property
-    def _compressors(self) -> dict[int, list[zstandard.ZstdCompressor]]:
-        """Per level, one for each language. A lone language competes with an empty dictionary."""
-        contents = [*self._dictionaries.values(), b""][: max(len(self._dictionaries), 2)]
-        return {level: [_compressor(content, level) for content in contents] for level in (_LEVEL, _THOROUGH_LEVEL)}
+    def _contents(self) -> list[bytes]:
+        """A lone language competes with an empty dictionary."""
+        return [*self._dictionaries.values(), b""][: max(len(self._dictionaries), 2)]
+
+    @cached_property
+    def _for_long(self) -> list[list[zstandard.ZstdCompressor]]:
+        return [[_compressor(content, _LEVEL)] for content in self._contents]
+
+    @cached_property
+    def _for_short(self) -> list[list[zstandard.ZstdCompressor]]:
+        divided = (np.array_split(np.frombuffer(content, np.uint8), _PARTS) for content in self._contents)
+        return [[_compressor(part.tobytes(), _THOROUGH_LEVEL) for part in parts] for parts in divided]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         returns = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
@@ -99,11 +111,13 @@ class _Classifier:
     def _verdict(self, words: bytes) -> tuple[str, float, bool]:
         if not words or not self._dictionaries:
             return UNDETERMINED, 0.0, True
-        blocks = [words[start : start + _BLOCK_BYTES] for start in range(0, len(words), _BLOCK_BYTES)]
-        compressors = self._compressors[_THOROUGH_LEVEL if len(words) < _SHORT_BYTES else _LEVEL]
-        sizes = [sum(len(compressor.compress(block)) for block in blocks) for compressor in compressors]
-        smallest, lang = min(zip(sizes, self._dictionaries))
-        margin = 1 - smallest / sorted(sizes)[1]
+        blocks = [words[start : start + _BLOCK_BYTES] + _PADDING for start in range(0, len(words), _BLOCK_BYTES)]
+        sizes = [
+            sum(len(compressor.compress(block)) for compressor in compressors for block in blocks)
+            for compressors in (self._for_short if len(words) < _SHORT_BYTES else self._for_long)
+        ]
+        lang, size = min(zip(self._dictionaries, sizes), key=itemgetter(1))
+        margin = 1 - size / sorted(sizes)[1]
         return lang, margin, margin < self._least_margin
 
 

@@ -13,7 +13,8 @@ SYLLABLES = {"aa": ("ka", "lo", "mi", "ten", "ru", "sha"), "bb": ("zü", "vi", "
 
 @pytest.fixture(scope="module")
 def training(spark):
-    texts = [(n, prose(200, n, syllables), lang) for n in range(30) for lang, syllables in SYLLABLES.items()]
+    counts = {"aa": 30, "bb": 45}
+    texts = [(n, prose(200, n, SYLLABLES[lang]), lang) for lang, count in counts.items() for n in range(count)]
     return with_clashing_columns(documents(spark, [*texts, (1, "123", "digits"), (2, None, "none"), (3, "abc", None)]))
 
 
@@ -51,13 +52,18 @@ def test_clear_texts_pass_and_doubtful_ones_are_rejected(spark, training):
     plain, shouted, other, long, unknown, *letterless = verdicts(spark, LanguageModel.fit(training), texts)
     assert plain == shouted
     assert [(lang, rejected) for lang, _, rejected in (plain, other, long)] == [("aa", False), *[("bb", False)] * 2]
-    assert unknown == ("aa", 0.0, True)
+    assert unknown == ("bb", 0.0, True)
     assert letterless == [("und", 0.0, True)] * 2
 
 
+def test_a_few_words_are_enough(spark, training):
+    texts = [prose(4, f"short {n}", SYLLABLES["aa"]) for n in range(100)]
+    assert sum(verdict[::2] == ("aa", False) for verdict in verdicts(spark, LanguageModel.fit(training), texts)) >= 95
+
+
 def test_the_model_is_bounded_and_ignores_order(training):
     model = LanguageModel.fit(training, total_passages=20)
-    assert list(model.dictionaries) == ["aa", "bb"]
+    assert list(model.dictionaries) == ["bb", "aa"]
     assert all(1000 < len(content.decode()) <= 10 * 257 for content in model.dictionaries.values())
     assert LanguageModel.fit(training.repartition(3), total_passages=20) == model
 
