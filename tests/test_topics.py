@@ -74,6 +74,8 @@ def test_kafka_options():
     }
     assert topic.read_options(from_latest=False)["startingOffsets"] == "earliest"
     assert topic.write_options().items() >= {"topic": "stock", "kafka.acks": "all"}.items()
+    named = KafkaTopic("one:9092", "stock", client={"client.id": "replay", "linger.ms": "50"})
+    assert named.write_options().items() >= {"kafka.client.id": "replay", "kafka.linger.ms": "50"}.items()
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
