@@ -2,8 +2,8 @@
 
 A ``LineIndex`` is a folder of three tables:
 
-* ``references`` says exactly which document holds which line. It only grows: an insertion appends a count of
-  +1 and a deletion a negative one.
+* ``references`` says exactly which document holds which line. An insertion appends a count of +1 and a
+  deletion a negative one, until ``compact`` adds them up.
 * ``repeated`` has the lines that enough documents hold just now, their number, and the one that keeps the line.
 * ``filters`` has the same lines as sharded cuckoo filters. They turn most lines of a text away at two bytes
   per entry, and only the rest is looked up exactly. When a deletion makes a line rare, it leaves its filter.
@@ -40,6 +40,9 @@ _SCHEMAS = {
 _INITIAL_LOAD, _HIGHEST_LOAD = 0.5, 0.85
 _PROBES_PER_TASK = 50_000
 
+# Ends the name of a version that holds all references, and not only the changes to them.
+_WHOLE = "-whole"
+
 
 class LineIndex:
     """Which lines are repeated among the documents inserted so far.
@@ -66,6 +69,23 @@ class LineIndex:
             taken = join_null_safe(asked, held, ["key", "doc_id"])
             self._update(taken.select("key", "doc_id", (-F.least("asked", "held")).alias("refs")))
 
+    def compact(self) -> None:
+        """Store the net reference counts as one table, from which all later updates start. No result changes.
+
+        Once the ``superseded`` folders are removed, the index holds no trace of the documents that were deleted.
+        """
+        version = self._next_version() + _WHOLE
+        self._write(_summed(self._table("references"), "refs"), "references", version)
+        for name in ("repeated", "filters"):
+            self._write(self._table(name), name, version)
+        self._commit(version)
+
+    def superseded(self) -> list[str]:
+        """The folders of committed versions that the index no longer reads, for a retention job."""
+        versions = self._versions()
+        unread = (f"{self._folder}/{v}/{name}" for name in _SCHEMAS for v in versions[: _first_read(name, versions)])
+        return [folder for folder in unread if SharedPath(self._spark, folder).exists()]
+
     def repeated(self) -> DataFrame:
         """Each repeated line's hashed ``key``, its number of ``documents``, and the largest id as ``keeper``."""
         return self._table("repeated")
@@ -102,9 +122,15 @@ class LineIndex:
     def _versions(self) -> list[str]:
         return sorted(SharedPath(self._spark, f"{self._folder}/commits").names())
 
+    def _next_version(self) -> str:
+        return f"{len(self._versions()):010d}-{uuid.uuid4().hex}"
+
+    def _commit(self, version: str) -> None:
+        SharedPath(self._spark, f"{self._folder}/commits/{version}").touch()
+
     def _table(self, name: str) -> DataFrame:
         versions = self._versions()
-        return self._read(name, *(versions if name == "references" else versions[-1:]))
+        return self._read(name, *versions[_first_read(name, versions) :])
 
     def _read(self, name: str, *versions: str) -> DataFrame:
         return self._spark.read.schema(_SCHEMAS[name]).parquet(*(f"{self._folder}/{v}/{name}" for v in versions))
@@ -114,17 +140,16 @@ class LineIndex:
         return self._read(name, version)
 
     def _update(self, changes: DataFrame) -> None:
-        earlier = self._versions()
-        version = f"{len(earlier):010d}-{uuid.uuid4().hex}"
+        version = self._next_version()
         references, untouched = self._write(changes, "references", version), self.repeated()
-        if earlier:
+        if self._versions():
             touched = materialize(references.select("key").distinct(), "touched-lines")
             references = references.union(self._table("references").join(touched, "key", "left_semi"))
             untouched = untouched.join(touched, "key", "left_anti")
         counts = _summed(references, "refs").groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id"))
         repeated = untouched.union(counts.where(F.col("documents") >= self._least_documents))
         self._write(self._updated_filters(self._write(repeated, "repeated", version)), "filters", version)
-        SharedPath(self._spark, f"{self._folder}/commits/{version}").touch()
+        self._commit(version)
 
     def _updated_filters(self, repeated: DataFrame) -> DataFrame:
         """Insert the keys that became repeated and delete those that no longer are, or start over with more room."""
@@ -165,6 +190,12 @@ def drop_repeated_lines(
     return index.drop_repeated(docs, carry, insert=True)
 
 
+def _first_read(name: str, versions: Sequence[str]) -> int:
+    """The place of the last version that holds the table ``name`` in full."""
+    whole = (place for place, version in enumerate(versions) if name != "references" or version.endswith(_WHOLE))
+    return max(whole, default=0)
+
+
 def _row_key() -> Column:
     return content_key("text", "doc_id").alias("row_key")
 

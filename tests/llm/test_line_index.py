@@ -1,6 +1,7 @@
 """Repeated lines go, and an index that grows and shrinks always equals one that is built afresh."""
 
 import random
+import shutil
 
 import numpy as np
 import pytest
@@ -62,6 +63,20 @@ def test_insertions_and_deletions(spark, tmp_path):
     assert_as_if_built_afresh(reopened, documents(spark, [*docs, (99, docs[0][1])]))
 
 
+def test_a_compacted_index_forgets_deleted_documents_and_stays_reversible(spark, tmp_path):
+    index, docs = LineIndex(spark, str(tmp_path)), documents(spark, ((n, f"{TWENTY}\n{TWENTY}") for n in range(4)))
+    index.insert(docs)
+    index.delete(docs.where("doc_id = 3"))
+    index.compact()
+    for folder in index.superseded():
+        shutil.rmtree(folder)
+    assert index.superseded() == []
+    assert rows(spark.read.parquet(f"{tmp_path}/*/*/references"), "doc_id", "refs") == [(0, 2), (1, 2), (2, 2)]
+    assert rows(index.repeated(), "documents", "keeper") == [(3, 2)]
+    index.delete(docs.where("doc_id = 2"))
+    assert rows(index.repeated()) == []
+
+
 @pytest.mark.parametrize("highest_load", [0.85, 5.0])
 def test_filters_that_fill_up_or_overflow_get_more_shards(spark, tmp_path, monkeypatch, highest_load):
     monkeypatch.setattr(line_index, "_HIGHEST_LOAD", highest_load)
