@@ -39,9 +39,11 @@ _RULES: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
     "phone": (regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), lambda text: 9 <= len(_digits(text)) <= 15),
 }
 
-# Words joined by punctuation, by a spelled-out "(at)" or "(dot)", or as groups of digits.
+# Words joined by punctuation, by a spelled-out "(at)" or "(dot)", or as groups of digits. Twelve digits are no
+# group, but a number of their own.
+_BETWEEN_GROUPS = r"(?<=\d)(?<!\d{12})[ ()]{1,2}(?=\d)(?!\d{12})"
 _COMPOUND = regex.compile(
-    r"(?:[+(](?=\d))?\w++(?:(?:[-./@]| ?[(\[](?:at|dot)[)\]] ?|(?<=\d)[ ()]{1,2}(?=\d))\w++)*+", regex.IGNORECASE
+    rf"(?:[+(](?=\d))?\w++(?:(?:[-./@]| ?[(\[](?:at|dot)[)\]] ?|{_BETWEEN_GROUPS})\w++)*+", regex.IGNORECASE
 )
 _AT_SIGN = r"@|[(\[][aA][tT][)\]]"
 _LEAST_DIGITS, _LEAST_CHARS = 4, 6
@@ -55,11 +57,17 @@ def mentions(text: Column | str) -> Column:
 
     A mention whose form proves it an email address, IP address, card number or phone number has that ``kind``.
     Any other compound with an at-sign or several digits is a candidate, with a null kind. ``value`` is a hash of
-    the identifier, and ``patterns`` spell the words around it, with ``_`` in its place.
+    the identifier, and ``patterns`` spell the words around it, with ``_`` in its place. One that would pass for
+    a kind if it stood alone also has its own spelling as a pattern, such as ``<+0 000 000 0000>``.
     """
     return over_texts(_mentions, _RETURNS, text)
 
 
+def identifier_value(identifier: Column | str) -> Column:
+    """The ``value`` that ``mentions`` gives an identifier. Case, spaces, brackets, plus and minus do not count."""
+    return over_texts(lambda texts: pa.array(map(_value, texts.to_pylist()), pa.int64()), "long", identifier)
+
+
 def _mentions(texts: pa.Array) -> pa.Array:
     promising = pc.match_substring_regex(texts, f"[0-9]|{_AT_SIGN}").to_pylist()
     found = (list(_read(text.as_py())) if wanted else [] for text, wanted in zip(texts, promising))
@@ -67,15 +75,18 @@ def _mentions(texts: pa.Array) -> pa.Array:
 
 
 def _read(text: str) -> Iterator[tuple]:
-    taken = bytearray(len(text))
+    proven = []
     for kind, (form, holds) in _RULES.items():
         for match in form.finditer(text) if kind != "email" or "@" in text else ():
             if holds(match[0]):
-                taken[match.start() : match.end()] = b"\x01" * len(match[0])
+                proven.append(match.span())
                 yield _mention(kind, text, *match.span())
-    for match in _COMPOUND.finditer(text):
-        if _looks_like_identifier(match[0]) and taken.find(1, *match.span()) < 0:
-            yield _mention(None, text, *match.span())
+    done = 0
+    for start, end in [*sorted(proven), (len(text), len(text))]:
+        for match in _COMPOUND.finditer(text, done, max(start, done)):
+            if _looks_like_identifier(match[0]):
+                yield _mention(None, text, *match.span())
+        done = max(done, end)
 
 
 def _looks_like_identifier(compound: str) -> bool:
@@ -94,5 +105,15 @@ def _mention(kind: str | None, text: str, start: int, end: int) -> tuple:
         for left, right in contexts
         if len(left + right) > 1 and any(token.isalpha() for token in left + right)
     }
-    value = xxhash.xxh3_64_intdigest(regex.sub(r"[ ()+-]", "", text[start:end].lower()).encode()) - 2**63
-    return kind, start, end, value, sorted(patterns)
+    identifier = text[start:end]
+    if kind or any(form.fullmatch(identifier) and holds(identifier) for form, holds in _RULES.values()):
+        patterns.add(_spelling(identifier))
+    return kind, start, end, _value(identifier), sorted(patterns)
+
+
+def _spelling(identifier: str) -> str:
+    return f"<{regex.sub('[0-9]', '0', regex.sub('[A-Za-z]+', 'a', identifier))}>"
+
+
+def _value(identifier: str) -> int:
+    return xxhash.xxh3_64_intdigest(regex.sub(r"[ ()+-]", "", identifier.lower()).encode()) - 2**63

@@ -4,6 +4,7 @@ Those seeds and all other identifier-like compounds are the instances of a graph
 that they occur in, such as ``call me on _``. In each round, a pattern is trusted as far as its distinct
 instances are known to be of one kind, and the instances of a trusted pattern become known in turn. So a local
 phone number or a spelled-out address is found by the company it keeps, and then wherever else it occurs.
+Spellings are patterns too, which recovers a number whose form was spoilt by digits right next to it.
 The texts are read once; the rounds are joins and aggregations over the graph.
 """
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.llm.mentions import KINDS, mentions
+from stocktide.llm.mentions import KINDS, identifier_value, mentions
 from stocktide.llm.rows import or_empty, packed, unpacked
 from stocktide.workspace import materialize
 
@@ -22,7 +23,11 @@ _DEVIATIONS = 1.96
 
 
 def find_personal_data(
-    docs: DataFrame, carry: Sequence[str] | None = None, least_confidence: float = 0.5, rounds: int = 3
+    docs: DataFrame,
+    carry: Sequence[str] | None = None,
+    least_confidence: float = 0.5,
+    rounds: int = 3,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """The columns ``carry`` (all by default) and ``spans``, ordered by start and then as in ``KINDS``.
 
@@ -30,11 +35,18 @@ def find_personal_data(
     their form proves have confidence 1 and may overlap across kinds. Learned ones overlap nothing, and lie at
     most ``rounds`` patterns away from a seed. A null or empty text has no spans. An identifier counts once per
     pattern, so neither repeated rows nor copied texts make a pattern more trusted.
+
+    ``examples`` adds seeds that no form gives away, such as patient numbers: a table of ``identifier`` and any
+    ``kind``, whose rows with a null are ignored. An identifier needs six characters, with four digits or an
+    at-sign among them. Its own spans count as learned, with confidence 1.
     """
     read = docs.select(packed(docs, carry), mentions("text").alias("mentions"))
     read = materialize(read.withColumn("row_id", F.monotonically_increasing_id()), "mentions")
     every = read.select("row_id", F.inline("mentions"))
-    learned = _bootstrapped(every, least_confidence, rounds)
+    seeds = every.select("value", "kind")
+    if examples is not None:
+        seeds = seeds.union(examples.select(identifier_value("identifier"), "kind"))
+    learned = _bootstrapped(every, seeds, least_confidence, rounds)
 
     found = every.where(F.col("kind").isNull()).drop("kind").join(learned, "value")
     added = found.groupBy("row_id").agg(F.collect_list(_span(F.struct("*"), F.col("confidence"), True)).alias("added"))
@@ -69,9 +81,9 @@ def _span(mention: Column, confidence: Column, learned: bool) -> Column:
     return F.struct(mention["start"].alias("start"), rank.alias("rank"), span.alias("span"))
 
 
-def _bootstrapped(every: DataFrame, least_confidence: float, rounds: int) -> DataFrame:
+def _bootstrapped(every: DataFrame, seeds: DataFrame, least_confidence: float, rounds: int) -> DataFrame:
     """Each ``value`` that is known in the end, with its ``kind`` and ``confidence``."""
-    seeds = every.dropna(subset="kind").groupBy("value").agg(F.min("kind").alias("kind"))
+    seeds = seeds.dropna(subset="kind").groupBy("value").agg(F.min("kind").alias("kind"))
     known = seeds = materialize(seeds.withColumn("confidence", F.lit(1.0)), "seeds")
     edges = materialize(every.select(F.explode("patterns").alias("pattern"), "value").distinct(), "edges")
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("instances"))

@@ -7,7 +7,7 @@ from hashlib import sha256
 from stocktide.llm.personal_data import find_personal_data, masked
 from stocktide.llm.queries import personal_data_spans, read_documents
 from tests.llm.support import documents, with_clashing_columns
-from tests.support import assert_rows, in_order
+from tests.support import assert_rows, frame, in_order
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -42,8 +42,13 @@ def check_against_plain_search(spark, folder):
 
 
 def test_spans_by_form_and_nothing_learned_from_chance_contexts(spark, corpus_dir):
+    texts = dict(in_order(read_documents(spark, corpus_dir), "doc_id", "text"))
     for row in check_against_plain_search(spark, corpus_dir):
-        assert sha256(row["spans"].encode()).hexdigest() == row["base_sha256"]
+        assert (sha256(row["spans"].encode()).hexdigest() == row["base_sha256"]) == (row["n_learned"] == 0)
+        # All that may be learned here are true identifiers that ran together with their neighbours.
+        for kind, start, end in (span.split(":") for span in row["spans"].split(",") if row["n_learned"]):
+            found = texts[row["doc_id"]][int(start) : int(end)]
+            assert re.fullmatch(FORMS[kind], found) and holds(kind, found)
 
 
 def test_adjacent_overlapping_and_failing_matches(spark, write_corpus):
@@ -77,6 +82,27 @@ def test_patterns_and_identifiers_bootstrap_each_other(spark):
     assert first_masked(rounds=3) == ["Desk line <phone>", *settled]
 
 
+def masked_texts(spark, texts, **settings):
+    found = find_personal_data(documents(spark, enumerate(texts)), **settings)
+    return [text for (text,) in in_order(found.orderBy("doc_id").select(masked("text", "spans")))]
+
+
+def test_identifiers_that_run_together_are_recovered_by_their_spelling(spark):
+    numbers = [str(4 * 10**15 + n) for n in range(300)]
+    first, second, *cards = (number for number in numbers if holds("card", number))
+    no_card = next(number for number in numbers if not holds("card", number))
+    texts = [f"{first} {second}", "+1 (555) 010-0777 192.168.100.200", f"{no_card} {no_card}", "1.2.3.999"]
+    seeds = [*cards, *(f"+1 (555) 010-{1000 + n}, 1.2.3.{100 + n}" for n in range(20))]
+    assert masked_texts(spark, [*texts, *seeds])[:4] == ["<card> <card>", "<phone> <ip>", *texts[2:]]
+
+
+def test_examples_teach_a_kind_that_has_no_form(spark):
+    listed = [{"identifier": f"px{7000 + n}", "kind": "patient"} for n in range(12)]
+    examples = frame(spark, [*listed, {"kind": "patient"}, {"identifier": "PX-9999"}], "identifier string, kind string")
+    texts = ["Chart of PX-1234", "See PX-7000", "Part no PX-9999", *(f"Chart of PX-{7000 + n}" for n in range(12))]
+    assert masked_texts(spark, texts, examples=examples)[:3] == ["Chart of <patient>", "See <patient>", texts[2]]
+
+
 def test_copies_of_one_seed_prove_no_pattern(spark):
     texts = ["Write to ann@mail.example"] * 50 + ["Write to bob (at) mail (dot) example"]
     found = find_personal_data(documents(spark, enumerate(texts)))
