@@ -46,12 +46,16 @@ class CrowdedOrders:
     moments: DataFrame
 
     @classmethod
-    def of(cls, events: DataFrame) -> Self:
-        """Start from the order lines and allocations of the crowded ids, which are read several times."""
+    def of(cls, events: DataFrame, copies: str | None = None) -> Self:
+        """Start from the order lines and allocations of the crowded ids, which are read several times.
+
+        Where a row stands for several events, ``copies`` names the column that counts them.
+        """
+        weight = (F.col(copies) if copies else F.lit(1)).cast("long")
         rows = events.withColumn("second", F.unix_seconds("event_time"))
-        allocations = F.count_if(is_type(ALLOCATED)).alias("allocations")
+        allocations = F.sum(F.when(is_type(ALLOCATED), weight).otherwise(0)).alias("allocations")
         return cls(
-            lines=rows.where(is_type(ORDER_CREATED)).withColumn("lines", F.lit(1).cast("long")),
+            lines=rows.where(is_type(ORDER_CREATED)).withColumn("lines", weight),
             moments=rows.where(F.col("second").isNotNull()).groupBy("order_id", "second").agg(allocations),
         )
 

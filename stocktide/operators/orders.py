@@ -33,14 +33,17 @@ def _pair_columns(sla_seconds: int) -> list[Column]:
     ]
 
 
-def _order_rows(events: DataFrame, *outcomes: str, fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
-    """Order lines and their outcomes from one scan; outcomes travel without the line's fields."""
+def _order_rows(
+    events: DataFrame, *outcomes: str, fields: Sequence[str] = LINE_FIELDS, common: Sequence[str] = ()
+) -> DataFrame:
+    """Order lines and their outcomes from one scan; outcomes keep the ``common`` columns, but not the line's fields."""
     is_order = is_type(ORDER_CREATED)
     return events.where(is_order | (is_type(*outcomes) & F.col("order_id").isNotNull())).select(
         "event_seq",
         "event_type",
         "order_id",
         "event_time",
+        *common,
         is_order.alias("is_order"),
         *(F.when(is_order, F.col(name)).alias(name) for name in fields),
     )
@@ -69,7 +72,11 @@ def first_allocations(events: DataFrame, sla_seconds: int = SLA_SECONDS) -> Data
 
 
 def order_outcomes(
-    events: DataFrame, sla_seconds: int = SLA_SECONDS, fields: Sequence[str] = LINE_FIELDS, keep: Step = unchanged
+    events: DataFrame,
+    sla_seconds: int = SLA_SECONDS,
+    fields: Sequence[str] = LINE_FIELDS,
+    keep: Step = unchanged,
+    copies: str | None = None,
 ) -> DataFrame:
     """One row per order line: ``event_seq``, ``order_id``, ``event_time``, ``fields`` and its outcome.
 
@@ -84,11 +91,14 @@ def order_outcomes(
     the counter's value at a line is that line's number of successes.
 
     ``keep`` narrows the events by their time. It is applied after the look for heavy ids, which then has
-    no times to parse.
+    no times to parse. Where a row stands for several events, ``copies`` names the column that counts them;
+    the result then has that column too, and gives the outcome of each single line.
     """
     step, second = F.col("step"), F.unix_seconds("event_time")
-    steps = F.when(is_type(ALLOCATED), F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(0)))
-    stepped = _order_rows(events, ALLOCATED, BACKORDERED, fields=fields).withColumn("step", F.explode(steps))
+    weight, common = (F.col(copies), [copies]) if copies else (F.lit(1), [])
+    steps = F.when(is_type(ALLOCATED), F.array(weight, -weight)).otherwise(F.array(F.lit(0)))
+    rows = _order_rows(events, ALLOCATED, BACKORDERED, fields=fields, common=common)
+    stepped = rows.withColumn("step", F.explode(steps))
     takes_effect = F.when(step < 0, second - sla_seconds - 1).otherwise(second)
     # Within one second the steps come first, which makes both ends of the allowed span inclusive.
     swept = stepped.withColumn("sweep", -2 * takes_effect + F.col("is_order").cast("int"))
@@ -98,7 +108,7 @@ def order_outcomes(
         .scan(
             in_reach=running_sum(step),
             next_allocation=last_known(F.when(step > 0, second)),
-            allocation_count=overall(F.sum, (step > 0).cast("long")),
+            allocation_count=overall(F.sum, F.greatest(step, F.lit(0)).cast("long")),
             backordered=overall(F.max, is_type(BACKORDERED)),
         )
         .rows.where("is_order")
@@ -107,6 +117,7 @@ def order_outcomes(
             "order_id",
             "event_time",
             *fields,
+            *common,
             "allocation_count",
             F.greatest("allocation_count", F.lit(1)).alias("pair_count"),
             F.when(second.isNull(), 0).otherwise(F.col("in_reach")).alias("success_count"),

@@ -14,6 +14,8 @@ from stocktide.functions.steps import Step, unchanged
 
 VERSION = "_version"
 
+COMPACT_EVERY = 32
+
 _CHANGES = "changes"
 _FULL = "full"
 
@@ -52,7 +54,12 @@ class MergeTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Step, compact_every: int | None = 32, cluster_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Step,
+        compact_every: int | None = COMPACT_EVERY,
+        cluster_by: str | None = None,
     ):
         self.spark = spark
         self.path = path

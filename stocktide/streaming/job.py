@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stocktide.errors import InvalidArgumentError
 from stocktide.functions.steps import Step, unchanged
 from stocktide.settings import default_settings, local_settings
-from stocktide.sources.merge_table import MergeTable, newest_per
+from stocktide.sources.merge_table import COMPACT_EVERY, MergeTable, newest_per
 from stocktide.workspace import scratch_scope
 
 # Live tables accept events however late, so their state belongs on disk and not on the heap.
@@ -91,9 +91,11 @@ class StreamingJob(ABC):
         tables = (member for member in vars(self).values() if isinstance(member, MergeTable))
         return [folder for table in tables for folder in table.superseded()]
 
-    def table(self, name: str, merge: Step, cluster_by: str | None = None) -> MergeTable:
+    def table(
+        self, name: str, merge: Step, compact_every: int = COMPACT_EVERY, cluster_by: str | None = None
+    ) -> MergeTable:
         """One of the job's stored tables."""
-        return MergeTable(self.spark, f"{self.folder}/{name}", merge, cluster_by=cluster_by)
+        return MergeTable(self.spark, f"{self.folder}/{name}", merge, compact_every, cluster_by)
 
     def log(self, name: str) -> MergeTable:
         """A stored table whose rows are never merged, and so never worth rewriting."""

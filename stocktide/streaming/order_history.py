@@ -17,15 +17,18 @@ from stocktide.workspace import materialize
 
 # What a row of a batch is: a new event, an event recalled from the state, or the size of a crowded id.
 _ARRIVED, _RECALLED, _CROWDED = range(3)
+_BOOKKEEPING = ("role", "stamp", "size", "since")
+
+COPIES = "copies"
 
 
 class OrderHistoryJob(BatchwiseJob):
     """Hands ``update`` the whole history of each touched order, at a cost that follows the batch.
 
     The state store holds up to ``most_in_state`` events per order, so ordinary orders are recalled by
-    key. An id that outgrows this is *crowded*: its events move to a table of their own, from which batch
-    operators can spread them over the cluster. The journal of all arrivals is only searched at the
-    moment an id becomes crowded.
+    key. An id that outgrows this is *crowded*: each of its events is handed over once more at most, in counts,
+    and the job stores what it needs of them. The journal of arrivals is only searched at the moment an id
+    becomes crowded, and only back to that id's first batch.
     """
 
     most_in_state = 256
@@ -33,46 +36,52 @@ class OrderHistoryJob(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.journal = self.log("journal")
-        self.crowded_events = self.log("crowded_events")
 
     @abstractmethod
     def select(self, events: DataFrame) -> DataFrame:
         """The rows to remember: ``order_id``, ``event_seq``, and columns of text, integers or booleans."""
 
     @abstractmethod
-    def update(self, history: DataFrame, batch_id: int) -> None:
-        """Apply a batch, given its rows and all earlier ones of the same orders.
+    def update(self, history: DataFrame, crowded: DataFrame | None, batch_id: int) -> None:
+        """Apply a batch, given its rows and all earlier ones of the same ordinary orders.
 
-        ``is_new`` marks the batch's own rows. ``is_crowded`` and ``was_crowded`` say whether a row is in
-        ``crowded_events`` after the batch, and whether it was before.
+        ``is_new`` marks the batch's own rows. ``is_outgrown`` marks the earlier rows of an id that the batch
+        makes crowded. Those are in ``crowded`` as well, with the batch's rows of all crowded ids; there, equal
+        rows are one with their number of ``copies``. It is ``None`` if the batch touches no crowded id.
         """
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        rows = self.select(events)
+        rows = self.select(events).withColumn("stamp", batch_stamp())
         arrived = rows.withColumns({"role": F.lit(_ARRIVED), "is_new": F.lit(True)})
-        # Only the copies of a crowded id need to be told apart, so the state does without ``event_seq``.
+        # The few events of an ordinary order need not be told apart, so the state does without ``event_seq``.
         recalled = self._recalled(rows.where(F.col("order_id").isNotNull()).drop("event_seq"))
         return arrived.unionByName(recalled, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         entries, role = materialize(batch, "history", self.spark), F.col("role")
         self.journal.commit(batch_id, entries.where((role == _ARRIVED) & F.col("order_id").isNotNull()))
-        history = _flagged(entries.where((role == _RECALLED) | F.col("order_id").isNull()), False, False)
-        if not entries.where(role == _CROWDED).isEmpty():
-            history = history.unionByName(self._crowded_history(entries, batch_id))
-        self.update(history, batch_id)
+        history = _as_history(entries.where((role == _RECALLED) | F.col("order_id").isNull()), is_outgrown=False)
+        ids, crowded = entries.where(role == _CROWDED).select("order_id", "size", "since"), None
+        if count := ids.count():
+            moving = entries.where(role == _ARRIVED).drop("size", "since").join(lookup_table(ids, count), "order_id")
+            if (past := self._outgrown(moving, batch_id)) is not None:
+                history = history.unionByName(_as_history(past, is_outgrown=True))
+                moving = moving.unionByName(past)
+            crowded = materialize(_counted(moving), "crowded")
+        self.update(history, crowded, batch_id)
 
     def _recalled(self, rows: DataFrame) -> DataFrame:
-        """For each id that a batch touches: all its rows so far, or only its ``size`` if it is crowded."""
-        stamped = rows.withColumn("stamp", batch_stamp())
-        payload = stamped.drop("order_id").schema
+        """For each id that a batch touches: all its rows so far, or if it is crowded only ``size`` and ``since``."""
+        payload = rows.drop("order_id").schema
         # Numbers for names keep the stored text short.
         compact = StructType([StructField(str(place), field.dataType) for place, field in enumerate(payload)])
         text = F.to_json(F.struct(*payload.names).cast(compact))
         # A frequent-items sketch serves as a list with a size limit: it is exact as long as it is not full.
         limit = F.lit(self.most_in_state)
-        orders = stamped.groupBy("order_id").agg(
-            F.count("*").alias("size"), F.call_function("approx_top_k", text, limit, limit).alias("remembered")
+        orders = rows.groupBy("order_id").agg(
+            F.count("*").alias("size"),
+            F.min("stamp").alias("since"),
+            F.call_function("approx_top_k", text, limit, limit).alias("remembered"),
         )
 
         fits = F.col("size") <= self.most_in_state
@@ -82,34 +91,30 @@ class OrderHistoryJob(BatchwiseJob):
         fields = {name: F.col("fields")[short] for name, short in zip(payload.names, compact.names)}
         return (
             orders.withColumn("texts", F.when(fits, F.flatten(copies)))
-            .select("order_id", "size", F.explode_outer(whole_texts).alias("text"))
+            .select("order_id", "size", "since", F.explode_outer(whole_texts).alias("text"))
             .withColumn("fields", F.from_json("text", compact))
             .withColumns({"role": F.when(fits, _RECALLED).otherwise(_CROWDED), **fields})
             .withColumn("is_new", F.col("stamp") == batch_stamp())
             .drop("text", "fields", "stamp")
         )
 
-    def _crowded_history(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        """Move the batch's rows of crowded ids to their table, and return all rows of those ids."""
-        role = F.col("role")
-        crowded = lookup_table(entries.where(role == _CROWDED).select("order_id", "size"))
-        arrived = entries.where(role == _ARRIVED).drop("size").join(crowded, "order_id")
-        earlier_sizes = arrived.groupBy("order_id").agg((F.max("size") - F.count("*")).alias("earlier"))
-        outgrown = materialize(earlier_sizes.where(F.col("earlier").between(1, self.most_in_state)), "outgrown")
-
-        moving = _flagged(arrived, True, False)
-        if not outgrown.isEmpty():
-            past = self.journal.read(before=batch_id).withColumn("is_new", F.lit(False))
-            moving = moving.unionByName(_flagged(past.join(lookup_table(outgrown), "order_id", "semi"), True, False))
-        self.crowded_events.commit(batch_id, moving)
-
-        history = self.crowded_events.changes(batch_id)
-        if self.crowded_events.latest_version(before=batch_id) is not None:
-            stored = self.crowded_events.read(before=batch_id).join(crowded, "order_id", "semi")
-            history = history.unionByName(_flagged(stored.withColumn("is_new", F.lit(False)), True, True))
-        return history
-
-
-def _flagged(entries: DataFrame, is_crowded: bool, was_crowded: bool) -> DataFrame:
-    flags = {"is_crowded": F.lit(is_crowded), "was_crowded": F.lit(was_crowded)}
-    return entries.drop("role", "size").withColumns(flags)
+    def _outgrown(self, arrived: DataFrame, batch_id: int) -> DataFrame | None:
+        """The earlier rows of the ids that this batch makes crowded, or ``None`` if they have none."""
+        earlier = (F.max("size") - F.count("*")).alias("earlier")
+        ids = arrived.groupBy("order_id").agg(earlier, F.min("since").alias("since"))
+        ids = materialize(ids.where(F.col("earlier").between(1, self.most_in_state)), "outgrown")
+        count, since = ids.agg(F.count("*"), F.min("since")).first()
+        if not count:
+            return None
+        recent = self.journal.read(before=batch_id).where(F.col("stamp") >= since)
+        return materialize(recent.join(lookup_table(ids, count), "order_id", "semi"), "outgrown-rows")
+
+
+def _as_history(entries: DataFrame, is_outgrown: bool) -> DataFrame:
+    rows = entries.drop(*_BOOKKEEPING).withColumn("is_outgrown", F.lit(is_outgrown))
+    return rows.withColumn("is_new", F.col("is_new") & ~F.col("is_outgrown"))
+
+
+def _counted(entries: DataFrame) -> DataFrame:
+    rows = entries.drop(*_BOOKKEEPING, "event_seq", "is_new")
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))

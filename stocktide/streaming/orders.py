@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stocktide.errors import InvalidArgumentError
 from stocktide.functions.steps import Step
 from stocktide.functions.stock import had_stock, is_type
-from stocktide.functions.times import HOUR, MINUTE, period_start, utc_date
+from stocktide.functions.times import DAY, HOUR, MINUTE, period_start
 from stocktide.operators import metrics
 from stocktide.operators.crowded_orders import CrowdedOrders
 from stocktide.operators.events import timed
@@ -14,11 +14,11 @@ from stocktide.operators.joins import join_null_safe, lookup_table
 from stocktide.operators.lags import Lags
 from stocktide.operators.matches import Matches
 from stocktide.operators.messages import MESSAGE_PLACE
-from stocktide.operators.orders import timed_outcomes
+from stocktide.operators.orders import order_outcomes, timed_outcomes
 from stocktide.operators.timeline import Timeline, overall
-from stocktide.schema import ALLOCATED, ORDER_CREATED, SLA_SECONDS
+from stocktide.schema import ALLOCATED, BUCKET_SECONDS, ORDER_CREATED, SLA_SECONDS
 from stocktide.sources.merge_table import newest_per, sum_per
-from stocktide.streaming.order_history import OrderHistoryJob
+from stocktide.streaming.order_history import COPIES, OrderHistoryJob
 from stocktide.workspace import materialize
 
 
@@ -54,6 +54,15 @@ def _both_versions(events: DataFrame, counts_now: Column, counted_before: Column
     return events.withColumn("sign", F.explode(signs)).withColumn("order_id", F.concat("sign", "order_id"))
 
 
+def _ordinary_versions(history: DataFrame) -> DataFrame:
+    """``_both_versions`` in which an id that has become crowded only takes back what it counted for."""
+    return _both_versions(_as_events(history), ~F.col("is_outgrown"), ~F.col("is_new"))
+
+
+def _day(second: Column) -> Column:
+    return F.floor(second / DAY)
+
+
 def _net_change(signed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """From counts per ``keys`` and ``sign``: what the batch adds to each count."""
     counts = {name: F.col(name) * F.col("sign") for name in signed.columns if name not in keys}
@@ -61,62 +70,109 @@ def _net_change(signed: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 class LiveSuccess(OrderHistoryJob):
-    """The allocation success metric. Each batch stores by how much it moves the counts of each bucket."""
+    """The allocation success metric. Each batch stores by how much it moves the counts of each bucket.
+
+    One more allocation of a crowded id adds a pair to every line that the id ever had. So that a batch need not
+    rewrite all their buckets, those pairs are stored as two factors: lines per bucket, and allocations per id.
+    """
 
     _BUCKET = ("bucket_start", "fc_id", "region")
+    _FIELDS = ("fc_id", "region", "sign")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = self.table("counts", sum_per(self._BUCKET))
+        self.factors = self.table("factors", sum_per(("order_id", "is_order", *self._BUCKET)))
+        moment = ("order_id", "is_order", "second", "fc_id", "region", "day")
+        self.crowded = self.table("crowded", sum_per(moment), cluster_by="day")
 
     def select(self, events: DataFrame) -> DataFrame:
         return _remembered(events.where(is_type(ORDER_CREATED, ALLOCATED)), "fc_id", "region")
 
-    def update(self, history: DataFrame, batch_id: int) -> None:
-        orders = _both_versions(_as_events(history), F.lit(True), ~F.col("is_new"))
-        fields = ("fc_id", "region", "sign")
-        signed = metrics.success_counts(timed_outcomes(orders, fields=fields), keys=fields)
-        self.counts.commit(batch_id, _net_change(signed, self._BUCKET))
+    def update(self, history: DataFrame, crowded: DataFrame | None, batch_id: int) -> None:
+        lines = timed_outcomes(_ordinary_versions(history), fields=self._FIELDS)
+        if crowded is not None:
+            moments = crowded.dropna(subset="second").withColumn("day", _day(F.col("second")))
+            lines = lines.unionByName(self._crowded_successes(moments, batch_id), allowMissingColumns=True)
+            self.crowded.commit(batch_id, moments)
+            self.factors.commit(batch_id, self._factors_of(crowded))
+        self.counts.commit(batch_id, _net_change(metrics.success_counts(lines, keys=self._FIELDS), self._BUCKET))
 
     def read(self) -> DataFrame:
-        return metrics.success_table(self.counts.read())
+        # The counts are stored last, so factors beyond their version belong to an unfinished batch.
+        unfinished = (self.counts.latest_version() or 0) + 1
+        counts = self.counts.read(before=unfinished)
+        if self.factors.latest_version(before=unfinished) is not None:
+            counts = sum_per(self._BUCKET)(counts.unionByName(self._multiplied(self.factors.read(before=unfinished))))
+        return metrics.success_table(counts)
+
+    def _crowded_successes(self, moments: DataFrame, batch_id: int) -> DataFrame:
+        """Both versions of the crowded lines near the new ``moments``. Days that are further off are not read."""
+        second, events = F.col("second"), moments.withColumn("is_new", F.lit(True))
+        if self.crowded.latest_version(before=batch_id) is not None:
+            in_reach = F.explode(F.sequence(_day(second - SLA_SECONDS), _day(second + SLA_SECONDS)))
+            days = [day for (day,) in moments.select(in_reach).distinct().collect()]
+            earlier = self.crowded.read(batch_id, narrow=lambda rows: rows.where(F.col("day").isin(days)))
+            earlier = earlier.join(moments.select("order_id").distinct(), "order_id", "semi")
+            events = events.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        both = _both_versions(_as_events(events), F.lit(True), ~F.col("is_new")).withColumn("event_seq", second)
+        lines = order_outcomes(materialize(both, "crowded-moments"), fields=self._FIELDS, copies=COPIES)
+        return lines.withColumns({"pair_count": F.lit(0), "success_count": F.col("success_count") * F.col(COPIES)})
+
+    @staticmethod
+    def _factors_of(crowded: DataFrame) -> DataFrame:
+        events = _as_events(crowded).where(~F.col("is_order") | F.col("second").isNotNull())
+        bucket = F.when(F.col("is_order"), period_start("event_time", BUCKET_SECONDS)).alias("bucket_start")
+        return events.groupBy("order_id", "is_order", bucket, "fc_id", "region").agg(F.sum(COPIES).alias(COPIES))
+
+    def _multiplied(self, factors: DataFrame) -> DataFrame:
+        allocations = factors.where(~F.col("is_order")).select("order_id", F.col(COPIES).alias("allocations"))
+        pairs = (F.col(COPIES) * F.coalesce("allocations", F.lit(1))).alias("pair_count")
+        lines = factors.where("is_order").join(allocations, "order_id", "left")
+        return lines.select(*self._BUCKET, pairs, F.lit(0).alias("success_count"))
 
 
 class LiveLag(OrderHistoryJob):
     """Each center's mean and exact 95th-percentile allocation lag per hour of order time.
 
     A stored histogram counts the lags of ordinary orders. The hours that a batch touches are summed up
-    again from it, together with the crowded ids, whose pairs are never listed.
+    again from it, together with the crowded ids, whose pairs are never listed. Those are stored as counts per
+    second. One more allocation changes every hour of such an id, which costs its busy seconds, not its events.
     """
 
     _HOUR = ("fc_id", "hour_start")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.histogram = self.table("histogram", sum_per((*self._HOUR, "lag", "date")), cluster_by="date")
+        self.histogram = self.table("histogram", sum_per((*self._HOUR, "lag", "day")), cluster_by="day")
+        # Batches read this table whole, so merging it often costs less than it saves.
+        self.crowded = self.table("crowded", sum_per(("order_id", "is_order", "second", "fc_id")), compact_every=4)
         self.result = self.table("result", newest_per(("order_fc_id", "hour_start")))
 
     def select(self, events: DataFrame) -> DataFrame:
         counted = F.col("order_id").isNotNull() & (is_type(ALLOCATED) | (is_type(ORDER_CREATED) & had_stock()))
         return _remembered(timed(events.where(counted)), "fc_id", "qty", "atp_qty")
 
-    def update(self, history: DataFrame, batch_id: int) -> None:
-        events = _as_events(history)
-        ordinary = _both_versions(events, ~F.col("is_crowded"), ~F.col("is_new") & ~F.col("was_crowded"))
+    def update(self, history: DataFrame, crowded: DataFrame | None, batch_id: int) -> None:
+        ordinary, day = _ordinary_versions(history), _day(F.unix_seconds("hour_start"))
         signed = Matches.of(ordinary, ("fc_id", "sign"), bounded=True).lags().transform(self._with_hour)
         changes = _net_change(signed.listed.select(*self._HOUR, "lag", "sign", "pairs"), (*self._HOUR, "lag"))
-        self.histogram.commit(batch_id, changes.withColumn("date", utc_date("hour_start")))
-
-        hours = self._with_hour(events.where(is_type(ORDER_CREATED))).select(*self._HOUR).distinct()
-        hours = materialize(hours, "hours")
-        count, dates = hours.agg(F.count("*"), F.collect_set(F.unix_date(utc_date("hour_start")))).first()
+        self.histogram.commit(batch_id, changes.withColumn("day", day))
+
+        lines = history.where("is_order").select("is_order", "second", "fc_id")
+        if crowded is not None:
+            self.crowded.commit(batch_id, crowded.drop("qty", "atp_qty"))
+            allocated = crowded.where(~F.col("is_order")).select("order_id").distinct()
+            for affected in (crowded, self.crowded.read().join(allocated, "order_id", "semi")):
+                lines = lines.union(affected.where("is_order").select(lines.columns))
+        hours = materialize(self._with_hour(_as_events(lines)).select(*self._HOUR).distinct(), "hours")
+        count, days = hours.agg(F.count("*"), F.collect_set(day)).first()
         touched = lookup_table(hours, count)
-        on_touched_dates = F.col("date").isin([F.date_from_unix_date(F.lit(day)) for day in dates])
 
         def in_touched_hours(rows: DataFrame) -> DataFrame:
             return join_null_safe(rows, touched, self._HOUR, "semi")
 
-        listed = self.histogram.read(narrow=lambda rows: in_touched_hours(rows.where(on_touched_dates)))
+        listed = self.histogram.read(narrow=lambda rows: in_touched_hours(rows.where(F.col("day").isin(days))))
         lags = Lags(listed, self._crowded_among(in_touched_hours))
         figures = lags.summary(self._HOUR, {"p95": 0.95}).select(
             F.col("fc_id").alias("order_fc_id"),
@@ -132,14 +188,14 @@ class LiveLag(OrderHistoryJob):
 
     def _crowded_among(self, keep_lines: Step) -> CrowdedOrders | None:
         """The crowded ids' lines in some hours, with the allocations of those ids only; ``None`` without any."""
-        if self.crowded_events.latest_version() is None:
+        if self.crowded.latest_version() is None:
             return None
-        stored = _as_events(self.crowded_events.read())
+        stored = _as_events(self.crowded.read())
         lines = materialize(keep_lines(self._with_hour(stored.where("is_order"))), "crowded-lines")
         if lines.isEmpty():
             return None
         allocations = stored.where(~F.col("is_order")).join(lines.select("order_id").distinct(), "order_id", "semi")
-        return CrowdedOrders.of(lines.unionByName(allocations, allowMissingColumns=True))
+        return CrowdedOrders.of(lines.unionByName(allocations, allowMissingColumns=True), COPIES)
 
     @staticmethod
     def _with_hour(lines: DataFrame) -> DataFrame:
@@ -151,7 +207,8 @@ class LiveBreaches(OrderHistoryJob):
 
     The clock is the greatest event time so far. An unallocated order waits until the clock passes its
     deadline, and is then raised without needing another event. Any later event of the order has it
-    judged anew, which withdraws or corrects the alert.
+    judged anew, which withdraws or corrects the alert. Of a crowded id, only the events that can still
+    decide its alert are stored.
     """
 
     sla_seconds = SLA_SECONDS
@@ -160,6 +217,7 @@ class LiveBreaches(OrderHistoryJob):
         super().__init__(spark, folder)
         self.clock = self.log("clock")
         self.waiting = self.log("waiting")
+        self.crowded = self.log("crowded")
         self.alerts = self.table("alerts", self._standing)
 
     def select(self, events: DataFrame) -> DataFrame:
@@ -167,9 +225,12 @@ class LiveBreaches(OrderHistoryJob):
         order_id = F.when(is_type(ORDER_CREATED, ALLOCATED), F.col("order_id"))
         return _remembered(timed(events).withColumn("order_id", order_id))
 
-    def update(self, history: DataFrame, batch_id: int) -> None:
-        orders = materialize(self._judged(history), "orders")
+    def update(self, history: DataFrame, crowded: DataFrame | None, batch_id: int) -> None:
         times = history.select("second")
+        if crowded is not None:
+            times = times.union(crowded.select("second"))
+            history = history.unionByName(self._deciding_events(crowded, batch_id), allowMissingColumns=True)
+        orders = materialize(self._judged(history), "orders")
         if self.waiting.latest_version(before=batch_id) is not None:
             orders = orders.unionByName(self.waiting.read(before=batch_id).join(orders, "order_id", "anti"))
             times = times.union(self.clock.read(before=batch_id))
@@ -189,6 +250,23 @@ class LiveBreaches(OrderHistoryJob):
             F.timestamp_seconds("allocated").alias("late_allocated_time"),
         )
 
+    def _deciding_events(self, crowded: DataFrame, batch_id: int) -> DataFrame:
+        """Store what matters of the crowded ids, and return it for those in the batch.
+
+        That is an id's first line, its first allocation from then on, and the allocations before it, one of
+        which would count if a still earlier line turned up.
+        """
+        events = crowded.select("order_id", "is_order", "second")
+        if self.crowded.latest_version(before=batch_id) is not None:
+            events = events.union(self.crowded.read(before=batch_id))
+        second = F.col("second")
+        firsts = events.where("is_order").groupBy("order_id").agg(F.min(second).alias("created"))
+        early = F.when(~(second >= F.col("created")).eqNullSafe(True), second)
+        deciding = events.join(firsts, "order_id", "left").groupBy("order_id", "is_order", early)
+        self.crowded.replace(batch_id, deciding.agg(F.min(second).alias("second")).select(events.columns))
+        touched = self.crowded.read().join(crowded.select("order_id").distinct(), "order_id", "semi")
+        return touched.withColumns({"event_seq": second, "is_new": F.lit(False)})
+
     def _judged(self, history: DataFrame) -> DataFrame:
         """Per order: when it was ``created``, first ``allocated`` from then on, and whether that was too late."""
         second, created = F.col("second"), F.col("created")

@@ -182,6 +182,22 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_event(spark, fo
     assert sorted(job.superseded()) == [f"{tmp_path}/job/{table}/0/0-full" for table in ("clock", "waiting")]
 
 
+def test_successes_of_a_crowded_id_reach_over_midnight(follow):
+    after = follow(LiveSuccess, "orders_created", "orders_allocated_within_10_min", most_in_state=2)
+    midnight = 14 * 3600
+    assert after(order("a", midnight - 1), allocation("a", midnight - 1)) == [(1, 1)]
+    assert after(order("a", midnight - 1), order("a", None), allocation("a", None)) == [(4, 2)]
+    assert after(*[allocation("a", midnight + 599)] * 2, allocation("a", midnight + 600)) == [(10, 6)]
+    assert after(order("a", midnight - 1)) == [(15, 9)]
+
+
+def test_an_earlier_line_of_a_crowded_id_finds_the_allocations_that_came_too_early(follow):
+    after = follow(LiveBreaches, "created_time", "late_allocated_time", most_in_state=2)
+    assert after(*(allocation("a", time) for time in (100, 2000, 6000, 7000)), order("a", 5000)) == [(at(5000), at(6000))]
+    assert after(order("a", 1000)) == [(at(1000), at(2000))]
+    assert after(order("a", 0)) == []
+
+
 def test_a_closed_bucket_is_written_once_and_ignores_what_comes_later(spark, follow, tmp_path):
     after = follow(ClosedSuccessBuckets, "bucket_start", "orders_created", "orders_allocated_within_10_min")
     from_a_wrong_clock = order("x", 10**8)
