@@ -4,8 +4,9 @@ Identical texts are searched once. The search proposes circles of texts, which a
 size. Within a tile all full sets are compared, and only enough links to connect them leave the task.
 
 A circle that is too large for one tile is first tried against a few pivots, which joins a group of near copies
-at linear cost. Whatever stays outside the circle's main component is then compared with all of the circle, so
-no link is lost.
+at linear cost. If several components remain, their shingles are counted, again at linear cost: what only one
+component holds cannot link it to another, which rules out texts that merely share a long passage. The few
+members that could still make a new link are compared with the rest of the circle, so no link is lost.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stocktide.errors import InvalidArgumentError
 from stocktide.functions.kernels import whole_groups
+from stocktide.llm.batches import chunks
 from stocktide.llm.chosen_path import ChosenPaths, signature
 from stocktide.llm.components import connected_components, lowest_linked
 from stocktide.llm.rows import WORD, content_key, nulls_last, or_empty, packed, unpacked
@@ -38,6 +40,8 @@ _PIVOT_RATIO = 16
 # Bounds the broadcast bitmap, in 64-bit words.
 _BITMAP_WORDS = 2**21
 
+_CHUNK_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -79,6 +83,10 @@ class NearDuplicates:
         staying = rows.join(firsts, "row_key", "left").where(F.col("is_first") | F.col("wordless"))
         return unpacked(staying.dropDuplicates(["row_key"]))
 
+    @property
+    def _threshold(self) -> Fraction:
+        return Fraction(self.search.threshold).limit_denominator(10**6)
+
     def _groups(self, docs: DataFrame) -> DataFrame:
         """Per distinct text: its ``key``, its ``size``, and the ``first`` document of its group."""
         keyed = docs.select(content_key("text").alias("key"), "doc_id", "text")
@@ -89,7 +97,7 @@ class NearDuplicates:
 
         circles = self.search.circles(texts.where(F.col("size") > 0))
         seats = F.greatest(F.col("size") / _SHINGLES_PER_SEAT, F.lit(1)).alias("seats")
-        members = materialize(circles.join(texts.select("id", "key", seats), "id"), "circles")
+        members = materialize(circles.join(texts.select("id", "key", "size", seats), "id"), "circles")
         wanted = materialize(members.select("key", "id").distinct(), "wanted")
         suspects = _sifted(keyed, wanted).join(wanted.hint("shuffle_hash"), "key").select("id", "text")
         suspects = materialize(suspects.dropDuplicates(["id"]), "suspects")
@@ -112,22 +120,57 @@ class NearDuplicates:
 
         large = members.where(F.col("blocks") > 1).join(roots, "id", "left")
         large = materialize(large.withColumn("root", F.coalesce("root", "id")), "large-circles")
-        main = large.groupBy("circle", "root").count().groupBy("circle").agg(F.max_by("root", "count").alias("root"))
-        strays = materialize(large.join(materialize(main, "main"), ["circle", "root"], "left_anti"), "strays")
-        if strays.isEmpty():
+        components = large.groupBy("circle", "root").count().groupBy("circle")
+        divided = components.agg(F.max_by("root", "count").alias("main"), F.count("*").alias("components"))
+        divided = materialize(divided.where(F.col("components") > 1), "divided")
+        if divided.isEmpty():
             return roots
-        rows = self._blocks(strays, "rows", least=1)
-        along_rows = _seated(strays.join(rows, "circle"), _block_of("rows"), F.explode(_all_of("blocks")))
-        down_columns = _seated(large.join(rows, "circle"), F.explode(_all_of("rows")), _block_of("blocks"))
+        linkable = materialize(self._linkable(large.join(divided, "circle"), suspects), "linkable")
+        probes = linkable.where("is_probe")
+        rows = self._blocks(probes, "rows", least=1)
+        if rows.isEmpty():
+            return roots
+        along_rows = _seated(probes.join(rows, "circle"), _block_of("rows"), F.explode(_all_of("blocks")))
+        down_columns = _seated(linkable.join(rows, "circle"), F.explode(_all_of("rows")), _block_of("blocks"))
         return connected_components(roots.union(self._links(along_rows.union(down_columns), suspects)))
 
+    def _linkable(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The members that may be linked with another component of their circle. Each such link has an ``is_probe``.
+
+        A text that can share ``n`` shingles at most is only linked with texts up to a size, its ``reach``. So the
+        smaller of two linked texts is *open*: its own size is within its reach. And one of the two is a *stray*,
+        outside the circle's main component. The probes are the open members or the strays, whichever are fewer.
+        """
+        size, reach, threshold = F.col("size"), F.col("reach"), self._threshold
+        largest_sum = F.least("size", "shared") * (threshold.numerator + threshold.denominator) / threshold.numerator
+        measured = members.join(self._shared_shingles(members, suspects), "root")
+        measured = materialize(measured.withColumn("reach", F.floor(largest_sum) - size), "reaches")
+        is_open, is_stray = size <= reach, F.col("root") != F.col("main")
+        circles = measured.groupBy("circle").agg(
+            F.min(F.when(is_open, size)).alias("least_open"),
+            (F.count_if(is_open) < F.count_if(is_stray)).alias("few_open"),
+        )
+        within_reach = measured.join(materialize(circles, "openness"), "circle").where(F.col("least_open") <= reach)
+        is_probe = F.when(F.col("few_open"), is_open).otherwise(is_stray).alias("is_probe")
+        return within_reach.select("circle", "id", "seats", "blocks", is_probe)
+
+    def _shared_shingles(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
+        """Per ``root``, how many of its members' distinct shingles are ``shared`` with members of another."""
+        texts = suspects.join(members.select("id", "root").distinct(), "id")
+        texts = texts.select("root", F.make_valid_utf8("text").alias("text"))
+        held = texts.mapInArrow(partial(_held_shingles, self.width), "shingle long, root long").distinct()
+        holders = held.groupBy("shingle").agg(F.min("root").alias("root"), F.count("*").alias("holders"))
+        unshared = holders.where(F.col("holders") == 1).select("root", F.lit(-1))
+        tally = held.select("root", F.lit(1).alias("shared")).union(unshared)
+        return materialize(tally.groupBy("root").agg(F.sum("shared").alias("shared")), "shared")
+
     def _blocks(self, members: DataFrame, name: str, least: int) -> DataFrame:
         """How many blocks each circle's members fill, for the circles where those are ``least`` or more."""
         blocks = F.least(F.ceil(F.sum("seats") / self.block_texts), F.count("*")).cast("int").alias(name)
         return materialize(members.groupBy("circle").agg(blocks).where(F.col(name) >= least), "blocks")
 
     def _links(self, tiles: DataFrame, suspects: DataFrame) -> DataFrame:
-        link = partial(_link_tiles, self.width, Fraction(self.search.threshold).limit_denominator(10**6))
+        link = partial(_link_tiles, self.width, self._threshold)
         filled = tiles.join(suspects, "id").withColumn("text", F.make_valid_utf8("text"))
         return filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "id").mapInArrow(link, "id long, root long")
 
@@ -156,6 +199,16 @@ def _all_of(blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
+def _held_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``shingle`` with each ``root`` whose texts hold it, once per chunk of texts."""
+    for batch in batches:
+        roots = batch["root"].to_numpy()
+        for texts in chunks(batch["text"], _CHUNK_BYTES):
+            sets, (own, roots) = shingle_sets(texts, width), np.split(roots, [len(texts)])
+            held = pa.table({"shingle": np.concatenate(sets).view(np.int64), "root": own.repeat(list(map(len, sets)))})
+            yield from held.group_by(held.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _link_tiles(width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare all full sets of each tile, and link each text to the lowest id that it reaches there."""
     for rows, starts in whole_groups(_TILE, batches):

@@ -72,6 +72,24 @@ def test_large_groups_chains_and_shared_passages_with_tiny_nodes_and_tiles(spark
     assert_rows(in_order(finder.find(documents(spark, docs), carry=["doc_id"])), by_all_pairs(docs))
 
 
+@pytest.mark.parametrize("with_bare_passage", [False, True])
+def test_texts_that_only_share_a_long_passage_are_not_all_compared(spark, monkeypatch, with_bare_passage):
+    """Any two are two thirds alike, but for some near copies. The bare passage, though, is linked with most."""
+    passage, seats, links = stretch("passage", 0, 84), [], NearDuplicates._links
+    texts = [f"{passage} {stretch(f'own{n}', 0, 18 + n % 12)}" for n in range(400)]
+    texts += [f"{text} more" for text in texts[:100]] + [passage] * with_bare_passage
+
+    def counting(finder, tiles, suspects):
+        seats.append(tiles.count())
+        return links(finder, tiles, suspects)
+
+    monkeypatch.setattr(NearDuplicates, "_links", counting)
+    docs, finder = list(enumerate(texts)), NearDuplicates(ChosenPaths(small_node=12), block_texts=25)
+    assert_rows(in_order(finder.find(documents(spark, docs), carry=["doc_id"])), by_all_pairs(docs))
+    around_pivots, *afterwards = seats
+    assert sum(afterwards) <= around_pivots * with_bare_passage
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (9002, "")]))
     kept = NearDuplicates().drop(docs)
