@@ -103,6 +103,27 @@ def forget_last_commit(checkpoint: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+@contextmanager
+def recorded_events(spark: SparkSession, folder: Path, *kinds: str) -> Iterator[list[dict]]:
+    """Write Spark's event log into ``folder`` during a block. Afterwards the list holds the events of ``kinds``."""
+    folder.mkdir()
+    jvm, context, events = spark._jvm, spark._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    recorder = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    recorder.start()
+    context.addSparkListener(recorder)
+    try:
+        yield events
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(recorder)
+        recorder.stop()
+    with (folder / "events").open() as lines:
+        events.extend(entry for entry in map(json.loads, lines) if entry["Event"].endswith(kinds))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text. Capturing what ``explain`` prints would mix up the plans of several threads."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

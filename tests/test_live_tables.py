@@ -193,7 +193,8 @@ def test_successes_of_a_crowded_id_reach_over_midnight(follow):
 
 def test_an_earlier_line_of_a_crowded_id_finds_the_allocations_that_came_too_early(follow):
     after = follow(LiveBreaches, "created_time", "late_allocated_time", most_in_state=2)
-    assert after(*(allocation("a", time) for time in (100, 2000, 6000, 7000)), order("a", 5000)) == [(at(5000), at(6000))]
+    allocations = (allocation("a", time) for time in (100, 2000, 6000, 7000))
+    assert after(*allocations, order("a", 5000)) == [(at(5000), at(6000))]
     assert after(order("a", 1000)) == [(at(1000), at(2000))]
     assert after(order("a", 0)) == []
 
