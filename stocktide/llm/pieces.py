@@ -1,18 +1,9 @@
-"""SentencePiece encoding by a prefix table, and decoding, as column functions that need no shuffle.
+"""SentencePiece encoding by a ``PrefixTable``, and decoding, as column functions that need no shuffle."""
 
-A sequence of pieces is what merging produces exactly if each two neighbours are what merging produces for
-their joint text. So every prefix of a text has one possible last piece: among the pieces that end there, as an
-automaton finds them, the one that may follow the last piece of the prefix before it. The ids are then read
-off backwards. That takes linear time, also in a text without spaces.
-"""
-
-import math
 import re
-from collections.abc import Callable
-from functools import cache, cached_property, lru_cache
-from itertools import chain, pairwise
+from functools import cached_property
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,9 +13,9 @@ from pyspark.sql import functions as F
 from stocktide.functions.columns import as_column
 from stocktide.llm.batches import in_chunks, list_array, offsets_of, over_texts, utf8_bytes
 from stocktide.llm.piece_model import SPACE_MARK, PieceModel
+from stocktide.llm.prefix_table import PrefixTable
 
 _CHUNK_BYTES = 2**21
-_REMEMBERED = 2**17
 
 
 def encode(text: Column | str, model: PieceModel, begin: bool = False, end: bool = True) -> Column:
@@ -55,62 +46,6 @@ def round_trip(text: Column | str, model: PieceModel) -> Column:
     return over_texts(there_and_back, "struct<ids: array<int>, decoded: string>", text, _CHUNK_BYTES)
 
 
-class PrefixTable:
-    """Encodes one stretch of text at a time, remembering a bounded number of pair tests."""
-
-    def __init__(self, model: PieceModel):
-        self._model = model
-        self._automaton = ahocorasick.Automaton()
-        for piece in model.ids:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
-        self._stages = cache(self._merge_stages)
-        self._follows = lru_cache(_REMEMBERED)(self._compatible)
-
-    def encode(self, text: str) -> tuple[int, ...]:
-        """The ids of ``text`` as it is. A character that is no piece becomes the pieces of its bytes."""
-        last: list[str | None] = [None] * (len(text) + 1)
-        for index, piece in self._automaton.iter(text):
-            if last[index + 1] is None and self._follows(last[index + 1 - len(piece)], piece):
-                last[index + 1] = piece
-        backwards, end = [], len(text)
-        while end:
-            if piece := last[end]:
-                backwards.append(self._model.ids[piece])
-                end -= len(piece)
-            else:
-                end -= 1
-                backwards += (self._model.byte_ids[byte] for byte in reversed(text[end].encode()))
-        return tuple(reversed(backwards))
-
-    def _merge_stages(self, piece: str) -> list[tuple[str, str, float]]:
-        """While a piece's own text is merged: its first and last symbol, and the rank of the next merge."""
-        symbols, stages = list(piece), []
-        while not stages or stages[-1][2] < math.inf:
-            ranks = (self._model.ranks.get(left + right, math.inf) for left, right in pairwise(symbols))
-            rank, at = min(((rank, at) for at, rank in enumerate(ranks)), default=(math.inf, 0))
-            stages.append((symbols[0], symbols[-1], rank))
-            symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
-        return stages
-
-    def _compatible(self, left: str | None, right: str) -> bool:
-        """Whether ``right`` forms, with no merge across its border to ``left``. Of equal ranks the leftmost wins."""
-        right_stages = self._stages(right)
-        if right_stages[-1][0] != right:
-            return False
-        if left is None:
-            return True
-        left_stages, on_left, on_right = self._stages(left), 0, 0
-        while True:
-            (_, before, left_rank), (after, _, right_rank) = left_stages[on_left], right_stages[on_right]
-            across = self._model.ranks.get(before + after, math.inf)
-            if across < left_rank and across <= right_rank:
-                return False
-            if left_rank == right_rank == math.inf:
-                return True
-            on_left, on_right = on_left + (left_rank <= right_rank), on_right + (left_rank > right_rank)
-
-
 class _Encoder:
     """Cuts texts before their spaces, which no piece spans, and encodes each distinct word once."""
 
@@ -118,15 +53,13 @@ class _Encoder:
         self._model, self._opening, self._closing = model, opening, closing
 
     @cached_property
-    def _encode_word(self) -> Callable[[str], tuple[int, ...]]:
-        return lru_cache(_REMEMBERED)(PrefixTable(self._model).encode)
+    def _table(self) -> PrefixTable:
+        return PrefixTable(self._model)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, word_offsets = self._words(texts)
         distinct = words.dictionary_encode()
-        encoded = list(map(self._encode_word, distinct.dictionary.to_numpy(zero_copy_only=False)))
-        lengths, ids = np.fromiter(map(len, encoded), np.int64), np.fromiter(chain.from_iterable(encoded), np.int32)
-        by_word = list_array(offsets_of(lengths), ids).take(distinct.indices)
+        by_word = self._table.encode(distinct.dictionary).take(distinct.indices)
         ids, offsets = by_word.flatten().to_numpy(), by_word.offsets.to_numpy()[word_offsets]
         for marks, places in ((self._opening, slice(None, -1)), (self._closing, slice(1, None))):
             for mark in marks:

@@ -5,6 +5,7 @@ import random
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,8 @@ from sentencepiece import SentencePieceProcessor
 
 from stocktide.errors import InvalidArgumentError
 from stocktide.llm.piece_model import load_piece_model
-from stocktide.llm.pieces import PrefixTable, decode, encode
+from stocktide.llm.pieces import decode, encode
+from stocktide.llm.prefix_table import PrefixTable
 from stocktide.llm.queries import production_tokenizer, read_documents, token_round_trip
 from tests.llm.support import documents
 from tests.support import assert_rows, frame, in_order
@@ -51,13 +53,21 @@ def test_the_round_trip_of_every_document(spark, corpus_dir, library):
 @settings(max_examples=1500, deadline=None)
 @given(st.text(min_size=1) | st.text("ab -=.\n*e", min_size=1, max_size=80))
 def test_the_prefix_table_gives_what_merging_gives(table, library, text):
-    assert list(table.encode(" " + text.replace("▁", " "))) == library.encode(text)
+    assert table.encode(pa.array([" " + text.replace("▁", " ")])).to_pylist() == [library.encode(text)]
 
 
 def test_pieces_glued_together(table, library, model):
     rng, pieces = random.Random(1), list(model.ids)
     texts = [piece + "".join(rng.choices(pieces, k=2)) for piece in pieces]
-    assert [list(table.encode(" " + text)) for text in texts] == library.encode(texts)
+    assert table.encode(pa.array(" " + text for text in texts)).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("count", [0, 1, 63, 64, 65, 1000])
+def test_a_text_gets_the_same_ids_among_any_others(table, library, count):
+    rng, alphabets = random.Random(count), ["ab -=.\n*e", "x", " ", "théÈ日本🙂\U0010ffff\x00 in"]
+    texts = ["".join(rng.choices(rng.choice(alphabets), k=rng.choice([0, 1, 2, 9, 40, 300]))) for _ in range(count)]
+    spaced = pa.array([text and " " + text for text in texts], pa.string())
+    assert table.encode(spaced).to_pylist() == [library.encode(text) for text in texts]
 
 
 def test_spaces_marks_and_control_names(spark, model, library):
