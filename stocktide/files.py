@@ -20,6 +20,10 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files in this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def overlaps(self, other: "SharedPath") -> bool:
         """Whether the two are the same place, or one lies inside the other."""
         mine, theirs = (f"{path._file_system.makeQualified(path._path).toString()}/" for path in (self, other))

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet, at a cost that follows the changes and not the size of the table."""
 
+import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,12 @@ COMPACT_EVERY = 32
 
 _CHANGES = "changes"
 _FULL = "full"
+# Followed by a version: the merged changes from that one to the folder's own.
+_SINCE = "since"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_FULL}|{_SINCE}\d+)")
+
+# A merged folder is rewritten once it is no more than this many times the size of all newer ones together.
+_REWRITE_RATIO = 2
 
 # Versions are filed on shelves, so that finding the newest ones stays cheap after years of batches.
 _VERSIONS_PER_SHELF = 500
@@ -48,9 +55,13 @@ class MergeTable:
     """A table stored as one Parquet folder per batch of changes, which ``merge`` combines when it is read.
 
     A version counts once Spark has marked its folder complete, and is then never touched again. Readers
-    thus see whole batches only, and a replayed batch changes nothing. After ``compact_every`` versions
-    the merged table is written in full, which bounds what a reader has to combine. There is one writer.
-    A full copy is laid out by ``cluster_by``, so that a reader who filters on that column skips most of it.
+    thus see whole batches only, and a replayed batch changes nothing. There is one writer.
+
+    When a reader would have to combine more than ``compact_every`` folders, the newest are merged into one.
+    Much larger, older ones are left alone, so a large table is only rewritten after changes of about its size.
+    ``merge`` therefore sees parts of the history, and must keep the rows that cancel older ones; ``purge``
+    drops those from the whole. Merged folders are laid out by ``cluster_by``, so that a reader who filters on
+    that column skips most of them.
     """
 
     def __init__(
@@ -60,12 +71,14 @@ class MergeTable:
         merge: Step,
         compact_every: int | None = COMPACT_EVERY,
         cluster_by: str | None = None,
+        purge: Step = unchanged,
     ):
         self.spark = spark
         self.path = path
         self._merge = merge
         self._compact_every = compact_every
         self._cluster_by = cluster_by
+        self._purge = purge
         self._schema: StructType | None = None
 
     def latest_version(self, before: int | None = None) -> int | None:
@@ -82,10 +95,8 @@ class MergeTable:
         if self.has(version):
             return
         self._write(changes, version, _CHANGES)
-        if self._compact_every and len(list(self._current())) > self._compact_every:
-            merged, column = self.read(), self._cluster_by
-            laid_out = merged.repartitionByRange(column).sortWithinPartitions(column) if column else merged
-            self._write(laid_out, version, _FULL)
+        if self._compact_every and len(current := list(self._current())) > self._compact_every:
+            self._compact(current)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as of ``version``, unless the table has reached it already."""
@@ -97,7 +108,7 @@ class MergeTable:
         folders = [self._folder(*entry) for entry in self._current(before)]
         if not folders:
             raise NotPublishedError(f"Nothing has been stored at {self.path} yet.")
-        return self._merge(narrow(self._scan(folders))).drop(VERSION)
+        return self._purge(self._merge(narrow(self._scan(folders)))).drop(VERSION)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were committed as ``version``."""
@@ -105,8 +116,24 @@ class MergeTable:
 
     def superseded(self) -> list[str]:
         """Folders that neither the table nor a replay of its last batch reads, for a retention job."""
-        needed = list(self._current(before=self.latest_version()))
-        return [self._folder(*entry) for entry in self._listed() if needed and entry < min(needed)]
+        needed = set(self._current(before=self.latest_version()))
+        newest = max(needed, default=())
+        return [self._folder(*entry) for entry in self._listed() if entry < newest and entry not in needed]
+
+    def _compact(self, current: Sequence[tuple[int, str]]) -> None:
+        """Merge the folders of single batches, and with them the older ones up to the first that is much larger."""
+        folders = [self._folder(*entry) for entry in current]
+        sizes = [SharedPath(self.spark, folder).size() for folder in folders]
+        taken = max(sum(kind == _CHANGES for _, kind in current), 2)
+        while taken < len(folders) and sizes[taken] <= _REWRITE_RATIO * sum(sizes[:taken]):
+            taken += 1
+        if taken == len(folders):
+            merged, kind = self.read(), _FULL
+        else:
+            merged, kind = self._merge(self._scan(folders[:taken])), f"{_SINCE}{current[taken][0] + 1}"
+        if self._cluster_by:
+            merged = merged.repartitionByRange(self._cluster_by).sortWithinPartitions(self._cluster_by)
+        self._write(merged, current[0][0], kind)
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version // _VERSIONS_PER_SHELF}/{version}-{kind}"
@@ -114,14 +141,13 @@ class MergeTable:
     def _listed(self) -> Iterator[tuple[int, str]]:
         """The version and kind of every folder, complete or not, from the newest to the oldest."""
         for shelf in sorted(filter(str.isdigit, SharedPath(self.spark, self.path).names()), key=int, reverse=True):
-            parts = (name.partition("-") for name in SharedPath(self.spark, f"{self.path}/{shelf}").names())
-            folders = [(int(version), kind) for version, _, kind in parts if kind in (_CHANGES, _FULL)]
-            yield from sorted(folders, reverse=True)
+            names = map(_FOLDER_NAME.fullmatch, SharedPath(self.spark, f"{self.path}/{shelf}").names())
+            yield from sorted(((int(name[1]), name[2]) for name in names if name), reverse=True)
 
     def _current(self, before: int | None = None) -> Iterator[tuple[int, str]]:
-        """The complete folders from the newest back to the last full one.
+        """The complete folders that make up the table, from the newest to the oldest.
 
-        Changes are complete if a later version is, so only the newest folders and the full ones are checked.
+        Changes are complete if a later version is, so only the newest folders and the merged ones are checked.
         """
         confirmed = False
         for version, kind in self._listed():
@@ -133,6 +159,8 @@ class MergeTable:
                 yield version, kind
                 if kind == _FULL:
                     return
+                if kind != _CHANGES:
+                    before = int(kind.removeprefix(_SINCE))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read

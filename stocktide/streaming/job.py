@@ -92,10 +92,15 @@ class StreamingJob(ABC):
         return [folder for table in tables for folder in table.superseded()]
 
     def table(
-        self, name: str, merge: Step, compact_every: int = COMPACT_EVERY, cluster_by: str | None = None
+        self,
+        name: str,
+        merge: Step,
+        compact_every: int = COMPACT_EVERY,
+        cluster_by: str | None = None,
+        purge: Step = unchanged,
     ) -> MergeTable:
         """One of the job's stored tables."""
-        return MergeTable(self.spark, f"{self.folder}/{name}", merge, compact_every, cluster_by)
+        return MergeTable(self.spark, f"{self.folder}/{name}", merge, compact_every, cluster_by, purge)
 
     def log(self, name: str) -> MergeTable:
         """A stored table whose rows are never merged, and so never worth rewriting."""
@@ -123,7 +128,7 @@ class LiveAggregate(StreamingJob):
         return updated
 
     def merge(self, versions: DataFrame) -> DataFrame:
-        """How the stored changes make up the table."""
+        """How stored changes combine. Merging some batches first must not change the outcome."""
         return newest_per(self.keys)(versions)
 
     def writer(self, events: DataFrame) -> DataStreamWriter:

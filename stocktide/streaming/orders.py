@@ -218,7 +218,7 @@ class LiveBreaches(OrderHistoryJob):
         self.clock = self.log("clock")
         self.waiting = self.log("waiting")
         self.crowded = self.log("crowded")
-        self.alerts = self.table("alerts", self._standing)
+        self.alerts = self.table("alerts", newest_per(["order_id"]), purge=lambda alerts: alerts.where("stands"))
 
     def select(self, events: DataFrame) -> DataFrame:
         # Other events only move the clock; without an id they are not remembered.
@@ -281,7 +281,3 @@ class LiveBreaches(OrderHistoryJob):
             )
             .withColumn("unserved", created.isNotNull() & ~in_time)
         )
-
-    @staticmethod
-    def _standing(versions: DataFrame) -> DataFrame:
-        return newest_per(["order_id"])(versions).where("stands")

@@ -16,6 +16,14 @@ def changes(spark, **amounts):
     return frame(spark, [{"key": key, "amount": amount} for key, amount in amounts.items()], "key string, amount long")
 
 
+def folders(merged):
+    return {Path(file).parent.name for file in merged.inputFiles()}
+
+
+def many_keys(spark):
+    return spark.range(5_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "1L AS amount")
+
+
 def test_the_newest_version_of_a_key_wins_and_a_replay_is_ignored(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), newest_per(["key"]))
     table.commit(0, changes(spark, a=1, b=1))
@@ -42,14 +50,41 @@ def test_a_reader_combines_a_bounded_number_of_versions(spark, tmp_path):
         table.commit(version, changes(spark, rising=1, cancelling=(-1) ** version))
     assert rows(table.read()) == [("rising", 6)]
 
-    def folders(merged):
-        return {Path(file).parent.name for file in merged.inputFiles()}
-
     superseded = {Path(folder).name for folder in table.superseded()}
     assert len(folders(table.read())) <= 2
     assert superseded and superseded.isdisjoint(folders(table.read()) | folders(table.read(before=5)))
 
 
+def test_a_large_table_is_rewritten_only_after_changes_of_about_its_size(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), newest_per(["key"]), compact_every=2, purge=lambda rows: rows.dropna())
+
+    def short_keys(before=None):
+        return rows(table.read(before).where("length(key) = 1"))
+
+    table.replace(0, many_keys(spark).union(changes(spark, a=1, b=1)))
+    for version, amounts in enumerate([{"a": None}, {"b": 2}, {"c": 3}], 1):
+        table.commit(version, changes(spark, **amounts))
+    assert folders(table.read()) == {"0-full", "3-since1"}
+    assert (short_keys(), short_keys(before=3), short_keys(before=2)) == ([("b", 2), ("c", 3)], [("b", 2)], [("b", 1)])
+    assert {Path(folder).name for folder in table.superseded()} == {"1-changes", "2-changes"}
+
+    table.commit(4, many_keys(spark))
+    assert folders(table.read()) == {"4-full"}
+    assert spark.read.parquet(f"{tmp_path}/0/4-full").count() == 5_002
+
+
+def test_a_half_written_merge_counts_nothing_twice(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), sum_per(["key"]), compact_every=2)
+    table.replace(0, many_keys(spark).union(changes(spark, a=1)))
+    table.commit(1, changes(spark, a=10))
+    table.commit(2, changes(spark, a=100))
+    (tmp_path / "0" / "2-since1" / "_SUCCESS").unlink()
+    assert rows(table.read().where("key = 'a'")) == [("a", 111)]
+    table.commit(3, changes(spark, a=1_000))
+    assert folders(table.read()) == {"0-full", "3-since1"}
+    assert rows(table.read().where("key = 'a'")) == [("a", 1_111)]
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_nothing_else(spark, tmp_path):
     (tmp_path / "someone else's").mkdir()
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_DIR: tmp_path}):
