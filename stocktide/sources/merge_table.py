@@ -58,7 +58,7 @@ class MergeTable:
     thus see whole batches only, and a replayed batch changes nothing. There is one writer.
 
     When a reader would have to combine more than ``compact_every`` folders, the newest are merged into one.
-    Much larger, older ones are left alone, so a large table is only rewritten after changes of about its size.
+    Much larger, older ones are left alone, so a large table is only rewritten after changes of half its size.
     ``merge`` therefore sees parts of the history, and must keep the rows that cancel older ones; ``purge``
     drops those from the whole. Merged folders are laid out by ``cluster_by``, so that a reader who filters on
     that column skips most of them.
