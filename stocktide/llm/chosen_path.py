@@ -26,6 +26,7 @@ from stocktide.llm.batches import list_array, odd_constants, over_texts, utf8_by
 from stocktide.llm.components import lowest_linked
 from stocktide.llm.rows import uniform
 from stocktide.llm.shingles import minwise_tokens, shingle_sets
+from stocktide.operators.joins import frozen_lookup
 from stocktide.workspace import materialize
 
 TOKENS = 128
@@ -37,6 +38,9 @@ _CHUNK_BYTES = 2**20
 _THINNING = 3
 _LEAST_DEPTH = 6
 
+# The tokens from which it is estimated how alike the members of a large node are.
+_WITNESS_TOKENS = 32
+
 # The part of the allowed misses that comparing sketches may cause. The trees may cause the rest.
 _SKETCH_SHARE = 0.001
 
@@ -103,8 +107,8 @@ class ChosenPaths:
     def _leaves(self, sets: DataFrame) -> Iterator[DataFrame]:
         """Level by level, the members of the nodes that branch no further and hold more than one set.
 
-        Besides the small nodes, those are the dense ones: a node that kept a ``threshold`` share of its parent
-        consists of near copies, which branching would multiply rather than part.
+        Besides the small nodes, those are the dense ones: a node that kept a ``threshold`` share of its parent,
+        and whose members are alike, consists of near copies, which branching would multiply rather than part.
         """
         depth = self.depth(sets.count())
         trees = F.sequence(F.lit(1), F.lit(self.trees(depth)))
@@ -116,6 +120,8 @@ class ChosenPaths:
             branches = (members > self.small_node) & (members < self.threshold * parent_members) & F.lit(level < depth)
             totals = members.alias("members"), F.min("id").alias("lowest"), branches.alias("branches")
             nodes = materialize(children.groupBy("node").agg(*totals).where(F.col("members") > 1), "nodes")
+            if 1 < level < depth:
+                nodes = self._branching_unless_alike(nodes, children)
             placed = materialize(children.select("node", "id").join(nodes, "node"), "placed")
             yield placed.where(~F.col("branches"))
             if nodes.where("branches").isEmpty():
@@ -124,6 +130,19 @@ class ChosenPaths:
             going_on = placed.where("branches").groupBy("id").agg(next_nodes)
             walking = materialize(walking.drop("nodes").join(going_on.hint("shuffle_hash"), "id"), "walking")
 
+    def _branching_unless_alike(self, nodes: DataFrame, children: DataFrame) -> DataFrame:
+        """Let the nodes that only seem dense branch on.
+
+        A common line can be the least shingle of many unrelated sets at one position after another. They then
+        stay together like near copies, but agree in few of their other tokens.
+        """
+        dense = frozen_lookup(nodes.where(~F.col("branches") & (F.col("members") > self.small_node)).select("node"))
+        if dense is None:
+            return nodes
+        agreements = children.join(dense, "node").groupBy("node").agg(_mean_agreement().alias("agreement"))
+        branches = F.coalesce(F.col("agreement") <= 1 / _THINNING, "branches")
+        return nodes.join(frozen_lookup(agreements), "node", "left").withColumn("branches", branches).drop("agreement")
+
     def _branched(self, walking: DataFrame) -> DataFrame:
         choices = F.floor(uniform("node") + 1 / self.threshold).cast("int")
         position = F.pmod(F.hash("node", "choice"), F.lit(TOKENS))
@@ -131,7 +150,7 @@ class ChosenPaths:
         return (
             walking.select("id", "tokens", F.inline("nodes"))
             .withColumn("choice", F.explode(F.sequence(F.lit(1), choices)))
-            .select(child.alias("node"), "id", F.col("members").alias("parent_members"))
+            .select(child.alias("node"), "id", "tokens", F.col("members").alias("parent_members"))
         )
 
 
@@ -139,6 +158,12 @@ def _node(name: Column | str, members: Column | str) -> Column:
     return F.named_struct(F.lit("node"), name, F.lit("members"), members)
 
 
+def _mean_agreement() -> Column:
+    """Estimates the share of ``tokens`` in which two sets of a group agree: the signs of unequal tokens cancel out."""
+    signs = (F.signum(F.get("tokens", position)) for position in range(_WITNESS_TOKENS))
+    return sum(F.sum(sign) ** 2 for sign in signs) / (F.count("*") ** 2 * _WITNESS_TOKENS)
+
+
 def _signatures(width: int, texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts, width)
     tokens = np.stack([minwise_tokens(shingles, _PERMUTATIONS) for shingles in sets])

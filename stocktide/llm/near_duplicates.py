@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from stocktide.errors import InvalidArgumentError
 from stocktide.functions.kernels import whole_groups
-from stocktide.llm.batches import chunks
 from stocktide.llm.chosen_path import ChosenPaths, signature
 from stocktide.llm.components import connected_components, lowest_linked
 from stocktide.llm.rows import WORD, content_key, nulls_last, or_empty, packed, unpacked
@@ -40,8 +39,6 @@ _PIVOT_RATIO = 16
 # Bounds the broadcast bitmap, in 64-bit words.
 _BITMAP_WORDS = 2**21
 
-_CHUNK_BYTES = 2**20
-
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -156,13 +153,28 @@ class NearDuplicates:
 
     def _shared_shingles(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
         """Per ``root``, how many of its members' distinct shingles are ``shared`` with members of another."""
-        texts = suspects.join(members.select("id", "root").distinct(), "id")
-        texts = texts.select("root", F.make_valid_utf8("text").alias("text"))
-        held = texts.mapInArrow(partial(_held_shingles, self.width), "shingle long, root long").distinct()
-        holders = held.groupBy("shingle").agg(F.min("root").alias("root"), F.count("*").alias("holders"))
+        tiles = _filled(self._component_tiles(members), suspects)
+        held = tiles.mapInArrow(partial(_held_shingles, self.width), "shingle long, root long, count long").distinct()
+        holders = held.groupBy("shingle").agg(F.min("root").alias("root"), F.count("shingle").alias("holders"))
         unshared = holders.where(F.col("holders") == 1).select("root", F.lit(-1))
-        tally = held.select("root", F.lit(1).alias("shared")).union(unshared)
-        return materialize(tally.groupBy("root").agg(F.sum("shared").alias("shared")), "shared")
+        tally = held.select("root", "count").union(unshared).groupBy("root").agg(F.sum("count").alias("shared"))
+        return materialize(tally, "shared").where(F.col("root").isNotNull())
+
+    def _component_tiles(self, members: DataFrame) -> DataFrame:
+        """Seat each member once, with its ``root``.
+
+        A component that fits a block lies whole in one tile, among others of its circle, with which it has most
+        shingles in common. A larger one is cut into tiles that hold nothing else.
+        """
+        circle, is_whole = F.min("circle").alias("circle"), F.col("seats") <= self.block_texts
+        texts = members.groupBy("id", "root", "seats").agg(circle)
+        components = materialize(texts.groupBy("root").agg(circle, F.sum("seats").alias("seats")), "components")
+        blocks = self._blocks(components.where(is_whole), "blocks", least=1)
+        among_others = F.pmod(F.hash("root"), "blocks")
+        on_its_own = _block_of(F.ceil(F.col("seats") / self.block_texts))
+        placed = texts.select("id", "root").join(components.join(blocks, "circle", "left"), "root")
+        down = F.when(is_whole, -1).otherwise(F.col("root"))
+        return _seated(placed, down, F.when(is_whole, among_others).otherwise(on_its_own), "root")
 
     def _blocks(self, members: DataFrame, name: str, least: int) -> DataFrame:
         """How many blocks each circle's members fill, for the circles where those are ``least`` or more."""
@@ -171,8 +183,7 @@ class NearDuplicates:
 
     def _links(self, tiles: DataFrame, suspects: DataFrame) -> DataFrame:
         link = partial(_link_tiles, self.width, self._threshold)
-        filled = tiles.join(suspects, "id").withColumn("text", F.make_valid_utf8("text"))
-        return filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "id").mapInArrow(link, "id long, root long")
+        return _filled(tiles, suspects).mapInArrow(link, "id long, root long")
 
 
 def _sifted(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -187,8 +198,14 @@ def _row_key(key: Column, doc_id: Column) -> Column:
     return F.concat(key, or_empty(doc_id.cast("string")).cast("binary")).alias("row_key")
 
 
-def _seated(members: DataFrame, down: Column, across: Column) -> DataFrame:
-    return members.select("circle", down.alias("down"), across.alias("across"), "id")
+def _seated(members: DataFrame, down: Column, across: Column, *carry: str) -> DataFrame:
+    return members.select("circle", down.alias("down"), across.alias("across"), "id", *carry)
+
+
+def _filled(tiles: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The seats with their texts, each tile's in one stretch of one task."""
+    filled = tiles.join(suspects, "id").withColumn("text", F.make_valid_utf8("text"))
+    return filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
 
 
 def _block_of(blocks: Column | str) -> Column:
@@ -200,13 +217,22 @@ def _all_of(blocks: str) -> Column:
 
 
 def _held_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``shingle`` with each ``root`` whose texts hold it, once per chunk of texts."""
-    for batch in batches:
-        roots = batch["root"].to_numpy()
-        for texts in chunks(batch["text"], _CHUNK_BYTES):
-            sets, (own, roots) = shingle_sets(texts, width), np.split(roots, [len(texts)])
-            held = pa.table({"shingle": np.concatenate(sets).view(np.int64), "root": own.repeat(list(map(len, sets)))})
-            yield from held.group_by(held.column_names, use_threads=False).aggregate([]).to_batches()
+    """Each ``shingle`` once per tile, with the ``root`` that holds it there, or null if several do.
+
+    Those several are known to share it, so each gets just one row, with the ``count`` of all such shingles.
+    """
+    for rows, starts in whole_groups(_TILE, batches):
+        for start, end in pairwise([*np.flatnonzero(starts).tolist(), len(rows)]):
+            sets = shingle_sets(rows["text"][start:end].combine_chunks(), width)
+            owners = rows["root"][start:end].to_numpy().repeat(list(map(len, sets)))
+            held = pa.table({"shingle": np.concatenate(sets).view(np.int64), "root": owners})
+            held = held.group_by(held.column_names, use_threads=False).aggregate([])
+            roots = held["root"].to_numpy()
+            shingles, first, place, holders = np.unique_all(held["shingle"].to_numpy())
+            sole = pa.array(roots[first], mask=holders > 1)
+            yield pa.record_batch({"shingle": shingles, "root": sole, "count": np.ones_like(shingles)})
+            sharing, counts = np.unique_counts(roots[holders[place] > 1])
+            yield pa.record_batch({"shingle": pa.nulls(len(sharing), pa.int64()), "root": sharing, "count": counts})
 
 
 def _link_tiles(width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

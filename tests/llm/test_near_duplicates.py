@@ -2,16 +2,18 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from stocktide.errors import InvalidArgumentError
-from stocktide.llm.chosen_path import ChosenPaths
+from stocktide.llm.chosen_path import ChosenPaths, signature
 from stocktide.llm.components import connected_components, lowest_linked
 from stocktide.llm.near_duplicates import NearDuplicates
 from stocktide.llm.queries import near_duplicate_groups, read_documents
+from stocktide.workspace import materialize
 from tests.llm.support import documents, odd_rows, with_clashing_columns
 from tests.support import assert_rows, in_order, rows
 
@@ -90,6 +92,35 @@ def test_texts_that_only_share_a_long_passage_are_not_all_compared(spark, monkey
     assert sum(afterwards) <= around_pivots * with_bare_passage
 
 
+def test_a_common_line_does_not_make_a_circle_of_unrelated_texts(spark):
+    texts = [f"{stretch(f'line{n % 3}', 0, 24)} {stretch(f'own{n}', 0, 80)}" for n in range(1800)]
+    signed = documents(spark, enumerate(texts)).select("doc_id", signature("text", 5).alias("signature"))
+    sets = materialize(signed.selectExpr("doc_id AS id", "signature.*"), "signatures")
+    assert ChosenPaths(small_node=50).circles(sets).count() == 0
+
+
+def test_a_passage_is_counted_exactly_without_being_listed_for_every_component(spark, monkeypatch):
+    """Two components outgrow a tile, 50 are pairs and 180 are single texts. Some texts lie in two circles."""
+    roots = [n % 2 if n < 120 else n - n % 2 if n < 220 else n for n in range(400)]
+    passage, listed = stretch("passage", 0, 204), []
+    texts = [f"{passage} {stretch(f'few{n % 170}', 0, 6)} own{n}" for n in range(400)]
+    seats = [(circle, n, root, 1.0) for n, root in enumerate(roots) for circle in {n % 2, n % 3}]
+    members = spark.createDataFrame(seats, "circle long, id long, root long, seats double")
+    suspects = spark.createDataFrame(enumerate(texts), "id long, text string")
+    map_in_arrow = type(members).mapInArrow
+
+    def keeping(frame, *arguments):
+        listed.append(map_in_arrow(frame, *arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(type(members), "mapInArrow", keeping)
+    held = {(root, shingle) for root, text in zip(roots, texts) for shingle in shingles(text)}
+    holders = Counter(shingle for _, shingle in held)
+    expected = Counter(root for root, shingle in held if holders[shingle] > 1)
+    assert rows(NearDuplicates(block_texts=25)._shared_shingles(members, suspects)) == sorted(expected.items())
+    assert sum(frame.count() for frame in listed) < len(held) / 5
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (9002, "")]))
     kept = NearDuplicates().drop(docs)
