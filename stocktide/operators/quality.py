@@ -8,7 +8,7 @@ from stocktide.functions.columns import any_of, sum_if
 from stocktide.functions.json_text import has_mistyped_field, is_blank, parse_json, parsed_object
 from stocktide.functions.stock import is_type
 from stocktide.operators.events import with_event_time
-from stocktide.operators.joins import lookup_table
+from stocktide.operators.joins import crowded_keys, lookup_table
 from stocktide.operators.timeline import Timeline, overall
 from stocktide.schema import (
     ALLOCATED,
@@ -19,6 +19,7 @@ from stocktide.schema import (
     ORDER_CREATED,
     REQUIRED_FIELDS,
 )
+from stocktide.settings import tasks_for
 
 VALID = "valid"
 
@@ -61,7 +62,19 @@ def validate_lines(lines: DataFrame, centers: DataFrame) -> DataFrame:
 
 
 def deduplicate(events: DataFrame) -> DataFrame:
-    """One row per distinct event, with its first ``event_seq`` and its number of ``copies``."""
+    """One row per distinct event, with its first ``event_seq`` and its number of ``copies``.
+
+    Most events have no copy, so a task that grouped them as it reads would hold its whole input. They are first
+    dealt to as many tasks as their number takes. Only events with very many copies are counted where they lie.
+    """
+    rows = events.select("event_seq", *EVENT_FIELDS, F.xxhash64(*EVENT_FIELDS).alias("digest"))
+    crowded = crowded_keys(rows, "digest")
+    ordinary = rows if crowded is None else rows.join(crowded, "digest", "anti")
+    distinct = _first_copies(ordinary.repartition(tasks_for(events.sparkSession, events.count()), *EVENT_FIELDS))
+    return distinct if crowded is None else distinct.union(_first_copies(rows.join(crowded, "digest", "semi")))
+
+
+def _first_copies(events: DataFrame) -> DataFrame:
     return (
         events.groupBy(*EVENT_FIELDS)
         .agg(F.min("event_seq").alias("event_seq"), F.count("*").alias("copies"))

@@ -1,5 +1,6 @@
 """Session settings that decide how work is spread over tasks. None of them changes a result."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,9 @@ TILE_ROWS = Setting("spark.stocktide.tileRows", 1_000)
 # The most rows of one group that a task is asked to hold in memory at once.
 GROUP_ROWS = Setting("spark.stocktide.groupRows", 200_000)
 
+# About how many rows one task gets where whole events are shuffled to be grouped or sorted.
+TASK_ROWS = Setting("spark.stocktide.taskRows", 500_000)
+
 # The most rows that a lookup table may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.stocktide.broadcastRows", 500_000)
 
@@ -47,6 +51,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The tasks it takes for each to get about ``TASK_ROWS`` of so many rows at most, and for no core to idle."""
+    return max(math.ceil(rows / TASK_ROWS.get(spark)), spark.sparkContext.defaultParallelism)
+
+
 def is_local(context: SparkContext) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return context.master.partition("[")[0] == "local"

@@ -124,6 +124,11 @@ def recorded_events(spark: SparkSession, folder: Path, *kinds: str) -> Iterator[
         events.extend(entry for entry in map(json.loads, lines) if entry["Event"].endswith(kinds))
 
 
+def task_metrics(ended_tasks: Iterable[dict], group: str, name: str) -> list[int]:
+    """One figure of each of the ``recorded_events`` of the kind ``TaskEnd``."""
+    return [task["Task Metrics"][group][name] for task in ended_tasks]
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text. Capturing what ``explain`` prints would mix up the plans of several threads."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktide.operators.matches import Matches
+from stocktide.operators.quality import deduplicate
 from stocktide.operators.views import Views, single_view
 from stocktide.plans import dashboard, metrics, stock
+from stocktide.settings import TASK_ROWS
 from stocktide.sources.archive import append_to_archive, read_archive
-from tests.support import at, event, event_log, plan_of, rows
+from tests.support import at, configured, event, event_log, plan_of, recorded_events, rows, task_metrics
 
 
 def shuffles(plan):
@@ -54,6 +56,16 @@ def test_the_pairs_of_a_crowded_order_id_are_counted_without_being_listed(spark)
     assert rows(matches.lags().summary(["fc_id"], {"median": 0.5, "most": 1}), "median", "most") == [(0, 399_999)]
 
 
+@pytest.mark.parametrize("resends", [1, 10_000])
+def test_copies_are_removed_in_tasks_of_bounded_size(spark, tmp_path, resends):
+    events = [event("ALLOCATED", 0, qty=qty) for qty in [*range(20_000), *[None] * resends, 7]]
+    event_log(spark, events).coalesce(1).write.parquet(str(tmp_path / "log"))
+    with configured(spark, {TASK_ROWS.key: 1_000}), recorded_events(spark, tmp_path / "events", "TaskEnd") as tasks:
+        distinct = rows(deduplicate(spark.read.parquet(str(tmp_path / "log"))), "event_seq", "qty", "copies")
+    assert distinct == [*((qty + 1, qty, 1 + (qty == 7)) for qty in range(20_000)), (20_001, None, resends)]
+    assert max(task_metrics(tasks, "Shuffle Read Metrics", "Total Records Read")) < 1_500
+
+
 def test_all_skus_are_ranked_without_gathering_them_in_one_task(spark, messy_dir):
     assert "SinglePartition" not in plan_of(stock.sku_abc_classes(spark, messy_dir))
 
