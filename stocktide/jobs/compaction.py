@@ -9,11 +9,15 @@ from stocktide.errors import InvalidArgumentError
 from stocktide.files import SharedPath
 from stocktide.operators.joins import frozen_lookup, join_null_safe
 from stocktide.schema import ARCHIVE_SCHEMA
+from stocktide.settings import TASK_ROWS, default_settings, tasks_for
 from stocktide.sources.archive import PARTITIONS, archive_path, read_archive
 from stocktide.workspace import scratch_scope
 
 ROWS_PER_FILE = 5_000_000
 
+# A task with fewer files than this streams its rows into them. Otherwise Spark first sorts all of its rows.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def compact_archive(spark: SparkSession, root: str, target_root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Keep a copy of the archive under ``target_root``, in the same layout and in files of about ``rows_per_file``.
@@ -29,7 +33,7 @@ def compact_archive(spark: SparkSession, root: str, target_root: str, rows_per_f
     archive = read_archive(spark, root).withColumns(origin)
 
     def write(rows: DataFrame, mode: str) -> None:
-        with scratch_scope():
+        with scratch_scope(), default_settings(spark, _WITHOUT_SORTING):
             writer = _dealt_out(rows, rows_per_file).write.mode(mode).option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*PARTITIONS).parquet(target)
 
@@ -49,12 +53,19 @@ def _dealt_out(archive: DataFrame, rows_per_file: int) -> DataFrame:
     """Shuffle each partition into as many shares as it gets files.
 
     A row's share follows from its place in its source file, which spreads even copies of one event evenly.
+    The tasks grow in number with the rows. Large partitions are kept apart from small ones, so that their tasks
+    write few files and need not sort.
     """
-    sizes = frozen_lookup(archive.groupBy(*PARTITIONS).agg(F.ceil(F.count("*") / rows_per_file).alias("files")))
+    spark = archive.sparkSession
+    sizes = frozen_lookup(archive.groupBy(*PARTITIONS).agg(F.count("*").alias("rows")))
     if sizes is None:
         return archive
-    share = F.pmod(F.xxhash64("source_file", "source_row"), "files")
-    return join_null_safe(archive, sizes, PARTITIONS).repartition(*PARTITIONS, share).select(*archive.columns)
+    total = sizes.agg(F.sum("rows")).first()[0]
+    tasks = max(tasks_for(spark, total), total // rows_per_file)
+    share = F.pmod(F.xxhash64("source_file", "source_row"), F.ceil(F.col("rows") / rows_per_file))
+    first_task = F.when(F.col("rows") > TASK_ROWS.get(spark), 0).otherwise(tasks)
+    task = first_task + F.pmod(F.hash(*PARTITIONS) + share, F.lit(tasks)).cast("int")
+    return join_null_safe(archive, sizes, PARTITIONS).repartitionById(2 * tasks, task).select(*archive.columns)
 
 
 def _dates_behind(archive: DataFrame, copy: DataFrame) -> tuple[list[date | None], list[date | None]]:

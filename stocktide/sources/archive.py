@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.schema import ARCHIVE_SCHEMA
+from stocktide.settings import default_settings
 from stocktide.sources.file_stream import file_stream
 
 PARTITIONS = ("event_date", "event_type")
 
+# Tasks are sized by their compressed input, and events take several times that room while they are sorted.
+_SMALL_SORTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 def archive_path(root: str) -> str:
     """Where the archive's files lie under ``root``."""
@@ -33,4 +37,5 @@ def append_to_archive(events: DataFrame, root: str) -> None:
     while a large partition is still shared by many tasks.
     """
     gathered = events.select(*ARCHIVE_SCHEMA.names).hint("rebalance", *PARTITIONS)
-    gathered.write.mode("append").partitionBy(*PARTITIONS).parquet(archive_path(root))
+    with default_settings(events.sparkSession, _SMALL_SORTS):
+        gathered.write.mode("append").partitionBy(*PARTITIONS).parquet(archive_path(root))

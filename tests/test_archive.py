@@ -9,9 +9,20 @@ from stocktide.errors import InvalidArgumentError
 from stocktide.jobs.compaction import compact_archive
 from stocktide.plans.archive import archive_compaction
 from stocktide.plans.archive_sql import LOG_TOTALS_PER_PARTITION
+from stocktide.settings import TASK_ROWS
 from stocktide.sources.archive import append_to_archive, read_archive
 from stocktide.streaming.archiving import DailyMetrics, archive_topic
-from tests.support import Sender, assert_matches_sql, configured, event, event_log, forget_last_commit, rows
+from tests.support import (
+    Sender,
+    assert_matches_sql,
+    configured,
+    event,
+    event_log,
+    forget_last_commit,
+    recorded_events,
+    rows,
+    task_metrics,
+)
 
 DAY = 86_400
 
@@ -139,6 +150,18 @@ def test_copies_of_one_event_are_compacted_into_several_files(spark, tmp_path):
     assert 1 < len(data_files(tmp_path / "compacted")) <= 6
 
 
+def test_a_large_partition_is_compacted_without_being_held_in_memory(spark, tmp_path):
+    root, target = str(tmp_path / "archive"), tmp_path / "compacted"
+    events = [*(backorder(0, qty) for qty in range(3_000)), *(backorder(day * DAY, 1) for day in range(1, 81))]
+    append_to_archive(event_log(spark, events), root)
+    with configured(spark, {TASK_ROWS.key: 1_000}), recorded_events(spark, tmp_path / "events", "TaskEnd") as tasks:
+        compact_archive(spark, root, str(target))
+    written = task_metrics(tasks, "Output Metrics", "Records Written")
+    assert max(zip(written, (task["Task Metrics"]["Peak Execution Memory"] for task in tasks))) == (3_000, 0)
+    assert len(data_files(target)) == 81
+    assert rows(read_archive(spark, str(target))) == rows(read_archive(spark, root))
+
+
 def test_an_archive_is_not_compacted_into_itself(spark, tmp_path):
     with pytest.raises(InvalidArgumentError):
         compact_archive(spark, str(tmp_path), f"{tmp_path.as_uri()}/raw_events/inner")
