@@ -1,80 +1,93 @@
 """Allocation success with bounded state: each bucket is written once and never corrected."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from stocktide.functions.aggregates import summed
 from stocktide.functions.stock import is_type
 from stocktide.functions.times import plus_seconds
 from stocktide.operators.events import timed
 from stocktide.operators.metrics import success_table
-from stocktide.schema import (
-    ALLOCATED,
-    BUCKET_SECONDS,
-    EVENT_FIELDS,
-    EVENT_SCHEMA,
-    LATENESS_SECONDS,
-    ORDER_CREATED,
-    SLA_SECONDS,
-)
-from stocktide.streaming.job import StreamingJob
-
-_SCHEMA = (
-    "bucket_start timestamp, bucket_end timestamp, order_fc_id string, order_region string, "
-    "orders_created bigint, orders_allocated_within_10_min bigint, allocation_success_rate double"
-)
-
-
-class ClosedSuccessBuckets(StreamingJob):
-    """Appends a topic's five-minute success buckets to a plain Parquet table as they close.
+from stocktide.schema import ALLOCATED, BUCKET_SECONDS, EVENT_FIELDS, LATENESS_SECONDS, ORDER_CREATED, SLA_SECONDS
+from stocktide.streaming.job import BatchwiseJob
+from stocktide.workspace import materialize
+
+# A bucket's window: the bucket itself, and the time that its last order has to be allocated.
+_WINDOW_SECONDS = BUCKET_SECONDS + SLA_SECONDS
+
+
+class ClosedSuccessBuckets(BatchwiseJob):
+    """Appends a topic's five-minute success buckets to a table as they close.
 
     A bucket closes once its last order has had its ten minutes and the allowed lateness has passed on
     top of that. Its state is then dropped, and so is every event that still comes for it. A line counts
     once per allocation in time, and once if it has none; allocations outside that span are not seen.
 
+    A batch closes buckets by its own latest event, and stores only the counts of those that stay open. Streaming
+    aggregations would first put every event of a backlog into their state, as their watermark lags by a batch.
+
     An order or allocation dated further ahead of its own message than the allowed lateness is quarantined,
     since one such clock would close every open bucket. Each batch's progress reports how many were.
     """
 
+    event_types = (ORDER_CREATED, ALLOCATED)
     feed_columns = ("msg_time",)
     lateness_seconds = LATENESS_SECONDS
 
-    def writer(self, events: DataFrame) -> DataStreamWriter:
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.buckets = self.log("buckets")
+        self.pending = self.log("pending")
+        self.quarantine = self.log("quarantine")
+
+    def prepare(self, events: DataFrame) -> DataFrame:
         matching = timed(events.where(is_type(ORDER_CREATED) | (is_type(ALLOCATED) & F.col("order_id").isNotNull())))
         is_ahead = F.col("event_time") > plus_seconds("msg_time", self.lateness_seconds)
-        buckets = success_table(_bucket_counts(self._per_second(matching.where(~is_ahead))))
-        ahead = matching.where(is_ahead).select(*EVENT_FIELDS).observe("quarantine", F.count("*").alias("events"))
-        parts = buckets.withColumn("part", F.lit("buckets")), ahead.withColumn("part", F.lit("quarantine"))
-        both = DataFrame.unionByName(*parts, allowMissingColumns=True)
-        return both.writeStream.format("parquet").partitionBy("part").option("path", f"{self.folder}/result")
+        marked = matching.select(*EVENT_FIELDS, F.unix_seconds("event_time").alias("second"), is_ahead.alias("ahead"))
+        return marked.observe("quarantine", F.count_if("ahead").alias("events"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        events = materialize(batch, "events", self.spark)
+        self.quarantine.commit(batch_id, events.where("ahead").select(*EVENT_FIELDS))
+        counts, closed_until = _as_counts(events.where(~F.col("ahead"))), 0
+        if self.pending.latest_version(before=batch_id) is not None:
+            carried = self.pending.read(before=batch_id)
+            counts, closed_until = counts.unionByName(carried), self._watermark(carried)
+        watermark = self._watermark(counts)
+
+        closing = _in_windows(_per_second(counts)).where(
+            F.unix_seconds("window.end").between(closed_until + 1, watermark)
+        )
+        self.buckets.commit(batch_id, success_table(_bucket_counts(closing)))
+        last_window_end = F.floor(F.col("second") / BUCKET_SECONDS) * BUCKET_SECONDS + _WINDOW_SECONDS
+        self.pending.replace(batch_id, _per_second(counts.where(last_window_end > watermark)))
 
     def read(self) -> DataFrame:
-        return self._part("buckets", _SCHEMA)
+        return self.buckets.read()
 
     def quarantined(self) -> DataFrame:
-        return self._part("quarantine", EVENT_SCHEMA.toDDL())
-
-    def _part(self, name: str, fields: str) -> DataFrame:
-        stored = self.spark.read.schema(f"{fields}, part string").parquet(f"{self.folder}/result")
-        return stored.where(F.col("part") == name).drop("part")
-
-    def _per_second(self, matching: DataFrame) -> DataFrame:
-        """Events per order and second within each bucket's ``window``, the bucket and ten minutes more."""
-        is_order = is_type(ORDER_CREATED)
-        reach = F.window("event_time", f"{BUCKET_SECONDS + SLA_SECONDS} seconds", f"{BUCKET_SECONDS} seconds")
-        return (
-            matching.withWatermark("event_time", f"{self.lateness_seconds} seconds")
-            .select(
-                reach,
-                "order_id",
-                is_order.alias("is_order"),
-                F.unix_seconds("event_time").alias("second"),
-                *(F.when(is_order, F.col(name)).alias(name) for name in ("fc_id", "region")),
-            )
-            .where(~F.col("is_order") | (F.col("second") < F.unix_seconds("window.start") + BUCKET_SECONDS))
-            .groupBy("window", "order_id", "is_order", "second", "fc_id", "region")
-            .count()
-        )
+        return self.quarantine.read()
+
+    def _watermark(self, counts: DataFrame) -> int:
+        """The second up to which windows are closed. The latest event stays pending, so this never steps back."""
+        return counts.agg(F.greatest(F.max("second") - self.lateness_seconds, F.lit(0))).first()[0]
+
+
+def _as_counts(events: DataFrame) -> DataFrame:
+    is_order = is_type(ORDER_CREATED)
+    center = (F.when(is_order, F.col(name)).alias(name) for name in ("fc_id", "region"))
+    return events.select("order_id", is_order.alias("is_order"), "second", *center, F.lit(1).alias("count"))
+
+
+def _per_second(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("order_id", "is_order", "second", "fc_id", "region").agg(*summed("count"))
+
+
+def _in_windows(per_second: DataFrame) -> DataFrame:
+    """A line in the ``window`` of its own bucket, and an allocation in every window that holds it."""
+    window = F.window(F.timestamp_seconds("second"), f"{_WINDOW_SECONDS} seconds", f"{BUCKET_SECONDS} seconds")
+    in_bucket = F.col("second") < F.unix_seconds("window.start") + BUCKET_SECONDS
+    return per_second.select(window, *per_second.columns).where(~F.col("is_order") | in_bucket)
 
 
 def _bucket_counts(per_second: DataFrame) -> DataFrame:

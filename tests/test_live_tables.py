@@ -208,6 +208,22 @@ def test_a_closed_bucket_is_written_once_and_ignores_what_comes_later(spark, fol
     assert rows(ClosedSuccessBuckets(spark, str(tmp_path / "job")).quarantined(), "order_id") == [("x",)]
 
 
+def test_the_closed_buckets_of_a_backlog_never_enter_the_state_and_survive_a_crash(spark, tmp_path):
+    sender, job = Sender(spark, tmp_path / "topic"), ClosedSuccessBuckets(spark, str(tmp_path / "job"))
+    backlog = [make(str(number), number * 300) for number in range(200) for make in (order, allocation)]
+    sender.send(*backlog, order("from a wrong clock", 10**8))
+    for _ in range(2):
+        query = job.start(stream_events(spark, sender.topic, job.event_types))
+        query.awaitTermination()
+        assert sum(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) < 100
+        assert query.recentProgress[0].observedMetrics["quarantine"]["events"] == 1
+        assert rows(job.pending.read(), "order_id") == sorted([(str(number),) for number in range(194, 200)] * 2)
+        closed = rows(job.read(), "bucket_start", "orders_created", "orders_allocated_within_10_min")
+        assert closed == [(at(number * 300), 1, 1) for number in range(194)]
+        assert job.quarantined().count() == 1
+        forget_last_commit(tmp_path / "job/checkpoint")
+
+
 def test_a_small_batch_of_distinct_events_is_one_file_per_date(follow, tmp_path):
     events = [order(str(number % 50), number % 2 * 86_400) for number in range(150)]
     assert len(follow(LIVE_TABLES["distinct-events"])(*events)) == 50
