@@ -126,12 +126,13 @@ class Timeline:
     sliced: bool
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], most_per_key: int | None = None) -> Self:
         """Order ``frame`` within ``keys``, ascending by the ``order`` columns. Null is a key like any other.
 
-        ``frame`` is read more than once, so materialize it first if it is costly to compute.
+        ``frame`` is read more than once, so materialize it first if it is costly to compute. Pass ``most_per_key``
+        if an upper bound on one key's rows is known; keys that fit a slice need no sample.
         """
-        cuts = _cut_points(frame, keys, order)
+        cuts = _cut_points(frame, keys, order, most_per_key)
         rows = frame if cuts is None else _with_slice(frame, keys, order, cuts)
         return cls(rows, tuple(keys), tuple(order), sliced=cuts is not None)
 
@@ -176,7 +177,9 @@ def _carry(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+def _cut_points(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], most_per_key: int | None
+) -> pa.Table | None:
     """One row per heavy key with its ascending cut points, or ``None`` if slicing would not pay.
 
     It does not where the largest key fits a shuffle partition, or is small enough for one task and for
@@ -184,6 +187,8 @@ def _cut_points(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     spark = frame.sparkSession
     slice_rows, partitions = SLICE_ROWS.get(spark), shuffle_width(spark)
+    if most_per_key is not None and most_per_key <= slice_rows:
+        return None
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     rate = step / slice_rows
     key = F.xxhash64(*keys).alias("_key")

@@ -7,7 +7,7 @@ event of a much-used id to one task and pair them all up there.
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -57,12 +57,17 @@ class OrderHistoryJob(BatchwiseJob):
         recalled = self._recalled(rows.where(F.col("order_id").isNotNull()).drop("event_seq"))
         return arrived.unionByName(recalled, allowMissingColumns=True)
 
+    def take_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Run the batch, which commits its state, and store its rows for the steps that follow."""
+        return materialize(batch, "history", self.spark)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        entries, role = materialize(batch, "history", self.spark), F.col("role")
+        seen, role = Observation(), F.col("role")
+        entries = self.take_in(batch.observe(seen, F.count_if(role == _CROWDED).alias("crowded_ids")), batch_id)
         self.journal.commit(batch_id, entries.where((role == _ARRIVED) & F.col("order_id").isNotNull()))
         history = _as_history(entries.where((role == _RECALLED) | F.col("order_id").isNull()), is_outgrown=False)
         ids, crowded = entries.where(role == _CROWDED).select("order_id", "size", "since"), None
-        if count := ids.count():
+        if count := seen.get["crowded_ids"]:
             moving = entries.where(role == _ARRIVED).drop("size", "since").join(lookup_table(ids, count), "order_id")
             if (past := self._outgrown(moving, batch_id)) is not None:
                 history = history.unionByName(_as_history(past, is_outgrown=True))

@@ -1,6 +1,6 @@
 """Live tables about orders and their allocations, corrected whenever a late event turns up."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import InvalidArgumentError
@@ -225,16 +225,23 @@ class LiveBreaches(OrderHistoryJob):
         order_id = F.when(is_type(ORDER_CREATED, ALLOCATED), F.col("order_id"))
         return _remembered(timed(events).withColumn("order_id", order_id))
 
+    def take_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Move the clock on as the batch goes by. That is all the rows without an id do, so they are not stored."""
+        seen = Observation()
+        watched = batch.observe(seen, F.max("second").alias("latest"))
+        entries = super().take_in(watched.where(F.col("order_id").isNotNull()), batch_id)
+        self._advance_clock(seen.get["latest"], batch_id)
+        return entries
+
     def update(self, history: DataFrame, crowded: DataFrame | None, batch_id: int) -> None:
-        times = history.select("second")
         if crowded is not None:
-            times = times.union(crowded.select("second"))
             history = history.unionByName(self._deciding_events(crowded, batch_id), allowMissingColumns=True)
-        orders = materialize(self._judged(history), "orders")
         if self.waiting.latest_version(before=batch_id) is not None:
-            orders = orders.unionByName(self.waiting.read(before=batch_id).join(orders, "order_id", "anti"))
-            times = times.union(self.clock.read(before=batch_id))
-        self.clock.replace(batch_id, times.agg(F.max("second").alias("second")))
+            history = history.unionByName(self._waiting_lines(batch_id), allowMissingColumns=True)
+        # An ordinary order has the events that the state holds, and one waiting line at most.
+        judged = self._judged(history, most_per_order=self.most_in_state + 1 if crowded is None else None)
+        # A new order that was allocated in time neither waits nor has an alert to withdraw.
+        orders = materialize(judged.where(F.col("unserved") | F.col("seen_before")), "orders")
         now = self.clock.read().first()[0]
 
         overdue = F.col("unserved") & (F.col("created") + self.sla_seconds < F.lit(now))
@@ -250,6 +257,25 @@ class LiveBreaches(OrderHistoryJob):
             F.timestamp_seconds("allocated").alias("late_allocated_time"),
         )
 
+    def _advance_clock(self, latest: int | None, batch_id: int) -> None:
+        if self.clock.latest_version(before=batch_id) is None:
+            clock = self.spark.sql("SELECT CAST(NULL AS bigint) AS second")
+        else:
+            clock = self.clock.read(before=batch_id)
+        self.clock.replace(batch_id, clock.select(F.greatest("second", F.lit(latest)).alias("second")))
+
+    def _waiting_lines(self, batch_id: int) -> DataFrame:
+        """The first line of each waiting order. Where the batch brings that line back too, the repeat changes nothing.
+
+        It is all there is to judge: a late allocation would itself have moved the clock past the deadline.
+        """
+        return self.waiting.read(before=batch_id).select(
+            "order_id",
+            F.lit(True).alias("is_order"),
+            F.col("created").alias("second"),
+            (~F.col("seen_before")).alias("is_new"),
+        )
+
     def _deciding_events(self, crowded: DataFrame, batch_id: int) -> DataFrame:
         """Store what matters of the crowded ids, and return it for those in the batch.
 
@@ -265,14 +291,14 @@ class LiveBreaches(OrderHistoryJob):
         deciding = events.join(firsts, "order_id", "left").groupBy("order_id", "is_order", early)
         self.crowded.replace(batch_id, deciding.agg(F.min(second).alias("second")).select(events.columns))
         touched = self.crowded.read().join(crowded.select("order_id").distinct(), "order_id", "semi")
-        return touched.withColumns({"event_seq": second, "is_new": F.lit(False)})
+        return touched.withColumn("is_new", F.lit(False))
 
-    def _judged(self, history: DataFrame) -> DataFrame:
+    def _judged(self, history: DataFrame, most_per_order: int | None) -> DataFrame:
         """Per order: when it was ``created``, first ``allocated`` from then on, and whether that was too late."""
         second, created = F.col("second"), F.col("created")
         in_time = (F.col("allocated") <= created + self.sla_seconds).eqNullSafe(True)
         return (
-            Timeline.of(history.where(F.col("order_id").isNotNull()), ["order_id"], ["event_seq"])
+            Timeline.of(history, ["order_id"], ["second"], most_per_order)
             .scan(created=overall(F.min, F.when(F.col("is_order"), second)))
             .rows.groupBy("order_id", "created")
             .agg(

@@ -12,7 +12,7 @@ from stocktide.parallel import side_by_side
 from stocktide.sources.batch import load_events
 from stocktide.sources.tables import TABLE_SCHEMAS, stream_log
 from stocktide.streaming.orders import LiveBreaches, LiveLag, LiveSuccess
-from tests.support import arrow_table, at, configured, event, recorded_events, rows
+from tests.support import arrow_table, at, configured, event, event_log, recorded_events, rows, task_metrics
 
 LINES, DAY = 150, 86_400
 
@@ -75,6 +75,21 @@ def test_the_last_batch_of_a_crowded_id_reads_about_as_much_as_the_fifth(spark,
     assert rows(lag.read(), "allocated_orders", "avg_lag_minutes") == [(lines**2, LINES / 60)]
 
 
+def test_a_batch_of_breaches_reads_back_only_what_it_journals_and_judges(spark, tmp_path):
+    feed, job = str(tmp_path / "feed"), LiveBreaches(spark, str(tmp_path / "job"))
+    kinds = ("ORDER_CREATED", "ALLOCATED", "STOCK_UPDATE")
+    for batch in range(2):
+        events = [event(kind, batch * DAY, order_id=f"{batch} {n}") for n in range(LINES) for kind in kinds]
+        events.append(event("ORDER_CREATED", batch * DAY, order_id=f"open {batch}"))
+        event_log(spark, events, first_seq=batch * len(events)).coalesce(1).write.mode("append").parquet(feed)
+        with recorded_events(spark, tmp_path / f"log{batch}", "TaskEnd") as tasks:
+            job.catch_up(stream_log(spark, feed))
+        # The feed goes both into the state and past it. The rest are the clock and the open orders.
+        fed, remembered = len(events), 2 * LINES + 1
+        assert sum(task_metrics(tasks, "Input Metrics", "Records Read")) < 2 * fed + 2 * remembered + 10
+    assert rows(job.read(), "order_id") == [("open 0",)]
+
+
 def test_publishing_all_metrics_joins_the_orders_once(spark, data_root, tmp_path):
     events = load_events(spark, "table", f"{data_root}/sf0.001/inventory_events.parquet")
     with recorded_events(spark, tmp_path / "log", "SQLExecutionStart") as log:

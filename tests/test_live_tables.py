@@ -182,6 +182,21 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_event(spark, fo
     assert sorted(job.superseded()) == [f"{tmp_path}/job/{table}/0/0-full" for table in ("clock", "waiting")]
 
 
+def test_orders_keep_waiting_through_untimed_repeated_and_nameless_events(follow, any_task_size):
+    after = follow(LiveBreaches, "order_id", "created_time", "late_allocated_time")
+    assert after(order("untimed", None)) == []
+    assert after(*(order(name, 100) for name in ("", "copied", "earlier", "served", None)), allocation("", 99)) == []
+    assert after(allocation("copied", None)) == []
+    assert after(order("copied", 100), order("earlier", 50), allocation("served", 100)) == []
+    assert after(allocation(None, 701)) == [("", at(100), None), ("copied", at(100), None), ("earlier", at(50), None)]
+
+
+def test_the_clock_of_the_alerts_never_goes_back(follow):
+    after = follow(LiveBreaches, "order_id")
+    assert after(event(None, 601)) == []
+    assert after(order("a", 0), order("b", 1)) == [("a",)]
+
+
 def test_successes_of_a_crowded_id_reach_over_midnight(follow):
     after = follow(LiveSuccess, "orders_created", "orders_allocated_within_10_min", most_in_state=2)
     midnight = 14 * 3600
