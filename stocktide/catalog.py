@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktide.errors import InvalidArgumentError, NotPublishedError, UnknownMetricError
 from stocktide.files import SharedPath
@@ -60,12 +61,13 @@ def published_metrics(spark: SparkSession, root: str) -> list[str]:
     return sorted(name for name, metric in METRICS.items() if metric.table in present)
 
 
-def read_metric(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A published table, by its public name."""
+def read_metric(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """A published table, by its public name. Passing its ``schema`` saves the job that infers it."""
     location = f"{root}/{find_metric(name).table}"
     if not SharedPath(spark, location).exists():
         raise NotPublishedError(f"The metric {name!r} has not been published at {location}.")
-    return spark.read.parquet(location)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(location)
 
 
 def read_top(spark: SparkSession, root: str, name: str, limit: int = DEFAULT_LIMIT) -> DataFrame:

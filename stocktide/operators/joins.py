@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.columns import all_of
@@ -56,17 +56,34 @@ def frozen_lookup(frame: DataFrame) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(head, frame.schema)) if len(head) else None
 
 
-def _tiles_per_key(rows: DataFrame, key: str, **kinds: Column) -> DataFrame:
-    """Estimate from a sample how many whole tiles the rows of each kind fill, per non-null key."""
-    tile_rows = TILE_ROWS.get(rows.sparkSession)
+def _sampling(spark: SparkSession) -> tuple[int, float]:
+    """How many sampled rows stand for a tile, and the share of all rows that is sampled."""
+    tile_rows = TILE_ROWS.get(spark)
     samples = min(_SAMPLES_PER_TILE, tile_rows)
+    return samples, samples / tile_rows
+
+
+def in_key_sample(spark: SparkSession, key: str) -> Column:
+    """Draws the sample for ``crowded_keys``, so that a pass that reads the rows anyway can store it on the side."""
+    _, share = _sampling(spark)
+    return F.col(key).isNotNull() & (F.rand(_SEED) < share)
+
+
+def _tiles_per_key(rows: DataFrame, key: str, sample: DataFrame | None = None, **kinds: Column) -> DataFrame:
+    """Estimate from a sample how many whole tiles the rows of each kind fill, per non-null key."""
+    samples, share = _sampling(rows.sparkSession)
+    if sample is None:
+        sample = rows.where(F.col(key).isNotNull()).sample(share, _SEED)
     tiles = (F.floor(F.count_if(kind) / samples).alias(name) for name, kind in kinds.items())
-    return rows.where(F.col(key).isNotNull()).sample(samples / tile_rows, _SEED).groupBy(key).agg(*tiles)
+    return sample.groupBy(key).agg(*tiles)
 
 
-def crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """A lookup table of the keys that have about a tile of rows or more, or ``None`` if there are none."""
-    return frozen_lookup(_tiles_per_key(rows, key, tiles=F.lit(True)).where(F.col("tiles") > 0).select(key))
+def crowded_keys(rows: DataFrame, key: str, sample: DataFrame | None = None) -> DataFrame | None:
+    """A lookup table of the keys that have about a tile of rows or more, or ``None`` if there are none.
+
+    Given those of the rows that are ``in_key_sample`` as ``sample``, it does not read the others.
+    """
+    return frozen_lookup(_tiles_per_key(rows, key, sample, tiles=F.lit(True)).where(F.col("tiles") > 0).select(key))
 
 
 def tiled_left_join(left: DataFrame, right: DataFrame, key: str, unique: str) -> DataFrame:

@@ -35,18 +35,24 @@ class Matches:
 
     @classmethod
     def of(
-        cls, events: DataFrame, fields: Sequence[str] = PLACE, keep_lines: Step = unchanged, bounded: bool = False
+        cls,
+        events: DataFrame,
+        fields: Sequence[str] = PLACE,
+        keep_lines: Step = unchanged,
+        bounded: bool = False,
+        sample: DataFrame | None = None,
     ) -> Self:
         """Match the lines and allocations in ``events``.
 
-        ``keep_lines`` narrows the lines before the join. ``bounded`` vouches that no id is crowded.
+        ``keep_lines`` narrows the lines before the join. ``bounded`` vouches that no id is crowded. A ``sample``
+        of the lines and allocations, drawn with ``in_key_sample``, saves the scan that looks for crowded ids.
         """
         is_line = is_type(ORDER_CREATED)
         rows = events.where(is_type(ORDER_CREATED, ALLOCATED)).select(
             "event_seq", "event_type", "order_id", "event_time", *fields, had_stock().alias("had_stock")
         )
         crowded = None
-        if not bounded and (ids := crowded_keys(rows, "order_id")) is not None:
+        if not bounded and (ids := crowded_keys(rows, "order_id", sample)) is not None:
             stored = materialize(rows.join(ids, "order_id", "semi"), "crowded")
             crowded = keep_lines(stored.where(is_line)).unionByName(stored.where(~is_line))
             rows = rows.join(ids, "order_id", "anti")

@@ -62,9 +62,9 @@ def batch_metrics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job on the event files; returns each published table's rows and control total."""
     output = scratch_dir(spark, "metrics")
     with scratch_scope():
-        run_batch(spark, "jsonl", as_files(read_table(spark, data_dir, "event_lines")), output)
+        schemas = run_batch(spark, "jsonl", as_files(read_table(spark, data_dir, "event_lines")), output)
     summaries = (
-        catalog.read_metric(spark, output, name).agg(
+        catalog.read_metric(spark, output, name, schemas[name]).agg(
             F.lit(catalog.find_metric(name).table).alias("table_name"),
             F.count("*").alias("row_count"),
             or_zero(F.sum(sum(map(F.col, columns)))).alias("total"),

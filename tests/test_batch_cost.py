@@ -7,8 +7,10 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from stocktide.catalog import read_metric
 from stocktide.jobs.publish import publish_metrics
 from stocktide.parallel import side_by_side
+from stocktide.plans.metrics import batch_metrics_publish
 from stocktide.sources.batch import load_events
 from stocktide.sources.tables import TABLE_SCHEMAS, stream_log
 from stocktide.streaming.orders import LiveBreaches, LiveLag, LiveSuccess
@@ -96,3 +98,25 @@ def test_publishing_all_metrics_joins_the_orders_once(spark, data_root, tmp_path
         publish_metrics(events, str(tmp_path / "metrics"))
     plans = [entry["physicalPlanDescription"] for entry in log]
     assert sum(plan.count("Left keys") for plan in plans) == 1
+
+
+def test_publishing_scans_the_events_for_the_findings_and_the_two_sides_of_the_join(spark, data_root, tmp_path):
+    events = load_events(spark, "table", f"{data_root}/sf0.001/inventory_events.parquet")
+    with recorded_events(spark, tmp_path / "log", "SQLExecutionStart") as log:
+        publish_metrics(events, str(tmp_path / "metrics"))
+    assert sum(entry["physicalPlanDescription"].count("inventory_events.parquet") for entry in log) == 3
+
+
+def test_reading_the_published_tables_back_runs_no_job_to_infer_a_schema(spark, data_root, tmp_path):
+    with recorded_events(spark, tmp_path / "log", "JobStart") as jobs:
+        batch_metrics_publish(spark, f"{data_root}/sf0.001")
+    assert jobs and all("spark.sql.execution.id" in job["Properties"] for job in jobs)
+
+
+def test_publishing_counts_the_pairs_of_a_crowded_id_without_storing_them(spark, tmp_path):
+    pair = [event("ORDER_CREATED", 0, order_id="crowded"), event("ALLOCATED", 60, order_id="crowded")]
+    output = str(tmp_path / "metrics")
+    with recorded_events(spark, tmp_path / "log", "TaskEnd") as tasks:
+        publish_metrics(event_log(spark, pair * 2_000), output)
+    assert rows(read_metric(spark, output, "allocation-success"), "orders_allocated_within_10_min") == [(2_000**2,)]
+    assert sum(task_metrics(tasks, "Output Metrics", "Records Written")) < 5_000

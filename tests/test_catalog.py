@@ -8,7 +8,7 @@ from stocktide import catalog
 from stocktide.errors import InvalidArgumentError, NotPublishedError, UnknownMetricError
 from stocktide.jobs.publish import publish_metric, publish_metrics
 from stocktide.sources.tables import read_events
-from tests.support import event, event_log, in_order
+from tests.support import event, event_log, in_order, rows
 
 
 def stock_out(sku_id, seconds):
@@ -65,3 +65,17 @@ def test_every_metric_is_listed_and_renders_as_json(spark, messy_dir, tmp_path):
     for name in catalog.METRICS:
         document = json.loads(catalog.top_as_json(spark, str(tmp_path), name, limit=3))
         assert [list(row) for row in document["rows"]] == [catalog.read_metric(spark, str(tmp_path), name).columns] * 3
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_metrics_published_together_equal_those_computed_alone(spark, any_task_size, tmp_path, copies):
+    odd = [
+        event(kind, seconds, order_id=name, sku_id=name, qty=1, atp_qty=1, available_qty=on_hand)
+        for kind in ("ORDER_CREATED", "ALLOCATED", "BACKORDERED", "STOCK_UPDATE", None)
+        for name in ("a", "", None)
+        for seconds, on_hand in ((0, 0), (60, None), (None, -9))
+    ]
+    events = event_log(spark, odd * copies)
+    publish_metrics(events, str(tmp_path))
+    for name, metric in catalog.METRICS.items():
+        assert rows(catalog.read_metric(spark, str(tmp_path), name)) == rows(metric.compute(events))
